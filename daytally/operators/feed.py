@@ -160,15 +160,17 @@ def new_raw_rows(
 
 
 def _delivery_fields(message: Column, edit: Column) -> dict[str, Column]:
-    body = F.coalesce(message, edit)
+    def field(name: str) -> Column:
+        return F.when(message.isNotNull(), message[name]).otherwise(edit[name])
+
     kind = first_that_applies(
         {"message": message.isNotNull(), "edited_message": edit.isNotNull(), "other": F.lit(True)}
     )
     return {
         "kind": kind,
-        "message_id": body["message_id"],
-        "sent": body["date"],
-        "text": body["text"],
+        "message_id": field("message_id"),
+        "sent": field("date"),
+        "text": field("text"),
     }
 
 

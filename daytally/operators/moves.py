@@ -10,46 +10,48 @@ def resolve_moves(chats: DataFrame) -> DataFrame:
     """Each chat's `status` (current, moved, dead_end or loop), `final_chat_id` and `hops`.
 
     Every pass lets an unsettled chat adopt the pointer of the chat that it points to, which
-    doubles its reach: a chain of n moves takes about log2(n) passes. If a pass settles nothing,
-    no longer chain exists, and the chats that remain lead into a loop.
+    doubles its reach: a chain of n moves takes about log2(n) passes, over the moved chats only.
+    If a pass settles nothing, no longer chain exists, and the chats that remain lead into a loop.
     """
-    stays = F.col("moved_to").isNull()
-    pointers = chats.select(
-        "chat_id",
-        F.coalesce("moved_to", "chat_id").alias("target"),
-        (~stays).cast("bigint").alias("hops"),
-        F.when(stays, "current").alias("status"),
-    )
     status = F.col("status")
-    moving = materialize(_advance(pointers.where(status.isNull()), pointers), "moves")
-    before, unsettled = None, moving.where(status.isNull()).count()
+    pointers = materialize(_first_moves(chats), "moves")
+    before, unsettled = None, pointers.where(status.isNull()).count()
     while unsettled not in (0, before):
-        advanced = _advance(moving.where(status.isNull()), moving)
-        moving = materialize(moving.where(status.isNotNull()).unionByName(advanced), "moves")
-        before, unsettled = unsettled, moving.where(status.isNull()).count()
+        pointers = materialize(_jump(pointers), "moves")
+        before, unsettled = unsettled, pointers.where(status.isNull()).count()
 
-    arrives = status.isin("current", "moved")
-    return moving.unionByName(pointers.where(status.isNotNull())).select(
+    moved = pointers.select(
         "chat_id",
         F.coalesce(status, F.lit("loop")).alias("status"),
-        F.when(arrives, F.col("target")).alias("final_chat_id"),
-        F.when(arrives, F.col("hops")).cast("int").alias("hops"),
+        F.when(status == "moved", F.col("target")).alias("final_chat_id"),
+        F.when(status == "moved", F.col("hops")).cast("int").alias("hops"),
+    )
+    current = chats.where(F.col("moved_to").isNull())
+    return moved.union(current.select("chat_id", F.lit("current"), "chat_id", F.lit(0)))
+
+
+def _first_moves(chats: DataFrame) -> DataFrame:
+    """A pointer per moved chat; its `status` is null while its `target` has moved on as well."""
+    targets = chats.select(
+        F.col("chat_id").alias("target"), F.col("moved_to").isNull().alias("stays")
+    )
+    status = F.when(F.col("stays").isNull(), "dead_end").when(F.col("stays"), "moved")
+    return (
+        chats.select("chat_id", F.col("moved_to").alias("target"))
+        .where(F.col("target").isNotNull())
+        .join(targets, "target", "left")
+        .select("chat_id", "target", F.lit(1).cast("bigint").alias("hops"), status.alias("status"))
     )
 
 
-def _advance(unsettled: DataFrame, pointers: DataFrame) -> DataFrame:
+def _jump(pointers: DataFrame) -> DataFrame:
+    settled = F.col("status").isNotNull()
     onward = pointers.select(
         F.col("chat_id").alias("target"), F.struct("target", "hops", "status").alias("next")
     )
-    step = F.col("next")
-    status = (
-        F.when(step.isNull(), "dead_end")
-        .when(step["status"] == "current", "moved")
-        .otherwise(step["status"])
-    )
-    return unsettled.join(onward, "target", "left").select(
-        "chat_id",
-        step["target"].alias("target"),
-        (F.col("hops") + step["hops"]).alias("hops"),
-        status.alias("status"),
+    jumped = (
+        pointers.where(~settled)
+        .join(onward, "target")
+        .select("chat_id", "next.target", F.col("hops") + F.col("next.hops"), "next.status")
     )
+    return pointers.where(settled).union(jumped)

@@ -1,22 +1,17 @@
 """DuckDB statements of what the queries return, kept as an independent check on them.
 
-`sql/<name>.sql` reads the tables by name. `{{other}}` in it stands for `sql/other.sql` as a
-subquery.
+`sql/<name>.sql` reads the tables by name and uses the queries' default dates. `{{step}}` in it
+stands for `sql/shared/step.sql` as a subquery.
 """
 
 import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
-_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
-
-
-def has_equivalent_sql(name: str) -> bool:
-    """Whether a statement of this name exists."""
-    return (_FOLDER / f"{name}.sql").is_file()
+_SHARED_STEP = re.compile(r"\{\{(\w+)\}\}")
 
 
 def equivalent_sql(name: str) -> str:
-    """The statement with all its subqueries written out."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: f"(\n{equivalent_sql(include[1])})", text)
+    """The statement of this name with all its subqueries written out."""
+    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _SHARED_STEP.sub(lambda step: "(\n" + equivalent_sql(f"shared/{step[1]}") + ")", text)
