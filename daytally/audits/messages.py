@@ -4,21 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import HOME_ZONE, closing_time, local_date, month_key
-from daytally.operators import entries
+from daytally.operators import entries, message_ids
 from daytally.operators.ordered import BlockedOrder
 
+# Since 2012, in epoch seconds, every zone's days begin on a quarter hour of UTC.
+_WHOLE_QUARTERS_SINCE = 1_325_376_000
+_QUARTER_HOUR = 900
+
 
 def message_id_gaps(raw: DataFrame) -> DataFrame:
     """Each stretch of ids missing between two stored messages of a chat."""
     ids = raw.where(F.col("message_id").rlike(r"\A[0-9]{1,18}\z")).select(
         "chat_id", F.col("message_id").try_cast("bigint").alias("id")
     )
-    missing = F.col("id") - F.col("previous") - 1
-    order = BlockedOrder.by_id(["chat_id"], "id")
-    return order.with_previous(ids, "previous", F.col("id"), keep=missing > 0).select(
+    runs = message_ids.id_runs(message_ids.to_bitmaps(ids))
+    missing = F.col("first_id") - F.col("previous") - 1
+    order = BlockedOrder.by_id(["chat_id"], "first_id")
+    return order.with_previous(runs, "previous", F.col("last_id"), keep=missing > 0).select(
         "chat_id",
         (F.col("previous") + 1).alias("first_missing"),
-        (F.col("id") - 1).alias("last_missing"),
+        (F.col("first_id") - 1).alias("last_missing"),
         missing.alias("missing_count"),
     )
 
@@ -62,20 +67,33 @@ def fact_corrections(raw: DataFrame, habits: DataFrame) -> DataFrame:
 
 
 def zone_shifts(raw: DataFrame, chats: DataFrame) -> DataFrame:
-    """Per chat, the messages that its own time zone would put on another day or month."""
-    zones = chats.where(_is_region_zone(chats.sparkSession, "time_zone"))
+    """Per chat, the messages that its own time zone would put on another day or month.
+
+    Messages are counted per quarter hour before the zone is looked up, so the calendar bounds
+    what the busiest chat brings to the join.
+    """
     sent, own_zone = F.col("sent"), F.col("time_zone")
-    home, own = F.col("home_day"), F.col("own_day")
-    return (
+    slot = F.when(sent >= _WHOLE_QUARTERS_SINCE, sent - sent % _QUARTER_HOUR).otherwise(sent)
+    slots = (
         entries.read_messages(raw)
         .where(sent.isNotNull())
-        .join(zones.where(own_zone != HOME_ZONE), "chat_id", "left")
+        .groupBy("chat_id", slot.alias("sent"))
+        .count()
+    )
+    zones = chats.where(_is_region_zone(chats.sparkSession, "time_zone") & (own_zone != HOME_ZONE))
+    home, own = F.col("home_day"), F.col("own_day")
+
+    def messages_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        slots.join(zones, "chat_id", "left")
         .withColumns({"home_day": local_date(sent), "own_day": local_date(sent, own_zone)})
         .groupBy("chat_id", F.coalesce(own_zone, F.lit(HOME_ZONE)).alias("zone"))
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(own != home).alias("other_day"),
-            F.count_if(F.last_day(own) != F.last_day(home)).alias("other_month"),
+            F.sum("count").alias("messages"),
+            messages_where(own != home).alias("other_day"),
+            messages_where(F.last_day(own) != F.last_day(home)).alias("other_month"),
         )
     )
 

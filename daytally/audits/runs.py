@@ -8,6 +8,7 @@ from daytally.functions.dates import month_key, target_month
 from daytally.functions.json_objects import with_json_object
 from daytally.operators import entries, feed
 from daytally.operators.constraints import any_null
+from daytally.operators.message_ids import with_numeric_id
 
 _UPDATE_ID_ONLY = StructType().add("update_id", LongType())
 _AUDIT_COUNTS = ["raw_rows", "chats", "entries", "rejected", "facts_touched"]
@@ -79,10 +80,10 @@ def run_audit(job_runs: DataFrame, raw: DataFrame, habits: DataFrame) -> DataFra
 
 def redelivered_messages(responses: DataFrame, raw: DataFrame) -> DataFrame:
     """Messages that the feed delivered repeatedly, or that the raw log held already."""
-    messages = feed.chat_messages(feed.unnest_responses(responses))
+    messages = feed.chat_messages(feed.polled_deliveries(feed.unpack_responses(responses)))
     delivered = (
         messages.where(~any_null(feed.MESSAGE_KEY))
-        .groupBy("chat_id", F.col("message_id").cast("string").alias("message_id"))
+        .groupBy(*feed.MESSAGE_KEY)
         .agg(
             F.count("*").alias("deliveries"),
             F.count_distinct("update_id").alias("distinct_updates"),
@@ -90,10 +91,11 @@ def redelivered_messages(responses: DataFrame, raw: DataFrame) -> DataFrame:
             F.min("update_id").alias("first_update_id"),
         )
     )
-    stored = raw.select(*feed.MESSAGE_KEY, F.lit(True).alias("already_stored"))
+    stored = with_numeric_id(raw).select(
+        "chat_id", F.col("id").alias("message_id"), F.lit(True).alias("already_stored")
+    )
     return (
-        delivered.join(stored, feed.MESSAGE_KEY, "left")
-        .withColumn("message_id", F.col("message_id").cast("bigint"))
+        delivered.join(stored.distinct(), feed.MESSAGE_KEY, "left")
         .withColumn("already_stored", F.col("already_stored").isNotNull())
         .where((F.col("deliveries") > 1) | F.col("already_stored"))
     )

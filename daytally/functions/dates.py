@@ -91,7 +91,7 @@ def local_date(seconds: Column, zone: str | Column = HOME_ZONE) -> Column:
 
 def month_key(moment: Column) -> Column:
     """The `yyyyMM` key of a date, or of a timestamp without a zone."""
-    return F.date_format(moment.cast("date"), "yyyyMM")
+    return F.lpad((F.year(moment) * 100 + F.month(moment)).cast("string"), 6, "0")
 
 
 def closing_time(day: Column) -> Column:

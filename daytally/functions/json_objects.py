@@ -91,7 +91,8 @@ def _as_declared(value: Column, declared: DataType) -> Column:
     if declared == _strings_as_variants(declared):
         return value
     if isinstance(declared, StringType):
-        return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+        # Every variant casts to a string, but only a JSON string casts to binary.
+        return value.try_cast("binary").cast("string")
     fields = [
         _as_declared(value[field.name], field.dataType).alias(field.name) for field in declared
     ]

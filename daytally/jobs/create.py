@@ -1,48 +1,82 @@
 """Setting up a warehouse from existing tables."""
 
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daytally.jobs.extract import pack_ids, sealed_months
 from daytally.operators import constraints
 from daytally.session import run_together
 from daytally.sources.schema import Table
-from daytally.sources.tables import HABIT_CHILDREN, HABITS, RAW_EVENTS, UNIMPORTED
+from daytally.sources.tables import (
+    HABIT_CHILDREN,
+    HABITS,
+    IMPORT_CONFLICTS,
+    LAYERS,
+    RAW_EVENTS,
+    UNIMPORTED,
+)
 from daytally.sources.warehouse import Snapshot, Warehouse
 
 
 def create_warehouse(warehouse: Warehouse, source: Snapshot, chat_id: int | None = None) -> None:
     """Create the raw, dimension, fact and mart tables, and import the source's valid rows.
 
-    Rows that break a key, a length or the link to a habit go to `unimported_<table>` with their
-    reason. Stored keys are skipped, so running again doubles nothing and undoes no later load.
-    Tables kept for a single user have no chat column; `chat_id` names their owner.
+    Rows that break their table's key, a length or the link to a habit go to `unimported_<table>`
+    with their reason. Where a chat has a message id or a habit name twice, only a person can
+    choose, so both rows are imported and listed in `import_conflicts`.
+
+    Stored keys are skipped, so running again doubles nothing and undoes no later load. Tables
+    kept for a single user have no chat column; `chat_id` names their owner.
     """
-    load = partial(_import_table, warehouse, source, chat_id)
+    rows = {table: _with_owner(source.read(table), chat_id) for table in LAYERS}
+    load = {table: partial(_import_table, warehouse, table, rows[table]) for table in LAYERS}
+
+    def load_raw_log() -> None:
+        load[RAW_EVENTS]()
+        pack_ids(warehouse, sealed_months(warehouse))
 
     def load_habits_and_children() -> None:
-        load(HABITS)
-        run_together(warehouse.spark, *[partial(load, table) for table in HABIT_CHILDREN])
+        load[HABITS]()
+        run_together(warehouse.spark, *[load[table] for table in HABIT_CHILDREN])
+
+    def list_conflicts() -> None:
+        found = [_conflicts(table, rows[table]) for table in LAYERS if table.once_per_chat]
+        warehouse.insert_missing(IMPORT_CONFLICTS, reduce(DataFrame.union, found))
+
+    run_together(warehouse.spark, load_raw_log, load_habits_and_children, list_conflicts)
 
-    run_together(warehouse.spark, partial(load, RAW_EVENTS), load_habits_and_children)
 
+def _with_owner(rows: DataFrame, chat_id: int | None) -> DataFrame:
+    if chat_id is None or "chat_id" not in rows.columns:
+        return rows
+    return rows.withColumn("chat_id", F.coalesce("chat_id", F.lit(chat_id)))
 
-def _import_table(warehouse: Warehouse, source: Snapshot, owner: int | None, table: Table) -> None:
-    rows = source.read(table)
+
+def _import_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     if table in HABIT_CHILDREN:
         checked = constraints.check_rows(rows, table.key, table.limits)
         checked = constraints.check_habit(checked, warehouse.read(HABITS))
     else:
-        rows = rows if owner is None else rows.fillna({"chat_id": owner})
         checked = constraints.check_rows(rows, [*table.key, "chat_id"], table.limits)
 
     # Keys are counted by themselves, so that whole rows are shuffled only if one is repeated.
-    repeated = [constraints.repeated_keys(rows, key) for key in (table.key, *table.unique)]
-    all_unique = run_together(warehouse.spark, *[keys.isEmpty for keys in repeated])
-    for keys, unique in zip(repeated, all_unique, strict=True):
-        if not unique:
-            checked = constraints.check_unique(checked, keys)
+    repeated = constraints.repeated_keys(rows, table.key)
+    if not repeated.isEmpty():
+        checked = constraints.check_unique(checked, repeated, table.key)
 
     run_together(
         warehouse.spark,
         partial(warehouse.insert_missing, UNIMPORTED[table], constraints.rejected(checked)),
         partial(warehouse.insert_missing, table, constraints.accepted(checked)),
     )
+
+
+def _conflicts(table: Table, rows: DataFrame) -> DataFrame:
+    return constraints.repeated_keys(rows, ["chat_id", table.once_per_chat]).select(
+        F.lit(table.name).alias("table_name"),
+        "chat_id",
+        F.col(table.once_per_chat).alias("key_text"),
+        "row_count",
+    )

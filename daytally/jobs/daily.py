@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.jobs.extract import extract_responses
+from daytally.jobs.extract import extract_responses, open_raw_rows, seal_finished_months
 from daytally.jobs.facts import load_raw_rows
 from daytally.jobs.progress import refresh_progress
 from daytally.sources.offsets import FACTS, save_offset, saved_offset
-from daytally.sources.tables import RAW_EVENTS
 from daytally.sources.warehouse import Warehouse
 
 
@@ -19,6 +18,7 @@ def run_daily(
     """Load the feed, then refresh the progress of the month that `as_of` belongs to."""
     load_feed(warehouse, responses, as_of, keep_fraction)
     refresh_progress(warehouse, as_of)
+    seal_finished_months(warehouse, as_of)
 
 
 def load_feed(
@@ -35,5 +35,5 @@ def load_feed(
         return
     update_id = F.col("update_id")
     pending = update_id.isNotNull() if facts_offset is None else update_id >= facts_offset
-    load_raw_rows(warehouse, warehouse.read(RAW_EVENTS).where(pending), keep_fraction)
+    load_raw_rows(warehouse, open_raw_rows(warehouse).where(pending), keep_fraction)
     save_offset(warehouse, FACTS, feed_offset)

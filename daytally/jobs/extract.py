@@ -1,14 +1,22 @@
-"""Loading the feed into the raw log."""
+"""Loading the feed into the raw log.
 
-from datetime import datetime
+A copy of a message may come at any later time, so a load must know every key ever stored. To
+spare it the whole log, a finished month is *sealed*: it takes no more rows, and its keys are
+packed into the far smaller table `stored_ids`. Only the open months are searched row by row.
+"""
+
+from collections.abc import Collection
+from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from daytally.functions.dates import as_utc, month_of, month_start
 from daytally.operators import feed
+from daytally.operators.message_ids import to_bitmaps, with_numeric_id
 from daytally.session import cached, run_together
 from daytally.sources.offsets import FEED, save_offset, saved_offset
-from daytally.sources.tables import RAW_EVENTS, REJECTED_RESPONSES, REJECTED_UPDATES
+from daytally.sources.tables import RAW_EVENTS, REJECTED_RESPONSES, REJECTED_UPDATES, STORED_IDS
 from daytally.sources.warehouse import Warehouse
 
 
@@ -19,36 +27,65 @@ def extract_responses(warehouse: Warehouse, responses: DataFrame, now: datetime)
     messages that the stopped attempt had stored.
     """
     offset = saved_offset(warehouse, FEED)
-
-    def store_usable_responses() -> int | None:
-        unread = feed.from_offset(feed.unnest_responses(responses), offset).drop("text", "sent")
-        with cached(unread) as deliveries:
-            reached = feed.next_offset(deliveries, offset)
-            store_deliveries(warehouse, deliveries, now, "response_id")
-        return reached
-
-    next_offset, _ = run_together(
-        warehouse.spark,
-        store_usable_responses,
-        partial(quarantine_failed_responses, warehouse, responses),
-    )
+    unread = feed.from_offset(feed.unpack_responses(responses), offset).drop("text", "sent")
+    with cached(unread):
+        deliveries = feed.polled_deliveries(unread)
+        next_offset = feed.next_offset(deliveries, offset)
+        run_together(
+            warehouse.spark,
+            partial(store_deliveries, warehouse, deliveries, now, "response_id"),
+            partial(quarantine_failed_responses, warehouse, unread),
+        )
     if next_offset != offset:
         save_offset(warehouse, FEED, next_offset)
     return next_offset
 
 
-def quarantine_failed_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Keep each response that cannot be used, with its body and the reason."""
-    warehouse.insert_missing(REJECTED_RESPONSES, feed.failed_responses(responses))
+def quarantine_failed_responses(warehouse: Warehouse, checked: DataFrame) -> None:
+    """Keep each of the checked responses that cannot be used, with its body and the reason."""
+    warehouse.insert_missing(REJECTED_RESPONSES, feed.failed_responses(checked))
 
 
 def store_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, now: datetime, *tie_break: str
 ) -> None:
-    """Append each message that the raw log lacks, and quarantine what is no keyed message."""
-    new_rows = feed.new_raw_rows(deliveries, warehouse.read(RAW_EVENTS), now, *tie_break)
+    """Append each message that the raw log lacks, and quarantine what is no keyed message.
+
+    If `now` lies in or before a sealed month, the rows arrive as the first open month begins.
+    """
+    received_at, bitmaps = as_utc(now), None
+    if sealed := sealed_months(warehouse):
+        received_at = max(received_at, datetime.combine(month_start(sealed[-1], 1), time.min))
+        bitmaps = warehouse.read(STORED_IDS)
+    stored = feed.stored_keys(deliveries, open_raw_rows(warehouse), bitmaps)
+    new_rows = feed.new_raw_rows(deliveries, stored, received_at, *tie_break)
     run_together(
         warehouse.spark,
         partial(warehouse.append, RAW_EVENTS, new_rows),
         partial(warehouse.insert_missing, REJECTED_UPDATES, feed.rejected_deliveries(deliveries)),
     )
+
+
+def sealed_months(warehouse: Warehouse) -> list[str]:
+    """The sealed months of the raw log, oldest first."""
+    return warehouse.periods(STORED_IDS)
+
+
+def open_raw_rows(warehouse: Warehouse) -> DataFrame:
+    """The raw log without its sealed months."""
+    return warehouse.read(RAW_EVENTS, skip=sealed_months(warehouse))
+
+
+def seal_finished_months(warehouse: Warehouse, now: datetime) -> None:
+    """Seal the months before that of `now`. No row of theirs may still wait for the fact load."""
+    this_month = month_of(as_utc(now))
+    finished = {month for month in warehouse.periods(RAW_EVENTS) if month < this_month}
+    pack_ids(warehouse, finished.difference(sealed_months(warehouse)))
+
+
+def pack_ids(warehouse: Warehouse, months: Collection[str]) -> None:
+    """Write the `stored_ids` of some months from the raw log as it is now."""
+    if months:
+        ids = with_numeric_id(warehouse.read(RAW_EVENTS, months))
+        bitmaps = to_bitmaps(ids, RAW_EVENTS.period().alias("month_date"))
+        warehouse.replace(STORED_IDS, bitmaps, months)

@@ -87,6 +87,27 @@ def refresh_quarantine(warehouse: Warehouse) -> None:
     warehouse.replace(REJECTED_MESSAGES, rejected(_screen_raw_log(warehouse)))
 
 
+def retry_quarantine(warehouse: Warehouse, keep_fraction: bool = False) -> None:
+    """Load the messages that were rejected for a habit which their chat has set up since.
+
+    Only the quarantine is read, not the raw log. The messages leave it after their facts are
+    stored, so a stopped run loses none.
+    """
+    waiting = warehouse.read(REJECTED_MESSAGES).where(F.col("reason") == "missing_dimension")
+    raw = waiting.drop("reason", "keyword")
+    screened = entries.screen_raw_rows(raw, warehouse.read(HABITS), keep_fraction)
+    decided = materialize(screened.where(F.col("habit_id").isNotNull()), "retried")
+    fact_months, arrival_months = decided.agg(
+        F.collect_set(HABITS_LOGS.period()), F.collect_set(REJECTED_MESSAGES.period())
+    ).first()
+    upsert_entries(warehouse, accepted(decided), fact_months)
+
+    stored = warehouse.read(REJECTED_MESSAGES, arrival_months)
+    others = stored.join(decided, "raw_event_id", "left_anti")
+    bad_values = REJECTED_MESSAGES.conform(rejected(decided))
+    warehouse.replace(REJECTED_MESSAGES, others.unionByName(bad_values), arrival_months)
+
+
 def rebuild_facts(warehouse: Warehouse, publish: bool = False, keep_fraction: bool = False) -> None:
     """Reprocess the whole raw log into `rebuilt_logs`, where each fact names its message.
 
@@ -109,13 +130,14 @@ def rerun_runs(warehouse: Warehouse, runs: DataFrame, keep_fraction: bool = Fals
     Each such fact is set from the day's last entry of *any* run, so an old run never undoes a
     newer message. Returns the facts with their `old_value`, `new_value` and `action`.
     """
-    raw, habits = warehouse.read_for_parsing(RAW_EVENTS), warehouse.read(HABITS)
-    selected = entries.read_messages(entries.rows_of_runs(raw, runs))
-    touched = entries.readable(selected, keep_fraction).select(*entries.DAY_KEY).distinct()
-    latest = entries.daily_facts(entries.read_messages(raw), habits, keep_fraction=keep_fraction)
-    latest_touched = latest.join(touched, entries.DAY_KEY, "left_semi")
-
-    with cached(HABITS_LOGS.conform(latest_touched)) as repaired:
+    messages = entries.read_messages(warehouse.read_for_parsing(RAW_EVENTS))
+    latest = entries.daily_facts(
+        entries.mark_runs(messages, runs),
+        warehouse.read(HABITS),
+        F.bool_or("is_selected").alias("is_touched"),
+        keep_fraction=keep_fraction,
+    )
+    with cached(HABITS_LOGS.conform(latest.where("is_touched"))) as repaired:
         months = periods_of(HABITS_LOGS, repaired)
         compared = side_by_side(warehouse.read(HABITS_LOGS, months), repaired, FACT_KEY)
         changes = compared.where(F.col("new").isNotNull()).select(

@@ -11,6 +11,7 @@ from daytally.jobs.daily import run_daily
 from daytally.operators import marts, reports
 from daytally.operators.constraints import rejected
 from daytally.operators.keyed import merge
+from daytally.operators.mails import address_mails
 from daytally.session import cached, run_together
 from daytally.sources.tables import (
     CLOSE_FAILURES,
@@ -34,14 +35,18 @@ def run_monthly(warehouse: Warehouse, as_of: datetime) -> None:
 
 
 def run_month_end(
-    warehouse: Warehouse, responses: DataFrame, chats: DataFrame, as_of: datetime
+    warehouse: Warehouse,
+    responses: DataFrame,
+    chats: DataFrame,
+    as_of: datetime,
+    keep_fraction: bool = False,
 ) -> None:
     """Load the feed, close the month and fill the outbox.
 
     Loading first puts the month's last messages into its report, even those sent after the
     last scheduled daily run.
     """
-    run_daily(warehouse, responses, as_of)
+    run_daily(warehouse, responses, as_of, keep_fraction)
     run_monthly(warehouse, as_of)
     fill_outbox(warehouse, chats, as_of)
 
@@ -96,7 +101,7 @@ def fill_outbox(warehouse: Warehouse, chats: DataFrame, as_of: datetime) -> None
     months = [monthly_target_month(as_of)]
     documents = warehouse.read(REPORT_DOCUMENTS, months)
     unmailed = documents.join(warehouse.read(OUTBOX, months), "chat_id", "left_anti")
-    mails = reports.address_mails(unmailed, chats, as_of)
+    mails = address_mails(unmailed, chats, as_of)
     ready = F.col("status") == "ready"
     run_together(
         warehouse.spark,
@@ -107,6 +112,6 @@ def fill_outbox(warehouse: Warehouse, chats: DataFrame, as_of: datetime) -> None
 
 def mail_statuses(warehouse: Warehouse, month: str) -> DataFrame:
     """Every chat's mail for `month`, ready or held, without its body."""
-    ready = warehouse.read(OUTBOX, [month]).drop("html").withColumn("status", F.lit("ready"))
-    mails = ready.unionByName(warehouse.read(HELD_MAILS, [month]))
+    ready = warehouse.read(OUTBOX, [month]).withColumn("status", F.lit("ready"))
+    mails = HELD_MAILS.conform(ready).union(warehouse.read(HELD_MAILS, [month]))
     return mails.select("chat_id", "month_date", "recipient", "subject", "status")

@@ -34,8 +34,7 @@ def backfill_progress(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Recompute every month, taking in late facts. Returns the `action` on each mart row."""
     fresh = progress_rows(warehouse.read(HABITS_LOGS), as_of)
     compared = side_by_side(warehouse.read(MONTHLY_PROGRESS), fresh, MONTH_KEY)
-    changes = materialize(
-        compared.select(*MONTH_KEY, "new.*", upsert_action("mtd_value").alias("action")), "backfill"
-    )
-    warehouse.upsert(MONTHLY_PROGRESS, changes.where(F.col("action") != "kept"))
-    return changes.select(*MONTH_KEY, "action")
+    row, action = F.coalesce("new", "old").alias("row"), upsert_action("mtd_value").alias("action")
+    outcome = materialize(compared.select(*MONTH_KEY, row, action), "backfill")
+    warehouse.replace(MONTHLY_PROGRESS, outcome.select(*MONTH_KEY, "row.*"))
+    return outcome.select(*MONTH_KEY, "action")

@@ -63,11 +63,12 @@ def _fit_centres(rates: DataFrame, segments: int) -> list[list[float]]:
     """The sorted centres of the best of a few k-means runs.
 
     The starting centres are sampled by position, so the rows are given a layout that depends
-    on nothing but the data.
+    on nothing but the data. With no more different points than segments, each is a centre.
     """
+    few = rates.select(*RATES).distinct().take(segments + 1)
+    if len(few) <= segments:
+        return sorted(map(list, few))
     parts = math.ceil(rates.count() / CHATS_PER_TASK)
-    if not parts:
-        return []
     ordered = rates.repartition(parts, "chat_id").sortWithinPartitions("chat_id")
     assembled = VectorAssembler(inputCols=list(RATES), outputCol="features").transform(ordered)
     with cached(assembled.select("features")) as points:

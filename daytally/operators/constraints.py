@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.columns import first_that_applies
+from daytally.operators.keyed import as_lookup
 from daytally.sources.schema import Limit
 
 
@@ -29,16 +30,16 @@ def check_habit(checked: DataFrame, habits: DataFrame) -> DataFrame:
     return _reject(joined, F.col("found").isNull(), "unknown_habit").drop("found")
 
 
-def check_unique(checked: DataFrame, repeated: DataFrame) -> DataFrame:
+def check_unique(checked: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give the reason `repeated_key` to rows that passed so far but have a `repeated` key."""
-    joined = checked.join(repeated.withColumn("found", F.lit(True)), repeated.columns, "left")
-    return _reject(joined, F.col("found"), "repeated_key").drop("found")
+    joined = checked.join(as_lookup(repeated), list(key), "left")
+    return _reject(joined, F.col("row_count").isNotNull(), "repeated_key").drop("row_count")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The complete keys that more than one row has."""
-    counted = rows.where(~any_null(key)).groupBy(*key).count()
-    return counted.where(F.col("count") > 1).select(*key)
+    """The complete keys that more than one row has, with their `row_count`."""
+    counted = rows.where(~any_null(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
+    return counted.where(F.col("row_count") > 1)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from daytally.functions import texts
 from daytally.functions.columns import first_that_applies, with_costly_column
 from daytally.functions.dates import local_date
 from daytally.functions.json_objects import with_json_object
-from daytally.operators.keyed import first_per_key
+from daytally.operators.keyed import as_lookup, first_per_key
 from daytally.sources.tables import VALUE_LIMIT
 
 PAYLOAD_SCHEMA = (
@@ -28,9 +28,11 @@ _VALUE_FAULTS = ("non_finite", "value_out_of_range")
 _BEFORE_ALL_UPDATES = -(2**63)
 
 
-def rows_of_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """The raw rows that one of `runs` was the first to store."""
-    return raw.join(runs.select("run_id"), "run_id", "left_semi")
+def mark_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add `is_selected`: whether one of `runs` was the first to store the raw row."""
+    selected = runs.select("run_id", F.lit(True).alias("is_selected")).distinct()
+    marked = raw.join(as_lookup(selected), "run_id", "left")
+    return marked.withColumn("is_selected", F.col("is_selected").isNotNull())
 
 
 def read_messages(raw: DataFrame) -> DataFrame:
@@ -161,25 +163,29 @@ def screen_raw_rows(raw: DataFrame, habits: DataFrame, keep_fraction: bool = Fal
     )
 
 
-def last_of_day(entries: DataFrame, key: list[str], *carry: str) -> DataFrame:
-    """Per `key`, the highest `update_id` with its `value` and `carry` columns."""
-    picked = [F.max_by(name, _update_order()).alias(name) for name in ("value", *carry)]
+def of_last_entry(column: str) -> Column:
+    """Aggregate: a column of the entry with the highest update id."""
+    return F.max_by(column, _update_order()).alias(column)
+
+
+def last_of_day(entries: DataFrame, key: list[str], *more: Column) -> DataFrame:
+    """Per `key`, the highest `update_id` with its `value`, and `more` aggregates."""
     return (
         entries.groupBy(*key)
-        .agg(F.max("update_id").alias("update_id"), *picked)
+        .agg(F.max("update_id").alias("update_id"), of_last_entry("value"), *more)
         .withColumn("value", F.col("value").cast(FACT_VALUE))
     )
 
 
 def daily_facts(
-    messages: DataFrame, habits: DataFrame, *carry: str, keep_fraction: bool = False
+    messages: DataFrame, habits: DataFrame, *more: Column, keep_fraction: bool = False
 ) -> DataFrame:
-    """The facts that messages amount to, with the winning message's `carry` columns.
+    """The facts that messages amount to, with `more` aggregates over each day's entries.
 
     Days are settled before the habit is looked up, so the busiest chat reaches the join with
     one row per keyword and day.
     """
-    return with_habit(last_of_day(readable(messages, keep_fraction), DAY_KEY, *carry), habits)
+    return with_habit(last_of_day(readable(messages, keep_fraction), DAY_KEY, *more), habits)
 
 
 def traced_facts(entries: DataFrame) -> DataFrame:

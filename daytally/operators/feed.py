@@ -14,6 +14,7 @@ from daytally.functions.columns import first_that_applies, trimmed_or_null
 from daytally.functions.dates import utc_literal
 from daytally.functions.json_objects import with_json_object
 from daytally.operators.keyed import first_per_key
+from daytally.operators.message_ids import found_in_bitmaps
 
 # The name of the feed in the raw log.
 DATA_SOURCE = "telegram"
@@ -63,21 +64,39 @@ def read_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """The responses that cannot be used, with their `reason` and `error_code`."""
-    return read_responses(responses).where(F.col("reason").isNotNull()).drop("updates")
+def failed_responses(checked: DataFrame) -> DataFrame:
+    """Of rows from `read_responses` or `unpack_responses`, the responses that cannot be used."""
+    return checked.where(F.col("reason").isNotNull())
 
 
-def unnest_responses(responses: DataFrame) -> DataFrame:
-    """One delivery per update of a usable response, with its `response_id` and `position`."""
-    payloads = read_responses(responses).select(
-        "response_id", "run_id", F.posexplode_outer("updates").alias("position", "payload")
+def unpack_responses(responses: DataFrame) -> DataFrame:
+    """One row per update, with its `position`, and one without for a response that has none.
+
+    A failed response keeps its `body`, so one pass yields the deliveries and the failures.
+    """
+    payloads = (
+        read_responses(responses)
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        .select("*", F.posexplode_outer("updates").alias("position", "payload"))
+        .drop("updates")
     )
-    return read_updates(payloads.where(F.col("position").isNotNull()))
+    return read_updates(payloads)
+
+
+def polled_deliveries(unpacked: DataFrame) -> DataFrame:
+    """Of unpacked responses, the deliveries, each with its `response_id` and `position`."""
+    updates = unpacked.where(F.col("position").isNotNull())
+    return updates.drop("polled_at", "body", "reason", "error_code")
+
+
+def landed_deliveries(updates: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Deliveries from single updates, given as JSON `payload` or as rows of `bot_updates`."""
+    read = read_updates if "payload" in updates.columns else _read_typed_updates
+    return read(updates).withColumn("run_id", F.lit(run_id).cast("string"))
 
 
 def read_updates(payloads: DataFrame) -> DataFrame:
-    """Deliveries from rows that have a `run_id` and one update as JSON `payload`."""
+    """Add the fields of a delivery to rows that have one update as JSON `payload`."""
     update = F.col("update")
     message = F.coalesce(update["message"], update["edited_message"])
     fields = _delivery_fields(update["message"], update["edited_message"])
@@ -88,21 +107,6 @@ def read_updates(payloads: DataFrame) -> DataFrame:
     )
 
 
-def typed_deliveries(updates: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Deliveries from rows of `bot_updates`. The payload has the layout of a polled update."""
-    chat = F.struct(F.col("chat_id").alias("id"))
-    bodies = [
-        F.col(name).withField("chat", chat).alias(name) for name in ("message", "edited_message")
-    ]
-    return updates.withColumns(
-        {
-            "run_id": F.lit(run_id).cast("string"),
-            "payload": F.to_json(F.struct("update_id", "chat_id", *bodies)),
-            **_delivery_fields(F.col("message"), F.col("edited_message")),
-        }
-    ).drop("message", "edited_message")
-
-
 def chat_messages(deliveries: DataFrame) -> DataFrame:
     """The deliveries that are a message of some chat, not an edit or a service update."""
     return deliveries.where((F.col("kind") == "message") & F.col("chat_id").isNotNull())
@@ -137,28 +141,40 @@ def first_deliveries(deliveries: DataFrame, *tie_break: str) -> DataFrame:
     return first_per_key(messages, MESSAGE_KEY, "update_id", *tie_break)
 
 
-def stored_keys(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The keys of the delivered messages that the raw log holds already.
+def stored_keys(deliveries: DataFrame, raw: DataFrame, bitmaps: DataFrame | None) -> DataFrame:
+    """The keys of the delivered messages that are in `raw` or in the `bitmaps` of older rows.
 
     The log is matched against the batch, not the batch against the log. While the batch's keys
     are small enough for Spark to broadcast, the log is only scanned; beyond that, just its two
     key columns are shuffled.
     """
     delivered = deliveries.select("chat_id", F.col("message_id").cast("string")).distinct()
-    return raw.select(*MESSAGE_KEY).join(delivered, MESSAGE_KEY, "left_semi")
+    recent = raw.select(*MESSAGE_KEY).join(delivered, MESSAGE_KEY, "left_semi")
+    return recent if bitmaps is None else recent.union(found_in_bitmaps(delivered, bitmaps))
 
 
 def new_raw_rows(
-    deliveries: DataFrame, raw: DataFrame, received_at: datetime, *tie_break: str
+    deliveries: DataFrame, stored: DataFrame, received_at: datetime, *tie_break: str
 ) -> DataFrame:
-    """The rows to append to the raw log: first deliveries of messages that it lacks."""
+    """The rows to append to the raw log: first deliveries of messages without a `stored` key."""
     return (
         first_deliveries(deliveries, *tie_break)
-        .join(stored_keys(raw, deliveries), MESSAGE_KEY, "left_anti")
+        .join(stored, MESSAGE_KEY, "left_anti")
         .withColumns({"data_source": F.lit(DATA_SOURCE), "received_at": utc_literal(received_at)})
     )
 
 
+def _read_typed_updates(updates: DataFrame) -> DataFrame:
+    """The payload gets the layout of a polled update, with the chat inside the message."""
+    chat = F.struct(F.col("chat_id").alias("id"))
+    bodies = [
+        F.col(name).withField("chat", chat).alias(name) for name in ("message", "edited_message")
+    ]
+    payload = F.to_json(F.struct("update_id", "chat_id", *bodies))
+    fields = _delivery_fields(F.col("message"), F.col("edited_message"))
+    return updates.withColumns({"payload": payload, **fields}).drop("message", "edited_message")
+
+
 def _delivery_fields(message: Column, edit: Column) -> dict[str, Column]:
     def field(name: str) -> Column:
         return F.when(message.isNotNull(), message[name]).otherwise(edit[name])

@@ -1,21 +1,25 @@
 """From daily facts to monthly progress, month-end compliance and the year so far."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions import goals
 from daytally.functions.columns import first_that_applies
 from daytally.functions.dates import month_key, utc_literal, year_to_date
+from daytally.operators import entries
 from daytally.operators.constraints import accepted
+from daytally.sources.tables import HABITS_LOGS
 
 MONTH_KEY = ["month_date", "habit_id"]
+_HABIT = ["habit_id", "chat_id", "name"]
 
 
-def month_totals(facts: DataFrame) -> DataFrame:
-    """Per month and habit with a fact: the `total` of its non-null values, and their `days`."""
-    return facts.groupBy(month_key(F.col("date")).alias("month_date"), "habit_id").agg(
+def month_totals(facts: DataFrame, habit: Sequence[str] = ("habit_id",)) -> DataFrame:
+    """Per month and `habit` with a fact: the `total` of its non-null values, and their `days`."""
+    return facts.groupBy(month_key(F.col("date")).alias("month_date"), *habit).agg(
         F.sum("value").cast(goals.AMOUNT).alias("total"), F.count("value").alias("days")
     )
 
@@ -32,25 +36,8 @@ def month_results(facts: DataFrame, habits: DataFrame) -> DataFrame:
 
     Facts are summed before the habits are joined, so the join sees one row per habit and month.
     """
-    name, total, days, target = (F.col(c) for c in ("name", "total", "days", "monthly_target"))
-    figures = (
-        month_totals(facts)
-        .join(habits, "habit_id")
-        .select(
-            *MONTH_KEY,
-            "chat_id",
-            "monthly_target",
-            goals.goal_value(name, total, days).alias("final_value"),
-            goals.percent_of_target(name, total, days, target).alias("ratio"),
-        )
-    )
-    reason = first_that_applies(
-        {
-            "zero_target": (target == 0) & F.col("final_value").isNotNull(),
-            "ratio_overflow": F.abs("ratio") > goals.LARGEST_RATIO,
-        }
-    )
-    return figures.withColumn("reason", reason)
+    results = _with_results(month_totals(facts).join(habits, "habit_id"))
+    return results.select(*MONTH_KEY, "chat_id", "monthly_target", "final_value", "ratio", "reason")
 
 
 def report_rows(results: DataFrame, created_at: datetime) -> DataFrame:
@@ -64,27 +51,54 @@ def report_rows(results: DataFrame, created_at: datetime) -> DataFrame:
     )
 
 
-def month_ratios(facts: DataFrame, habits: DataFrame) -> DataFrame:
-    """Each habit's `compliance_ratio` per month; null where it could not be stored."""
-    storable = F.when(F.col("reason").isNull(), F.col("ratio")).cast(goals.RATIO)
-    return month_results(facts, habits).select(*MONTH_KEY, storable.alias("compliance_ratio"))
-
-
 def year_comparison(report: DataFrame, habits: DataFrame, month: str) -> DataFrame:
     """Per habit reported this year up to `month`: `ytd_ratio` and `current_ratio`.
 
     The year's mean leaves absent months out. The current ratio is the greatest of the month's
     own ratio and a zero for every other month, so it is 0 for a habit absent from the month.
     """
-    ratio = F.col("compliance_ratio")
-    current = F.when(F.col("month_date") == month, ratio).otherwise(0)
+    this_year = report.where(F.col("month_date").isin(year_to_date(month)))
+    ratios = this_year.groupBy("habit_id").agg(*_year_ratios(F.col("compliance_ratio"), month))
+    return ratios.join(habits, "habit_id").select(*_HABIT, "ytd_ratio", "current_ratio")
+
+
+def year_comparison_of_messages(messages: DataFrame, habits: DataFrame, month: str) -> DataFrame:
+    """`year_comparison` straight from messages; a ratio that could not be stored counts as null.
+
+    The first shuffle settles the days, which leaves a habit at most a year of rows. After the
+    second, the monthly totals, the habit lookup and the yearly figures all stay in place.
+    """
+    habit = ["chat_id", "keyword"]
+    this_year = entries.readable(messages).where(HABITS_LOGS.in_periods(year_to_date(month)))
+    days = entries.last_of_day(this_year, entries.DAY_KEY).repartition(*habit)
+    totals = entries.with_habit(month_totals(days, habit), habits, "name", "monthly_target")
+    storable = F.when(F.col("reason").isNull(), F.col("ratio"))
     return (
-        report.where(F.col("month_date").isin(year_to_date(month)))
-        .groupBy("habit_id")
-        .agg(
-            goals.mean_ratio(ratio).alias("ytd_ratio"),
-            F.max(current).cast(goals.RATIO).alias("current_ratio"),
-        )
-        .join(habits, "habit_id")
-        .select("habit_id", "chat_id", "name", "ytd_ratio", "current_ratio")
+        _with_results(totals)
+        .groupBy(*_HABIT, "keyword")
+        .agg(*_year_ratios(storable, month))
+        .drop("keyword")
+    )
+
+
+def _with_results(totals: DataFrame) -> DataFrame:
+    name, total, days, target = (F.col(c) for c in ("name", "total", "days", "monthly_target"))
+    figures = {
+        "final_value": goals.goal_value(name, total, days),
+        "ratio": goals.percent_of_target(name, total, days, target),
+    }
+    reason = first_that_applies(
+        {
+            "zero_target": (target == 0) & total.isNotNull(),
+            "ratio_overflow": F.abs("ratio") > goals.LARGEST_RATIO,
+        }
     )
+    return totals.withColumns(figures).withColumn("reason", reason)
+
+
+def _year_ratios(ratio: Column, month: str) -> list[Column]:
+    current = F.when(F.col("month_date") == month, ratio).otherwise(0)
+    return [
+        goals.mean_ratio(ratio).alias("ytd_ratio"),
+        F.max(current).cast(goals.RATIO).alias("current_ratio"),
+    ]

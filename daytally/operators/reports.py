@@ -1,18 +1,13 @@
-"""From the year comparison to each chat's report page and its mail."""
-
-from datetime import datetime
+"""From the year comparison to each chat's report page."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions import markup
-from daytally.functions.columns import first_that_applies, trimmed_or_null
-from daytally.functions.dates import utc_literal
 from daytally.functions.goals import RATIO
 
 # The wording and colours that readers see.
 HEADING = "Tu Reporte Mensual de Hábitos"
-SUBJECT = "🚀 Tu Reporte Mensual de Hábitos"
 YEAR_LEGEND, YEAR_COLOUR = "Promedio Anual", "#ff8c00"
 MONTH_LEGEND, MONTH_COLOUR = "Mes Actual", "#4C72B0"
 
@@ -84,25 +79,6 @@ def render_documents(comparison: DataFrame, month: str) -> DataFrame:
     )
 
 
-def address_mails(documents: DataFrame, chats: DataFrame, as_of: datetime) -> DataFrame:
-    """Add `recipient`, `subject` and a `status` of `closed`, `no_address` or `ready`."""
-    addresses = chats.select(
-        "chat_id", "left_at", trimmed_or_null(F.col("email")).alias("recipient")
-    )
-    status = first_that_applies(
-        {
-            "closed": F.col("left_at") < utc_literal(as_of),
-            "no_address": F.col("recipient").isNull(),
-            "ready": F.lit(True),
-        }
-    )
-    return (
-        documents.join(addresses, "chat_id", "left")
-        .withColumns({"subject": F.lit(SUBJECT), "status": status})
-        .drop("left_at")
-    )
-
-
 def _habit_block(habit: Column) -> Column:
     def bar(ratio: str, colour: str) -> Column:
         label, height = habit[f"{ratio}_label"], habit[f"{ratio}_height"]

@@ -1,4 +1,4 @@
-"""The dates and the offset that the ready-made queries use unless they are given others."""
+"""The dates, offset and sender that the ready-made queries use unless they are given others."""
 
 from datetime import date, datetime
 
@@ -11,3 +11,4 @@ REPORT_MONTH = "202605"
 LATEST_DAY = date(2026, 6, 15)
 RISK_DAY = date(2026, 5, 18)
 FORECAST_START = date(2026, 6, 1)
+SENDER = "reports@daytally.invalid"

@@ -95,6 +95,17 @@ def quarantine_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(t.REJECTED_MESSAGES).drop("received_at", "payload")
 
 
+def recover_quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts won back from the quarantine once the hand edits have added the missing habits."""
+    source = Snapshot(spark, folder)
+    warehouse = WorkingCopy.of(source, copy=[t.HABITS], link=[t.RAW_EVENTS])
+    facts.refresh_quarantine(warehouse)
+    habits.load_habit_edits(warehouse, source.read(t.HABIT_EDITS))
+    facts.retry_quarantine(warehouse)
+    recovered = warehouse.read(t.HABITS_LOGS).join(warehouse.read(t.HABITS), "habit_id")
+    return recovered.select("chat_id", "name", "date", "value", "update_id")
+
+
 def load_core_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The facts after checking and loading the staged records."""
     source = Snapshot(spark, folder)

@@ -7,16 +7,17 @@ from daytally.audits import payloads, texts
 from daytally.functions.texts import SLEEP_HABIT
 from daytally.jobs.extract import quarantine_failed_responses
 from daytally.operators import feed
-from daytally.operators.entries import daily_facts, read_messages
+from daytally.operators.entries import daily_facts, of_last_entry, read_messages
+from daytally.operators.keyboards import keyboard_requests
 from daytally.operators.message_edits import edited_messages
 from daytally.sources import tables as t
-from daytally.sources.warehouse import Snapshot, WorkingCopy
+from daytally.sources.warehouse import Snapshot, WorkingCopy, read_tables
 
 
 def unnest_updates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per update that a usable response delivered."""
     responses = Snapshot(spark, folder).read_for_parsing(t.POLL_RESPONSES)
-    return feed.unnest_responses(responses).select(
+    return feed.polled_deliveries(feed.unpack_responses(responses)).select(
         "response_id", "position", "run_id", "update_id", "kind", "chat_id", "message_id", "text"
     )
 
@@ -25,7 +26,8 @@ def failed_polls(spark: SparkSession, folder: str) -> DataFrame:
     """The responses that cannot be used, as read back from their quarantine."""
     source = Snapshot(spark, folder)
     warehouse = WorkingCopy.of(source)
-    quarantine_failed_responses(warehouse, source.read_for_parsing(t.POLL_RESPONSES))
+    checked = feed.read_responses(source.read_for_parsing(t.POLL_RESPONSES))
+    quarantine_failed_responses(warehouse, checked)
     return warehouse.read(t.REJECTED_RESPONSES).drop("body")
 
 
@@ -59,7 +61,8 @@ def sleep_with_fractions(spark: SparkSession, folder: str) -> DataFrame:
     """The sleep facts with the fractions of an hour, beside the whole hours that are loaded."""
     source = Snapshot(spark, folder)
     messages = read_messages(source.read_for_parsing(t.RAW_EVENTS))
-    facts = daily_facts(messages, source.read(t.HABITS), "number", keep_fraction=True)
+    habits = source.read(t.HABITS)
+    facts = daily_facts(messages, habits, of_last_entry("number"), keep_fraction=True)
     return facts.where(F.col("keyword") == SLEEP_HABIT).select(
         "habit_id",
         "date",
@@ -71,6 +74,11 @@ def sleep_with_fractions(spark: SparkSession, folder: str) -> DataFrame:
 def apply_message_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The facts that the typed updates amount to when edits of messages are honoured."""
     source = Snapshot(spark, folder)
-    messages = edited_messages(feed.typed_deliveries(source.read(t.BOT_UPDATES)))
-    facts = daily_facts(messages, source.read(t.HABITS), "was_edited")
+    messages = edited_messages(feed.landed_deliveries(source.read(t.BOT_UPDATES)))
+    facts = daily_facts(messages, source.read(t.HABITS), of_last_entry("was_edited"))
     return facts.select("habit_id", "date", "value", "was_edited")
+
+
+def reply_keyboards(spark: SparkSession, folder: str) -> DataFrame:
+    """The request that gives each open chat a keyboard with buttons for its own habits."""
+    return keyboard_requests(*read_tables(spark, folder, t.HABITS, t.CHATS))

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import monthly_target_month, year_to_date
+from daytally.functions.dates import monthly_target_month
 from daytally.jobs import monthly
-from daytally.operators import marts, reports
+from daytally.operators import mails, marts, reports
 from daytally.operators.constraints import rejected
-from daytally.operators.entries import daily_facts, read_messages
-from daytally.plans.defaults import MONTH_END_RUN, MONTHLY_RUN, REPORT_MONTH, SAVED_OFFSET
+from daytally.operators.entries import read_messages
+from daytally.plans.defaults import MONTH_END_RUN, MONTHLY_RUN, REPORT_MONTH, SAVED_OFFSET, SENDER
 from daytally.session import scratch_folder
 from daytally.sources import exports
 from daytally.sources import tables as t
@@ -21,10 +21,8 @@ from daytally.sources.warehouse import Snapshot, WorkingCopy
 def messages_to_report(spark: SparkSession, folder: str, month: str = REPORT_MONTH) -> DataFrame:
     """Each habit's compliance this month and this year, straight from the raw messages."""
     source = Snapshot(spark, folder)
-    habits = source.read(t.HABITS)
-    facts = daily_facts(read_messages(source.read_for_parsing(t.RAW_EVENTS)), habits)
-    this_year = facts.where(t.HABITS_LOGS.in_periods(year_to_date(month)))
-    return marts.year_comparison(marts.month_ratios(this_year, habits), habits, month)
+    messages = read_messages(source.read_for_parsing(t.RAW_EVENTS))
+    return marts.year_comparison_of_messages(messages, source.read(t.HABITS), month)
 
 
 def ytd_vs_current(spark: SparkSession, folder: str, month: str = REPORT_MONTH) -> DataFrame:
@@ -82,12 +80,16 @@ def report_documents(spark: SparkSession, folder: str, month: str = REPORT_MONTH
 
 def report_outbox(spark: SparkSession, folder: str, as_of: datetime = MONTHLY_RUN) -> DataFrame:
     """Each chat's report mail: ready in the outbox, or held with the cause."""
-    source = Snapshot(spark, folder)
-    warehouse = WorkingCopy.of(source, link=[t.MONTHLY_REPORT, t.HABITS])
-    month = monthly_target_month(as_of)
-    monthly.write_documents(warehouse, month)
-    monthly.fill_outbox(warehouse, source.read(t.CHATS), as_of)
-    return monthly.mail_statuses(warehouse, month)
+    warehouse = _with_outbox(Snapshot(spark, folder), as_of)
+    return monthly.mail_statuses(warehouse, monthly_target_month(as_of))
+
+
+def report_mail_messages(
+    spark: SparkSession, folder: str, as_of: datetime = MONTHLY_RUN, sender: str = SENDER
+) -> DataFrame:
+    """Each mail of the outbox as a complete MIME message, ready for any mail relay."""
+    outbox = _with_outbox(Snapshot(spark, folder), as_of).read(t.OUTBOX)
+    return mails.mime_messages(outbox, sender, as_of)
 
 
 def feed_to_mailbox(
@@ -119,3 +121,10 @@ def month_statement(spark: SparkSession, folder: str, month: str = REPORT_MONTH)
     target = scratch_folder(spark, "statement")
     exports.export_statement(Snapshot(spark, folder), month, target)
     return exports.read_statement(spark, target)
+
+
+def _with_outbox(source: Snapshot, as_of: datetime) -> WorkingCopy:
+    warehouse = WorkingCopy.of(source, link=[t.MONTHLY_REPORT, t.HABITS])
+    monthly.write_documents(warehouse, monthly_target_month(as_of))
+    monthly.fill_outbox(warehouse, source.read(t.CHATS), as_of)
+    return warehouse

@@ -1,7 +1,8 @@
 -- Every element of a usable response, with the fields of its message or edit.
 WITH elements AS (
     SELECT response_id, run_id, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS position
-    FROM (SELECT *, json_extract(doc, '$.result[*]') AS items FROM {{checked_responses}} WHERE is_ok)
+    FROM (SELECT *, json_extract(doc, '$.result[*]') AS items FROM {{checked_responses}})
+    WHERE is_ok
 ),
 kinds AS (
     SELECT *, CASE

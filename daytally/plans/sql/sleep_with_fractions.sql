@@ -1,7 +1,8 @@
 WITH messages AS {{raw_messages}}
 SELECT
     habit_id, date,
-    try_cast(round(try_cast(coalesce(digits, '0') AS DECIMAL(38, 30)), 2) AS DECIMAL(5, 2)) AS hours,
+    try_cast(round(try_cast(coalesce(digits, '0') AS DECIMAL(38, 30)), 2) AS DECIMAL(5, 2))
+        AS hours,
     value AS whole_hours
 FROM {{entries}}
 WHERE keyword = 'dormir' AND hours IS NOT NULL

@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Joins on a chat count on adaptive execution to split the partition of a very busy chat, also
+# where that costs another shuffle or the result is cached.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Joins on a chat rely on adaptive execution to split the partition of a very busy chat.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+START_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One batch of a stream compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,10 +31,17 @@ SETTINGS = {
 
 def build_session(name: str = "daytally", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; master and sizing are the cluster's."""
-    settings = {**SETTINGS, **(extra or {})}
+    settings = {**START_SETTINGS, **(extra or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def enable_skew_handling(spark: SparkSession) -> None:
+    """Apply each of the skew settings that the session has no value of its own for."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, under `spark.checkpoint.dir`.
 

@@ -1,9 +1,12 @@
 """Text files for people outside the warehouse. An export never writes over an existing folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from daytally.operators.mails import mime_messages
 from daytally.sources.schema import Table
-from daytally.sources.tables import HABITS, HABITS_LOGS, REPORT_DOCUMENTS
+from daytally.sources.tables import HABITS, HABITS_LOGS, OUTBOX, REPORT_DOCUMENTS
 from daytally.sources.warehouse import Snapshot
 
 STATEMENT = Table(
@@ -41,3 +44,8 @@ def export_pages(tables: Snapshot, month: str, folder: str) -> None:
     """Write each chat's stored report of `month` as one UTF-8 file in `chat_id=<id>/`."""
     pages = tables.read(REPORT_DOCUMENTS, [month]).select("chat_id", "html")
     pages.write.partitionBy("chat_id").text(folder)
+
+
+def export_mails(tables: Snapshot, month: str, folder: str, sender: str, now: datetime) -> None:
+    """Write a month's outbox as JSON lines, each with a recipient and a whole MIME message."""
+    mime_messages(tables.read(OUTBOX, [month]), sender, now).write.json(folder)

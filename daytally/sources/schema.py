@@ -13,6 +13,10 @@ from daytally.functions.dates import month_key, month_start
 
 PERIOD = "period"
 WHOLE_TABLE = "all"
+UNDATED = "undated"
+# Spark replaces only the partitions that it writes a row to. A partition that has to become
+# empty gets one row of nulls with this flag, which reading skips.
+FILLER = "is_filler"
 
 
 @dataclass(frozen=True)
@@ -42,14 +46,15 @@ class Limit:
 class Table:
     """A Parquet table with one partition per period.
 
-    The period is the `yyyyMM` month of column `dated_by`, or `all` without such a column.
+    The period is the `yyyyMM` month of column `dated_by`, or `undated` where that is empty. A
+    table without such a column has the single period `all`.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     dated_by: str | None = None
-    unique: tuple[tuple[str, ...], ...] = ()
+    once_per_chat: str | None = None
     limits: tuple[Limit, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
 
@@ -63,17 +68,12 @@ class Table:
         if self.dated_by is None:
             return F.lit(WHOLE_TABLE)
         dated = F.col(self.dated_by)
-        return dated if self.columns[self.dated_by] == "string" else month_key(dated)
+        month = F.nullif(dated, F.lit("")) if self._has_month_column() else month_key(dated)
+        return F.coalesce(month, F.lit(UNDATED))
 
     def in_periods(self, periods: Collection[str]) -> Column:
-        """A filter for some periods, as ranges that Parquet statistics can answer."""
-        if self.dated_by is None or self.columns[self.dated_by] == "string":
-            return self.period().isin(list(periods))
-        dated = F.col(self.dated_by)
-        months = [
-            (dated >= month_start(month)) & (dated < month_start(month, 1)) for month in periods
-        ]
-        return reduce(operator.or_, months, F.lit(False))
+        """A filter for some periods, as comparisons that Parquet statistics can answer."""
+        return reduce(operator.or_, map(self._in_period, periods), F.lit(False))
 
     def default(self, column: str) -> Column:
         """The value of a column that is not given: its declared SQL default, else null."""
@@ -93,3 +93,15 @@ class Table:
         """The table that keeps rejected rows of this one whole, each with its `reason`."""
         columns = {**self.columns, "reason": "string"}
         return Table(f"{prefix}_{self.name}", columns, (*self.key, "reason"))
+
+    def _has_month_column(self) -> bool:
+        return self.columns[self.dated_by] == "string"
+
+    def _in_period(self, period: str) -> Column:
+        if self.dated_by is None or period == UNDATED:
+            return self.period() == period
+        dated = F.col(self.dated_by)
+        if self._has_month_column():
+            return dated.eqNullSafe(period)
+        first_day = F.lit(month_start(period).isoformat()).cast("date")
+        return dated.isNotNull() & (dated >= first_day) & (dated < F.add_months(first_day, 1))

@@ -93,7 +93,7 @@ RAW_EVENTS = Table(
     },
     key=("raw_event_id",),
     dated_by="received_at",
-    unique=(("chat_id", "message_id"),),
+    once_per_chat="message_id",
     limits=RAW_LIMITS,
     defaults={"raw_event_id": "uuid()"},
 )
@@ -108,7 +108,7 @@ HABITS = Table(
         "is_active": "boolean",
     },
     key=("habit_id",),
-    unique=(("chat_id", "name"),),
+    once_per_chat="name",
     limits=HABIT_LIMITS,
     defaults={"is_active": "true"},
 )
@@ -152,6 +152,12 @@ LAYERS = (RAW_EVENTS, HABITS, *HABIT_CHILDREN)
 OFFSETS = Table(
     "offsets", {"stage": "string", "next_offset": "bigint"}, key=("stage", "next_offset")
 )
+STORED_IDS = Table(
+    "stored_ids",
+    {"month_date": "string", "chat_id": "bigint", "block": "bigint", "bits": "bigint"},
+    key=("month_date", "chat_id", "block"),
+    dated_by="month_date",
+)
 CLEAN_RECORDS = Table(
     "clean_records",
     {
@@ -196,6 +202,7 @@ OUTBOX = Table(
         "chat_id": "bigint",
         "recipient": "string",
         "subject": "string",
+        "summary": "string",
         "html": "string",
     },
     key=("month_date", "chat_id"),
@@ -249,6 +256,11 @@ REJECTED_MESSAGES = Table(
 REJECTED_RECORDS = STAGED_LOGS.quarantine()
 REJECTED_EDITS = HABIT_EDITS.quarantine()
 UNIMPORTED = {table: table.quarantine("unimported") for table in LAYERS}
+IMPORT_CONFLICTS = Table(
+    "import_conflicts",
+    {"table_name": "string", "chat_id": "bigint", "key_text": "string", "row_count": "bigint"},
+    key=("table_name", "chat_id", "key_text"),
+)
 CLOSE_FAILURES = Table(
     "close_failures",
     {
@@ -338,6 +350,7 @@ LAPSE_ALERTS = Table(
 # The written tables that hold data of a chat, by `chat_id` or else by `habit_id`.
 CHAT_DATA = (
     *LAYERS,
+    STORED_IDS,
     CLEAN_RECORDS,
     REBUILT_LOGS,
     REPORT_DOCUMENTS,
@@ -348,6 +361,7 @@ CHAT_DATA = (
     REJECTED_RECORDS,
     REJECTED_EDITS,
     *UNIMPORTED.values(),
+    IMPORT_CONFLICTS,
     CLOSE_FAILURES,
     GOAL_MARKS,
     GOAL_ALERTS,

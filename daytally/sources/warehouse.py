@@ -1,5 +1,7 @@
 """Folders of Parquet tables: read-only snapshots, warehouses, and working copies."""
 
+import logging
+import time
 from collections.abc import Collection, Sequence
 from functools import partial
 
@@ -7,21 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators.keyed import merge, without_keys
-from daytally.session import run_together, scratch_folder
+from daytally.session import enable_skew_handling, run_together, scratch_folder
 from daytally.sources import folders
-from daytally.sources.schema import PERIOD, Table
-
-# Spark replaces only the partitions that it writes a row to. A partition that has to become
-# empty gets one row of nulls with this flag, which reading skips.
-FILLER = "is_filler"
+from daytally.sources.schema import FILLER, PERIOD, Table
 
 Periods = Collection[str] | None
 
+log = logging.getLogger(__name__)
+
 
 class Snapshot:
     """A folder that holds each table as the file or folder `<name>.parquet`."""
 
     def __init__(self, spark: SparkSession, root: str):
+        enable_skew_handling(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
 
@@ -33,8 +34,8 @@ class Snapshot:
         """Whether a table has been written."""
         return folders.exists(self.spark, self.path(table))
 
-    def read(self, table: Table, periods: Periods = None) -> DataFrame:
-        """A table by its declared schema, or only some of its periods."""
+    def read(self, table: Table, periods: Periods = None, skip: Periods = None) -> DataFrame:
+        """A table by its declared schema: whole, only some `periods`, or all but `skip`."""
         rows = (
             self.spark.read.schema(f"{table.ddl}, {FILLER} boolean, {PERIOD} string")
             .parquet(self.path(table))
@@ -42,6 +43,8 @@ class Snapshot:
         )
         if periods is not None:
             rows = rows.where(self._in_periods(table, periods))
+        if skip:
+            rows = rows.where(~self._in_periods(table, skip))
         return rows.drop(FILLER, PERIOD)
 
     def read_for_parsing(self, table: Table) -> DataFrame:
@@ -65,10 +68,10 @@ class Warehouse(Snapshot):
     must have one writer at a time, and a DataFrame read before a change is stale after it.
     """
 
-    def read(self, table: Table, periods: Periods = None) -> DataFrame:
+    def read(self, table: Table, periods: Periods = None, skip: Periods = None) -> DataFrame:
         if not self.exists(table):
             return table.conform(self.spark.range(0)).limit(0)
-        return super().read(table, periods)
+        return super().read(table, periods, skip)
 
     def periods(self, table: Table) -> list[str]:
         """The periods that a table has a partition for."""
@@ -126,8 +129,10 @@ class Warehouse(Snapshot):
         return F.col(PERIOD).isin(list(periods))
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        started = time.monotonic()
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PERIOD).parquet(self.path(table))
+        log.info("%s of %s took %.1f s", mode, table.name, time.monotonic() - started)
 
 
 class WorkingCopy(Warehouse):
@@ -152,11 +157,11 @@ class WorkingCopy(Warehouse):
         )
         return warehouse
 
-    def read(self, table: Table, periods: Periods = None) -> DataFrame:
+    def read(self, table: Table, periods: Periods = None, skip: Periods = None) -> DataFrame:
         if table not in self.linked:
-            return super().read(table, periods)
-        rows = self.source.read(table, periods)
-        return rows.unionByName(super().read(table, periods)) if self.exists(table) else rows
+            return super().read(table, periods, skip)
+        rows = self.source.read(table, periods, skip)
+        return rows.union(super().read(table, periods, skip)) if self.exists(table) else rows
 
     def appended(self, table: Table) -> DataFrame:
         """The rows that have been added to a linked table."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.texts import TICKED_HABITS
 from daytally.operators.entries import readable, with_habit
-from daytally.operators.feed import chat_messages, typed_deliveries
+from daytally.operators.feed import chat_messages, landed_deliveries
 from daytally.operators.keyed import as_lookup, first_per_key
 from daytally.operators.marts import MONTH_KEY
 from daytally.operators.ordered import BlockedOrder
@@ -15,7 +15,7 @@ from daytally.sources.warehouse import Warehouse, periods_of
 
 
 def raise_goal_alerts(warehouse: Warehouse, updates: DataFrame, _batch_id: int) -> None:
-    """Record a batch of `bot_updates` rows, and append the alerts that have become due.
+    """Record a batch of landed updates, and append the alerts that have become due.
 
     A repeated mark sets its day to the value that it had, so copies and replays change nothing.
     """
@@ -49,5 +49,5 @@ def first_crossings(marks: DataFrame) -> DataFrame:
 def _marks(updates: DataFrame, habits: DataFrame) -> DataFrame:
     """Each distinct message about a ticked habit with a goal, and the target at this time."""
     goals = habits.where(F.col("name").isin(*TICKED_HABITS) & (F.col("monthly_target") > 0))
-    messages = readable(chat_messages(typed_deliveries(updates)))
+    messages = readable(chat_messages(landed_deliveries(updates)))
     return GOAL_MARKS.conform(with_habit(messages, goals, "monthly_target")).distinct()

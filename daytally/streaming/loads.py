@@ -9,20 +9,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.jobs.extract import store_deliveries
+from daytally.jobs.extract import open_raw_rows, seal_finished_months, store_deliveries
 from daytally.jobs.facts import load_raw_rows, store_screened
 from daytally.jobs.progress import refresh_touched_progress
 from daytally.operators.constraints import accepted
 from daytally.operators.entries import screen_raw_rows
-from daytally.operators.feed import typed_deliveries
+from daytally.operators.feed import landed_deliveries
 from daytally.session import cached
-from daytally.sources.tables import HABITS, RAW_EVENTS
+from daytally.sources.tables import HABITS
 from daytally.sources.warehouse import Warehouse
 
 
 def ingest_updates(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> None:
-    """Append a batch of `bot_updates` rows to the raw log, which itself filters out repeats."""
-    store_deliveries(warehouse, typed_deliveries(updates, _run_id(batch_id)), datetime.now(UTC))
+    """Append a batch of landed updates to the raw log, which itself filters out repeats."""
+    now = datetime.now(UTC)
+    store_deliveries(warehouse, landed_deliveries(updates, _run_id(batch_id)), now)
+    seal_finished_months(warehouse, now)
 
 
 def upsert_facts(warehouse: Warehouse, raw: DataFrame, _batch_id: int) -> None:
@@ -31,16 +33,18 @@ def upsert_facts(warehouse: Warehouse, raw: DataFrame, _batch_id: int) -> None:
 
 
 def load_updates(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> None:
-    """Take a batch of `bot_updates` rows through raw log, facts and progress of any month.
+    """Take a batch of landed updates through raw log, facts and progress of any month.
 
     The facts are made from what the raw log holds under the batch's run id. That leaves out
     resends, and takes in the rows that an interrupted attempt at this batch had stored.
     """
-    ingest_updates(warehouse, updates, batch_id)
-    stored = warehouse.read(RAW_EVENTS).where(F.col("run_id") == _run_id(batch_id))
+    now, run_id = datetime.now(UTC), _run_id(batch_id)
+    store_deliveries(warehouse, landed_deliveries(updates, run_id), now)
+    stored = open_raw_rows(warehouse).where(F.col("run_id") == run_id)
     with cached(screen_raw_rows(stored, warehouse.read(HABITS))) as screened:
         months = store_screened(warehouse, screened)
-        refresh_touched_progress(warehouse, accepted(screened), months, datetime.now(UTC))
+        refresh_touched_progress(warehouse, accepted(screened), months, now)
+    seal_finished_months(warehouse, now)
 
 
 def _run_id(batch_id: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import utc_literal, utc_time
 from daytally.functions.texts import is_marked_done
-from daytally.operators.feed import chat_messages, typed_deliveries
+from daytally.operators.feed import chat_messages, landed_deliveries
 from daytally.operators.spans import slot_spans, with_stretch_start
 from daytally.session import run_together
 from daytally.sources.tables import SESSION_CHANGES, SESSION_UPDATES, SESSIONS
@@ -19,7 +19,7 @@ SESSION_PAUSE = timedelta(minutes=30)
 
 
 def update_sessions(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> None:
-    """Merge a batch of `bot_updates` rows into `sessions`; a late message may join two of them.
+    """Merge a batch of landed updates into `sessions`; a late message may join two of them.
 
     Counts cannot be added twice, so the batch's changes are written down before any is made.
     A replay finds them and makes the same changes again, which is harmless.
@@ -75,7 +75,7 @@ def session_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _timed_messages(updates: DataFrame) -> DataFrame:
-    messages = chat_messages(typed_deliveries(updates)).select(
+    messages = chat_messages(landed_deliveries(updates)).select(
         "update_id",
         "chat_id",
         utc_time(F.col("sent")).alias("sent_at"),
