@@ -19,7 +19,8 @@ def leaderboard(report: DataFrame, habits: DataFrame, top: int = 10) -> DataFram
     standard = habits.where(F.col("name").isin(*KEYWORDS) & goals.is_active(F.col("is_active")))
     rated = _rated(report.where(F.col("target_value") > 0), standard)
     leading = _standings(rated, F.desc("compliance_ratio")).where(F.col("before") < top)
-    return rated.join(leading, STANDING).select(
+    # At most `top` ratios for each of four habits and each month, whatever the number of chats.
+    return rated.join(F.broadcast(leading), STANDING).select(
         *PEER_GROUP,
         "chat_id",
         "compliance_ratio",

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from daytally.commands import COMMANDS
 from daytally.plans.catalog import QUERIES
 from daytally.session import build_session
+from daytally.sources.schema import Table
+from daytally.sources.tables import WRITTEN
 from daytally.sources.warehouse import Snapshot, Warehouse
 from daytally.streaming.runner import STREAMS, Stream
 
@@ -24,7 +26,9 @@ _OPTION_TYPES = {
     Snapshot: {"metavar": "FOLDER"},
     Warehouse: {"metavar": "FOLDER"},
     Stream: {"choices": list(STREAMS)},
+    Table: {"choices": list(WRITTEN), "metavar": "TABLE"},
 }
+_BY_NAME = {Stream: STREAMS, Table: WRITTEN}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -89,6 +93,6 @@ def _kind(parameter: inspect.Parameter) -> type:
 def _value(spark: SparkSession, kind: type, option: object) -> object:
     if kind is SparkSession:
         return spark
-    if kind is Stream:
-        return STREAMS[option]
+    if kind in _BY_NAME:
+        return _BY_NAME[kind][option]
     return kind(spark, option) if issubclass(kind, Snapshot) else option

@@ -10,15 +10,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import monthly_target_month
 from daytally.jobs import facts, progress
 from daytally.jobs.create import create_warehouse
 from daytally.jobs.daily import run_daily
 from daytally.jobs.habits import load_habit_edits
-from daytally.jobs.monthly import backfill_report, fill_outbox, run_month_end, run_monthly
+from daytally.jobs.monthly import (
+    backfill_report,
+    fill_outbox,
+    mail_statuses,
+    run_month_end,
+    run_monthly,
+)
 from daytally.jobs.purge import purge_closed_chats
 from daytally.sources import exports, landing
 from daytally.sources import tables as t
 from daytally.sources.offsets import FEED, save_offset
+from daytally.sources.schema import Table
 from daytally.sources.warehouse import Snapshot, Warehouse
 from daytally.streaming.runner import Stream
 
@@ -58,6 +66,7 @@ def monthly(warehouse: Warehouse, inputs: Snapshot, as_of: datetime) -> None:
     """Close the month, write each chat's report and fill the outbox."""
     run_monthly(warehouse, as_of)
     fill_outbox(warehouse, inputs.read(t.CHATS), as_of)
+    _print_month(warehouse, monthly_target_month(as_of))
 
 
 def month_end(
@@ -70,6 +79,7 @@ def month_end(
     """Run the daily and then the monthly job, so that the report has the last messages."""
     responses = _responses(inputs, response_files, as_of)
     run_month_end(warehouse, responses, inputs.read(t.CHATS), as_of, keep_fraction)
+    _print_month(warehouse, monthly_target_month(as_of))
 
 
 def rerun(
@@ -98,6 +108,11 @@ def purge(warehouse: Warehouse, inputs: Snapshot, before: datetime) -> None:
         print(f"{table}: {rows} rows taken out")
 
 
+def compact(warehouse: Warehouse, table: Table, month: str | None = None) -> None:
+    """Merge the small files of a table, or of one of its months."""
+    warehouse.compact(table, None if month is None else [month])
+
+
 def export_statement(warehouse: Warehouse, month: str, to: str) -> None:
     """Write a month's facts as JSON lines into a new folder."""
     exports.export_statement(warehouse, month, to)
@@ -142,6 +157,7 @@ COMMANDS = (
     rebuild,
     backfill,
     purge,
+    compact,
     export_statement,
     export_pages,
     export_mails,
@@ -153,3 +169,9 @@ def _responses(inputs: Snapshot, files: str | None, as_of: datetime) -> DataFram
     if files is None:
         return inputs.read_for_parsing(t.POLL_RESPONSES)
     return landing.read_response_files(inputs.spark, files, f"daily__{as_of:%Y-%m-%dT%H:%M}")
+
+
+def _print_month(warehouse: Warehouse, month: str) -> None:
+    failed = warehouse.read(t.CLOSE_FAILURES, [month]).select("chat_id").distinct().count()
+    print(f"{month}: the close failed for {failed} chats")
+    mail_statuses(warehouse, month).groupBy("status").count().orderBy("status").show()

@@ -7,15 +7,7 @@ fields, and a field of another JSON type than the declared one is null.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 from daytally.functions.columns import with_costly_column
 
@@ -24,6 +16,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
+# How a number, object, array or boolean begins after it has been turned into a string.
+_COULD_BE_OTHER_TYPE = r"\A(?:[-0-9{\[]|true\z|false\z)"
 
 
 def with_json_object(rows: DataFrame, source: str, name: str, schema: StructType) -> DataFrame:
@@ -34,7 +28,7 @@ def with_json_object(rows: DataFrame, source: str, name: str, schema: StructType
     text = F.col(source)
     frame_schema = (
         StructType()
-        .add("items", ArrayType(_strings_as_variants(schema)))
+        .add("items", ArrayType(schema))
         .add("bytes", LongType())
         .add("mismatch", StringType())
     )
@@ -47,7 +41,7 @@ def with_json_object(rows: DataFrame, source: str, name: str, schema: StructType
         & (frame["mismatch"].isNull() | F.try_parse_json(_frame(text)).isNotNull())
     )
     return framed.withColumn(name, F.when(complete, F.get(frame["items"], 0))).withColumn(
-        name, _as_declared(F.col(name), schema)
+        name, _true_strings(F.col(name), schema, text, "$")
     )
 
 
@@ -79,21 +73,22 @@ def _frame(text: Column) -> Column:
     return F.concat(F.lit('{"items":['), text, F.lit('],"bytes":'), size, F.lit("}"))
 
 
-def _strings_as_variants(declared: DataType) -> DataType:
-    if isinstance(declared, StructType):
-        return StructType(
-            [StructField(field.name, _strings_as_variants(field.dataType)) for field in declared]
-        )
-    return VariantType() if isinstance(declared, StringType) else declared
-
-
-def _as_declared(value: Column, declared: DataType) -> Column:
-    if declared == _strings_as_variants(declared):
+def _true_strings(value: Column, declared: DataType, text: Column, path: str) -> Column:
+    """`value`, read from `path` of `text`, with null for each string that was none in the JSON."""
+    if not _has_strings(declared):
         return value
     if isinstance(declared, StringType):
-        # Every variant casts to a string, but only a JSON string casts to binary.
-        return value.try_cast("binary").cast("string")
+        original = F.try_variant_get(F.try_parse_json(text), path, "variant")
+        was_string = F.schema_of_variant(original) == "STRING"
+        return F.when(~value.rlike(_COULD_BE_OTHER_TYPE), value).when(was_string, value)
     fields = [
-        _as_declared(value[field.name], field.dataType).alias(field.name) for field in declared
+        _true_strings(value[name], declared[name].dataType, text, f"{path}.{name}").alias(name)
+        for name in declared.names
     ]
     return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def _has_strings(declared: DataType) -> bool:
+    if isinstance(declared, StructType):
+        return any(_has_strings(field.dataType) for field in declared)
+    return isinstance(declared, StringType)

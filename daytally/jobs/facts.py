@@ -75,11 +75,8 @@ def load_staged_records(warehouse: Warehouse, staged: DataFrame) -> None:
 def transform_raw_log(warehouse: Warehouse) -> None:
     """Split the whole raw log into `clean_records` and `rejected_messages`, parsing it once."""
     with cached(_screen_raw_log(warehouse)) as screened:
-        run_together(
-            warehouse.spark,
-            partial(warehouse.replace, CLEAN_RECORDS, accepted(screened)),
-            partial(warehouse.replace, REJECTED_MESSAGES, rejected(screened)),
-        )
+        warehouse.replace(REJECTED_MESSAGES, rejected(screened))
+        warehouse.replace(CLEAN_RECORDS, accepted(screened))
 
 
 def refresh_quarantine(warehouse: Warehouse) -> None:
@@ -115,11 +112,8 @@ def rebuild_facts(warehouse: Warehouse, publish: bool = False, keep_fraction: bo
     replaced by the rebuilt ones only on request.
     """
     with cached(_screen_raw_log(warehouse, keep_fraction)) as screened:
-        run_together(
-            warehouse.spark,
-            partial(warehouse.replace, REBUILT_LOGS, entries.traced_facts(accepted(screened))),
-            partial(warehouse.replace, REJECTED_MESSAGES, rejected(screened)),
-        )
+        warehouse.replace(REJECTED_MESSAGES, rejected(screened))
+        warehouse.replace(REBUILT_LOGS, entries.traced_facts(accepted(screened)))
     if publish:
         warehouse.replace(HABITS_LOGS, warehouse.read(REBUILT_LOGS))
 

@@ -73,11 +73,8 @@ def backfill_report(warehouse: Warehouse, as_of: datetime) -> None:
         fresh = marts.report_rows(results, as_of)
         surviving = warehouse.read(MONTHLY_REPORT).join(fresh, marts.MONTH_KEY, "left_semi")
         rows = merge(surviving, fresh, marts.MONTH_KEY, update=REPORT_FIGURES)
-        run_together(
-            warehouse.spark,
-            partial(warehouse.replace, MONTHLY_REPORT, rows),
-            partial(warehouse.replace, CLOSE_FAILURES, rejected(results)),
-        )
+        warehouse.replace(CLOSE_FAILURES, rejected(results))
+        warehouse.replace(MONTHLY_REPORT, rows)
 
 
 def compare_with_year(tables: Snapshot, month: str) -> DataFrame:

@@ -35,6 +35,13 @@ def mark_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     return marked.withColumn("is_selected", F.col("is_selected").isNotNull())
 
 
+def may_mention(raw: DataFrame, keyword: str) -> DataFrame:
+    """Spare the parser the rows whose payload has neither the keyword nor an escaped letter."""
+    payload = F.col("payload")
+    escapes_letter = payload.contains(r"\u006") | payload.contains(r"\u007")
+    return raw.where(payload.contains(keyword) | escapes_letter)
+
+
 def read_messages(raw: DataFrame) -> DataFrame:
     """Add `is_message`, `update_id`, `sent` and `text` from each raw row's payload."""
     update = F.col("update")

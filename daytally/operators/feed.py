@@ -112,6 +112,11 @@ def chat_messages(deliveries: DataFrame) -> DataFrame:
     return deliveries.where((F.col("kind") == "message") & F.col("chat_id").isNotNull())
 
 
+def landed_messages(updates: DataFrame) -> DataFrame:
+    """The chat messages among single updates. Without an id a copy could not be told apart."""
+    return chat_messages(landed_deliveries(updates)).where(F.col("update_id").isNotNull())
+
+
 def from_offset(deliveries: DataFrame, offset: int | None) -> DataFrame:
     """Leave out updates below the offset. One without an id stays, to be rejected later."""
     if offset is None:

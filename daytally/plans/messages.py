@@ -7,7 +7,7 @@ from daytally.audits import payloads, texts
 from daytally.functions.texts import SLEEP_HABIT
 from daytally.jobs.extract import quarantine_failed_responses
 from daytally.operators import feed
-from daytally.operators.entries import daily_facts, of_last_entry, read_messages
+from daytally.operators.entries import daily_facts, may_mention, of_last_entry, read_messages
 from daytally.operators.keyboards import keyboard_requests
 from daytally.operators.message_edits import edited_messages
 from daytally.sources import tables as t
@@ -60,7 +60,7 @@ def missing_habits(spark: SparkSession, folder: str) -> DataFrame:
 def sleep_with_fractions(spark: SparkSession, folder: str) -> DataFrame:
     """The sleep facts with the fractions of an hour, beside the whole hours that are loaded."""
     source = Snapshot(spark, folder)
-    messages = read_messages(source.read_for_parsing(t.RAW_EVENTS))
+    messages = read_messages(may_mention(source.read_for_parsing(t.RAW_EVENTS), SLEEP_HABIT))
     habits = source.read(t.HABITS)
     facts = daily_facts(messages, habits, of_last_entry("number"), keep_fraction=True)
     return facts.where(F.col("keyword") == SLEEP_HABIT).select(

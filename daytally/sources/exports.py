@@ -3,12 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daytally.operators.keyed import as_lookup
 from daytally.operators.mails import mime_messages
 from daytally.sources.schema import Table
 from daytally.sources.tables import HABITS, HABITS_LOGS, OUTBOX, REPORT_DOCUMENTS
 from daytally.sources.warehouse import Snapshot
 
+HABITS_PER_PIECE = 100_000
 STATEMENT = Table(
     "statement",
     {
@@ -28,11 +31,20 @@ def export_statement(tables: Snapshot, month: str, folder: str) -> None:
     """Write a month's facts with their habit's settings as UTF-8 JSON lines, sorted by chat.
 
     Unlike CSV, JSON lines tell a null from an empty name and stay splittable whatever a name
-    holds. Each chat's rows follow one another; a large chat runs on into the next file.
+    holds. Each chat's rows follow one another in one file; only a chat with more than
+    `HABITS_PER_PIECE` habits can run on into the next files.
     """
-    rows = tables.read(HABITS_LOGS, [month]).join(tables.read(HABITS), "habit_id")
-    ordered = STATEMENT.conform(rows).orderBy("chat_id", "habit_id", "date")
-    ordered.write.json(folder, encoding="UTF-8", ignoreNullFields=False)
+    habits = tables.read(HABITS)
+    large = habits.groupBy("chat_id").count().where(F.col("count") > HABITS_PER_PIECE)
+    piece = F.pmod(F.xxhash64("habit_id"), F.ceil(F.col("count") / HABITS_PER_PIECE))
+    in_pieces = habits.join(as_lookup(large), "chat_id", "left").withColumn("piece", piece)
+    ordered = (
+        tables.read(HABITS_LOGS, [month])
+        .join(in_pieces, "habit_id")
+        .repartitionByRange("chat_id", "piece")
+        .sortWithinPartitions("chat_id", "habit_id", "date")
+    )
+    STATEMENT.conform(ordered).write.json(folder, encoding="UTF-8", ignoreNullFields=False)
 
 
 def read_statement(spark: SparkSession, folder: str) -> DataFrame:

@@ -370,3 +370,4 @@ CHAT_DATA = (
     ACTIVE_SPELLS,
     LAPSE_ALERTS,
 )
+WRITTEN = {table.name: table for table in (*CHAT_DATA, OFFSETS, OUTCOME_COUNTS, SESSION_UPDATES)}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators.keyed import merge, without_keys
-from daytally.session import enable_skew_handling, run_together, scratch_folder
+from daytally.session import enable_skew_handling, run_together, scratch_folder, spread
 from daytally.sources import folders
 from daytally.sources.schema import FILLER, PERIOD, Table
 
@@ -48,13 +48,8 @@ class Snapshot:
         return rows.drop(FILLER, PERIOD)
 
     def read_for_parsing(self, table: Table) -> DataFrame:
-        """A table whose rows are costly to process, in at least as many parts as there are cores.
-
-        Only a table too small to fill the cores is shuffled for this.
-        """
-        rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, *table.key) if rows.rdd.getNumPartitions() < cores else rows
+        """A table whose rows are costly to process, spread over all cores even if it is small."""
+        return spread(self.read(table), *table.key)
 
     def _in_periods(self, table: Table, periods: Collection[str]) -> Column:
         return table.in_periods(periods)
@@ -125,6 +120,11 @@ class Warehouse(Snapshot):
             )
             self._write(table, fillers, "overwrite")
 
+    def compact(self, table: Table, periods: Periods = None) -> None:
+        """Rewrite the many small files that frequent appends leave as few, even ones."""
+        rows = _with_period(table, self.read(table, periods))
+        self._write(table, rows.hint("rebalance", PERIOD), "overwrite")
+
     def _in_periods(self, table: Table, periods: Collection[str]) -> Column:
         return F.col(PERIOD).isin(list(periods))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import utc_literal, utc_time
 from daytally.functions.texts import is_marked_done
-from daytally.operators.feed import chat_messages, landed_deliveries
+from daytally.operators.feed import landed_messages
 from daytally.operators.spans import slot_spans, with_stretch_start
 from daytally.session import run_together
 from daytally.sources.tables import SESSION_CHANGES, SESSION_UPDATES, SESSIONS
@@ -75,7 +75,7 @@ def session_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _timed_messages(updates: DataFrame) -> DataFrame:
-    messages = chat_messages(landed_deliveries(updates)).select(
+    messages = landed_messages(updates).select(
         "update_id",
         "chat_id",
         utc_time(F.col("sent")).alias("sent_at"),

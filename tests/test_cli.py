@@ -35,6 +35,7 @@ def test_a_month_from_import_to_purge(spark, run, tmp_path, capsys):
     run("load-habits --warehouse ~/w --inputs ~/in")
     run("load-staged --warehouse ~/w --inputs ~/in")
     run("stream --warehouse ~/w --job daily-load --folder ~/lines --json-lines")
+    run("compact --warehouse ~/w --table raw_events")
     run("rebuild --warehouse ~/w --publish")
     run("rerun --warehouse ~/w --inputs ~/in")
     run("backfill --warehouse ~/w --as-of 2026-03-20")

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from daytally.functions.json_objects import json_type, with_json_value
-from daytally.operators.entries import read_messages
+from daytally.operators.entries import may_mention, read_messages
 from tests.support import frame, rows
 
 WHOLE = '{"update_id": 1, "message": {"date": 2, "text": "a\\"\\u2705", "x": [{"text": "b"}]}}'
@@ -53,10 +53,18 @@ def test_a_field_of_another_type_is_missing_while_the_others_stay(spark):
     expected['{"message": {"date": "2", "text": 7}, "update_id": 1}'] = (True, 1, None, None)
     expected['{"message": "gym", "update_id": 1}'] = (False, 1, None, None)
     expected['{"message": [{"date": 2}], "update_id": 1}'] = (False, 1, None, None)
+    for text in ("7", "-1", "{}", "[1]", "true", "null"):
+        expected[json.dumps({"message": {"text": text}})] = (True, None, None, text)
     expected['{"message": {}}'] = (True, None, None, None)
     assert read(expected) == expected
 
 
+def test_an_escaped_keyword_is_not_skipped_before_parsing(spark):
+    payloads = [('"\\u0064ormir"',), ('"do\\u0072mir"',), ('"dormir"',)]
+    raw = frame("payload string", [*payloads, ('"gym \\u2705"',), (None,)])
+    assert rows(may_mention(raw, "dormir")) == payloads
+
+
 def test_json_types(spark):
     types = {
         '{"a": 1}': "object",

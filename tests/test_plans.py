@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,12 +15,15 @@ from daytally.operators.ordered import BlockedOrder
 from daytally.plans import audits, insights, messages, reports
 from daytally.plans.catalog import QUERIES
 from daytally.session import cached, enable_skew_handling
+from daytally.sources import exports
 from daytally.sources import tables as t
 from daytally.sources.warehouse import WorkingCopy
+from tests.support import rows, write_tables
 
 READ_ONLY_MODULES = {audits.__name__, insights.__name__, messages.__name__}
-# What these two bring together is bounded: one row per month, and one row per run.
-MAY_BROADCAST, MAY_USE_ONE_TASK = "flooding_chats", "run_offsets"
+# What these bring together is bounded: a few rows per month, or one row per run.
+MAY_BROADCAST = {"flooding_chats", "monthly_leaderboard"}
+MAY_USE_ONE_TASK = {"run_offsets"}
 
 
 @pytest.fixture(scope="module")
@@ -70,8 +73,8 @@ def largest_share(result):
 def test_no_plan_has_a_step_that_cannot_scale(cluster, small_tables, plan_of, name):
     plan = plan_of(QUERIES[name](cluster, small_tables)).partition("Subquery")[0]
     assert not re.search("Python|CartesianProduct|NestedLoopJoin", plan)
-    assert "BroadcastExchange" not in plan or name == MAY_BROADCAST
-    assert "SinglePartition" not in plan or name == MAY_USE_ONE_TASK
+    assert "BroadcastExchange" not in plan or name in MAY_BROADCAST
+    assert "SinglePartition" not in plan or name in MAY_USE_ONE_TASK
 
 
 def test_the_direct_report_parses_once_and_shuffles_only_aggregates(cluster, small_tables, plan_of):
@@ -119,3 +122,18 @@ def test_a_blocked_order_spreads_a_flooding_chat(flooded_log):
     order = BlockedOrder.by_id(["chat_id"], "update_id")
     with cached(order.with_previous(flooded_log, "previous", F.col("update_id"))) as ordered:
         assert largest_share(ordered) < 0.1
+
+
+def test_a_statement_splits_only_a_huge_chat_over_files(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "HABITS_PER_PIECE", 100)
+    tables = {
+        t.HABITS: [(n, n // 6 if n % 3 else -1) for n in range(3000)],
+        t.HABITS_LOGS: [(date(2026, 3, day), n) for n in range(3000) for day in (1, 2)],
+    }
+    source = Snapshot(cluster, write_tables(tmp_path / "tables", tables))
+    exports.export_statement(source, "202603", str(tmp_path / "statement"))
+
+    written = exports.read_statement(cluster, str(tmp_path / "statement"))
+    files = written.groupBy("chat_id").agg(F.count_distinct("_metadata.file_name").alias("files"))
+    assert rows(files.where("files > 1"), "chat_id") == [(-1,)]
+    assert written.count() == 6000

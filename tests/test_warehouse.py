@@ -52,6 +52,15 @@ def test_replacing_can_empty_a_period_and_fill_it_again(warehouse):
     assert rows(warehouse.read(COUNTS)) == [(MAY, 7)]
 
 
+def test_compacting_merges_files_and_keeps_the_rows(warehouse):
+    for count in range(3):
+        store(warehouse, COUNTS, [(MAY, count), (JUNE, count)])
+    before = rows(warehouse.read(COUNTS))
+    warehouse.compact(COUNTS, ["202605"])
+    assert [len(files(warehouse, period)) for period in ("202605", "202606")] == [1, 3]
+    assert rows(warehouse.read(COUNTS)) == before
+
+
 def test_a_write_whose_last_task_fails_changes_nothing(spark, warehouse):
     store(warehouse, COUNTS, [(MAY, 1), (JUNE, 2)])
     number = F.col("id").cast("int")
