@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.jobs.extract import pack_ids, sealed_months
-from daytally.operators import constraints
+from daytally.operators.constraints import (
+    accepted,
+    check_habit,
+    check_rows,
+    check_unique,
+    rejected,
+    repeated_keys,
+)
 from daytally.session import run_together
 from daytally.sources.schema import Table
 from daytally.sources.tables import (
@@ -56,25 +63,24 @@ def _with_owner(rows: DataFrame, chat_id: int | None) -> DataFrame:
 
 def _import_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     if table in HABIT_CHILDREN:
-        checked = constraints.check_rows(rows, table.key, table.limits)
-        checked = constraints.check_habit(checked, warehouse.read(HABITS))
+        checked = check_rows(rows, table.key, table.limits)
+        checked = check_habit(checked, warehouse.read(HABITS))
     else:
-        checked = constraints.check_rows(rows, [*table.key, "chat_id"], table.limits)
-
-    # Keys are counted by themselves, so that whole rows are shuffled only if one is repeated.
-    repeated = constraints.repeated_keys(rows, table.key)
-    if not repeated.isEmpty():
-        checked = constraints.check_unique(checked, repeated, table.key)
+        checked = check_rows(rows, [*table.key, "chat_id"], table.limits)
 
-    run_together(
-        warehouse.spark,
-        partial(warehouse.insert_missing, UNIMPORTED[table], constraints.rejected(checked)),
-        partial(warehouse.insert_missing, table, constraints.accepted(checked)),
-    )
+    # Counting reads only the checked columns. Whole rows go through a check only if it finds some.
+    repeated = repeated_keys(rows, table.key)
+    repeats, faults = run_together(warehouse.spark, repeated.count, rejected(checked).count)
+    if repeats:
+        checked = check_unique(checked, repeated, table.key)
+    if repeats or faults:
+        warehouse.insert_missing(UNIMPORTED[table], rejected(checked))
+        rows = accepted(checked)
+    warehouse.insert_missing(table, rows)
 
 
 def _conflicts(table: Table, rows: DataFrame) -> DataFrame:
-    return constraints.repeated_keys(rows, ["chat_id", table.once_per_chat]).select(
+    return repeated_keys(rows, ["chat_id", table.once_per_chat]).select(
         F.lit(table.name).alias("table_name"),
         "chat_id",
         F.col(table.once_per_chat).alias("key_text"),

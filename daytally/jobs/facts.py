@@ -57,19 +57,17 @@ def upsert_entries(warehouse: Warehouse, new_entries: DataFrame, months: list[st
 
 def load_staged_records(warehouse: Warehouse, staged: DataFrame) -> None:
     """Check staged records and upsert them; per day and habit the last valid record wins."""
-    checked = check_habit(check_rows(staged, FACT_KEY, STAGED_LOGS.limits), warehouse.read(HABITS))
-    last_value = F.max_by("value", "record_id").alias("value")
+    checked, habits = check_rows(staged, FACT_KEY, STAGED_LOGS.limits), warehouse.read(HABITS)
+    last = accepted(checked).groupBy(*FACT_KEY).agg(F.max_by("value", "record_id").alias("value"))
+    rejects = rejected(check_habit(checked, habits)).distinct()
 
     def upsert_winners() -> None:
-        with cached(accepted(checked).groupBy(*FACT_KEY).agg(last_value)) as winners:
+        with cached(last.join(habits, "habit_id", "left_semi")) as winners:
             months = periods_of(HABITS_LOGS, winners)
             warehouse.upsert(HABITS_LOGS, winners, months, update=["value"])
 
-    run_together(
-        warehouse.spark,
-        upsert_winners,
-        partial(warehouse.insert_missing, REJECTED_RECORDS, rejected(checked).distinct()),
-    )
+    quarantine = partial(warehouse.insert_missing, REJECTED_RECORDS, rejects)
+    run_together(warehouse.spark, upsert_winners, quarantine)
 
 
 def transform_raw_log(warehouse: Warehouse) -> None:

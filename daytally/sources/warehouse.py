@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Collection, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ log = logging.getLogger(__name__)
 
 
 class Snapshot:
-    """A folder that holds each table as the file or folder `<name>.parquet`."""
+    """A folder that holds each table as the file or folder `<name>.parquet`.
+
+    Opening one turns on the session's skew handling, which the jobs and queries count on.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         enable_skew_handling(spark)
@@ -34,25 +38,20 @@ class Snapshot:
         """Whether a table has been written."""
         return folders.exists(self.spark, self.path(table))
 
-    def read(self, table: Table, periods: Periods = None, skip: Periods = None) -> DataFrame:
+    def read(self, table: Table, periods: Periods = None, skip: Collection[str] = ()) -> DataFrame:
         """A table by its declared schema: whole, only some `periods`, or all but `skip`."""
-        rows = (
-            self.spark.read.schema(f"{table.ddl}, {FILLER} boolean, {PERIOD} string")
-            .parquet(self.path(table))
-            .where(F.col(FILLER).isNull())
-        )
+        rows = self._scan(table, [self.path(table)])
         if periods is not None:
-            rows = rows.where(self._in_periods(table, periods))
-        if skip:
-            rows = rows.where(~self._in_periods(table, skip))
-        return rows.drop(FILLER, PERIOD)
+            rows = rows.where(table.in_periods(periods))
+        return rows.where(~table.in_periods(skip)) if skip else rows
 
     def read_for_parsing(self, table: Table) -> DataFrame:
         """A table whose rows are costly to process, spread over all cores even if it is small."""
         return spread(self.read(table), *table.key)
 
-    def _in_periods(self, table: Table, periods: Collection[str]) -> Column:
-        return table.in_periods(periods)
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        files = self.spark.read.schema(f"{table.ddl}, {FILLER} boolean").parquet(*paths)
+        return files.where(F.col(FILLER).isNull()).drop(FILLER, PERIOD)
 
 
 class Warehouse(Snapshot):
@@ -63,16 +62,15 @@ class Warehouse(Snapshot):
     must have one writer at a time, and a DataFrame read before a change is stale after it.
     """
 
-    def read(self, table: Table, periods: Periods = None, skip: Periods = None) -> DataFrame:
-        if not self.exists(table):
-            return table.conform(self.spark.range(0)).limit(0)
-        return super().read(table, periods, skip)
+    def read(self, table: Table, periods: Periods = None, skip: Collection[str] = ()) -> DataFrame:
+        """As in a snapshot, but the files of other periods are not even listed."""
+        partitions = self._partitions(table, periods)
+        paths = [path for period, path in partitions.items() if period not in skip]
+        return self._scan(table, paths) if paths else table.conform(self.spark.range(0)).limit(0)
 
     def periods(self, table: Table) -> list[str]:
         """The periods that a table has a partition for."""
-        prefix = f"{PERIOD}="
-        names = folders.entries(self.spark, self.path(table))
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return sorted(self._partitions(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
@@ -97,16 +95,17 @@ class Warehouse(Snapshot):
         if periods is not None and not periods:
             return
         merged = merge(self.read(table, periods), table.conform(rows), table.key, update, when)
-        self._write(table, _with_period(table, merged), "overwrite")
+        self._write(table, _with_period(table, merged, periods), "overwrite")
 
     def replace(self, table: Table, rows: DataFrame, periods: Periods = None) -> None:
         """Make `rows` the content of some periods, or of the whole table."""
         old_files = {
-            period: folders.any_file(self.spark, f"{self.path(table)}/{PERIOD}={period}")
-            for period in self.periods(table)
-            if periods is None or period in periods
+            period: folders.any_file(self.spark, path)
+            for period, path in self._partitions(table, periods).items()
         }
-        self._write(table, _with_period(table, rows), "overwrite")
+        self._write(table, _with_period(table, rows, periods), "overwrite")
+
+        # Where an old file is still there, no row was written to the period.
         emptied = [
             period
             for period, file in old_files.items()
@@ -125,8 +124,18 @@ class Warehouse(Snapshot):
         rows = _with_period(table, self.read(table, periods))
         self._write(table, rows.hint("rebalance", PERIOD), "overwrite")
 
-    def _in_periods(self, table: Table, periods: Collection[str]) -> Column:
-        return F.col(PERIOD).isin(list(periods))
+    def _partitions(self, table: Table, periods: Periods = None) -> dict[str, str]:
+        """The folder of each written period, or of those among `periods`."""
+        root, prefix = self.path(table), f"{PERIOD}="
+        names = folders.entries(self.spark, root)
+        if any(name.endswith(".parquet") for name in names):
+            raise ValueError(f"{root} has no periods; import it into a warehouse first")
+        found = {
+            unquote(name.removeprefix(prefix)): f"{root}/{name}"
+            for name in names
+            if name.startswith(prefix)
+        }
+        return {period: found[period] for period in found if periods is None or period in periods}
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         started = time.monotonic()
@@ -157,7 +166,8 @@ class WorkingCopy(Warehouse):
         )
         return warehouse
 
-    def read(self, table: Table, periods: Periods = None, skip: Periods = None) -> DataFrame:
+    def read(self, table: Table, periods: Periods = None, skip: Collection[str] = ()) -> DataFrame:
+        """As in a warehouse; a linked table also has the rows of the source."""
         if table not in self.linked:
             return super().read(table, periods, skip)
         rows = self.source.read(table, periods, skip)
@@ -175,7 +185,7 @@ class WorkingCopy(Warehouse):
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several whole tables of a folder."""
-    return [Snapshot(spark, folder).read(table) for table in tables]
+    return list(map(Snapshot(spark, folder).read, tables))
 
 
 def periods_of(table: Table, rows: DataFrame) -> list[str]:
@@ -183,5 +193,10 @@ def periods_of(table: Table, rows: DataFrame) -> list[str]:
     return sorted(row[0] for row in rows.select(table.period()).distinct().collect())
 
 
-def _with_period(table: Table, rows: DataFrame) -> DataFrame:
-    return table.conform(rows).withColumn(PERIOD, table.period())
+def _with_period(table: Table, rows: DataFrame, allowed: Periods = None) -> DataFrame:
+    """A row outside the `allowed` periods fails the write, as it would replace its whole period."""
+    period = table.period()
+    if allowed is not None:
+        stray = F.concat(F.lit(f"a row of {table.name} lies in the unnamed period "), period)
+        period = F.when(period.isin(list(allowed)), period).otherwise(F.raise_error(stray))
+    return table.conform(rows).withColumn(PERIOD, period)

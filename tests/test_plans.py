@@ -90,9 +90,12 @@ def test_a_top_list_is_cut_before_its_shuffle(cluster, small_tables, plan_of):
 
 
 def test_the_year_comparison_reads_only_its_months(cluster, small_tables, plan_of):
-    warehouse = WorkingCopy.of(Snapshot(cluster, small_tables), [t.MONTHLY_REPORT], [t.HABITS])
-    plan = plan_of(compare_with_year(warehouse, "202602"))
-    assert re.search(r"PartitionFilters: \[period#\d+ IN \(202601,202602\)", plan)
+    source = Snapshot(cluster, small_tables)
+    warehouse = WorkingCopy.of(source, [t.MONTHLY_REPORT], [t.HABITS])
+    files = " ".join(compare_with_year(warehouse, "202602").inputFiles())
+    assert set(re.findall(r"period=(\d+)", files)) == {"202601", "202602"}
+    unpartitioned = plan_of(compare_with_year(source, "202601"))
+    assert re.search("PushedFilters: .*month_date,202601", unpartitioned)
 
 
 def test_a_load_reads_only_the_keys_of_the_raw_log(spark, small_tables, plan_of):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from daytally import Snapshot
+from daytally import Snapshot, Warehouse
 from daytally.session import enable_skew_handling, run_together, scratch_folder
 from daytally.sources.schema import Table
 from daytally.sources.warehouse import WorkingCopy
@@ -24,6 +24,12 @@ def test_an_unwritten_table_is_empty_and_has_its_schema(warehouse):
     assert warehouse.read(COUNTS).isEmpty()
 
 
+def test_a_snapshot_is_not_mistaken_for_an_empty_warehouse(spark, tmp_path):
+    folder = write_tables(tmp_path / "snapshot", {COUNTS: [(MAY, 1)]})
+    with pytest.raises(ValueError, match="import it"):
+        Warehouse(spark, folder).read(COUNTS)
+
+
 def test_periods_are_selected_alike_in_snapshots_and_warehouses(spark, warehouse, tmp_path):
     counts = [(ANCIENT, 1), (MAY, 2), (JUNE, 3), (None, 4)]
     store(warehouse, COUNTS, counts)
@@ -52,6 +58,22 @@ def test_replacing_can_empty_a_period_and_fill_it_again(warehouse):
     assert rows(warehouse.read(COUNTS)) == [(MAY, 7)]
 
 
+def test_a_row_outside_the_named_periods_cannot_wipe_out_its_own(warehouse):
+    store(warehouse, COUNTS, [(MAY, 1), (JUNE, 2)])
+    for write in (warehouse.upsert, warehouse.replace):
+        with pytest.raises(Exception, match="unnamed period 202605"):
+            write(COUNTS, frame(COUNTS, [(date(2026, 5, 1), 9)]), ["202606"])
+    assert rows(warehouse.read(COUNTS)) == [(MAY, 1), (JUNE, 2)]
+
+
+def test_odd_month_keys_survive_as_partitions(spark, warehouse):
+    table = Table("keys", {"month_date": "string"}, key=("month_date",), dated_by="month_date")
+    keys = [("",), ("000101",), ("20/5*%",)]
+    store(warehouse, table, keys)
+    assert rows(warehouse.read(table, ["20/5*%"])) == keys[2:]
+    assert rows(warehouse.read(table)) == rows(Snapshot(spark, warehouse.root).read(table)) == keys
+
+
 def test_compacting_merges_files_and_keeps_the_rows(warehouse):
     for count in range(3):
         store(warehouse, COUNTS, [(MAY, count), (JUNE, count)])
