@@ -1,11 +1,11 @@
 """Messages that were lost, came late, were corrected, or fall on a disputed day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import HOME_ZONE, closing_time, local_date, month_key
 from daytally.operators import entries, message_ids
-from daytally.operators.ordered import BlockedOrder
+from daytally.operators.ordered import IDS_PER_BLOCK_BITS, BlockedOrder
 
 # Since 2012, in epoch seconds, every zone's days begin on a quarter hour of UTC.
 _WHOLE_QUARTERS_SINCE = 1_325_376_000
@@ -46,21 +46,21 @@ def entries_after_close(raw: DataFrame, habits: DataFrame) -> DataFrame:
 
 
 def fact_corrections(raw: DataFrame, habits: DataFrame) -> DataFrame:
-    """The days with several entries for a habit: first and final value, and changes between."""
-    values = entries.readable(entries.read_messages(raw)).select(
-        *entries.DAY_KEY, "update_id", "value"
-    )
-    days = (
-        BlockedOrder.by_id(entries.DAY_KEY, "update_id")
-        .with_previous(values, "previous", F.col("value"))
-        .groupBy(*entries.DAY_KEY)
-        .agg(
-            F.count("*").alias("entries"),
-            F.min_by("value", "update_id").alias("first_value"),
-            F.max_by("value", "update_id").alias("final_value"),
-            F.count_if(F.col("value") != F.col("previous")).alias("changes"),
-        )
+    """The days with several entries for a habit: first and final value, and changes between.
+
+    Updates are joined up into blocks of neighbouring ids, and only then the blocks into days, so
+    no task sorts the whole day of a very busy chat.
+    """
+    value = F.col("value")
+    updates = (
+        entries.readable(entries.read_messages(raw))
+        .groupBy(*entries.DAY_KEY, "update_id", value)
+        .agg(F.count("*").alias("entries"))
+        .withColumns({"first_value": value, "final_value": value, "changes": F.lit(0)})
+        .withColumn("block", F.shiftright("update_id", IDS_PER_BLOCK_BITS))
     )
+    blocks = _join_up(updates, [*entries.DAY_KEY, "block"], "update_id")
+    days = _join_up(blocks, entries.DAY_KEY, "block")
     return entries.with_habit(days.where(F.col("entries") > 1), habits).select(
         "habit_id", "date", "entries", "first_value", "final_value", "changes"
     )
@@ -98,6 +98,22 @@ def zone_shifts(raw: DataFrame, chats: DataFrame) -> DataFrame:
     )
 
 
+def _join_up(parts: DataFrame, key: list[str], order: str) -> DataFrame:
+    """One summary per `key` from those of its parts, with the changes at their seams."""
+    in_order = Window.partitionBy(*key).orderBy(order)
+    differs = F.col("first_value") != F.lag("final_value").over(in_order)
+    return (
+        parts.withColumns({"differs": differs, "place": F.row_number().over(in_order)})
+        .groupBy(*key)
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.min_by("first_value", "place").alias("first_value"),
+            F.max_by("final_value", "place").alias("final_value"),
+            (F.sum("changes") + F.count_if("differs")).alias("changes"),
+        )
+    )
+
+
 def _is_region_zone(spark: SparkSession, column: str) -> Column:
     """Whether a column holds an `Area/Place` name from the zone database that Spark uses."""
     known = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds().toString()

@@ -6,9 +6,7 @@ from pyspark.sql.types import LongType, StructType
 
 from daytally.functions.dates import month_key, target_month
 from daytally.functions.json_objects import with_json_object
-from daytally.operators import entries, feed
-from daytally.operators.constraints import any_null
-from daytally.operators.message_ids import with_numeric_id
+from daytally.operators import entries, feed, message_ids
 
 _UPDATE_ID_ONLY = StructType().add("update_id", LongType())
 _AUDIT_COUNTS = ["raw_rows", "chats", "entries", "rejected", "facts_touched"]
@@ -80,10 +78,11 @@ def run_audit(job_runs: DataFrame, raw: DataFrame, habits: DataFrame) -> DataFra
 
 def redelivered_messages(responses: DataFrame, raw: DataFrame) -> DataFrame:
     """Messages that the feed delivered repeatedly, or that the raw log held already."""
-    messages = feed.chat_messages(feed.polled_deliveries(feed.unpack_responses(responses)))
+    deliveries = feed.polled_deliveries(feed.unpack_responses(responses))
     delivered = (
-        messages.where(~any_null(feed.MESSAGE_KEY))
-        .groupBy(*feed.MESSAGE_KEY)
+        feed.chat_messages(deliveries)
+        .where(F.col("message_id").isNotNull())
+        .groupBy("chat_id", F.col("message_id").alias("id"))
         .agg(
             F.count("*").alias("deliveries"),
             F.count_distinct("update_id").alias("distinct_updates"),
@@ -91,11 +90,9 @@ def redelivered_messages(responses: DataFrame, raw: DataFrame) -> DataFrame:
             F.min("update_id").alias("first_update_id"),
         )
     )
-    stored = with_numeric_id(raw).select(
-        "chat_id", F.col("id").alias("message_id"), F.lit(True).alias("already_stored")
-    )
+    stored = message_ids.to_bitmaps(message_ids.with_numeric_id(raw))
     return (
-        delivered.join(stored.distinct(), feed.MESSAGE_KEY, "left")
-        .withColumn("already_stored", F.col("already_stored").isNotNull())
+        message_ids.with_presence(delivered, "already_stored", stored)
         .where((F.col("deliveries") > 1) | F.col("already_stored"))
+        .withColumnRenamed("id", "message_id")
     )

@@ -53,12 +53,12 @@ def store_deliveries(
 
     If `now` lies in or before a sealed month, the rows arrive as the first open month begins.
     """
-    received_at, bitmaps = as_utc(now), None
+    received_at, sealed_ids = as_utc(now), None
     if sealed := sealed_months(warehouse):
         received_at = max(received_at, datetime.combine(month_start(sealed[-1], 1), time.min))
-        bitmaps = warehouse.read(STORED_IDS)
-    stored = feed.stored_keys(deliveries, open_raw_rows(warehouse), bitmaps)
-    new_rows = feed.new_raw_rows(deliveries, stored, received_at, *tie_break)
+        sealed_ids = warehouse.read(STORED_IDS)
+    open_rows = warehouse.read(RAW_EVENTS, skip=sealed)
+    new_rows = feed.new_raw_rows(deliveries, open_rows, sealed_ids, received_at, *tie_break)
     run_together(
         warehouse.spark,
         partial(warehouse.append, RAW_EVENTS, new_rows),

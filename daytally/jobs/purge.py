@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import utc_literal
+from daytally.operators.keyed import broadcast_if_few
 from daytally.session import materialize, run_together
-from daytally.sources.schema import Table
+from daytally.sources.schema import PERIOD, Table
 from daytally.sources.tables import CHAT_DATA, HABIT_CHILDREN, HABITS
 from daytally.sources.warehouse import Warehouse
 
@@ -24,8 +25,9 @@ def purge_closed_chats(warehouse: Warehouse, chats: DataFrame, before: datetime)
     and no row is ever left without its habit.
     """
     left = chats.where(F.col("left_at") < utc_literal(before))
-    closed = materialize(left.select("chat_id"), "closed-chats")
-    owned = warehouse.read(HABITS).join(closed, "chat_id", "left_semi").select("habit_id")
+    closed = broadcast_if_few(materialize(left.select("chat_id"), "closed-chats"))
+    their_habits = warehouse.read(HABITS).join(closed, "chat_id", "left_semi")
+    owned = broadcast_if_few(materialize(their_habits.select("habit_id"), "closed-habits"))
 
     def purge(table: Table) -> int:
         return _rewrite_without(warehouse, table, closed if "chat_id" in table.columns else owned)
@@ -39,8 +41,9 @@ def purge_closed_chats(warehouse: Warehouse, chats: DataFrame, before: datetime)
 
 def _rewrite_without(warehouse: Warehouse, table: Table, ids: DataFrame) -> int:
     """Rewrite only the periods that hold one of `ids`, and count the rows left out."""
-    matching = warehouse.read(table).join(ids, ids.columns, "left_semi")
-    per_period = dict(matching.groupBy(table.period()).count().collect())
+    per_id = warehouse.read(table).groupBy(table.period().alias(PERIOD), *ids.columns).count()
+    matching = per_id.join(ids, ids.columns, "left_semi")
+    per_period = dict(matching.groupBy(PERIOD).sum("count").collect())
     if per_period:
         kept = warehouse.read(table, per_period).join(ids, ids.columns, "left_anti")
         warehouse.replace(table, kept, per_period)

@@ -23,21 +23,25 @@ def classify_free_text(raw: DataFrame, labels: DataFrame) -> DataFrame:
     Naive Bayes over the character sequences of the whole text copes with typos and accents. It
     is learned from counts in one pass, so reruns agree exactly.
     """
-    dropped = materialize(unrecognised(read_messages(raw)).select("raw_event_id", "text"), "texts")
-    usable = labels.where(F.col("label").isin(*CLASSES))
-    held_out = usable.where(F.col("label_id") % WITHHOLD_EVERY == 0)
-    withheld = held_out.select("raw_event_id", F.lit(True).alias("withheld")).distinct()
+    votes = (
+        labels.where(F.col("label").isin(*CLASSES))
+        .groupBy("raw_event_id")
+        .agg(
+            F.bool_or(F.col("label_id") % WITHHOLD_EVERY == 0).alias("withheld"),
+            *[F.count_if(F.col("label") == name).alias(name) for name in CLASSES],
+        )
+    )
+    dropped = unrecognised(read_messages(raw)).select("raw_event_id", "text")
+    messages = materialize(dropped.join(votes, "raw_event_id", "left"), "texts")
     examples = (
-        usable.join(held_out, "raw_event_id", "left_anti")
-        .join(dropped, "raw_event_id")
+        messages.where(~F.col("withheld"))
+        .unpivot("text", list(CLASSES), "label", "votes")
+        .where(F.col("votes") > 0)
         .groupBy("text", "label")
-        .count()
-    )
-    return (
-        _predict(dropped, examples)
-        .join(withheld, "raw_event_id", "left")
-        .select("raw_event_id", F.col("withheld").isNotNull().alias("withheld"), "predicted")
+        .agg(F.sum("votes").alias("count"))
     )
+    withheld = F.coalesce("withheld", F.lit(False)).alias("withheld")
+    return _predict(messages, examples).select("raw_event_id", withheld, "predicted")
 
 
 def _predict(messages: DataFrame, examples: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from daytally.functions import texts
 from daytally.functions.columns import first_that_applies, with_costly_column
 from daytally.functions.dates import local_date
 from daytally.functions.json_objects import with_json_object
-from daytally.operators.keyed import as_lookup, first_per_key
+from daytally.operators.keyed import broadcast_if_few, first_per_key
 from daytally.sources.tables import VALUE_LIMIT
 
 PAYLOAD_SCHEMA = (
@@ -31,7 +31,7 @@ _BEFORE_ALL_UPDATES = -(2**63)
 def mark_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Add `is_selected`: whether one of `runs` was the first to store the raw row."""
     selected = runs.select("run_id", F.lit(True).alias("is_selected")).distinct()
-    marked = raw.join(as_lookup(selected), "run_id", "left")
+    marked = raw.join(broadcast_if_few(selected), "run_id", "left")
     return marked.withColumn("is_selected", F.col("is_selected").isNotNull())
 
 

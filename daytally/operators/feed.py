@@ -13,8 +13,8 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 from daytally.functions.columns import first_that_applies, trimmed_or_null
 from daytally.functions.dates import utc_literal
 from daytally.functions.json_objects import with_json_object
+from daytally.operators import message_ids
 from daytally.operators.keyed import first_per_key
-from daytally.operators.message_ids import found_in_bitmaps
 
 # The name of the feed in the raw log.
 DATA_SOURCE = "telegram"
@@ -138,34 +138,37 @@ def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(deliveries: DataFrame, *tie_break: str) -> DataFrame:
-    """Each message once: the delivery with the lowest update id, then the lowest `tie_break`."""
-    messages = deliveries.where(_delivery_fault().isNull()).select(
-        "chat_id", F.col("message_id").cast("string"), "update_id", "run_id", "payload", *tie_break
-    )
-    return first_per_key(messages, MESSAGE_KEY, "update_id", *tie_break)
-
-
-def stored_keys(deliveries: DataFrame, raw: DataFrame, bitmaps: DataFrame | None) -> DataFrame:
-    """The keys of the delivered messages that are in `raw` or in the `bitmaps` of older rows.
-
-    The log is matched against the batch, not the batch against the log. While the batch's keys
-    are small enough for Spark to broadcast, the log is only scanned; beyond that, just its two
-    key columns are shuffled.
-    """
-    delivered = deliveries.select("chat_id", F.col("message_id").cast("string")).distinct()
-    recent = raw.select(*MESSAGE_KEY).join(delivered, MESSAGE_KEY, "left_semi")
-    return recent if bitmaps is None else recent.union(found_in_bitmaps(delivered, bitmaps))
-
-
 def new_raw_rows(
-    deliveries: DataFrame, stored: DataFrame, received_at: datetime, *tie_break: str
+    deliveries: DataFrame,
+    raw: DataFrame,
+    older_ids: DataFrame | None,
+    received_at: datetime,
+    *tie_break: str,
 ) -> DataFrame:
-    """The rows to append to the raw log: first deliveries of messages without a `stored` key."""
+    """The rows to append to a raw log that holds the rows `raw` and the bitmaps `older_ids`.
+
+    Of each message that it lacks, the delivery with the lowest update id is taken, then the one
+    with the lowest `tie_break`. Only the two key columns of the log are read.
+    """
+    messages = deliveries.where(_delivery_fault().isNull()).select(
+        "chat_id", F.col("message_id").alias("id"), "update_id", "run_id", "payload", *tie_break
+    )
+    stored = message_ids.bitmaps_near(message_ids.with_numeric_id(raw), messages)
+    if older_ids is not None:
+        stored = message_ids.united(stored, older_ids)
+    firsts = first_per_key(messages, ["chat_id", "id"], "update_id", *tie_break)
     return (
-        first_deliveries(deliveries, *tie_break)
-        .join(stored, MESSAGE_KEY, "left_anti")
-        .withColumns({"data_source": F.lit(DATA_SOURCE), "received_at": utc_literal(received_at)})
+        message_ids.with_presence(firsts, "is_stored", stored)
+        .where(~F.col("is_stored"))
+        .select(
+            utc_literal(received_at).alias("received_at"),
+            F.lit(DATA_SOURCE).alias("data_source"),
+            "chat_id",
+            F.col("id").cast("string").alias("message_id"),
+            "run_id",
+            "payload",
+            "update_id",
+        )
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_BROADCAST_KEYS = 2_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: str | Column) -> DataFrame:
     """Each key's row that sorts first. Every task picks its own first, so a hot key is cheap."""
@@ -36,6 +38,15 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count some narrow rows, and broadcast them if they are few; else the join shuffles.
+
+    Spark takes filtered rows to be as many as their source has, and would shuffle a large table
+    to join it with a handful of them.
+    """
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else as_lookup(keys)
+
+
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every key of either side with the structs `old` and `new`; an absent side is null."""
     left = old.select(*key, F.struct(*_others(old, key)).alias("old"))

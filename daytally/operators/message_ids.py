@@ -7,6 +7,7 @@ messages: bit n of `bits` is set if the chat has the id `block * 64 + n`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_KEY = ["chat_id", "block"]
 IDS_PER_BITMAP = 64
 _BLOCK_SHIFT = 6
 
@@ -20,18 +21,30 @@ def with_numeric_id(rows: DataFrame) -> DataFrame:
 def to_bitmaps(ids: DataFrame, *by: str | Column) -> DataFrame:
     """Pack rows of `chat_id` and `id`, separately for each value of `by`. Copies collapse."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place())
-    return ids.groupBy(*by, "chat_id", _block()).agg(F.bit_or(bit).alias("bits"))
+    return _with_block(ids).groupBy(*by, *BLOCK_KEY).agg(F.bit_or(bit).alias("bits"))
 
 
-def found_in_bitmaps(keys: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Those pairs of `chat_id` and `message_id` whose bit is set."""
-    return (
-        with_numeric_id(keys)
-        .select("*", _block())
-        .join(bitmaps, ["chat_id", "block"])
-        .where(F.getbit("bits", _place()) == 1)
-        .select("chat_id", "message_id")
-    )
+def bitmaps_near(ids: DataFrame, asked: DataFrame) -> DataFrame:
+    """Those bitmaps of `ids` in whose block one of the `asked` ids lies.
+
+    While the asked blocks are few enough to broadcast, Spark applies them during the scan, and
+    the other ids are never shuffled.
+    """
+    blocks = _with_block(asked).select(*BLOCK_KEY).distinct()
+    return to_bitmaps(ids).join(blocks, BLOCK_KEY, "left_semi")
+
+
+def with_presence(ids: DataFrame, name: str, bitmaps: DataFrame) -> DataFrame:
+    """Add column `name`: whether the row's bit is set. `bitmaps` has each block once."""
+    is_set = F.getbit("bits", _place()).eqNullSafe(1)
+    joined = _with_block(ids).join(bitmaps, BLOCK_KEY, "left")
+    return joined.withColumn(name, is_set).drop("block", "bits")
+
+
+def united(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The bitmaps of the ids that are in either set, with each block once."""
+    both = first.select(*BLOCK_KEY, "bits").union(second.select(*BLOCK_KEY, "bits"))
+    return both.groupBy(*BLOCK_KEY).agg(F.bit_or("bits").alias("bits"))
 
 
 def id_runs(bitmaps: DataFrame) -> DataFrame:
@@ -52,8 +65,8 @@ def id_runs(bitmaps: DataFrame) -> DataFrame:
     return edges.select("chat_id", F.inline(F.arrays_zip("first_id", "last_id")))
 
 
-def _block() -> Column:
-    return F.shiftright("id", _BLOCK_SHIFT).alias("block")
+def _with_block(ids: DataFrame) -> DataFrame:
+    return ids.withColumn("block", F.shiftright("id", _BLOCK_SHIFT))
 
 
 def _place() -> Column:

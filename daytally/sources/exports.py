@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.operators.keyed import as_lookup
 from daytally.operators.mails import mime_messages
 from daytally.sources.schema import Table
 from daytally.sources.tables import HABITS, HABITS_LOGS, OUTBOX, REPORT_DOCUMENTS
 from daytally.sources.warehouse import Snapshot
 
-HABITS_PER_PIECE = 100_000
+HABITS_PER_PIECE = 10_000
 STATEMENT = Table(
     "statement",
     {
@@ -37,7 +36,8 @@ def export_statement(tables: Snapshot, month: str, folder: str) -> None:
     habits = tables.read(HABITS)
     large = habits.groupBy("chat_id").count().where(F.col("count") > HABITS_PER_PIECE)
     piece = F.pmod(F.xxhash64("habit_id"), F.ceil(F.col("count") / HABITS_PER_PIECE))
-    in_pieces = habits.join(as_lookup(large), "chat_id", "left").withColumn("piece", piece)
+    # Even ten billion habits can make no more than a million large chats.
+    in_pieces = habits.join(F.broadcast(large), "chat_id", "left").withColumn("piece", piece)
     ordered = (
         tables.read(HABITS_LOGS, [month])
         .join(in_pieces, "habit_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.texts import TICKED_HABITS
-from daytally.operators.entries import readable, with_habit
+from daytally.operators.entries import DAY_KEY, readable, with_habit
 from daytally.operators.feed import landed_messages
 from daytally.operators.keyed import as_lookup, first_per_key
 from daytally.operators.marts import MONTH_KEY
@@ -49,5 +49,5 @@ def first_crossings(marks: DataFrame) -> DataFrame:
 def _marks(updates: DataFrame, habits: DataFrame) -> DataFrame:
     """Each distinct message about a ticked habit with a goal, and the target at this time."""
     goals = habits.where(F.col("name").isin(*TICKED_HABITS) & (F.col("monthly_target") > 0))
-    messages = readable(landed_messages(updates))
-    return GOAL_MARKS.conform(with_habit(messages, goals, "monthly_target")).distinct()
+    messages = readable(landed_messages(updates)).select(*DAY_KEY, "update_id", "value")
+    return GOAL_MARKS.conform(with_habit(messages.distinct(), goals, "monthly_target"))

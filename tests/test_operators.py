@@ -80,11 +80,13 @@ def test_bitmaps_hold_exactly_the_packed_ids(spark):
     edges = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
     packed = {(1, n) for n in [*edges, *range(128, 192), *Random(2).sample(range(200, 600), 250)]}
     asked = {(chat, n) for chat in (1, 2) for n in [*edges, *range(-70, 610)]}
-    bitmaps = message_ids.to_bitmaps(frame("chat_id bigint, id bigint", [*packed, *packed]))
+    halves = [frame("chat_id bigint, id bigint", sorted(packed)[start::2] * 2) for start in (0, 1)]
+    bitmaps = message_ids.united(*map(message_ids.to_bitmaps, halves))
 
     texts = [(chat, str(n)) for chat, n in asked] + [(1, "01"), (1, " 1"), (1, "x"), (1, None)]
-    found = message_ids.found_in_bitmaps(frame("chat_id bigint, message_id string", texts), bitmaps)
-    assert rows(found) == sorted((chat, str(n)) for chat, n in packed)
+    ids = message_ids.with_numeric_id(frame("chat_id bigint, message_id string", texts))
+    found = message_ids.with_presence(ids, "found", bitmaps)
+    assert rows(found, "chat_id", "id", "found") == [(*key, key in packed) for key in sorted(asked)]
 
     runs = rows(message_ids.id_runs(bitmaps))
     assert [(chat, n) for chat, low, high in runs for n in range(low, high + 1)] == sorted(packed)

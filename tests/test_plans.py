@@ -101,10 +101,10 @@ def test_the_year_comparison_reads_only_its_months(cluster, small_tables, plan_o
 def test_a_load_reads_only_the_keys_of_the_raw_log(spark, small_tables, plan_of):
     source = Snapshot(spark, small_tables)
     deliveries = feed.landed_deliveries(source.read(t.BOT_UPDATES))
-    stored = feed.stored_keys(deliveries, source.read(t.RAW_EVENTS), None)
-    plan = plan_of(feed.new_raw_rows(deliveries, stored, datetime(2026, 3, 1)))
-    assert "ReadSchema: struct<chat_id:bigint,message_id:string,is_filler:boolean>" in plan
-    assert re.search("BroadcastHashJoin.*LeftSemi, BuildRight", plan)
+    new_rows = feed.new_raw_rows(deliveries, source.read(t.RAW_EVENTS), None, datetime(2026, 3, 1))
+    before_the_shuffle = plan_of(new_rows).partition("partial_bit_or")[2]
+    assert "ReadSchema: struct<chat_id:bigint,message_id:string,is_filler:" in before_the_shuffle
+    assert re.search("BroadcastHashJoin.*LeftSemi, BuildRight", before_the_shuffle)
 
 
 def test_the_habit_lookup_splits_a_flooding_chat(cluster, flooded_log):
