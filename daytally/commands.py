@@ -16,6 +16,7 @@ from daytally.jobs.create import create_warehouse
 from daytally.jobs.daily import run_daily
 from daytally.jobs.habits import load_habit_edits
 from daytally.jobs.monthly import (
+    amend_closed_months,
     backfill_report,
     fill_outbox,
     mail_statuses,
@@ -25,7 +26,7 @@ from daytally.jobs.monthly import (
 from daytally.jobs.purge import purge_closed_chats
 from daytally.sources import exports, landing
 from daytally.sources import tables as t
-from daytally.sources.offsets import FEED, save_offset
+from daytally.sources.offsets import FEED, save_offset, saved_offset
 from daytally.sources.schema import Table
 from daytally.sources.warehouse import Snapshot, Warehouse
 from daytally.streaming.runner import Stream
@@ -40,6 +41,12 @@ def create(
         save_offset(warehouse, FEED, offset)
 
 
+def next_offset(warehouse: Warehouse) -> None:
+    """Print the offset from which the feed client should fetch; nothing before the first load."""
+    offset = saved_offset(warehouse, FEED)
+    print("" if offset is None else offset)
+
+
 def load_habits(warehouse: Warehouse, inputs: Snapshot, keep_fraction: bool = False) -> None:
     """Apply the hand edits of habits, and load the messages that waited for these habits."""
     load_habit_edits(warehouse, inputs.read(t.HABIT_EDITS))
@@ -55,11 +62,16 @@ def daily(
     warehouse: Warehouse,
     inputs: Snapshot,
     as_of: datetime,
+    run_id: str | None = None,
     response_files: str | None = None,
     keep_fraction: bool = False,
 ) -> None:
-    """Load the saved responses into raw log, facts and month-to-date progress."""
-    run_daily(warehouse, _responses(inputs, response_files, as_of), as_of, keep_fraction)
+    """Load the saved responses into raw log, facts and month-to-date progress.
+
+    They come from `poll_responses`, only those of `run_id` if that is given, or else from a folder
+    of `response_files` that each hold one body.
+    """
+    run_daily(warehouse, _responses(inputs, run_id, response_files, as_of), as_of, keep_fraction)
 
 
 def monthly(warehouse: Warehouse, inputs: Snapshot, as_of: datetime) -> None:
@@ -73,11 +85,12 @@ def month_end(
     warehouse: Warehouse,
     inputs: Snapshot,
     as_of: datetime,
+    run_id: str | None = None,
     response_files: str | None = None,
     keep_fraction: bool = False,
 ) -> None:
     """Run the daily and then the monthly job, so that the report has the last messages."""
-    responses = _responses(inputs, response_files, as_of)
+    responses = _responses(inputs, run_id, response_files, as_of)
     run_month_end(warehouse, responses, inputs.read(t.CHATS), as_of, keep_fraction)
     _print_month(warehouse, monthly_target_month(as_of))
 
@@ -96,6 +109,11 @@ def rebuild(warehouse: Warehouse, publish: bool = False, keep_fraction: bool = F
     facts.rebuild_facts(warehouse, publish, keep_fraction)
 
 
+def amend(warehouse: Warehouse, as_of: datetime) -> None:
+    """Take late facts into this year's closed months, against the targets they closed with."""
+    amend_closed_months(warehouse, as_of).groupBy("month_date").count().orderBy("month_date").show()
+
+
 def backfill(warehouse: Warehouse, as_of: datetime) -> None:
     """Recompute both marts for all months, against today's targets."""
     progress.backfill_progress(warehouse, as_of)
@@ -148,6 +166,7 @@ def stream(
 
 COMMANDS = (
     create,
+    next_offset,
     load_habits,
     load_staged,
     daily,
@@ -155,6 +174,7 @@ COMMANDS = (
     month_end,
     rerun,
     rebuild,
+    amend,
     backfill,
     purge,
     compact,
@@ -165,10 +185,14 @@ COMMANDS = (
 )
 
 
-def _responses(inputs: Snapshot, files: str | None, as_of: datetime) -> DataFrame:
-    if files is None:
-        return inputs.read_for_parsing(t.POLL_RESPONSES)
-    return landing.read_response_files(inputs.spark, files, f"daily__{as_of:%Y-%m-%dT%H:%M}")
+def _responses(
+    inputs: Snapshot, run_id: str | None, files: str | None, as_of: datetime
+) -> DataFrame:
+    if files is not None:
+        run_id = run_id or f"daily__{as_of:%Y-%m-%dT%H:%M}"
+        return landing.read_response_files(inputs.spark, files, run_id)
+    saved = inputs.read_for_parsing(t.POLL_RESPONSES)
+    return saved if run_id is None else saved.where(F.col("run_id") == run_id)
 
 
 def _print_month(warehouse: Warehouse, month: str) -> None:

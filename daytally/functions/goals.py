@@ -23,11 +23,11 @@ def is_active(flag: Column) -> Column:
 
 
 def rounded_quotient(amount: Column, divisor: Column) -> Column:
-    """An amount divided by a whole number; null if that is zero.
+    """The quotient of two numbers with up to two decimals; null if the divisor is zero.
 
     The widths leave the quotient enough digits for the final rounding to be exact.
     """
-    quotient = F.try_divide(amount.cast("decimal(20,2)"), divisor.cast("decimal(16,0)"))
+    quotient = F.try_divide(amount.cast("decimal(20,2)"), divisor.cast("decimal(18,2)"))
     return F.round(quotient, 2).cast(AMOUNT)
 
 

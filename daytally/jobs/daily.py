@@ -31,9 +31,8 @@ def load_feed(
     """
     feed_offset = extract_responses(warehouse, responses, as_of)
     facts_offset = saved_offset(warehouse, FACTS)
-    if feed_offset == facts_offset:
-        return
     update_id = F.col("update_id")
     pending = update_id.isNotNull() if facts_offset is None else update_id >= facts_offset
     load_raw_rows(warehouse, open_raw_rows(warehouse).where(pending), keep_fraction)
-    save_offset(warehouse, FACTS, feed_offset)
+    if feed_offset != facts_offset:
+        save_offset(warehouse, FACTS, feed_offset)

@@ -10,9 +10,11 @@ from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daytally.functions.dates import as_utc, month_of, month_start
 from daytally.operators import feed
+from daytally.operators.keyed import without_keys
 from daytally.operators.message_ids import to_bitmaps, with_numeric_id
 from daytally.session import cached, run_together
 from daytally.sources.offsets import FEED, save_offset, saved_offset
@@ -62,7 +64,7 @@ def store_deliveries(
     run_together(
         warehouse.spark,
         partial(warehouse.append, RAW_EVENTS, new_rows),
-        partial(warehouse.insert_missing, REJECTED_UPDATES, feed.rejected_deliveries(deliveries)),
+        partial(_quarantine_deliveries, warehouse, deliveries),
     )
 
 
@@ -89,3 +91,11 @@ def pack_ids(warehouse: Warehouse, months: Collection[str]) -> None:
         ids = with_numeric_id(warehouse.read(RAW_EVENTS, months))
         bitmaps = to_bitmaps(ids, RAW_EVENTS.period().alias("month_date"))
         warehouse.replace(STORED_IDS, bitmaps, months)
+
+
+def _quarantine_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Copies are looked for only from the batch's lowest id on, which skips the older files."""
+    update_id, lowest = F.col("update_id"), deliveries.select(F.min("update_id")).scalar()
+    known = warehouse.read(REJECTED_UPDATES).where(update_id.isNull() | (update_id >= lowest))
+    rejects = without_keys(feed.rejected_deliveries(deliveries), known, REJECTED_UPDATES.key)
+    warehouse.append(REJECTED_UPDATES, rejects)

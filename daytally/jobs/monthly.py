@@ -12,7 +12,7 @@ from daytally.operators import marts, reports
 from daytally.operators.constraints import rejected
 from daytally.operators.keyed import merge
 from daytally.operators.mails import address_mails
-from daytally.session import cached, run_together
+from daytally.session import cached, materialize, run_together
 from daytally.sources.tables import (
     CLOSE_FAILURES,
     HABITS,
@@ -66,6 +66,18 @@ def close_month(warehouse: Warehouse, as_of: datetime) -> None:
         warehouse.upsert(MONTHLY_REPORT, rows, months, update=REPORT_FIGURES)
 
 
+def amend_closed_months(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Take late facts into this year's closed months, keeping the targets that they closed with.
+
+    Returns the amended rows with their old and new figures. Mails that went out stay as they are.
+    """
+    months = year_to_date(monthly_target_month(as_of))
+    report, facts = warehouse.read(MONTHLY_REPORT, months), warehouse.read(HABITS_LOGS, months)
+    amended = materialize(marts.amendments(report, facts, warehouse.read(HABITS)), "amendments")
+    warehouse.upsert(MONTHLY_REPORT, amended, months, update=["final_value", "compliance_ratio"])
+    return amended
+
+
 def backfill_report(warehouse: Warehouse, as_of: datetime) -> None:
     """Build the report mart anew for all months, setting aside only the rows that do not fit."""
     all_results = marts.month_results(warehouse.read(HABITS_LOGS), warehouse.read(HABITS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.operators.keyed import first_per_key
 from daytally.session import materialize
 
 
@@ -30,6 +31,27 @@ def resolve_moves(chats: DataFrame) -> DataFrame:
     return moved.union(current.select("chat_id", F.lit("current"), "chat_id", F.lit(0)))
 
 
+def inherited_facts(facts: DataFrame, habits: DataFrame, chats: DataFrame) -> DataFrame:
+    """The facts that each current chat gains, by habit name, from the chats that moved to it.
+
+    On a day that several of them logged, the chat nearest to the end of the chain counts, then
+    the lowest habit id. So a chat's own fact always stands, and is not listed.
+    """
+    heirs = resolve_moves(chats).where(F.col("final_chat_id").isNotNull())
+    owners = habits.where(F.col("name").isNotNull()).join(heirs, "chat_id")
+    claims = facts.join(owners, "habit_id").select(
+        F.col("final_chat_id").alias("chat_id"),
+        "name",
+        "date",
+        "value",
+        F.col("chat_id").alias("from_chat_id"),
+        "hops",
+        "habit_id",
+    )
+    nearest = first_per_key(claims, ["chat_id", "name", "date"], "hops", "habit_id")
+    return nearest.where(F.col("hops") > 0).drop("habit_id")
+
+
 def _first_moves(chats: DataFrame) -> DataFrame:
     """A pointer per moved chat; its `status` is null while its `target` has moved on as well."""
     targets = chats.select(

@@ -123,3 +123,8 @@ def flooding_chats(spark: SparkSession, folder: str, percent: int = 1) -> DataFr
 def resolve_moved_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The chat that should now receive each chat's history and reports."""
     return moves.resolve_moves(*read_tables(spark, folder, CHATS))
+
+
+def inherited_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily facts that current chats take over from the chats that moved to them."""
+    return moves.inherited_facts(*read_tables(spark, folder, HABITS_LOGS, HABITS, CHATS))

@@ -32,6 +32,8 @@ def test_a_month_from_import_to_purge(spark, run, tmp_path, capsys):
 
     run("create --warehouse ~/w --source ~/in --offset 5")
     run("daily --warehouse ~/w --inputs ~/in --response-files ~/polls --as-of 2026-03-11T02:00")
+    run("next-offset --warehouse ~/w")
+    assert capsys.readouterr().out == "6\n"
     run("load-habits --warehouse ~/w --inputs ~/in")
     run("load-staged --warehouse ~/w --inputs ~/in")
     run("stream --warehouse ~/w --job daily-load --folder ~/lines --json-lines")

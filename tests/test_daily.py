@@ -8,10 +8,20 @@ import pytest
 
 from daytally import Warehouse
 from daytally.jobs.daily import run_daily
-from daytally.jobs.extract import extract_responses, sealed_months
+from daytally.jobs.extract import extract_responses, sealed_months, store_deliveries
+from daytally.operators.feed import landed_deliveries
 from daytally.sources import tables as t
 from daytally.sources.offsets import FEED, save_offset, saved_offset
-from tests.support import contents, raw_row, responses, rows, run_with_interruptions, store, update
+from tests.support import (
+    contents,
+    raw_row,
+    responses,
+    rows,
+    run_with_interruptions,
+    store,
+    typed,
+    update,
+)
 
 GYM, SLEEP = 1, 2
 DAY, NOW = date(2026, 3, 10), datetime(2026, 3, 11, 2)
@@ -95,6 +105,14 @@ def test_messages_of_an_abandoned_run_become_facts_in_the_next(warehouse):
     assert (DAY, SLEEP, 8, 100) in rows(warehouse.read(t.HABITS_LOGS))
 
 
+def test_a_month_is_not_sealed_over_rows_whose_offset_was_never_saved(warehouse):
+    run_daily(prepare(warehouse), responses(), NOW)
+    store_deliveries(warehouse, landed_deliveries(typed(update(100, 1, 10, "dormir 8"))), NOW)
+    run_daily(warehouse, responses(None), datetime(2026, 4, 1, 2))
+    assert "202603" in sealed_months(warehouse)
+    assert (DAY, SLEEP, 8, 100) in rows(warehouse.read(t.HABITS_LOGS))
+
+
 def test_old_and_failed_responses_leave_the_offset(warehouse):
     extract_responses(prepare(warehouse), responses([update(60, 1, 6, "gym ✅")], None, []), NOW)
     assert saved_offset(warehouse, FEED) == 100

@@ -118,6 +118,16 @@ def test_a_mail_is_queued_once_and_a_held_one_when_the_address_comes(warehouse):
     ]
 
 
+def test_an_amendment_keeps_the_target_that_the_month_closed_with(warehouse):
+    assert rows(monthly.amend_closed_months(warehouse, CLOSE)) == [
+        ("202603", 1, 1, 13, 5, 65),
+        ("202603", 6, 3, 1, 30, 10),
+    ]
+    store(warehouse, t.HABITS_LOGS, [(date(2026, 3, 31), 3, 1)])
+    assert rows(monthly.amend_closed_months(warehouse, CLOSE)) == [("202603", 3, 1, 2, 25, 50)]
+    assert ("202603", 3, 2, 4, 50, None) in rows(warehouse.read(t.MONTHLY_REPORT))
+
+
 def test_a_report_backfill_sets_single_rows_aside_and_drops_months_without_facts(warehouse):
     monthly.backfill_report(warehouse, CLOSE)
     assert rows(warehouse.read(t.MONTHLY_REPORT), "month_date", "habit_id", "created_at") == [
