@@ -26,6 +26,7 @@ from daytally.jobs.monthly import (
 from daytally.jobs.purge import purge_closed_chats
 from daytally.sources import exports, landing
 from daytally.sources import tables as t
+from daytally.sources.dumps import CsvDump
 from daytally.sources.offsets import FEED, save_offset, saved_offset
 from daytally.sources.schema import Table
 from daytally.sources.warehouse import Snapshot, Warehouse
@@ -33,10 +34,14 @@ from daytally.streaming.runner import Stream
 
 
 def create(
-    warehouse: Warehouse, source: Snapshot, chat_id: int | None = None, offset: int | None = None
+    warehouse: Warehouse,
+    source: Snapshot,
+    csv: bool = False,
+    chat_id: int | None = None,
+    offset: int | None = None,
 ) -> None:
-    """Create the tables from existing ones, and go on in the feed from a given offset."""
-    create_warehouse(warehouse, source, chat_id)
+    """Create the tables from Parquet or CSV ones, and go on in the feed from a given offset."""
+    create_warehouse(warehouse, CsvDump(source.spark, source.root) if csv else source, chat_id)
     if offset is not None:
         save_offset(warehouse, FEED, offset)
 
@@ -104,6 +109,11 @@ def rerun(
     changes.groupBy("action").count().show()
 
 
+def transform(warehouse: Warehouse) -> None:
+    """Split the whole raw log into `clean_records` and the quarantine, leaving the facts alone."""
+    facts.transform_raw_log(warehouse)
+
+
 def rebuild(warehouse: Warehouse, publish: bool = False, keep_fraction: bool = False) -> None:
     """Reprocess the whole raw log into `rebuilt_logs`, and on request replace the facts by it."""
     facts.rebuild_facts(warehouse, publish, keep_fraction)
@@ -173,6 +183,7 @@ COMMANDS = (
     monthly,
     month_end,
     rerun,
+    transform,
     rebuild,
     amend,
     backfill,

@@ -7,7 +7,7 @@ fields, and a field of another JSON type than the declared one is null.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from daytally.functions.columns import with_costly_column
 
@@ -16,14 +16,14 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
-# How a number, object, array or boolean begins after it has been turned into a string.
-_COULD_BE_OTHER_TYPE = r"\A(?:[-0-9{\[]|true\z|false\z)"
+# How a number, an object or an array begins.
+_OTHER_STARTS = "-0123456789{["
 
 
 def with_json_object(rows: DataFrame, source: str, name: str, schema: StructType) -> DataFrame:
     """Add the struct column `name`: column `source` read by `schema`, null if it is no object.
 
-    The elements of a declared array of strings keep their JSON text.
+    Where a string is declared, any other value appears as its JSON text; see `string_field`.
     """
     text = F.col(source)
     frame_schema = (
@@ -40,9 +40,19 @@ def with_json_object(rows: DataFrame, source: str, name: str, schema: StructType
         & (F.size(frame["items"]) == 1)
         & (frame["mismatch"].isNull() | F.try_parse_json(_frame(text)).isNotNull())
     )
-    return framed.withColumn(name, F.when(complete, F.get(frame["items"], 0))).withColumn(
-        name, _true_strings(F.col(name), schema, text, "$")
-    )
+    return framed.withColumn(name, F.when(complete, F.get(frame["items"], 0)))
+
+
+def string_field(source: str, name: str, path: str) -> Column:
+    """The field at a dotted `path` of the object `name`, if it is a string in column `source`.
+
+    Only a value that looks like another JSON type makes the text be parsed again.
+    """
+    value = F.col(f"{name}.{path}")
+    doubtful = F.lit(_OTHER_STARTS).contains(value.substr(1, 1)) | value.isin("true", "false")
+    original = F.try_variant_get(F.try_parse_json(source), f"$.{path}", "variant")
+    is_string = F.when(doubtful, F.schema_of_variant(original) == "STRING").otherwise(True)
+    return F.when(is_string, value)
 
 
 def with_json_value(rows: DataFrame, source: str, name: str) -> DataFrame:
@@ -68,27 +78,9 @@ def json_type(value: Column) -> Column:
 
 
 def _frame(text: Column) -> Column:
-    """Enclose the text, so that the parser must read all of it to reach the closing field."""
+    """Enclose the text, so that the parser must read all of it to reach the closing field.
+
+    That field holds the text's length, which a text that closes the frame early would get wrong.
+    """
     size = F.octet_length(text).cast("string")
     return F.concat(F.lit('{"items":['), text, F.lit('],"bytes":'), size, F.lit("}"))
-
-
-def _true_strings(value: Column, declared: DataType, text: Column, path: str) -> Column:
-    """`value`, read from `path` of `text`, with null for each string that was none in the JSON."""
-    if not _has_strings(declared):
-        return value
-    if isinstance(declared, StringType):
-        original = F.try_variant_get(F.try_parse_json(text), path, "variant")
-        was_string = F.schema_of_variant(original) == "STRING"
-        return F.when(~value.rlike(_COULD_BE_OTHER_TYPE), value).when(was_string, value)
-    fields = [
-        _true_strings(value[name], declared[name].dataType, text, f"{path}.{name}").alias(name)
-        for name in declared.names
-    ]
-    return F.when(value.isNotNull(), F.struct(*fields))
-
-
-def _has_strings(declared: DataType) -> bool:
-    if isinstance(declared, StructType):
-        return any(_has_strings(field.dataType) for field in declared)
-    return isinstance(declared, StringType)

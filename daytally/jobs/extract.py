@@ -2,7 +2,7 @@
 
 A copy of a message may come at any later time, so a load must know every key ever stored. To
 spare it the whole log, a finished month is *sealed*: it takes no more rows, and its keys are
-packed into the far smaller table `stored_ids`. Only the open months are searched row by row.
+packed into the far smaller table `stored_ids`. Only the open months are read from the log.
 """
 
 from collections.abc import Collection

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from daytally.functions import texts
 from daytally.functions.columns import first_that_applies, with_costly_column
 from daytally.functions.dates import local_date
-from daytally.functions.json_objects import with_json_object
+from daytally.functions.json_objects import string_field, with_json_object
 from daytally.operators.keyed import broadcast_if_few, first_per_key
 from daytally.sources.tables import VALUE_LIMIT
 
@@ -44,17 +44,15 @@ def may_mention(raw: DataFrame, keyword: str) -> DataFrame:
 
 def read_messages(raw: DataFrame) -> DataFrame:
     """Add `is_message`, `update_id`, `sent` and `text` from each raw row's payload."""
-    update = F.col("update")
+    fields = {
+        "is_message": F.col("update.message").isNotNull(),
+        "update_id": F.col("update.update_id"),
+        "sent": F.col("update.message.date"),
+    }
     return (
         with_json_object(raw, "payload", "update", PAYLOAD_SCHEMA)
-        .withColumns(
-            {
-                "is_message": update["message"].isNotNull(),
-                "update_id": update["update_id"],
-                "sent": update["message"]["date"],
-            }
-        )
-        .transform(with_costly_column, "text", update["message"]["text"])
+        .withColumns(fields)
+        .transform(with_costly_column, "text", string_field("payload", "update", "message.text"))
         .drop("update")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 
 from daytally.functions.columns import first_that_applies, trimmed_or_null
 from daytally.functions.dates import utc_literal
-from daytally.functions.json_objects import with_json_object
+from daytally.functions.json_objects import string_field, with_json_object
 from daytally.operators import message_ids
 from daytally.operators.keyed import first_per_key
 
@@ -97,14 +97,16 @@ def landed_deliveries(updates: DataFrame, run_id: str | None = None) -> DataFram
 
 def read_updates(payloads: DataFrame) -> DataFrame:
     """Add the fields of a delivery to rows that have one update as JSON `payload`."""
-    update = F.col("update")
-    message = F.coalesce(update["message"], update["edited_message"])
-    fields = _delivery_fields(update["message"], update["edited_message"])
-    return (
-        with_json_object(payloads, "payload", "update", UPDATE_SCHEMA)
-        .withColumns({"update_id": update["update_id"], "chat_id": message["chat"]["id"], **fields})
-        .drop("update")
-    )
+    message, edit = F.col("update.message"), F.col("update.edited_message")
+    text = string_field("payload", "update", "message.text")
+    edited_text = string_field("payload", "update", "edited_message.text")
+    fields = {
+        "update_id": F.col("update.update_id"),
+        "chat_id": F.coalesce(message, edit)["chat"]["id"],
+        **_delivery_fields(message, edit, text, edited_text),
+    }
+    parsed = with_json_object(payloads, "payload", "update", UPDATE_SCHEMA)
+    return parsed.withColumns(fields).drop("update")
 
 
 def chat_messages(deliveries: DataFrame) -> DataFrame:
@@ -174,27 +176,31 @@ def new_raw_rows(
 
 def _read_typed_updates(updates: DataFrame) -> DataFrame:
     """The payload gets the layout of a polled update, with the chat inside the message."""
+    message, edit = F.col("message"), F.col("edited_message")
     chat = F.struct(F.col("chat_id").alias("id"))
-    bodies = [
-        F.col(name).withField("chat", chat).alias(name) for name in ("message", "edited_message")
-    ]
-    payload = F.to_json(F.struct("update_id", "chat_id", *bodies))
-    fields = _delivery_fields(F.col("message"), F.col("edited_message"))
-    return updates.withColumns({"payload": payload, **fields}).drop("message", "edited_message")
-
+    update = F.struct(
+        "update_id",
+        "chat_id",
+        message.withField("chat", chat).alias("message"),
+        edit.withField("chat", chat).alias("edited_message"),
+    )
+    fields = {
+        "payload": F.to_json(update),
+        **_delivery_fields(message, edit, message["text"], edit["text"]),
+    }
+    return updates.withColumns(fields).drop("message", "edited_message")
 
-def _delivery_fields(message: Column, edit: Column) -> dict[str, Column]:
-    def field(name: str) -> Column:
-        return F.when(message.isNotNull(), message[name]).otherwise(edit[name])
 
-    kind = first_that_applies(
-        {"message": message.isNotNull(), "edited_message": edit.isNotNull(), "other": F.lit(True)}
-    )
+def _delivery_fields(
+    message: Column, edit: Column, text: Column, edited_text: Column
+) -> dict[str, Column]:
+    is_message = message.isNotNull()
+    kinds = {"message": is_message, "edited_message": edit.isNotNull(), "other": F.lit(True)}
     return {
-        "kind": kind,
-        "message_id": field("message_id"),
-        "sent": field("date"),
-        "text": field("text"),
+        "kind": first_that_applies(kinds),
+        "message_id": F.when(is_message, message["message_id"]).otherwise(edit["message_id"]),
+        "sent": F.when(is_message, message["date"]).otherwise(edit["date"]),
+        "text": F.when(is_message, text).otherwise(edited_text),
     }
 
 

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MOST_SPREAD = 8
 
 # Joins on a chat count on adaptive execution to split the partition of a very busy chat, also
 # where that costs another shuffle or the result is cached. Such a chat's rows compress well, so
@@ -70,10 +71,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Rows read from files, in a part per core. Only input too small for that is shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Rows read from files, cut into more parts if they would leave most cores idle.
+
+    Large input is never shuffled for this. A `unique_key` saves the sort that Spark otherwise
+    needs to deal the rows out repeatably.
+    """
+    cores, parts = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if parts == 0 or parts * 2 > cores:
+        return rows
+    return rows.repartition(min(cores, parts * MOST_SPREAD), *unique_key)
 
 
 @contextmanager

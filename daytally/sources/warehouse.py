@@ -46,7 +46,7 @@ class Snapshot:
         return rows.where(~table.in_periods(skip)) if skip else rows
 
     def read_for_parsing(self, table: Table) -> DataFrame:
-        """A table whose rows are costly to process, spread over all cores even if it is small."""
+        """A table whose rows are costly to process, spread over the cores even if it is small."""
         return spread(self.read(table), *table.key)
 
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:

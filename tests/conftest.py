@@ -12,7 +12,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     # The zone is far from both UTC and Buenos Aires, so that any reliance on it shows.
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",

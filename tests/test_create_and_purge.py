@@ -7,7 +7,7 @@ from daytally.jobs.daily import run_daily
 from daytally.jobs.monthly import run_month_end
 from daytally.jobs.purge import purge_closed_chats
 from daytally.sources import tables as t
-from daytally.sources.schema import Table
+from daytally.sources.dumps import CsvDump
 from tests.support import (
     ALL_TABLES,
     contents,
@@ -57,15 +57,30 @@ def test_import_checks_keys_lengths_and_links(spark, warehouse, tmp_path):
     assert contents(warehouse) == imported
 
 
-def test_tables_of_a_single_user_are_imported_under_their_chat(spark, warehouse, tmp_path):
-    existing = {
-        Table("raw_events", {"raw_event_id": "string", "message_id": "string"}, ()): [("a", "1")],
-        Table("habits", {"habit_id": "int", "name": "string"}, ()): [(1, "gym")],
-        **dict.fromkeys(t.HABIT_CHILDREN, ()),
+def test_the_dump_of_a_single_user_is_imported_under_their_chat(spark, warehouse, tmp_path):
+    # The dump is made up for the test.
+    dump = {
+        "raw_events": (
+            'raw_event_id,received_at,message_id,payload\na,2026-03-02 02:00:01.5,1,"{""x"": 1}"'
+        ),
+        "habits": 'habit_id,name,unit,monthly_target,is_active\n1,gym,"",20,t\n2,"a,\n\\b",,,f',
+        "habits_logs": "date,value,habit_id\n2026-03-01,1.00,1",
+        "monthly_progress": "month_date,habit_id,mtd_value\n202603,1,1.00",
+        "monthly_report": "month_date,habit_id",
     }
-    create_warehouse(warehouse, Snapshot(spark, write_tables(tmp_path / "in", existing)), 77)
+    for name, text in dump.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    create_warehouse(warehouse, CsvDump(spark, tmp_path), chat_id=77)
+
+    assert rows(warehouse.read(t.HABITS)) == [
+        (1, 77, "gym", "", 20, True),
+        (2, 77, "a,\n\\b", None, None, False),
+    ]
+    assert rows(warehouse.read(t.RAW_EVENTS), "received_at", "payload") == [
+        (datetime(2026, 3, 2, 2, 0, 1, 500_000), '{"x": 1}')
+    ]
     run_daily(warehouse, responses([update(5, 77, 2, "gym ✅"), update(6, 77, 1, "gym ❌")]), NOW)
-    assert rows(warehouse.read(t.HABITS_LOGS)) == [(DAY, 1, 1, 5)]
+    assert rows(warehouse.read(t.MONTHLY_PROGRESS)) == [("202603", 1, 2, NOW)]
 
 
 def test_every_written_table_with_a_chat_or_habit_is_purged():

@@ -77,6 +77,15 @@ def test_no_plan_has_a_step_that_cannot_scale(cluster, small_tables, plan_of, na
     assert "SinglePartition" not in plan or name in MAY_USE_ONE_TASK
 
 
+@pytest.mark.parametrize("name", ["missing_habits", "redelivered_messages", "unrecognised_texts"])
+def test_generated_methods_stay_small_enough_to_be_compiled(spark, small_tables, capsys, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    QUERIES[name](session, small_tables).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_the_direct_report_parses_once_and_shuffles_only_aggregates(cluster, small_tables, plan_of):
     plan = plan_of(reports.messages_to_report(cluster, small_tables))
     assert plan.count("from_json") == 1
