@@ -1,4 +1,4 @@
-"""Looking into folders on whatever file system the cluster uses."""
+"""Working with folders on whatever file system the cluster uses."""
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,20 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return listing.next().getPath().toString() if listing.hasNext() else None
 
 
+def newest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, the last changed one first."""
+    files, location = _resolve(spark, pattern)
+    found = sorted(files.globStatus(location), key=lambda status: -status.getModificationTime())
+    return [status.getPath().toString() for status in found]
+
+
+def move(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    files, location = _resolve(spark, path)
+    if not files.rename(location, _resolve(spark, unused_path)[1]):
+        raise OSError(f"could not move {path} to {unused_path}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

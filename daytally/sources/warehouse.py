@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daytally.operators.keyed import merge, without_keys
 from daytally.session import enable_skew_handling, run_together, scratch_folder, spread
 from daytally.sources import folders
+from daytally.sources.publishing import restore_partitions, write_partitions
 from daytally.sources.schema import FILLER, PERIOD, Table
 
 Periods = Collection[str] | None
@@ -62,6 +63,10 @@ class Warehouse(Snapshot):
     must have one writer at a time, and a DataFrame read before a change is stale after it.
     """
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        restore_partitions(spark, self.root)
+
     def read(self, table: Table, periods: Periods = None, skip: Collection[str] = ()) -> DataFrame:
         """As in a snapshot, but the files of other periods are not even listed."""
         partitions = self._partitions(table, periods)
@@ -139,8 +144,7 @@ class Warehouse(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         started = time.monotonic()
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PERIOD).parquet(self.path(table))
+        write_partitions(rows, self.path(table), mode)
         log.info("%s of %s took %.1f s", mode, table.name, time.monotonic() - started)
 
 

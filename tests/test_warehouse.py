@@ -1,5 +1,7 @@
+import os
 from datetime import date, datetime
 from pathlib import Path
+from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
@@ -96,6 +98,24 @@ def test_a_write_whose_last_task_fails_changes_nothing(spark, warehouse):
         assert rows(warehouse.read(COUNTS)) == [(MAY, 1), (JUNE, 2)]
 
 
+def test_an_append_does_not_publish_the_tasks_of_a_killed_one(warehouse):
+    store(warehouse, COUNTS, [(MAY, 1)])
+    table = Path(warehouse.path(COUNTS))
+    copytree(table / "period=202605", table / "_temporary/0/task_1_m_000000/period=202606")
+    store(warehouse, COUNTS, [(JUNE, 2)])
+    assert rows(warehouse.read(COUNTS)) == [(MAY, 1), (JUNE, 2)]
+
+
+def test_a_partition_caught_in_a_killed_swap_comes_back_from_the_latest_staging(spark, warehouse):
+    store(warehouse, COUNTS, [(JUNE, 1)])
+    for count in (2, 3):
+        staging = Path(warehouse.path(COUNTS), f".spark-staging-{9 - count}")
+        staged = frame(COUNTS, [(MAY, count), (JUNE, count)]).withColumn("period", COUNTS.period())
+        staged.write.parquet(str(staging), partitionBy="period")
+        os.utime(staging / "_SUCCESS", (count, count))
+    assert rows(Warehouse(spark, warehouse.root).read(COUNTS)) == [(MAY, 3), (JUNE, 1)]
+
+
 def test_a_working_copy_never_changes_its_source(spark, tmp_path):
     source = Snapshot(spark, write_tables(tmp_path / "source", {COUNTS: [(MAY, 1)]}))
     copied = WorkingCopy.of(source, copy=[COUNTS])
