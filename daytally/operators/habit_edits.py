@@ -24,18 +24,20 @@ def check_edits(edits: DataFrame) -> DataFrame:
 def apply_edits(habits: DataFrame, edits: DataFrame, highest_id: int) -> DataFrame:
     """The dimension after each habit's latest valid edit; new habits get ids above `highest_id`.
 
-    Habits are numbered within lanes of interleaved ids. That needs no global order, and a
-    retried task hands out the same ids again. Like a database sequence, it leaves holes.
+    Every edited habit is offered an id, which only the new ones take. The ids are counted within
+    interleaved lanes: that needs no global order, and a retried task hands out the same ones
+    again. Like a database sequence, it leaves holes.
     """
-    latest = last_per_key(accepted(check_edits(edits)), HABIT_NAME, "edited_at", "edit_id")
-    settings = latest.withColumn("is_active", F.coalesce("is_active", HABITS.default("is_active")))
-    merged = merge(habits, HABITS.conform(settings), HABIT_NAME, update=SETTINGS)
-
     lane = F.pmod(F.xxhash64(*HABIT_NAME), F.lit(ID_LANES))
-    new_first = Window.partitionBy(lane).orderBy(F.asc_nulls_first("habit_id"), *HABIT_NAME)
-    place = F.row_number().over(new_first).cast("bigint") - 1
-    unused_id = place * ID_LANES + lane + (highest_id + 1)
-    return merged.withColumn("habit_id", F.coalesce("habit_id", unused_id))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(*HABIT_NAME)).cast("bigint") - 1
+    latest = last_per_key(accepted(check_edits(edits)), HABIT_NAME, "edited_at", "edit_id")
+    settings = latest.withColumns(
+        {
+            "habit_id": place * ID_LANES + lane + (highest_id + 1),
+            "is_active": F.coalesce("is_active", HABITS.default("is_active")),
+        }
+    )
+    return merge(habits, HABITS.conform(settings), HABIT_NAME, update=SETTINGS)
 
 
 def target_periods(edits: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.keyed import first_per_key
+from daytally.operators.keyed import as_lookup, first_per_key
 from daytally.session import materialize
 
 
@@ -37,8 +37,10 @@ def inherited_facts(facts: DataFrame, habits: DataFrame, chats: DataFrame) -> Da
     On a day that several of them logged, the chat nearest to the end of the chain counts, then
     the lowest habit id. So a chat's own fact always stands, and is not listed.
     """
-    heirs = resolve_moves(chats).where(F.col("final_chat_id").isNotNull())
-    owners = habits.where(F.col("name").isNotNull()).join(heirs, "chat_id")
+    resolved = resolve_moves(chats)
+    heirs = resolved.where(F.col("status") == "moved").select("final_chat_id").distinct()
+    related = resolved.join(as_lookup(heirs), "final_chat_id", "left_semi")
+    owners = habits.where(F.col("name").isNotNull()).join(related, "chat_id")
     claims = facts.join(owners, "habit_id").select(
         F.col("final_chat_id").alias("chat_id"),
         "name",

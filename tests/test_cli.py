@@ -1,3 +1,5 @@
+"""The command line. Its chat, messages and address are made up."""
+
 import json
 from datetime import date, datetime
 

@@ -1,3 +1,5 @@
+"""Importing tables and forgetting chats. All messages and addresses are made up."""
+
 from datetime import date, datetime
 from functools import partial
 

@@ -1,3 +1,5 @@
+"""The daily job. All messages are made up."""
+
 import json
 from datetime import date, datetime
 from decimal import Decimal

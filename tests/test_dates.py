@@ -1,3 +1,5 @@
+"""Local days and the months that runs serve."""
+
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 

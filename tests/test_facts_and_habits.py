@@ -1,3 +1,5 @@
+"""Loading and repairing facts and habits. All messages are made up."""
+
 from datetime import date, datetime
 
 import pytest

@@ -125,6 +125,7 @@ def test_free_text_is_classified_without_the_withheld_labels(spark, medium_table
 
 @pytest.mark.parametrize(("labels", "guess"), [([], "none"), ([(1, "event-0", "leer")], "leer")])
 def test_free_text_with_fewer_than_two_classes(spark, labels, guess):
+    # Made-up messages.
     texts = ["libro", "", "gym ✅", None]
     raw = frame(t.RAW_EVENTS, [raw_row(update(n, 1, n, text)) for n, text in enumerate(texts)])
     predicted = classify_free_text(raw, frame(t.MESSAGE_LABELS, labels))

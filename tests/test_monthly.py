@@ -1,3 +1,5 @@
+"""Closing a month and filling the outbox. All messages and addresses are made up."""
+
 from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction

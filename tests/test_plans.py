@@ -21,9 +21,9 @@ from daytally.sources.warehouse import WorkingCopy
 from tests.support import rows, write_tables
 
 READ_ONLY_MODULES = {audits.__name__, insights.__name__, messages.__name__}
-# What these bring together is bounded: a few rows per month, or one row per run.
+# What these bring together is bounded: a few rows per month, one maximum, or one row per run.
 MAY_BROADCAST = {"flooding_chats", "monthly_leaderboard"}
-MAY_USE_ONE_TASK = {"run_offsets"}
+MAY_USE_ONE_TASK = {"retention_cohorts", "run_offsets"}
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,7 @@ def largest_share(result):
     "name", [name for name, query in QUERIES.items() if query.__module__ in READ_ONLY_MODULES]
 )
 def test_no_plan_has_a_step_that_cannot_scale(cluster, small_tables, plan_of, name):
-    plan = plan_of(QUERIES[name](cluster, small_tables)).partition("Subquery")[0]
+    plan = plan_of(QUERIES[name](cluster, small_tables))
     assert not re.search("Python|CartesianProduct|NestedLoopJoin", plan)
     assert "BroadcastExchange" not in plan or name in MAY_BROADCAST
     assert "SinglePartition" not in plan or name in MAY_USE_ONE_TASK

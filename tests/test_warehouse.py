@@ -1,3 +1,5 @@
+"""Reading and writing tables, and the session helpers."""
+
 import os
 from datetime import date, datetime
 from pathlib import Path
