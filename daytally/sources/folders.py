@@ -1,5 +1,7 @@
 """Working with folders on whatever file system the cluster uses."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +40,13 @@ def move(spark: SparkSession, path: str, unused_path: str) -> None:
         raise OSError(f"could not move {path} to {unused_path}")
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file at a path that nothing has yet."""
+    files, location = _resolve(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(bytearray(content))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
