@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions import goals
 from daytally.functions.texts import KEYWORDS
+from daytally.operators.keyed import salted_join
 
 PEER_GROUP = ["month_date", "name"]
 STANDING = [*PEER_GROUP, "compliance_ratio"]
@@ -32,7 +33,8 @@ def leaderboard(report: DataFrame, habits: DataFrame, top: int = 10) -> DataFram
 def peer_percentiles(report: DataFrame, habits: DataFrame) -> DataFrame:
     """For each rated habit and month, the percentage of its peers with a lower ratio."""
     rated = _rated(report, habits.where(F.col("name").isNotNull()))
-    return rated.join(_standings(rated, F.asc("compliance_ratio")), STANDING).select(
+    standings = _standings(rated, F.asc("compliance_ratio"))
+    return salted_join(rated, standings, STANDING, ["habit_id"]).select(
         "month_date",
         "habit_id",
         "compliance_ratio",

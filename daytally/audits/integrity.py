@@ -5,8 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.columns import first_that_applies
-from daytally.operators.constraints import any_null
+from daytally.functions.columns import any_null, first_that_applies
 from daytally.sources import tables as t
 from daytally.sources.schema import Table
 from daytally.sources.warehouse import Snapshot

@@ -1,22 +1,15 @@
 """Checks that stand in for a database's constraints. They mark rows with a `reason`."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.columns import first_that_applies
-from daytally.operators.keyed import as_lookup
+from daytally.functions.columns import any_null, first_that_applies
+from daytally.operators.keyed import as_lookup, lookup_join
 from daytally.sources.schema import Limit
 
 
-def any_null(columns: Sequence[str]) -> Column:
-    """Whether one of the columns is null."""
-    return reduce(operator.or_, [F.col(name).isNull() for name in columns])
-
-
 def check_rows(rows: DataFrame, required: Sequence[str], limits: Sequence[Limit]) -> DataFrame:
     """Add `reason`: `null_key`, else that of the first broken limit, else null."""
     cases = {"null_key": any_null(required), **{limit.reason: limit.broken() for limit in limits}}
@@ -26,7 +19,7 @@ def check_rows(rows: DataFrame, required: Sequence[str], limits: Sequence[Limit]
 def check_habit(checked: DataFrame, habits: DataFrame) -> DataFrame:
     """Give the reason `unknown_habit` to rows that passed so far but refer to no habit."""
     known = habits.select("habit_id", F.lit(True).alias("found"))
-    joined = checked.join(known, "habit_id", "left")
+    joined = lookup_join(checked, known, ["habit_id"], checked.columns, "left")
     return _reject(joined, F.col("found").isNull(), "unknown_habit").drop("found")
 
 

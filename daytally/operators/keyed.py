@@ -1,11 +1,16 @@
-"""One row per key: picking winners, skipping stored keys, merging and comparing."""
+"""Working by key: picking winners, joins that survive hot keys, merging and comparing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.functions.columns import any_null, each_below
+
 MOST_BROADCAST_KEYS = 2_000_000
+MOST_HOT_KEYS = 10_000
+MOST_SALTS = 10_000
+ROWS_PER_SALT = 100
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: str | Column) -> DataFrame:
@@ -24,9 +29,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], *order: str | Column) -> D
 
 def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key `stored` lacks. Nulls in a key match each other."""
-    known = stored.select([F.col(name).alias(f"stored_{name}") for name in key])
-    same = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
-    return rows.join(known, same, "left_anti")
+    return _filter_by_keys(rows, stored, key, "left_anti")
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key `wanted` has. Nulls in a key match each other."""
+    return _filter_by_keys(rows, wanted, key, "left_semi")
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:
@@ -44,7 +52,44 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     Spark takes filtered rows to be as many as their source has, and would shuffle a large table
     to join it with a handful of them.
     """
-    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else as_lookup(keys)
+    are_few = fits_broadcast(keys) or keys.count() <= MOST_BROADCAST_KEYS
+    return F.broadcast(keys) if are_few else as_lookup(keys)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size of a table's files puts it within the session's broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast `table` if it is small enough, and else join it by `salted_join`."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, spread, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `table`, dealing the rows of each hot or null key over many tasks.
+
+    The most frequent keys are salted by the `spread` columns in proportion to their rows, and only
+    their rows of `table` are repeated. Any other key has at most 1/MOST_HOT_KEYS of the rows.
+    Finding them reads the keys of `rows` a second time.
+    """
+    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MOST_SALTS))
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"), salts.alias("_salts"))
+    hottest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_rows"), *key).limit(MOST_HOT_KEYS)
+    hot = F.broadcast(hottest.drop("_rows"))
+    ways = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(*spread), F.when(any_null(key), MOST_SALTS).otherwise(ways))
+    left = rows.join(hot, list(key), "left").withColumn("_salt", salt)
+    right = table.join(hot, list(key), "left").withColumn("_salt", each_below(ways))
+    return left.drop("_salts").join(right.drop("_salts"), [*key, "_salt"], how).drop("_salt")
 
 
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -88,5 +133,10 @@ def merge(
     return side_by_side(stored, incoming, key).select(*key, *merged)
 
 
+def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    known = other.select([F.col(name).alias(f"known_{name}") for name in key])
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key], how)
+
+
 def _others(rows: DataFrame, key: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in key]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.constraints import any_null
+from daytally.functions.columns import any_null
 from daytally.operators.feed import MESSAGE_KEY
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.keyed import as_lookup, first_per_key
+from daytally.operators.keyed import as_lookup, first_per_key, lookup_join
 from daytally.session import materialize
 
 
@@ -60,11 +60,9 @@ def _first_moves(chats: DataFrame) -> DataFrame:
         F.col("chat_id").alias("target"), F.col("moved_to").isNull().alias("stays")
     )
     status = F.when(F.col("stays").isNull(), "dead_end").when(F.col("stays"), "moved")
-    return (
-        chats.select("chat_id", F.col("moved_to").alias("target"))
-        .where(F.col("target").isNotNull())
-        .join(targets, "target", "left")
-        .select("chat_id", "target", F.lit(1).cast("bigint").alias("hops"), status.alias("status"))
+    moved = chats.select("chat_id", F.col("moved_to").alias("target")).dropna(subset="target")
+    return lookup_join(moved, targets, ["target"], ["chat_id"], "left").select(
+        "chat_id", "target", F.lit(1).cast("bigint").alias("hops"), status.alias("status")
     )
 
 
@@ -73,9 +71,7 @@ def _jump(pointers: DataFrame) -> DataFrame:
     onward = pointers.select(
         F.col("chat_id").alias("target"), F.struct("target", "hops", "status").alias("next")
     )
-    jumped = (
-        pointers.where(~settled)
-        .join(onward, "target")
-        .select("chat_id", "next.target", F.col("hops") + F.col("next.hops"), "next.status")
+    jumped = lookup_join(pointers.where(~settled), onward, ["target"], ["chat_id"]).select(
+        "chat_id", "next.target", F.col("hops") + F.col("next.hops"), "next.status"
     )
     return pointers.where(settled).union(jumped)
