@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from daytally.functions.columns import each_below
 from daytally.llm.components import connected_components, spanning_stars
-from daytally.llm.frames import attach, each_below, row_key, salted_join, stored, stored_with_ids
+from daytally.llm.frames import attach, row_key, stored, stored_with_ids
 from daytally.llm.hnsw import DEGREE, FLOATS_AT_ONCE, Graph
 from daytally.llm.workers import as_lists, list_values, offsets_of, ship_package
+from daytally.operators.keyed import salted_join
 
 AUDIT_EVERY = 50
 AUDIT_PROBES = 200

@@ -15,19 +15,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from daytally.llm.components import connected_components
-from daytally.llm.frames import (
-    attach,
-    broadcast_if_short,
-    row_key,
-    salted_join,
-    stored,
-    stored_with_ids,
-)
+from daytally.llm.frames import attach, broadcast_if_short, row_key, stored, stored_with_ids
 from daytally.llm.private_shingles import NOBODY, count_private, prefix_length
 from daytally.llm.set_families import family_links, family_members, sketches
 from daytally.llm.set_index import candidate_families
 from daytally.llm.shingles import shingle_sets
 from daytally.llm.workers import list_values, ship_package, slices
+from daytally.operators.keyed import salted_join
 
 _DIGEST = ["high", "low"]
 

@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from daytally.functions.columns import ASCII_SPACE
+from daytally.functions.columns import ASCII_SPACE, each_below
 from daytally.llm.cuckoo import CuckooFilter
-from daytally.llm.frames import attach, each_below, let, row_key, salted_join, stored
+from daytally.llm.frames import attach, let, row_key, stored
 from daytally.llm.lines import count_of, lines_of, without_lines
 from daytally.llm.workers import ship_package, slices
+from daytally.operators.keyed import salted_join
 from daytally.session import scratch_folder
 from daytally.sources import folders
 

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.columns import with_costly_column
+from daytally.functions.columns import each_below, with_costly_column
 from daytally.llm.components import spanning_stars
-from daytally.llm.frames import each_below, salted_join, stored
+from daytally.llm.frames import stored
 from daytally.llm.shingles import combined
 from daytally.llm.workers import as_lists, list_values
+from daytally.operators.keyed import salted_join
 
 BANDS = 10
 BAND_WIDTH = 4

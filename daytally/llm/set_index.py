@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.llm.frames import each_below, salted_join, stored
+from daytally.functions.columns import each_below
+from daytally.llm.frames import stored
+from daytally.operators.keyed import salted_join
 
 ENTRIES_PER_PART = 500
 MOST_PENDING_PAIRS = 200_000
