@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.frames import stored
-from daytally.llm.workers import ship_package
+from daytally.llm.workers import list_values, ship_package
 from daytally.operators.keyed import salted_join
 
 EDGES_AT_ONCE = 500_000
@@ -21,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves each edge on to its root's root, so chains halve and a large group never meets in a task.
     """
     ship_package(edges.sparkSession)
-    while True:
-        merged = _merge_locally(edges.select("node", "root").hint("rebalance", "node"))
-        stars = stored(merged, "stars")
-        if _are_disjoint(stars):
-            return stars
+    pending = edges.select("node", F.array("root").alias("roots")).hint("rebalance", "node")
+    while not _are_disjoint(stars := stored(_merge_locally(pending), "stars")):
         parents = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next"))
         jumped = salted_join(stars, parents, ["root"], ["node"], "left")
-        edges = jumped.select("node", F.coalesce("next", "root").alias("root"))
+        # A node has at most one root from each merge, and all of them must meet in the next.
+        roots = F.collect_set(F.coalesce("next", "root")).alias("roots")
+        pending = jumped.groupBy("node").agg(roots)
+    return stars
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +49,9 @@ def _merge_locally(edges: DataFrame) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = roots = np.empty(0, np.int64)
         for batch in batches:
-            nodes, roots = np.append(nodes, batch["node"]), np.append(roots, batch["root"])
+            more, offsets = list_values(batch["roots"])
+            nodes = np.append(nodes, np.repeat(batch["node"].to_numpy(), np.diff(offsets)))
+            roots = np.append(roots, more)
             if len(nodes) >= EDGES_AT_ONCE:
                 yield pa.record_batch(list(spanning_stars(nodes, roots)), ["node", "root"])
                 nodes = roots = np.empty(0, np.int64)

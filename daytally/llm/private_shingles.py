@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from daytally.llm.frames import quotient
 from daytally.llm.workers import list_values, run_starts, slices, text_bytes
