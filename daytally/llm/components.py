@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.frames import stored
-from daytally.llm.workers import list_values, ship_package
+from daytally.llm.workers import list_values, prepare_workers
 from daytally.operators.keyed import salted_join
 
 EDGES_AT_ONCE = 500_000
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That node itself has no row. Every round merges the edges within each task into stars, and then
     moves each edge on to its root's root, so chains halve and a large group never meets in a task.
     """
-    ship_package(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     pending = edges.select("node", F.array("root").alias("roots")).hint("rebalance", "node")
     while not _are_disjoint(stars := stored(_merge_locally(pending), "stars")):
         parents = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next"))

@@ -17,7 +17,7 @@ from daytally.functions.columns import each_below
 from daytally.llm.components import connected_components, spanning_stars
 from daytally.llm.frames import attach, row_key, stored, stored_with_ids
 from daytally.llm.hnsw import DEGREE, FLOATS_AT_ONCE, Graph
-from daytally.llm.workers import as_lists, list_values, offsets_of, ship_package
+from daytally.llm.workers import as_lists, list_values, offsets_of, prepare_workers
 from daytally.operators.keyed import salted_join
 
 AUDIT_EVERY = 50
@@ -50,7 +50,7 @@ def embedding_groups(vectors: DataFrame, settings: SearchSettings = SearchSettin
     repeated rows are one, and get the same result. A null id sorts last. An empty table gives an
     empty result.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     key = row_key("vec_id", "embedding", _is_usable())
     usable = vectors.where(_is_usable()).select(key.alias("key"), "embedding", _digest().alias("digest"))
     nodes = stored_with_ids(_distinct_vectors(usable), "node", "vectors")

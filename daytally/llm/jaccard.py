@@ -20,7 +20,7 @@ from daytally.llm.private_shingles import NOBODY, count_private, prefix_length
 from daytally.llm.set_families import family_links, family_members, sketches
 from daytally.llm.set_index import candidate_families
 from daytally.llm.shingles import shingle_sets
-from daytally.llm.workers import list_values, ship_package, slices
+from daytally.llm.workers import list_values, prepare_workers, slices
 from daytally.operators.keyed import salted_join
 
 _DIGEST = ["high", "low"]
@@ -43,7 +43,7 @@ def jaccard_groups(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), F.col("text").alias("content"))
     described = stored(_described(texts, width).distinct(), "shingled")
     classes = stored_with_ids(_classes(texts, described, width, percent), "set_id", "classes")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from daytally.functions.columns import with_costly_column
 from daytally.llm.frames import attach, let, lookup, row_key, stored
 from daytally.llm.language_model import UNDETERMINED, LanguageModel
-from daytally.llm.workers import as_lists, ship_package, slices
+from daytally.llm.workers import as_lists, prepare_workers, slices
 
 LEAST_CONFIDENCE = 0.7
 SMOOTHING_VOTES = 20.0
@@ -94,7 +94,7 @@ def identify_pages(
 
 def _scored(pages: DataFrame, model: LanguageModel, is_markup: bool) -> DataFrame:
     """Narrow rows with the text's likelihoods scaled to a sum of 1: its `vote`, or all zeros."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.llm.workers import ship_package, slices, text_bytes
+from daytally.llm.workers import prepare_workers, slices, text_bytes
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
@@ -55,7 +55,7 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 1_000) -> La
                 columns = {"label": pa.repeat(label, len(seen)), "bucket": seen, "n": counts[seen]}
                 yield pa.record_batch(columns)
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.lower(F.trim("lang")).alias("label"), "text", F.xxhash64("text").alias("lot"))
     labelled = labelled.where(~F.col("label").isin("", UNDETERMINED) & (F.col("text") != ""))
     last_lots = _last_lots(labelled, texts_per_language)

@@ -26,7 +26,7 @@ from daytally.functions.columns import ASCII_SPACE, each_below
 from daytally.llm.cuckoo import CuckooFilter
 from daytally.llm.frames import attach, let, row_key, stored
 from daytally.llm.lines import count_of, lines_of, without_lines
-from daytally.llm.workers import ship_package, slices
+from daytally.llm.workers import prepare_workers, slices
 from daytally.operators.keyed import salted_join
 from daytally.session import scratch_folder
 from daytally.sources import folders
@@ -207,7 +207,7 @@ def _keyed_lines(docs: DataFrame, least_chars: int) -> DataFrame:
             columns = {"key": part["key"].take(rows), "number": numbers, "high": high, "low": low}
             yield pa.record_batch(columns)
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select(row_key().alias("key"), "text")
     key = texts.schema["key"].dataType.simpleString()
     return stored(texts.mapInArrow(hashed, f"key {key}, number int, high long, low long"), "lines")

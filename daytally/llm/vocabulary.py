@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from daytally.llm.workers import as_lists, ship_package, text_bytes
+from daytally.llm.workers import as_lists, prepare_workers, text_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MOST_MODEL_BYTES = 64 << 20
@@ -95,7 +95,7 @@ def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     if file.stat().st_size > MOST_MODEL_BYTES:
         raise ValueError(f"{file} is too large to be a tokenizer model")
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Vocabulary(file.read_bytes()))
 
 

@@ -17,11 +17,17 @@ from daytally.sources import folders
 
 SLICE_BYTES = 4 << 20
 SLICE_ITEMS = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on executors that do not have it installed.
+
+    Unless the session has a limit of its own, it also keeps the Arrow batches sent to them small.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
     if spark.sparkContext in _supplied:
         return
     package = Path(__file__).resolve().parents[1]
