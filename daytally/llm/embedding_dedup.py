@@ -52,7 +52,7 @@ def embedding_groups(vectors: DataFrame, settings: SearchSettings = SearchSettin
     """
     prepare_workers(vectors.sparkSession)
     key = row_key("vec_id", "embedding", _is_usable())
-    usable = vectors.where(_is_usable()).select(key.alias("key"), "embedding", _digest().alias("digest"))
+    usable = vectors.where(_is_usable()).select(key.alias("key"), "embedding", _digest())
     nodes = stored_with_ids(_distinct_vectors(usable), "node", "vectors")
     findings = stored(_search_all(nodes, settings), "findings")
     beam, recall = findings.agg(F.max("beam"), F.min("recall")).first()
@@ -115,10 +115,11 @@ class _ShardSearch:
 
         nodes = roots = np.empty(0, np.int64)
         for part, linked in self._scan(own.units, np.flatnonzero(crowded)):
-            linked &= own.nodes[part, None] != other.nodes
-            yield self._rows(own.nodes[part], own.nodes[part], other.homes[0], linked @ other.copies)
+            asking = own.nodes[part]
+            linked &= asking[:, None] != other.nodes
+            yield self._rows(asking, asking, other.homes[0], linked @ other.copies)
             rows, found = np.nonzero(linked)
-            ends = np.append(nodes, own.nodes[part[rows]]), np.append(roots, other.nodes[found])
+            ends = np.append(nodes, asking[rows]), np.append(roots, other.nodes[found])
             nodes, roots = spanning_stars(*ends)
         yield self._rows(nodes, roots, other.homes[0], 0)
 
@@ -145,7 +146,7 @@ class _ShardSearch:
         return min(1.0, len(rows) / true) if true else 1.0
 
     def _search(self, units: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Verified links as query and shard indexes, and which queries need a whole scan instead."""
+        """Verified links as query and shard indexes, and which queries need a whole scan."""
         links = [np.empty((2, 0), np.int64)]
         crowded = np.full(len(units), beam >= len(self.shard.nodes))
         step = self.graph.queries_at_once(beam)
@@ -196,7 +197,7 @@ def _search_all(nodes: DataFrame, settings: SearchSettings) -> DataFrame:
     graphs = stored(placed.groupBy("length", "home").applyInArrow(_build, built), "graphs")
 
     task = ["length", "block", "shard"]
-    queries = placed.drop("digest").withColumns({"block": F.col("home"), "shard": each_below(shards)})
+    queries = placed.withColumns({"block": F.col("home"), "shard": each_below(shards)})
     copies = graphs.withColumns({"block": each_below(shards), "shard": F.col("home")})
     return queries.groupBy(*task).cogroup(copies.groupBy(*task)).applyInArrow(search, _FINDINGS)
 
@@ -213,7 +214,8 @@ def _build(shard: pa.Table) -> pa.Table:
 
 def _layers_in(shard: pa.Table) -> list[np.ndarray]:
     links, offsets = list_values(shard["links"].combine_chunks())
-    lists, firsts, levels = links.reshape(-1, DEGREE), offsets[:-1] // DEGREE, np.diff(offsets) // DEGREE
+    lists, firsts = links.reshape(-1, DEGREE), offsets[:-1] // DEGREE
+    levels = np.diff(offsets) // DEGREE
     return [lists[firsts[levels > level] + level] for level in range(levels.max())]
 
 
@@ -240,7 +242,8 @@ def _node_results(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     )
     placed = stored(placed, "placed")
     firsts = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return salted_join(placed, firsts, ["root"], ["node"]).select("digest", "n_links", "component_id")
+    grouped = salted_join(placed, firsts, ["root"], ["node"])
+    return grouped.select("digest", "n_links", "component_id")
 
 
 def _is_usable() -> Column:
@@ -249,4 +252,5 @@ def _is_usable() -> Column:
 
 
 def _digest() -> Column:
-    return F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
+    high, low = F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")
+    return F.struct(high.alias("high"), low.alias("low")).alias("digest")

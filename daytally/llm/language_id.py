@@ -128,9 +128,10 @@ def _fused(scored: DataFrame, model: LanguageModel, least_confidence: float) ->
         tally = scored.dropna(subset=[level]).groupBy(level).agg(votes.alias(f"{level}_votes"))
         rows = lookup(rows, tally, [level], ["key"], "left")
 
-    # By Bayes' rule, P(declared | language) is proportional to P(language | declared) / P(language).
+    # By Bayes' rule, P(declared | language) ~ P(language | declared) / P(language).
     claimed = _tilted(overall, languages, F.col("declared"), DECLARED_ODDS)
-    declared = F.zip_with(_smoothed(claimed, ["declared_votes", "vote"]), overall, lambda a, b: a / b)
+    given_claim = _smoothed(claimed, ["declared_votes", "vote"])
+    declared = F.zip_with(given_claim, overall, lambda a, b: a / b)
     factors = (F.col("vote"), declared, _host_prior(overall, languages))
     joint = reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a * b), factors)
 
@@ -160,7 +161,7 @@ def _smoothed(prior: Column, nested: Sequence[str]) -> Column:
     others = F.zip_with(
         F.coalesce(*nested), F.coalesce(*nested[1:]), lambda a, b: F.greatest(a - b, F.lit(0.0))
     )
-    return _normalised(F.zip_with(others, prior, lambda seen, share: seen + SMOOTHING_VOTES * share))
+    return _normalised(F.zip_with(others, prior, lambda n, share: n + SMOOTHING_VOTES * share))
 
 
 def _tilted(prior: Column, languages: Sequence[str], favoured: Column, odds: float) -> Column:

@@ -1,4 +1,4 @@
-"""The likelihood of a text under each language: naive Bayes over hashed trigrams of letter bytes."""
+"""The likelihood of a text under each language: naive Bayes over hashed letter trigrams."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ MOST_LANGUAGES = 256
 BUCKET_BITS = 18
 BACKGROUND_SHARE = 0.1
 _SPACE = ord(" ")
-_LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
+_LETTERS_ONLY = np.uint8([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)])
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,8 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 1_000) -> La
                 yield pa.record_batch(columns)
 
     prepare_workers(docs.sparkSession)
-    labelled = docs.select(F.lower(F.trim("lang")).alias("label"), "text", F.xxhash64("text").alias("lot"))
+    label = F.lower(F.trim("lang")).alias("label")
+    labelled = docs.select(label, "text", F.xxhash64("text").alias("lot"))
     labelled = labelled.where(~F.col("label").isin("", UNDETERMINED) & (F.col("text") != ""))
     last_lots = _last_lots(labelled, texts_per_language)
     last_lot = F.create_map(*(F.lit(value) for pair in last_lots.items() for value in pair))
@@ -79,7 +80,7 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 1_000) -> La
 def _last_lots(labelled: DataFrame, texts_per_language: int) -> dict[str, int]:
     """For each label, the highest text hash in its sample."""
     rank = F.dense_rank().over(Window.partitionBy("label").orderBy("lot"))
-    drawn = labelled.select("label", "lot", rank.alias("rank")).where(F.col("rank") <= texts_per_language)
+    drawn = labelled.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
     found = drawn.groupBy("label").agg(F.max("lot")).orderBy("label").take(MOST_LANGUAGES + 1)
     if len(found) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different labels")

@@ -115,8 +115,9 @@ class LineIndex:
         target = f"{self.folder}/versions/{version:08}-{uuid.uuid4().hex}"
 
         def write(name: str, rows: DataFrame) -> DataFrame:
-            rows.withColumn("version", F.lit(version).cast("long")).write.parquet(f"{target}/{name}")
-            return self.spark.read.schema(_TABLES[name]).parquet(f"{target}/{name}")
+            path = f"{target}/{name}"
+            rows.withColumn("version", F.lit(version).cast("long")).write.parquet(path)
+            return self.spark.read.schema(_TABLES[name]).parquet(path)
 
         holders = lines.select(*_LINE, F.col("key.id").cast("long").alias("doc_id")).distinct()
         references = write("references", holders.withColumn("held", F.lit(held)))
@@ -172,7 +173,8 @@ class LineIndex:
         loads = F.broadcast(sharded.groupBy("shard").agg(parts))
         part = F.pmod(F.xxhash64("key", "number"), "parts").alias("part")
         probes = sharded.join(loads, "shard").select("shard", part, *lines.columns)
-        filters = self._filters().join(loads, "shard").withColumn("part", each_below(F.col("parts")))
+        every_part = each_below(F.col("parts"))
+        filters = self._filters().join(loads, "shard").withColumn("part", every_part)
         paired = probes.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part"))
         return stored(paired.applyInArrow(_probe_filter, lines.schema), "suspect-lines")
 

@@ -16,7 +16,9 @@ from daytally.llm.vocabulary import Vocabulary, normalise, shared_vocabulary
 from daytally.llm.workers import offsets_of, slices, text_bytes
 
 CHUNK_CHARS = 16_384
-_OUTLINE = pa.struct({"text": pa.string(), "start": pa.int64(), "end": pa.int64(), "gap": pa.int64()})
+_OUTLINE = pa.struct(
+    {"text": pa.string(), "start": pa.int64(), "end": pa.int64(), "gap": pa.int64()}
+)
 
 
 def encode_pieces(

@@ -89,11 +89,13 @@ def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     is_marked = written.contains(template.start) | written.contains(template.end)
     on_side = {side: F.bool_or(F.col("side") == index) for index, side in enumerate(SIDES)}
     compared = turns.groupBy("place", "turn", "role", F.sha2("text", 256)).agg(
-        F.bool_or(is_marked).alias("marked"), *(found.alias(side) for side, found in on_side.items())
+        F.bool_or(is_marked).alias("marked"),
+        *(found.alias(side) for side, found in on_side.items()),
     )
 
     is_trained = F.col("role") == template.trained_role
-    lowest = {"first": F.col("turn"), "fork": F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))}
+    is_unshared = F.col("chosen") != F.col("rejected")
+    lowest = {"first": F.col("turn"), "fork": F.when(is_unshared, F.col("turn"))}
     highest = {
         **{name: F.col(name) for name in ("marked", *SIDES)},
         **{f"{side}_trained": F.when(is_trained & F.col(side), F.col("turn")) for side in SIDES},

@@ -95,7 +95,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checked_ids(docs: DataFrame) -> DataFrame:
-    """Encode and decode `docs`. The round trip compares hashes, so that no text is carried along."""
+    """Encode and decode `docs`. The round trip compares hashes, so no text is carried along."""
     hashed = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
     return decode_pieces(encode_pieces(hashed)).select(
         "doc_id",

@@ -44,18 +44,20 @@ class Tile(NamedTuple):
     def read(cls, members: pa.StructArray) -> "Tile":
         *plain, added, removed = members.flatten()
         shingles, offsets = list_values(pa.concat_arrays([added, removed]))
-        side, rows = np.divmod(np.repeat(np.arange(2 * len(members)), np.diff(offsets)), len(members))
+        lists = np.repeat(np.arange(2 * len(members)), np.diff(offsets))
+        side, rows = np.divmod(lists, len(members))
         return cls(*(column.to_numpy() for column in plain), rows, shingles, 1 - 2 * side)
 
     def own_distances(self, gained: np.ndarray, lost: np.ndarray) -> np.ndarray:
-        """How much farther each member is than its pivot from a set that has `gained` and `lost`."""
+        """How much farther than its pivot each member is from the pivot with these changes."""
         agreement = np.isin(self.shingles, gained).astype(np.int64) - np.isin(self.shingles, lost)
         return np.bincount(self.rows, 1 - 2 * self.signs * agreement, len(self.ids))
 
     def dense(self, columns: np.ndarray) -> np.ndarray:
         matrix = np.zeros((len(self.ids), len(columns)), np.float32)
         chosen = np.isin(self.shingles, columns)
-        matrix[self.rows[chosen], np.searchsorted(columns, self.shingles[chosen])] = self.signs[chosen]
+        places = self.rows[chosen], np.searchsorted(columns, self.shingles[chosen])
+        matrix[places] = self.signs[chosen]
         return matrix
 
 
@@ -69,7 +71,7 @@ def sketches(sets: pa.ListArray) -> pa.ListArray:
 
 
 def family_members(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's `family`, its differences from that pivot, and whether it is `near` enough to link.
+    """Each set's `family`, its differences from that pivot, and `near`: whether the two link.
 
     A set follows the smaller set with which it shares most bands, unless the two prove too unlike.
     """
@@ -134,7 +136,7 @@ def family_links(
 
 
 def overlaps(left: Tile, right: Tile, gained: np.ndarray, lost: np.ndarray) -> np.ndarray:
-    """The exact overlaps of two tiles, where the right pivot has `gained` and `lost` on the left."""
+    """The exact overlaps of two tiles; the right pivot is the left plus `gained` less `lost`."""
     distances = (
         len(gained)
         + len(lost)
@@ -150,7 +152,8 @@ def overlaps(left: Tile, right: Tile, gained: np.ndarray, lost: np.ndarray) -> n
 
 def _tile_layout(members: DataFrame) -> DataFrame:
     """How many tiles each family needs; its near members fill the first `near_tiles` of them."""
-    load = F.greatest(F.lit(1 / TILE_MEMBERS), (F.size("added") + F.size("removed")) / TILE_SHINGLES)
+    differences = F.size("added") + F.size("removed")
+    load = F.greatest(F.lit(1 / TILE_MEMBERS), differences / TILE_SHINGLES)
     near = F.ceil(F.sum(F.when(F.col("near"), load).otherwise(0)))
     far = F.ceil(F.sum(F.when(~F.col("near"), load).otherwise(0)))
     return members.groupBy("family").agg(
@@ -162,20 +165,22 @@ def _tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
     lot, near_tiles = F.xxhash64("set_id"), F.col("near_tiles")
     far_tile = near_tiles + F.pmod(lot, F.col("tiles") - near_tiles)
     tile = F.when(F.col("near"), F.pmod(lot, near_tiles)).otherwise(far_tile)
+    member = F.struct("set_id", "size", "copies", "added", "removed")
     tiles = (
         salted_join(members, layout, ["family"], ["set_id"])
         .groupBy("family", tile.alias("tile"))
-        .agg(F.collect_list(F.struct("set_id", "size", "copies", "added", "removed")).alias("members"))
+        .agg(F.collect_list(member).alias("members"))
     )
     return stored(tiles, "tiles")
 
 
 def _tile_pairs(sets: DataFrame, layout: DataFrame, candidates: DataFrame) -> DataFrame:
     """The tiles to compare, each pair with the difference between its two pivots."""
-    pivots = layout.join(sets.withColumnRenamed("set_id", "family"), "family")
+    by_family = sets.withColumnRenamed("set_id", "family")
+    pivots = layout.join(by_family, "family").select("family", "tiles", "hashes")
     across = candidates
     for side, other in (("left", "right"), ("right", "left")):
-        named = pivots.select("family", "tiles", "hashes").toDF(side, f"{side}_tiles", f"{side}_set")
+        named = pivots.toDF(side, f"{side}_tiles", f"{side}_set")
         across = salted_join(across, named, [side], [other])
     across = across.select(
         "left",

@@ -81,7 +81,8 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
 def _list_parts(entries: DataFrame) -> DataFrame:
     """One row per list; a long list is cut into parts, and each is probed by every part."""
     parts = F.ceil(F.count("*") / ENTRIES_PER_PART).alias("parts")
-    lengths = entries.groupBy("shingle").agg(parts, (F.min("family") < F.max("family")).alias("mixed"))
+    mixed = (F.min("family") < F.max("family")).alias("mixed")
+    lengths = entries.groupBy("shingle").agg(parts, mixed)
     own, other = F.pmod(F.xxhash64("family", "size"), "parts"), F.col("other")
     cells = F.array(F.array(own, other), F.array(other, own))
     entry = F.struct(*Entry._fields)

@@ -111,7 +111,7 @@ def row_number_at(shard: Column, slot: Column, total: int, shards: int, seed: in
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write a new folder with one `shard=N` part per shard, whose files in name order follow `slot`.
+    """Write a new folder with a part `shard=N` per shard, whose files follow `slot` by name.
 
     A large shard is written by many tasks, each with one range of slots.
     """

@@ -29,7 +29,7 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
 
     starts = bounds[:-1] + (width - 1) * np.arange(len(texts))
     counts = np.maximum(np.diff(bounds) - width + 1, np.diff(bounds) > 0)
-    ordered = (np.sort(windows[start:end]) for start, end in zip(starts, starts + counts, strict=True))
+    ordered = (np.sort(windows[own]) for own in map(slice, starts, starts + counts))
     sets = [hashes[run_starts(hashes)] for hashes in ordered]
     return as_lists(np.concatenate([windows[:0], *sets]), offsets_of(list(map(len, sets))))
 
