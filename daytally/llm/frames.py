@@ -33,17 +33,20 @@ def attach(
     key: Column,
     results: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]] | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add to `rows` the other columns of `results`, which has at most one row per `key`.
 
     `columns` may instead derive the new columns from a row's result, a struct that is null if the
-    row has none.
+    row has none. `drop_repeats` keeps one row per key, at no further shuffle.
     """
     own, found = unused_name(rows, "key"), unused_name(rows, "found")
     values = [name for name in results.columns if name != "key"]
     packed = results.select(F.col("key").alias(own), F.struct(*values).alias(found))
     added = columns(F.col(found)) if columns else {name: F.col(found)[name] for name in values}
     joined = rows.withColumn(own, key).join(packed, own, "left")
+    if drop_repeats:
+        joined = joined.dropDuplicates([own])
     return joined.withColumns(dict(added)).drop(own, found)
 
 

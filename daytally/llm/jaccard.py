@@ -41,6 +41,16 @@ def jaccard_groups(
     different texts are separate documents; repeated rows are one, and get the same result. A null
     id sorts last. An empty table gives an empty result.
     """
+    return attach(docs, row_key(), _results(docs, width, percent, count_links))
+
+
+def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row for each group of `jaccard_groups`: that of its first document, once."""
+    results = _results(docs, width, percent, count_links=False)
+    return attach(docs, row_key(), results, drop_repeats=True).where("kept")
+
+
+def _results(docs: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
     prepare_workers(docs.sparkSession)
@@ -55,14 +65,13 @@ def jaccard_groups(
 
     groups = _class_results(classes, links)
     alone = F.col("first").isNull()
-    results = salted_join(described, groups, _DIGEST, ["key"], "left").select(
+    return salted_join(described, groups, _DIGEST, ["key"], "left").select(
         "key",
         F.col("size").alias("n_shingles"),
         F.when(alone, F.col("key.id")).otherwise(F.col("first.id")).alias("component_id"),
         (alone | (F.col("first") == F.col("key"))).alias("kept"),
         *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
-    return attach(docs, row_key(), results)
 
 
 def _described(texts: DataFrame, width: int) -> DataFrame:
