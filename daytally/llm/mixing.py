@@ -122,6 +122,16 @@ def mix_sources(
     )
 
 
+def in_mixed_order(mixed: DataFrame, mixture: Mixture) -> DataFrame:
+    """The rows of `mix_sources` that are in the mix, sorted by position across the partitions.
+
+    The positions' range is known, so unlike a plain sort this does not sample its input first.
+    """
+    parts = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = quotient(F.col("position"), mixture.length // parts + 1).cast("int")
+    return mixed.where("in_mix").repartitionById(parts, part).sortWithinPartitions("position")
+
+
 def whole_shares(weights: Sequence[float]) -> list[int]:
     """The smallest whole numbers in the ratio of `weights`, rounded if they would be too large."""
     exact = [Fraction(str(weight)) for weight in weights]
