@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from daytally import build_session
 from daytally.functions.columns import trimmed_or_null
 from daytally.llm.frames import stored
-from daytally.llm.jaccard import jaccard_groups
+from daytally.llm.jaccard import drop_similar
 from daytally.llm.language_id import identify_documents
 from daytally.llm.language_model import train_language_model
 from daytally.llm.line_dedup import dedup_lines
-from daytally.llm.mixing import mix_sources, tempered_mixture
+from daytally.llm.mixing import in_mixed_order, mix_sources, tempered_mixture
 from daytally.llm.queries import checked_ids
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -45,8 +45,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the first document of each group of similar ones; blank texts are alone."""
-    firsts = jaccard_groups(docs, width=5, percent=80).where("kept")
-    return firsts.select(COLUMNS)
+    return drop_similar(docs, width=5, percent=80).select(COLUMNS)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +53,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Documents without a source are one source.
     """
-    mixed = mix_sources(docs, tempered_mixture(docs)).where("in_mix")
-    return stored(mixed.select(*COLUMNS, "position"), "mix").orderBy("position").select(COLUMNS)
+    mixture = tempered_mixture(docs)
+    return in_mixed_order(mix_sources(docs, mixture), mixture).select(COLUMNS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
