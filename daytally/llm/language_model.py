@@ -6,13 +6,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.workers import prepare_workers, slices, text_bytes
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
+OVERDRAW = 3
+LEAST_DRAWN = 1_000
 BUCKET_BITS = 18
 BACKGROUND_SHARE = 0.1
 _SPACE = ord(" ")
@@ -59,10 +61,8 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 1_000) -> La
     label = F.lower(F.trim("lang")).alias("label")
     labelled = docs.select(label, "text", F.xxhash64("text").alias("lot"))
     labelled = labelled.where(~F.col("label").isin("", UNDETERMINED) & (F.col("text") != ""))
-    last_lots = _last_lots(labelled, texts_per_language)
-    last_lot = F.create_map(*(F.lit(value) for pair in last_lots.items() for value in pair))
     counts = (
-        labelled.where(F.col("lot") <= last_lot.cast("map<string, long>")[F.col("label")])
+        _up_to(labelled, _last_lots(labelled, texts_per_language))
         .dropDuplicates(["label", "lot"])
         .mapInArrow(count, "label string, bucket long, n long")
         .groupBy("label", "bucket")
@@ -78,13 +78,23 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 1_000) -> La
 
 
 def _last_lots(labelled: DataFrame, texts_per_language: int) -> dict[str, int]:
-    """For each label, the highest text hash in its sample."""
-    rank = F.dense_rank().over(Window.partitionBy("label").orderBy("lot"))
-    drawn = labelled.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
-    found = drawn.groupBy("label").agg(F.max("lot")).orderBy("label").take(MOST_LANGUAGES + 1)
-    if len(found) > MOST_LANGUAGES:
+    """For each label, the highest text hash in its sample.
+
+    Counting tells how low a hash must be to stand a chance, so that only a few times the sample's
+    size is ranked, however large the corpus.
+    """
+    sizes = dict(labelled.groupBy("label").count().orderBy("label").take(MOST_LANGUAGES + 1))
+    if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different labels")
-    return dict(found)
+    drawn = max(OVERDRAW * texts_per_language, LEAST_DRAWN)
+    bounds = {label: 2**64 * min(drawn, size) // size - 2**63 - 1 for label, size in sizes.items()}
+    lowest = F.slice(F.sort_array(F.collect_set("lot")), 1, texts_per_language)
+    return dict(_up_to(labelled, bounds).groupBy("label").agg(F.array_max(lowest)).collect())
+
+
+def _up_to(labelled: DataFrame, last_lots: dict[str, int]) -> DataFrame:
+    by_label = F.create_map(*(F.lit(value) for pair in last_lots.items() for value in pair))
+    return labelled.where(F.col("lot") <= by_label.cast("map<string, long>")[F.col("label")])
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
