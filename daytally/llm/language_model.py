@@ -15,6 +15,7 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 256
 OVERDRAW = 3
 LEAST_DRAWN = 1_000
+TEXTS_TO_CROSS_CHECK = 10
 BUCKET_BITS = 18
 BACKGROUND_SHARE = 0.1
 _SPACE = ord(" ")
@@ -44,18 +45,19 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, texts_per_language: int = 1_000) -> LanguageModel:
     """Fit on at most `texts_per_language` distinct whole texts for each label in `lang`.
 
-    The texts with the smallest hashes are taken, so the fit is repeatable. Rows without a text or
-    a label are ignored; without any others, the model knows no language.
+    The texts with the smallest hashes are taken, so the fit is repeatable. Where a language has
+    enough texts, a trigram must be in two of them, so that a mislabelled text cannot vouch for
+    itself. Rows without a text or a label are ignored; with no others, no language is known.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[run] for batch in batches for run in slices(batch["text"])):
             for label in part["label"].unique():
-                buckets, _ = _trigrams(part["text"].filter(pc.equal(part["label"], label)))
-                counts = np.bincount(buckets[buckets != 0])
-                seen = np.flatnonzero(counts)
-                columns = {"label": pa.repeat(label, len(seen)), "bucket": seen, "n": counts[seen]}
-                yield pa.record_batch(columns)
+                buckets, starts = _trigrams(part["text"].filter(pc.equal(part["label"], label)))
+                distinct = np.concatenate([np.unique(own) for own in np.split(buckets, starts[1:])])
+                seen, texts = np.unique(distinct[distinct != 0], return_counts=True)
+                columns = [pa.repeat(label, len(seen)), seen, np.bincount(buckets)[seen], texts]
+                yield pa.record_batch(columns, ["label", "bucket", "n", "texts"])
 
     prepare_workers(docs.sparkSession)
     label = F.lower(F.trim("lang")).alias("label")
@@ -64,17 +66,21 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 1_000) -> La
     counts = (
         _up_to(labelled, _last_lots(labelled, texts_per_language))
         .dropDuplicates(["label", "lot"])
-        .mapInArrow(count, "label string, bucket long, n long")
+        .mapInArrow(count, "label string, bucket long, n long, texts long")
         .groupBy("label", "bucket")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
         .toArrow()
     )
     languages = sorted(counts["label"].unique().to_pylist())
-    seen = np.zeros((len(languages), 1 << BUCKET_BITS), np.float32)
-    rows = pc.index_in(counts["label"], pa.array(languages, pa.string())).to_numpy()
-    seen[rows, counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    lift = seen / seen.mean(axis=1, keepdims=True)
-    return LanguageModel(tuple(languages), np.log(BACKGROUND_SHARE + (1 - BACKGROUND_SHARE) * lift))
+    weights = [_weights(counts.filter(pc.equal(counts["label"], name))) for name in languages]
+    return LanguageModel(tuple(languages), np.float32(weights))
+
+
+def _weights(counts: pa.Table) -> np.ndarray:
+    buckets, times, texts = (counts[name].to_numpy() for name in ("bucket", "n", "texts"))
+    trusted = (texts > 1) | (texts.max() < TEXTS_TO_CROSS_CHECK)
+    seen = np.bincount(buckets, times * trusted, 1 << BUCKET_BITS)
+    return np.log(BACKGROUND_SHARE + (1 - BACKGROUND_SHARE) * seen / seen.mean())
 
 
 def _last_lots(labelled: DataFrame, texts_per_language: int) -> dict[str, int]:
