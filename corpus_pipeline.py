@@ -17,7 +17,8 @@ from daytally.llm.frames import stored
 from daytally.llm.jaccard import drop_similar
 from daytally.llm.language_id import identify_documents
 from daytally.llm.language_model import train_language_model
-from daytally.llm.line_dedup import dedup_lines
+from daytally.llm.line_dedup import LEAST_CHARS, dedup_lines
+from daytally.llm.lines import lines_of
 from daytally.llm.mixing import in_mixed_order, mix_sources, tempered_mixture
 from daytally.llm.queries import checked_ids
 
@@ -34,12 +35,15 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line in its first document, and drop documents that thus lose all words.
+    """Leave each shared line in its first document. `n_chars` follows the new text.
 
-    Texts that lose nothing stay as they are, even null ones. `n_chars` follows the new text.
+    A document goes if that leaves it only lines too short to be compared, as it does an exact copy.
+    Texts that lose nothing stay as they are, even null ones.
     """
-    emptied = (F.col("n_dropped") > 0) & trimmed_or_null(F.col("text")).isNull()
-    cleaned = dedup_lines(docs).where(~emptied)
+    has_own_line = F.exists(
+        lines_of(F.col("text")), lambda line: F.length(trimmed_or_null(line)) >= LEAST_CHARS
+    )
+    cleaned = dedup_lines(docs).where((F.col("n_dropped") == 0) | has_own_line)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
