@@ -2,7 +2,8 @@
 
 Left alone, `from_json` ignores whatever follows the first value, salvages parts of broken
 text and turns any value into a string. Here, text that is not exactly one JSON object has no
-fields, and a field of another JSON type than the declared one is null.
+fields, and a field of another JSON type than the declared one is null. Of a key that an object
+has twice the last value counts; reading JSON sets the session's variant parser to that rule too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ def with_json_object(rows: DataFrame, source: str, name: str, schema: StructType
 
     Where a string is declared, any other value appears as its JSON text; see `string_field`.
     """
+    _let_last_key_win(rows)
     text = F.col(source)
     frame_schema = (
         StructType()
@@ -46,17 +48,19 @@ def with_json_object(rows: DataFrame, source: str, name: str, schema: StructType
 def string_field(source: str, name: str, path: str) -> Column:
     """The field at a dotted `path` of the object `name`, if it is a string in column `source`.
 
-    Only a value that looks like another JSON type makes the text be parsed again.
+    Only a value that looks like another JSON type makes the text be parsed again, and only if that
+    shows another type is the value dropped.
     """
     value = F.col(f"{name}.{path}")
     doubtful = F.lit(_OTHER_STARTS).contains(value.substr(1, 1)) | value.isin("true", "false")
     original = F.try_variant_get(F.try_parse_json(source), f"$.{path}", "variant")
-    is_string = F.when(doubtful, F.schema_of_variant(original) == "STRING").otherwise(True)
-    return F.when(is_string, value)
+    is_string = F.when(doubtful, F.schema_of_variant(original) == "STRING")
+    return F.when(F.coalesce(is_string, F.lit(True)), value)
 
 
 def with_json_value(rows: DataFrame, source: str, name: str) -> DataFrame:
     """Add the variant column `name`: column `source` if it is exactly one JSON value, else null."""
+    _let_last_key_win(rows)
     text, frame = F.col(source), F.col(name)
     read_to_end = F.try_variant_get(frame, "$.bytes", "bigint") == F.octet_length(text)
     first, second = (F.try_variant_get(frame, f"$.items[{index}]", "variant") for index in (0, 1))
@@ -77,6 +81,10 @@ def json_type(value: Column) -> Column:
     )
 
 
+def _let_last_key_win(rows: DataFrame) -> None:
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _frame(text: Column) -> Column:
     """Enclose the text, so that the parser must read all of it to reach the closing field.
 
