@@ -10,7 +10,8 @@ from daytally.sources.schema import Table
 from daytally.sources.tables import HABITS, HABITS_LOGS, OUTBOX, REPORT_DOCUMENTS
 from daytally.sources.warehouse import Snapshot
 
-HABITS_PER_PIECE = 10_000
+STATEMENT_ORDER = ("chat_id", "habit_id", "date")
+STATEMENT_INDEX = "chat_id bigint, file string, row_count bigint"
 STATEMENT = Table(
     "statement",
     {
@@ -30,26 +31,32 @@ def export_statement(tables: Snapshot, month: str, folder: str) -> None:
     """Write a month's facts with their habit's settings as UTF-8 JSON lines, sorted by chat.
 
     Unlike CSV, JSON lines tell a null from an empty name and stay splittable whatever a name
-    holds. Each chat's rows follow one another in one file; only a chat with more than
-    `HABITS_PER_PIECE` habits can run on into the next files.
+    holds. The files in `rows` are about equal in size, and in order of their names they form one
+    run sorted by chat, habit and day. So every chat's rows follow one another, in one file or in
+    neighbouring ones, and `index` lists the files of each chat.
     """
-    habits = tables.read(HABITS)
-    large = habits.groupBy("chat_id").count().where(F.col("count") > HABITS_PER_PIECE)
-    piece = F.pmod(F.xxhash64("habit_id"), F.ceil(F.col("count") / HABITS_PER_PIECE))
-    # Even ten billion habits can make no more than a million large chats.
-    in_pieces = habits.join(F.broadcast(large), "chat_id", "left").withColumn("piece", piece)
     ordered = (
         tables.read(HABITS_LOGS, [month])
-        .join(in_pieces, "habit_id")
-        .repartitionByRange("chat_id", "piece")
-        .sortWithinPartitions("chat_id", "habit_id", "date")
+        .join(tables.read(HABITS), "habit_id")
+        .repartitionByRange(*STATEMENT_ORDER)
+        .sortWithinPartitions(*STATEMENT_ORDER)
     )
-    STATEMENT.conform(ordered).write.json(folder, encoding="UTF-8", ignoreNullFields=False)
+    statement = STATEMENT.conform(ordered)
+    statement.write.json(f"{folder}/rows", encoding="UTF-8", ignoreNullFields=False)
+
+    written = read_statement(tables.spark, folder)
+    in_file = written.groupBy("chat_id", F.col("_metadata.file_name").alias("file"))
+    in_file.agg(F.count("*").alias("row_count")).write.json(f"{folder}/index")
 
 
 def read_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Read an exported statement back, failing on any damaged line."""
-    return spark.read.json(folder, schema=STATEMENT.ddl, mode="FAILFAST")
+    return spark.read.json(f"{folder}/rows", schema=STATEMENT.ddl, mode="FAILFAST")
+
+
+def read_statement_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files of an exported statement hold how many rows of each chat."""
+    return spark.read.json(f"{folder}/index", schema=STATEMENT_INDEX, mode="FAILFAST")
 
 
 def export_pages(tables: Snapshot, month: str, folder: str) -> None:

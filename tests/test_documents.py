@@ -99,7 +99,7 @@ def test_a_statement_keeps_every_value_and_each_chat_together(spark, warehouse,
     assert rows(exports.read_statement(spark, str(folder)), "habit_id", "date", "name") == [
         (n, day, names[n % 4]) for n in range(12) for day in days[1:3]
     ]
-    text = "".join(file.read_text("utf-8") for file in sorted(folder.glob("*.json")))
+    text = "".join(file.read_text("utf-8") for file in sorted(folder.glob("rows/*.json")))
     chats = [json.loads(line)["chat_id"] for line in text.splitlines()]
     assert [chat for chat, _ in groupby(chats)] == [0, 1, 2]
     with pytest.raises(AnalysisException, match="already exists"):
