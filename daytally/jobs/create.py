@@ -1,5 +1,7 @@
-"""Setting up a warehouse from existing tables."""
+"""Setting up a warehouse from existing tables, and importing further batches of them."""
 
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from daytally.operators.constraints import (
     rejected,
     repeated_keys,
 )
+from daytally.operators.keyed import without_keys
 from daytally.session import run_together
 from daytally.sources.schema import Table
 from daytally.sources.tables import (
@@ -27,56 +30,88 @@ from daytally.sources.tables import (
 from daytally.sources.warehouse import Snapshot, Warehouse
 
 
-def create_warehouse(warehouse: Warehouse, source: Snapshot, chat_id: int | None = None) -> None:
-    """Create the raw, dimension, fact and mart tables, and import the source's valid rows.
+def create_warehouse(
+    warehouse: Warehouse,
+    source: Snapshot,
+    chat_id: int | None = None,
+    load_time: datetime | None = None,
+) -> None:
+    """Create the raw, dimension, fact and mart tables from a source, by `import_batches`.
+
+    Tables kept for a single user have no chat column; `chat_id` names their owner.
+    """
+    batches = {one: [_with_owner(one, source.read_as_given(one), chat_id)] for one in LAYERS}
+    import_batches(warehouse, batches, load_time)
+
+
+def import_batches(
+    warehouse: Warehouse,
+    batches: Mapping[Table, Sequence[DataFrame]],
+    load_time: datetime | None = None,
+) -> None:
+    """Import the valid rows of some batches of the five layers, habits before what refers to them.
+
+    A column that a batch lacks takes its declared default, such as a fresh id or `load_time`, which
+    is now unless given. Nulls that a batch does give stay null.
 
     Rows that break their table's key, a length or the link to a habit go to `unimported_<table>`
     with their reason. Where a chat has a message id or a habit name twice, only a person can
     choose, so both rows are imported and listed in `import_conflicts`.
 
-    Stored keys are skipped, so running again doubles nothing and undoes no later load. Tables
-    kept for a single user have no chat column; `chat_id` names their owner.
+    Stored keys are skipped, so running again doubles nothing and undoes no later load. Raw rows
+    that come without their id are known by chat and message id instead.
     """
-    rows = {table: _with_owner(source.read(table), chat_id) for table in LAYERS}
-    load = {table: partial(_import_table, warehouse, table, rows[table]) for table in LAYERS}
+    load_time = load_time or datetime.now(UTC)
+
+    def load(table: Table) -> None:
+        for batch in batches.get(table, ()):
+            _import_batch(warehouse, table, batch, load_time)
 
     def load_raw_log() -> None:
-        load[RAW_EVENTS]()
-        pack_ids(warehouse, sealed_months(warehouse))
+        load(RAW_EVENTS)
+        if RAW_EVENTS in batches:
+            pack_ids(warehouse, sealed_months(warehouse))
 
     def load_habits_and_children() -> None:
-        load[HABITS]()
-        run_together(warehouse.spark, *[load[table] for table in HABIT_CHILDREN])
+        load(HABITS)
+        run_together(warehouse.spark, *[partial(load, table) for table in HABIT_CHILDREN])
 
-    def list_conflicts() -> None:
-        found = [_conflicts(table, rows[table]) for table in LAYERS if table.once_per_chat]
+    run_together(warehouse.spark, load_raw_log, load_habits_and_children)
+    if found := [_conflicts(one, warehouse.read(one)) for one in batches if one.once_per_chat]:
         warehouse.insert_missing(IMPORT_CONFLICTS, reduce(DataFrame.union, found))
 
-    run_together(warehouse.spark, load_raw_log, load_habits_and_children, list_conflicts)
-
 
-def _with_owner(rows: DataFrame, chat_id: int | None) -> DataFrame:
-    if chat_id is None or "chat_id" not in rows.columns:
+def _with_owner(table: Table, rows: DataFrame, chat_id: int | None) -> DataFrame:
+    if chat_id is None or "chat_id" not in table.columns:
         return rows
-    return rows.withColumn("chat_id", F.coalesce("chat_id", F.lit(chat_id)))
+    given = F.col("chat_id") if "chat_id" in rows.columns else F.lit(None)
+    return rows.withColumn("chat_id", F.coalesce(given, F.lit(chat_id)))
 
 
-def _import_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+def _import_batch(
+    warehouse: Warehouse, table: Table, batch: DataFrame, load_time: datetime
+) -> None:
+    """Defaults are filled in last, so that a row is the same to the checks on every run."""
+    defaulted = table.defaults.keys() - set(batch.columns)
+    rows = table.conform(batch).drop(*defaulted)
+    key = table.key if defaulted.isdisjoint(table.key) else ("chat_id", table.once_per_chat)
     if table in HABIT_CHILDREN:
-        checked = check_rows(rows, table.key, table.limits)
-        checked = check_habit(checked, warehouse.read(HABITS))
+        checked = check_habit(check_rows(rows, key, table.limits), warehouse.read(HABITS))
     else:
-        checked = check_rows(rows, [*table.key, "chat_id"], table.limits)
+        checked = check_rows(rows, [*key, "chat_id"], table.limits)
 
     # Counting reads only the checked columns. Whole rows go through a check only if it finds some.
-    repeated = repeated_keys(rows, table.key)
+    repeated = repeated_keys(rows, key)
     repeats, faults = run_together(warehouse.spark, repeated.count, rejected(checked).count)
     if repeats:
-        checked = check_unique(checked, repeated, table.key)
+        checked = check_unique(checked, repeated, key)
     if repeats or faults:
-        warehouse.insert_missing(UNIMPORTED[table], rejected(checked))
+        quarantine = UNIMPORTED[table]
+        rejects, known = quarantine.conform(rejected(checked)), warehouse.read(quarantine)
+        warehouse.append(quarantine, without_keys(rejects, known, rejects.columns))
         rows = accepted(checked)
-    warehouse.insert_missing(table, rows)
+    new_rows = without_keys(rows, warehouse.read(table), key)
+    warehouse.append(table, table.conform(new_rows, load_time))
 
 
 def _conflicts(table: Table, rows: DataFrame) -> DataFrame:

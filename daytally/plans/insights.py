@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.analytics import consistency, peers, progress, sleep, traffic
+from daytally.functions.dates import month_of
 from daytally.operators import habit_edits, moves
 from daytally.plans.defaults import LATEST_DAY
 from daytally.sources.tables import (
@@ -25,7 +26,9 @@ def month_to_date_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def goal_pace(spark: SparkSession, folder: str, as_of: date = LATEST_DAY) -> DataFrame:
     """Which goals are reached, on pace or behind in mid-month."""
-    return progress.goal_pace(*read_tables(spark, folder, HABITS_LOGS, HABITS), as_of)
+    tables = Snapshot(spark, folder)
+    facts = tables.read(HABITS_LOGS, [month_of(as_of)])
+    return progress.goal_pace(facts, tables.read(HABITS), as_of)
 
 
 def ytd_history(spark: SparkSession, folder: str) -> DataFrame:

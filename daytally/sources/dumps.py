@@ -23,5 +23,10 @@ class CsvDump(Snapshot):
         """Where a table lies."""
         return f"{self.root}/{table.name}.csv"
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        return table.conform(self.spark.read.csv(list(paths), mode="FAILFAST", **_CSV_OPTIONS))
+    def read_as_given(self, table: Table) -> DataFrame:
+        """A table without those of its declared columns that the header lacks."""
+        given = self.spark.read.csv(self.path(table), mode="FAILFAST", **_CSV_OPTIONS)
+        return table.conform(given).drop(*table.columns.keys() - set(given.columns))
+
+    def _scan(self, table: Table, paths: Sequence[str], *more_columns: str) -> DataFrame:
+        return table.conform(self.read_as_given(table))

@@ -26,18 +26,18 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
     return listing.next().getPath().toString() if listing.hasNext() else None
 
 
-def newest_first(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, the last changed one first."""
-    files, location = _resolve(spark, pattern)
-    found = sorted(files.globStatus(location), key=lambda status: -status.getModificationTime())
-    return [status.getPath().toString() for status in found]
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each Parquet file directly inside an existing folder."""
+    files, location = _resolve(spark, folder)
+    is_data = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.parquet")
+    return [status.getLen() for status in files.listStatus(location, is_data)]
 
 
-def move(spark: SparkSession, path: str, unused_path: str) -> None:
-    """Give a file or folder a path that nothing has yet."""
-    files, location = _resolve(spark, path)
-    if not files.rename(location, _resolve(spark, unused_path)[1]):
-        raise OSError(f"could not move {path} to {unused_path}")
+def remove(spark: SparkSession, own_path: str) -> None:
+    """Delete a file or folder that the caller has just made itself."""
+    files, location = _resolve(spark, own_path)
+    if not files.delete(location, True):
+        raise OSError(f"could not remove {own_path}")
 
 
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:

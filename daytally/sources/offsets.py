@@ -11,6 +11,7 @@ from daytally.sources.warehouse import Warehouse
 
 FEED = "feed"
 FACTS = "facts"
+LANDED = "landed"
 
 
 def saved_offset(warehouse: Warehouse, stage: str) -> int | None:

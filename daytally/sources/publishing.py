@@ -1,13 +1,25 @@
-"""Writing a table's partitions so that even a killed application loses and doubles nothing."""
+"""Writing a table's partitions so that no failure loses or doubles a row.
+
+Spark overwrites a partition by deleting it and then renaming the new one into place, and it drops
+the new one if that fails. So the old rows are first copied to a hidden folder of the table. While
+such a *backup* stands, it is the content of its periods for every reader. A write that ends well
+removes its own backup; one that was left standing is put back by the table's next write.
+"""
 
 import logging
-import posixpath
 import secrets
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.sources import folders
-from daytally.sources.schema import PERIOD
+from daytally.sources.schema import PERIOD, Table
+
+_BACKUP = "_backup-"
+_COMPLETE = "_SUCCESS"
+_SETTLED = "_SETTLED"
 
 log = logging.getLogger(__name__)
 
@@ -28,16 +40,106 @@ def write_partitions(rows: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def restore_partitions(spark: SparkSession, root: str) -> None:
-    """Put in place each partition whose overwrite was killed after the old one had gone.
+class TableFolder:
+    """The folder of one table, as it was listed when this was made."""
 
-    Spark marks its staging folder as complete before it swaps any partition, so the new files
-    are whole. Staged partitions whose old version is still there are left for the retry.
-    """
-    for marker in folders.newest_first(spark, f"{root}/*.parquet/.spark-staging-*/_SUCCESS"):
-        staging = posixpath.dirname(marker)
-        for name in folders.entries(spark, staging):
-            partition = f"{posixpath.dirname(staging)}/{name}"
-            if name.startswith(f"{PERIOD}=") and not folders.exists(spark, partition):
-                log.warning("restoring %s from an interrupted overwrite", partition)
-                folders.move(spark, f"{staging}/{name}", partition)
+    def __init__(self, spark: SparkSession, table: Table, path: str):
+        self.spark, self.table, self.path = spark, table, path
+        self.names = folders.entries(spark, path)
+        begun = [f"{path}/{name}/rows" for name in self.names if name.startswith(_BACKUP)]
+        self.backups = [backup for backup in begun if self._stands(backup)]
+
+    def partitions(self) -> dict[str, str]:
+        """The folder to read each period from. Looking changes nothing."""
+        found = _periods_in(self.path, self.names)
+        for backup in self.backups:
+            found |= _periods_in(backup, folders.entries(self.spark, backup))
+        return found
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that have a period column."""
+        self._restore_standing()
+        write_partitions(rows, self.path, "append")
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        periods: Collection[str] | None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make `rows` the content of some periods, or of all, or else leave them as they were.
+
+        `check` sees the new files while the old rows still count, and may refuse them by raising.
+        """
+        self._restore_standing()
+        old = {period: path for period, path in self._live().items() if _among(period, periods)}
+        with self._backup_of(old, periods):
+            self._replace(rows, old)
+            if check:
+                check(self._read(self.path, list(old.values())))
+
+    @contextmanager
+    def _backup_of(self, old: dict[str, str], periods: Collection[str] | None) -> Iterator[None]:
+        if not old:
+            yield
+            return
+        own_folder = f"{self.path}/{_BACKUP}{secrets.token_hex(8)}"
+        backup, before = f"{own_folder}/rows", self._first_files(self._live())
+        write_partitions(self._read(self.path, list(old.values())), backup, "errorifexists")
+        try:
+            yield
+        except Exception:
+            live = self._live()
+            if self._first_files(live) != before:
+                changed = {period: path for period, path in live.items() if _among(period, periods)}
+                self._replace(self._read(backup, [backup]), changed)
+            self._discard(own_folder)
+            raise
+        self._discard(own_folder)
+
+    def _replace(self, rows: DataFrame, old: dict[str, str]) -> None:
+        """Overwrite with `rows`, and empty the `old` partitions that they have no row for."""
+        old_files = self._first_files(old)
+        write_partitions(rows, self.path, "overwrite")
+        emptied = [
+            period
+            for period, file in old_files.items()
+            if file and folders.exists(self.spark, file)
+        ]
+        if emptied:
+            write_partitions(self.table.fillers(self.spark, emptied), self.path, "overwrite")
+
+    def _restore_standing(self) -> None:
+        for backup in self.backups:
+            log.warning("restoring %s from %s, which can be cleared afterwards", self.path, backup)
+            write_partitions(self._read(backup, [backup]), self.path, "overwrite")
+            folders.write_new_file(self.spark, f"{backup}/{_SETTLED}", b"")
+
+    def _discard(self, own_folder: str) -> None:
+        """Remove a backup that this write made. It stops counting before any of its rows go."""
+        folders.remove(self.spark, f"{own_folder}/rows/{_COMPLETE}")
+        folders.remove(self.spark, own_folder)
+
+    def _stands(self, backup: str) -> bool:
+        marks = folders.entries(self.spark, backup)
+        return _COMPLETE in marks and _SETTLED not in marks
+
+    def _live(self) -> dict[str, str]:
+        return _periods_in(self.path, folders.entries(self.spark, self.path))
+
+    def _first_files(self, partitions: dict[str, str]) -> dict[str, str | None]:
+        return {period: folders.any_file(self.spark, path) for period, path in partitions.items()}
+
+    def _read(self, base: str, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.table.stored_ddl}, {PERIOD} string")
+        return reader.option("basePath", base).parquet(*paths)
+
+
+def _periods_in(folder: str, names: Sequence[str]) -> dict[str, str]:
+    prefix = f"{PERIOD}="
+    named = [name for name in names if name.startswith(prefix)]
+    return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in named}
+
+
+def _among(period: str, periods: Collection[str] | None) -> bool:
+    return periods is None or period in periods

@@ -3,13 +3,14 @@
 import operator
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import month_key, month_start
+from daytally.functions.dates import month_key, month_start, utc_literal
 
 PERIOD = "period"
 WHOLE_TABLE = "all"
@@ -17,6 +18,8 @@ UNDATED = "undated"
 # Spark replaces only the partitions that it writes a row to. A partition that has to become
 # empty gets one row of nulls with this flag, which reading skips.
 FILLER = "is_filler"
+# As a column's default, the time at which its row is loaded.
+LOAD_TIME = "load time"
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,11 @@ class Table:
         """The columns as a schema string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def stored_ddl(self) -> str:
+        """The columns that a file of the table may have."""
+        return f"{self.ddl}, {FILLER} boolean"
+
     def period(self) -> Column:
         """The period that a row belongs to."""
         if self.dated_by is None:
@@ -75,18 +83,30 @@ class Table:
         """A filter for some periods, as comparisons that Parquet statistics can answer."""
         return reduce(operator.or_, map(self._in_period, periods), F.lit(False))
 
-    def default(self, column: str) -> Column:
+    def default(self, column: str, load_time: datetime | None = None) -> Column:
         """The value of a column that is not given: its declared SQL default, else null."""
-        return F.expr(self.defaults.get(column, "NULL"))
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns and types; absent columns take their default."""
+        declared = self.defaults.get(column, "NULL")
+        if declared == LOAD_TIME:
+            return utc_literal(load_time or datetime.now(UTC))
+        return F.expr(declared)
+
+    def conform(self, rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
+        """Exactly the declared columns and types. Absent columns take their default, but the nulls
+        of a given column stay. The load time is now unless it is given.
+        """
         given = set(rows.columns)
-        return rows.select(
-            [
-                (F.col(name) if name in given else self.default(name)).cast(kind).alias(name)
-                for name, kind in self.columns.items()
-            ]
+        values = {
+            name: F.col(name) if name in given else self.default(name, load_time)
+            for name in self.columns
+        }
+        return rows.select([values[name].cast(self.columns[name]).alias(name) for name in values])
+
+    def fillers(self, spark: SparkSession, periods: Collection[str]) -> DataFrame:
+        """The rows that make these periods empty."""
+        return spark.range(1, numPartitions=1).select(
+            *[F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()],
+            F.lit(True).alias(FILLER),
+            F.explode(F.lit(list(periods))).alias(PERIOD),
         )
 
     def quarantine(self, prefix: str = "rejected") -> "Table":

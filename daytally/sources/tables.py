@@ -1,6 +1,6 @@
 """Every table that the library reads or writes."""
 
-from daytally.sources.schema import Limit, Table
+from daytally.sources.schema import LOAD_TIME, Limit, Table
 
 # What fits the stored columns.
 VALUE_LIMIT = Limit("value", "range", -999, 999)
@@ -95,7 +95,7 @@ RAW_EVENTS = Table(
     dated_by="received_at",
     once_per_chat="message_id",
     limits=RAW_LIMITS,
-    defaults={"raw_event_id": "uuid()"},
+    defaults={"raw_event_id": "uuid()", "received_at": LOAD_TIME},
 )
 HABITS = Table(
     "habits",
@@ -143,6 +143,7 @@ MONTHLY_REPORT = Table(
     key=("month_date", "habit_id"),
     dated_by="month_date",
     limits=(MONTH_LIMIT,),
+    defaults={"created_at": LOAD_TIME},
 )
 HABIT_CHILDREN = (HABITS_LOGS, MONTHLY_PROGRESS, MONTHLY_REPORT)
 LAYERS = (RAW_EVENTS, HABITS, *HABIT_CHILDREN)
@@ -272,7 +273,7 @@ CLOSE_FAILURES = Table(
         "ratio": "decimal(12,2)",
         "reason": "string",
     },
-    key=("month_date", "habit_id"),
+    key=("month_date", "habit_id", "reason"),
     dated_by="month_date",
 )
 
@@ -296,6 +297,7 @@ GOAL_MARKS = Table(
     key=("update_id",),
     dated_by="date",
 )
+GOAL_DAYS = Table("goal_days", GOAL_MARKS.columns, key=("habit_id", "date"), dated_by="date")
 GOAL_ALERTS = Table(
     "goal_alerts",
     {
@@ -318,14 +320,25 @@ SESSIONS = Table(
         "done_marks": "bigint",
     },
     key=("chat_id", "started_at"),
-    dated_by="started_at",
+    dated_by="ended_at",
 )
 SESSION_CHANGES = Table(
     "session_changes",
     {**SESSIONS.columns, "absorbed": "boolean", "batch_id": "bigint"},
-    key=SESSIONS.key,
+    key=(*SESSIONS.key, "absorbed"),
+)
+SESSION_UPDATES = Table(
+    "session_updates",
+    {"update_id": "bigint", "month_date": "string"},
+    key=("update_id",),
+    dated_by="month_date",
+)
+SESSION_REJECTS = Table(
+    "session_rejects",
+    {"update_id": "bigint", "chat_id": "bigint", "sent": "bigint", "reason": "string"},
+    key=("update_id",),
 )
-SESSION_UPDATES = Table("session_updates", {"update_id": "bigint"}, key=("update_id",))
+# Spells and alerts lie in the month in which their chat returned, and until then are `undated`.
 ACTIVE_SPELLS = Table(
     "active_spells",
     {
@@ -335,6 +348,7 @@ ACTIVE_SPELLS = Table(
         "returned_at": "timestamp_ntz",
     },
     key=("chat_id", "started_at"),
+    dated_by="returned_at",
 )
 LAPSE_ALERTS = Table(
     "lapse_alerts",
@@ -345,6 +359,7 @@ LAPSE_ALERTS = Table(
         "returned_at": "timestamp_ntz",
     },
     key=("chat_id", "last_seen_at"),
+    dated_by="returned_at",
 )
 
 # The written tables that hold data of a chat, by `chat_id` or else by `habit_id`.
@@ -364,10 +379,17 @@ CHAT_DATA = (
     IMPORT_CONFLICTS,
     CLOSE_FAILURES,
     GOAL_MARKS,
+    GOAL_DAYS,
     GOAL_ALERTS,
     SESSIONS,
     SESSION_CHANGES,
+    SESSION_REJECTS,
     ACTIVE_SPELLS,
     LAPSE_ALERTS,
 )
-WRITTEN = {table.name: table for table in (*CHAT_DATA, OFFSETS, OUTCOME_COUNTS, SESSION_UPDATES)}
+# The columns that keep input whole, in rows that could be assigned to no single chat.
+UNASSIGNED_TEXTS = {REJECTED_RESPONSES: "body", REJECTED_UPDATES: "payload"}
+WRITTEN = {
+    table.name: table
+    for table in (*CHAT_DATA, REJECTED_RESPONSES, OFFSETS, OUTCOME_COUNTS, SESSION_UPDATES)
+}

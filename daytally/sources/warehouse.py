@@ -2,9 +2,8 @@
 
 import logging
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from daytally.operators.keyed import merge, without_keys
 from daytally.session import enable_skew_handling, run_together, scratch_folder, spread
 from daytally.sources import folders
-from daytally.sources.publishing import restore_partitions, write_partitions
+from daytally.sources.publishing import TableFolder
 from daytally.sources.schema import FILLER, PERIOD, Table
 
 Periods = Collection[str] | None
@@ -41,41 +40,52 @@ class Snapshot:
 
     def read(self, table: Table, periods: Periods = None, skip: Collection[str] = ()) -> DataFrame:
         """A table by its declared schema: whole, only some `periods`, or all but `skip`."""
-        rows = self._scan(table, [self.path(table)])
+        folder = self.folder(table)
+        if folder.backups:
+            return Warehouse(self.spark, self.root).read(table, periods, skip)
+        if folder.partitions():
+            rows, within = self._scan(table, [folder.path], f"{PERIOD} string"), _period_among
+        else:
+            rows, within = self._scan(table, [folder.path]), table.in_periods
         if periods is not None:
-            rows = rows.where(table.in_periods(periods))
-        return rows.where(~table.in_periods(skip)) if skip else rows
+            rows = rows.where(within(periods))
+        return (rows.where(~within(skip)) if skip else rows).drop(PERIOD)
+
+    def read_as_given(self, table: Table) -> DataFrame:
+        """A table without those of its declared columns that its files lack."""
+        in_files = self.spark.read.parquet(self.path(table)).columns
+        return self.read(table).drop(*table.columns.keys() - set(in_files))
 
     def read_for_parsing(self, table: Table) -> DataFrame:
         """A table whose rows are costly to process, spread over the cores even if it is small."""
         return spread(self.read(table), *table.key)
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        files = self.spark.read.schema(f"{table.ddl}, {FILLER} boolean").parquet(*paths)
-        return files.where(F.col(FILLER).isNull()).drop(FILLER, PERIOD)
+    def folder(self, table: Table) -> TableFolder:
+        """A fresh listing of a table's folder."""
+        return TableFolder(self.spark, table, self.path(table))
+
+    def _scan(self, table: Table, paths: Sequence[str], *more_columns: str) -> DataFrame:
+        files = self.spark.read.schema(", ".join([table.stored_ddl, *more_columns])).parquet(*paths)
+        return files.where(F.col(FILLER).isNull()).drop(FILLER)
 
 
 class Warehouse(Snapshot):
     """A folder of tables that jobs change. A table that was never written reads as empty.
 
-    Changes are appends or dynamic partition overwrites. Spark stages both and publishes them
-    only once every task has succeeded, so a failed write leaves the table as it was. A table
-    must have one writer at a time, and a DataFrame read before a change is stale after it.
+    Changes are appends or overwrites of whole periods, and a failed overwrite leaves the table as
+    it was. Opening and reading change nothing on disk. A table must have one writer at a time, and
+    a DataFrame read before a change is stale after it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        restore_partitions(spark, self.root)
-
     def read(self, table: Table, periods: Periods = None, skip: Collection[str] = ()) -> DataFrame:
         """As in a snapshot, but the files of other periods are not even listed."""
-        partitions = self._partitions(table, periods)
+        partitions = self.partitions(table, periods)
         paths = [path for period, path in partitions.items() if period not in skip]
         return self._scan(table, paths) if paths else table.conform(self.spark.range(0)).limit(0)
 
     def periods(self, table: Table) -> list[str]:
         """The periods that a table has a partition for."""
-        return sorted(self._partitions(table))
+        return sorted(self.partitions(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
@@ -100,51 +110,35 @@ class Warehouse(Snapshot):
         if periods is not None and not periods:
             return
         merged = merge(self.read(table, periods), table.conform(rows), table.key, update, when)
-        self._write(table, _with_period(table, merged, periods), "overwrite")
-
-    def replace(self, table: Table, rows: DataFrame, periods: Periods = None) -> None:
-        """Make `rows` the content of some periods, or of the whole table."""
-        old_files = {
-            period: folders.any_file(self.spark, path)
-            for period, path in self._partitions(table, periods).items()
-        }
-        self._write(table, _with_period(table, rows, periods), "overwrite")
-
-        # Where an old file is still there, no row was written to the period.
-        emptied = [
-            period
-            for period, file in old_files.items()
-            if file is not None and folders.exists(self.spark, file)
-        ]
-        if emptied:
-            fillers = self.spark.range(1).select(
-                *[F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()],
-                F.lit(True).alias(FILLER),
-                F.explode(F.lit(emptied)).alias(PERIOD),
-            )
-            self._write(table, fillers, "overwrite")
-
-    def compact(self, table: Table, periods: Periods = None) -> None:
-        """Rewrite the many small files that frequent appends leave as few, even ones."""
-        rows = _with_period(table, self.read(table, periods))
-        self._write(table, rows.hint("rebalance", PERIOD), "overwrite")
-
-    def _partitions(self, table: Table, periods: Periods = None) -> dict[str, str]:
+        self.replace(table, merged, periods)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        periods: Periods = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make `rows` the content of some periods, or of the whole table.
+
+        `check` is given the new files of the periods that had rows, and may refuse them by raising.
+        """
+        self._write(table, _with_period(table, rows, periods), "overwrite", periods, check)
+
+    def partitions(self, table: Table, periods: Periods = None) -> dict[str, str]:
         """The folder of each written period, or of those among `periods`."""
-        root, prefix = self.path(table), f"{PERIOD}="
-        names = folders.entries(self.spark, root)
-        if any(name.endswith(".parquet") for name in names):
-            raise ValueError(f"{root} has no periods; import it into a warehouse first")
-        found = {
-            unquote(name.removeprefix(prefix)): f"{root}/{name}"
-            for name in names
-            if name.startswith(prefix)
-        }
+        folder = self.folder(table)
+        if any(name.endswith(".parquet") for name in folder.names):
+            raise ValueError(f"{folder.path} has no periods; import it into a warehouse first")
+        found = folder.partitions()
         return {period: found[period] for period in found if periods is None or period in periods}
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, *scope) -> None:
         started = time.monotonic()
-        write_partitions(rows, self.path(table), mode)
+        if mode == "append":
+            self.folder(table).append(rows)
+        else:
+            self.folder(table).overwrite(rows, *scope)
         log.info("%s of %s took %.1f s", mode, table.name, time.monotonic() - started)
 
 
@@ -181,10 +175,10 @@ class WorkingCopy(Warehouse):
         """The rows that have been added to a linked table."""
         return super().read(table)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str, *scope) -> None:
         if table in self.linked and mode != "append":
             raise ValueError(f"{table.name} is linked, not copied, so it can only be appended to")
-        super()._write(table, rows, mode)
+        super()._write(table, rows, mode, *scope)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -197,6 +191,10 @@ def periods_of(table: Table, rows: DataFrame) -> list[str]:
     return sorted(row[0] for row in rows.select(table.period()).distinct().collect())
 
 
+def _period_among(periods: Collection[str]) -> Column:
+    return F.col(PERIOD).isin(list(periods))
+
+
 def _with_period(table: Table, rows: DataFrame, allowed: Periods = None) -> DataFrame:
     """A row outside the `allowed` periods fails the write, as it would replace its whole period."""
     period = table.period()

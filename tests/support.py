@@ -118,7 +118,7 @@ def run_with_interruptions(warehouse: Warehouse, job: Callable[[Warehouse], obje
     class Unreliable(Warehouse):
         stopped = False
 
-        def _write(self, table, written, mode):
+        def _write(self, table, written, *how):
             step = (table, *[(call.filename, call.lineno) for call in traceback.extract_stack()])
             with lock:
                 if step not in survived:
@@ -126,7 +126,7 @@ def run_with_interruptions(warehouse: Warehouse, job: Callable[[Warehouse], obje
                         survived.add(step)
                     self.stopped = True
                     raise Interrupted(table.name)
-            super()._write(table, written, mode)
+            super()._write(table, written, *how)
 
     while True:
         try:

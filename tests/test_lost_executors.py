@@ -16,14 +16,14 @@ from tests.support import contents
 
 
 class LosesExecutors(WorkingCopy):
-    def _write(self, table, rows, mode):
+    def _write(self, table, rows, *how):
         def die_at_the_end(batches):
             yield from batches
             if TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("made to fail")
 
         self.spark.catalog.clearCache()
-        super()._write(table, rows.mapInArrow(die_at_the_end, rows.schema), mode)
+        super()._write(table, rows.mapInArrow(die_at_the_end, rows.schema), *how)
 
 
 def run_jobs(warehouse):

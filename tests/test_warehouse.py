@@ -1,6 +1,5 @@
 """Reading and writing tables, and the session helpers."""
 
-import os
 from datetime import date, datetime
 from pathlib import Path
 from shutil import copytree
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 
 from daytally import Snapshot, Warehouse
 from daytally.session import enable_skew_handling, run_together, scratch_folder
+from daytally.sources import publishing
+from daytally.sources.publishing import write_partitions
 from daytally.sources.schema import Table
 from daytally.sources.warehouse import WorkingCopy
 from tests.support import frame, rows, store, write_tables
@@ -78,15 +79,6 @@ def test_odd_month_keys_survive_as_partitions(spark, warehouse):
     assert rows(warehouse.read(table)) == rows(Snapshot(spark, warehouse.root).read(table)) == keys
 
 
-def test_compacting_merges_files_and_keeps_the_rows(warehouse):
-    for count in range(3):
-        store(warehouse, COUNTS, [(MAY, count), (JUNE, count)])
-    before = rows(warehouse.read(COUNTS))
-    warehouse.compact(COUNTS, ["202605"])
-    assert [len(files(warehouse, period)) for period in ("202605", "202606")] == [1, 3]
-    assert rows(warehouse.read(COUNTS)) == before
-
-
 def test_a_write_whose_last_task_fails_changes_nothing(spark, warehouse):
     store(warehouse, COUNTS, [(MAY, 1), (JUNE, 2)])
     number = F.col("id").cast("int")
@@ -108,14 +100,45 @@ def test_an_append_does_not_publish_the_tasks_of_a_killed_one(warehouse):
     assert rows(warehouse.read(COUNTS)) == [(MAY, 1), (JUNE, 2)]
 
 
-def test_a_partition_caught_in_a_killed_swap_comes_back_from_the_latest_staging(spark, warehouse):
-    store(warehouse, COUNTS, [(JUNE, 1)])
-    for count in (2, 3):
-        staging = Path(warehouse.path(COUNTS), f".spark-staging-{9 - count}")
-        staged = frame(COUNTS, [(MAY, count), (JUNE, count)]).withColumn("period", COUNTS.period())
-        staged.write.parquet(str(staging), partitionBy="period")
-        os.utime(staging / "_SUCCESS", (count, count))
-    assert rows(Warehouse(spark, warehouse.root).read(COUNTS)) == [(MAY, 3), (JUNE, 1)]
+def break_the_swap(monkeypatch, tmp_path, error):
+    """Let the next overwrite fail when June is new, July is added and May is gone."""
+
+    def half_published(written, path, mode):
+        write_partitions(written, path, mode)
+        if mode == "overwrite":
+            monkeypatch.undo()
+            Path(path, "period=202605").rename(tmp_path / "lost")
+            raise error
+
+    monkeypatch.setattr(publishing, "write_partitions", half_published)
+
+
+def test_a_failed_swap_puts_all_old_rows_back(spark, warehouse, monkeypatch, tmp_path):
+    store(warehouse, COUNTS, [(MAY, 1), (JUNE, 2)])
+    break_the_swap(monkeypatch, tmp_path, OSError("made to fail"))
+    with pytest.raises(OSError, match="made to fail"):
+        warehouse.upsert(COUNTS, frame(COUNTS, [(MAY, 7), (JUNE, 8), (date(2026, 7, 1), 9)]))
+    plain_reader = spark.read.parquet(warehouse.path(COUNTS)).dropna(subset="day")
+    assert rows(plain_reader, "day", "count") == [(MAY, 1), (JUNE, 2)]
+    assert not list(Path(warehouse.path(COUNTS)).glob("_backup*"))
+
+
+def test_after_a_killed_swap_readers_move_nothing_and_see_the_old_rows(
+    spark, warehouse, monkeypatch, tmp_path
+):
+    store(warehouse, COUNTS, [(MAY, 1), (JUNE, 2)])
+    break_the_swap(monkeypatch, tmp_path, SystemExit())
+    with pytest.raises(SystemExit):
+        warehouse.upsert(COUNTS, frame(COUNTS, [(MAY, 7), (JUNE, 8)]))
+
+    on_disk = set(Path(warehouse.root).rglob("*"))
+    for reader in (Warehouse, Snapshot):
+        assert rows(reader(spark, warehouse.root).read(COUNTS)) == [(MAY, 1), (JUNE, 2)]
+    assert set(Path(warehouse.root).rglob("*")) == on_disk
+
+    warehouse.upsert(COUNTS, frame(COUNTS, [(date(2026, 5, 1), 3)]), ["202605"])
+    assert not warehouse.folder(COUNTS).backups
+    assert rows(warehouse.read(COUNTS), "count") == [(1,), (2,), (3,)]
 
 
 def test_a_working_copy_never_changes_its_source(spark, tmp_path):
