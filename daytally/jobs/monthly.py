@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import monthly_target_month, year_to_date
+from daytally.functions.goals import RATIO
 from daytally.jobs.daily import run_daily
 from daytally.operators import marts, reports
-from daytally.operators.constraints import rejected
+from daytally.operators.constraints import accepted, rejected
 from daytally.operators.keyed import merge
 from daytally.operators.mails import address_mails
 from daytally.session import cached, materialize, run_together
@@ -22,10 +23,11 @@ from daytally.sources.tables import (
     OUTBOX,
     REPORT_DOCUMENTS,
 )
-from daytally.sources.warehouse import Snapshot, Warehouse
+from daytally.sources.warehouse import Snapshot, Warehouse, periods_of
 
 # Closing a month again replaces these, while a row's first `created_at` stays.
 REPORT_FIGURES = ("final_value", "target_value", "compliance_ratio")
+AMEND_FAILURE = "amend_"
 
 
 def run_monthly(warehouse: Warehouse, as_of: datetime) -> None:
@@ -67,13 +69,31 @@ def close_month(warehouse: Warehouse, as_of: datetime) -> None:
 
 
 def amend_closed_months(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Take late facts into this year's closed months, keeping the targets that they closed with.
+    """Take late facts into every closed month, keeping the targets that they closed with.
 
-    Returns the amended rows with their old and new figures. Mails that went out stay as they are.
+    Returns the amended rows with their old and new figures; only their months are rewritten. A row
+    whose new ratio cannot be stored keeps its figures and is listed in `close_failures`, with
+    `amend_` before the reason. Mails that went out stay as they are.
     """
-    months = year_to_date(monthly_target_month(as_of))
-    report, facts = warehouse.read(MONTHLY_REPORT, months), warehouse.read(HABITS_LOGS, months)
-    amended = materialize(marts.amendments(report, facts, warehouse.read(HABITS)), "amendments")
+    last = monthly_target_month(as_of)
+    report = warehouse.read(MONTHLY_REPORT).where(F.col("month_date") <= last)
+    changed = marts.amendments(report, warehouse.read(HABITS_LOGS), warehouse.read(HABITS))
+    changed = materialize(changed, "amendments")
+
+    reason = F.col("reason")
+    refused = rejected(changed).withColumns(
+        {
+            "reason": F.concat(F.lit(AMEND_FAILURE), reason),
+            "monthly_target": F.col("monthly_target").try_cast("int"),
+        }
+    )
+    of_closes = warehouse.read(CLOSE_FAILURES).where(~reason.startswith(AMEND_FAILURE))
+    warehouse.replace(CLOSE_FAILURES, of_closes.union(CLOSE_FAILURES.conform(refused)))
+
+    ratio = F.col("ratio").cast(RATIO).alias("compliance_ratio")
+    figures = ["old_value", "final_value", "old_ratio", ratio]
+    amended = accepted(changed).select(*marts.MONTH_KEY, *figures)
+    months = periods_of(MONTHLY_REPORT, amended)
     warehouse.upsert(MONTHLY_REPORT, amended, months, update=["final_value", "compliance_ratio"])
     return amended
 

@@ -55,7 +55,7 @@ def amendments(report: DataFrame, facts: DataFrame, habits: DataFrame) -> DataFr
     """The report rows whose final value the facts no longer give, with their old and new figures.
 
     The ratio is taken against the target that the row was closed with, not today's. A row whose
-    new ratio could not be stored is left out.
+    new ratio cannot be stored has a `reason`.
     """
     stored = report.select(
         *MONTH_KEY,
@@ -63,16 +63,8 @@ def amendments(report: DataFrame, facts: DataFrame, habits: DataFrame) -> DataFr
         F.col("final_value").alias("old_value"),
         F.col("compliance_ratio").alias("old_ratio"),
     )
-    names = habits.select("habit_id", "name")
-    results = _with_results(month_totals(facts).join(stored, MONTH_KEY).join(names, "habit_id"))
-    changed = accepted(results).where(~F.col("final_value").eqNullSafe(F.col("old_value")))
-    return changed.select(
-        *MONTH_KEY,
-        "old_value",
-        "final_value",
-        "old_ratio",
-        F.col("ratio").cast(goals.RATIO).alias("compliance_ratio"),
-    )
+    paired = month_totals(facts).join(stored, MONTH_KEY).join(habits.select(_HABIT), "habit_id")
+    return _with_results(paired).where(~F.col("final_value").eqNullSafe(F.col("old_value")))
 
 
 def year_comparison(report: DataFrame, habits: DataFrame, month: str) -> DataFrame:

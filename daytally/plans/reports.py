@@ -55,7 +55,7 @@ def load_monthly_report(
 def amend_closed_reports(
     spark: SparkSession, folder: str, as_of: datetime = MONTHLY_RUN
 ) -> DataFrame:
-    """The report rows of this year that late facts change, each against its own target."""
+    """The closed report rows that late facts change, each against its own target."""
     source = Snapshot(spark, folder)
     warehouse = WorkingCopy.of(source, copy=[t.MONTHLY_REPORT], link=[t.HABITS_LOGS, t.HABITS])
     return monthly.amend_closed_months(warehouse, as_of)

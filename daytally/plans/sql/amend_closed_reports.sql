@@ -8,7 +8,7 @@ restated AS (
     FROM monthly_report
     JOIN {{month_totals}} USING (month_date, habit_id)
     JOIN habits USING (habit_id)
-    WHERE month_date BETWEEN '202601' AND '202605'
+    WHERE month_date <= '202605'
 )
 SELECT
     month_date, habit_id,

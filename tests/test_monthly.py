@@ -130,6 +130,19 @@ def test_an_amendment_keeps_the_target_that_the_month_closed_with(warehouse):
     assert ("202603", 3, 2, 4, 50, None) in rows(warehouse.read(t.MONTHLY_REPORT))
 
 
+def test_an_amendment_reaches_earlier_years_and_records_what_does_not_fit(warehouse):
+    store(warehouse, t.MONTHLY_REPORT, [("202512", 7, 1, 1, 100, EARLIER)])
+    store(warehouse, t.HABITS_LOGS, [(date(2025, 12, 31), 1, 1), (date(2025, 12, 31), 7, 50)])
+    january = datetime(2026, 1, 20)
+    assert rows(monthly.amend_closed_months(warehouse, january)) == [("202512", 1, 2, 1, 10, 5)]
+    failure = ("202512", 7, 3, 1, 50, 5000, "amend_ratio_overflow")
+    assert rows(warehouse.read(t.CLOSE_FAILURES)) == [failure]
+
+    warehouse.upsert(t.HABITS_LOGS, frame(t.HABITS_LOGS, [(date(2025, 12, 31), 7, 5)]))
+    assert rows(monthly.amend_closed_months(warehouse, january)) == [("202512", 7, 1, 5, 100, 500)]
+    assert warehouse.read(t.CLOSE_FAILURES).isEmpty()
+
+
 def test_a_report_backfill_sets_single_rows_aside_and_drops_months_without_facts(warehouse):
     monthly.backfill_report(warehouse, CLOSE)
     assert rows(warehouse.read(t.MONTHLY_REPORT), "month_date", "habit_id", "created_at") == [
