@@ -9,7 +9,8 @@ from daytally.jobs.extract import extract_responses, open_raw_rows, seal_finishe
 from daytally.jobs.facts import load_raw_rows
 from daytally.jobs.progress import refresh_progress
 from daytally.sources.offsets import FACTS, save_offset, saved_offset
-from daytally.sources.warehouse import Warehouse
+from daytally.sources.tables import RAW_EVENTS
+from daytally.sources.warehouse import Warehouse, periods_of
 
 
 def run_daily(
@@ -28,11 +29,13 @@ def load_feed(
 
     The facts have an offset of their own and are loaded from the raw log, not from the
     responses. Messages that a stopped attempt stored thus become facts on any later run.
+    Payloads are read only from the months in which such messages arrived.
     """
     feed_offset = extract_responses(warehouse, responses, as_of)
     facts_offset = saved_offset(warehouse, FACTS)
     update_id = F.col("update_id")
     pending = update_id.isNotNull() if facts_offset is None else update_id >= facts_offset
-    load_raw_rows(warehouse, open_raw_rows(warehouse).where(pending), keep_fraction)
+    if months := periods_of(RAW_EVENTS, open_raw_rows(warehouse).where(pending)):
+        load_raw_rows(warehouse, warehouse.read(RAW_EVENTS, months).where(pending), keep_fraction)
     if feed_offset != facts_offset:
         save_offset(warehouse, FACTS, feed_offset)

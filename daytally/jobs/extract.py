@@ -90,7 +90,8 @@ def pack_ids(warehouse: Warehouse, months: Collection[str]) -> None:
     if months:
         ids = with_numeric_id(warehouse.read(RAW_EVENTS, months))
         bitmaps = to_bitmaps(ids, RAW_EVENTS.period().alias("month_date"))
-        warehouse.replace(STORED_IDS, bitmaps, months)
+        by_chat = bitmaps.repartitionByRange(*STORED_IDS.key).sortWithinPartitions(*STORED_IDS.key)
+        warehouse.replace(STORED_IDS, by_chat, months)
 
 
 def _quarantine_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:

@@ -5,6 +5,7 @@ Both landings are brought to one shape, the *delivery*: `run_id`, `update_id`, `
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from daytally.functions.columns import first_that_applies, trimmed_or_null
 from daytally.functions.dates import utc_literal
 from daytally.functions.json_objects import string_field, with_json_object
 from daytally.operators import message_ids
-from daytally.operators.keyed import first_per_key
+from daytally.operators.keyed import broadcast_if_few, first_per_key, lookup_join
 
 # The name of the feed in the raw log.
 DATA_SOURCE = "telegram"
@@ -150,14 +151,18 @@ def new_raw_rows(
     """The rows to append to a raw log that holds the rows `raw` and the bitmaps `older_ids`.
 
     Of each message that it lacks, the delivery with the lowest update id is taken, then the one
-    with the lowest `tie_break`. Only the two key columns of the log are read.
+    with the lowest `tie_break`. Only the two key columns of the log are read. While the blocks of
+    the deliveries are few enough to broadcast, they are applied during both scans, so that what is
+    shuffled follows the batch and not the history.
     """
     messages = deliveries.where(_delivery_fault().isNull()).select(
         "chat_id", F.col("message_id").alias("id"), "update_id", "run_id", "payload", *tie_break
     )
-    stored = message_ids.bitmaps_near(message_ids.with_numeric_id(raw), messages)
+    blocks = broadcast_if_few(message_ids.blocks_of(messages))
+    near = partial(DataFrame.join, other=blocks, on=message_ids.BLOCK_KEY, how="left_semi")
+    stored = near(message_ids.to_bitmaps(message_ids.with_numeric_id(raw)))
     if older_ids is not None:
-        stored = message_ids.united(stored, older_ids)
+        stored = message_ids.united(stored, near(older_ids))
     firsts = first_per_key(messages, ["chat_id", "id"], "update_id", *tie_break)
     return (
         message_ids.with_presence(firsts, "is_stored", stored)
@@ -174,6 +179,19 @@ def new_raw_rows(
     )
 
 
+def overtaken_deliveries(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
+    """The messages that came after the raw log had stored a later resend of them, each once."""
+    messages = deliveries.where(_delivery_fault().isNull()).dropDuplicates(["update_id"])
+    stored = raw.select(
+        "chat_id",
+        F.col("message_id").try_cast("bigint").alias("message_id"),
+        F.col("update_id").alias("stored_id"),
+    )
+    paired = lookup_join(messages, stored, ["chat_id", "message_id"], ["update_id"])
+    overtaken = paired.where(F.col("update_id") < F.col("stored_id"))
+    return overtaken.withColumn("reason", F.lit("overtaken_by_resend"))
+
+
 def _read_typed_updates(updates: DataFrame) -> DataFrame:
     """The payload gets the layout of a polled update, with the chat inside the message."""
     message, edit = F.col("message"), F.col("edited_message")

@@ -24,14 +24,9 @@ def to_bitmaps(ids: DataFrame, *by: str | Column) -> DataFrame:
     return _with_block(ids).groupBy(*by, *BLOCK_KEY).agg(F.bit_or(bit).alias("bits"))
 
 
-def bitmaps_near(ids: DataFrame, asked: DataFrame) -> DataFrame:
-    """Those bitmaps of `ids` in whose block one of the `asked` ids lies.
-
-    While the asked blocks are few enough to broadcast, Spark applies them during the scan, and
-    the other ids are never shuffled.
-    """
-    blocks = _with_block(asked).select(*BLOCK_KEY).distinct()
-    return to_bitmaps(ids).join(blocks, BLOCK_KEY, "left_semi")
+def blocks_of(ids: DataFrame) -> DataFrame:
+    """The blocks in which some ids lie, each once."""
+    return _with_block(ids).select(*BLOCK_KEY).distinct()
 
 
 def with_presence(ids: DataFrame, name: str, bitmaps: DataFrame) -> DataFrame:
