@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import monthly_target_month
-from daytally.jobs import facts, progress
+from daytally.jobs import facts, named_run, progress
+from daytally.jobs.compact import compact_finished_months, compact_periods
 from daytally.jobs.create import create_warehouse
 from daytally.jobs.daily import run_daily
 from daytally.jobs.habits import load_habit_edits
@@ -39,9 +40,14 @@ def create(
     csv: bool = False,
     chat_id: int | None = None,
     offset: int | None = None,
+    load_time: datetime | None = None,
 ) -> None:
-    """Create the tables from Parquet or CSV ones, and go on in the feed from a given offset."""
-    create_warehouse(warehouse, CsvDump(source.spark, source.root) if csv else source, chat_id)
+    """Create the tables from Parquet or CSV ones, and go on in the feed from a given offset.
+
+    Absent columns take their defaults; absent arrival and creation times become the load time.
+    """
+    tables = CsvDump(source.spark, source.root) if csv else source
+    create_warehouse(warehouse, tables, chat_id, load_time)
     if offset is not None:
         save_offset(warehouse, FEED, offset)
 
@@ -104,9 +110,15 @@ def rerun(
     warehouse: Warehouse, inputs: Snapshot, run_id: str | None = None, keep_fraction: bool = False
 ) -> None:
     """Repair the facts that one run touched, or by default those of all failed runs."""
-    chosen = F.col("state") == "failed" if run_id is None else F.col("run_id") == run_id
-    changes = facts.rerun_runs(warehouse, inputs.read(t.JOB_RUNS).where(chosen), keep_fraction)
-    changes.groupBy("action").count().show()
+    run_ids = facts.failed_runs(inputs.read(t.JOB_RUNS)) if run_id is None else [run_id]
+    facts.rerun_runs(warehouse, run_ids, keep_fraction).groupBy("action").count().show()
+
+
+def load_run(warehouse: Warehouse, run_id: str, as_of: datetime) -> None:
+    """Load the stored raw rows of one run into facts and progress, and count their outcomes."""
+    counts = named_run.load_run(warehouse, run_id, as_of).groupBy("outcome").count().collect()
+    summary = ", ".join(f"{count} {outcome}" for outcome, count in sorted(counts))
+    print(f"{run_id}: {summary or 'no raw rows'}")
 
 
 def transform(warehouse: Warehouse) -> None:
@@ -120,7 +132,7 @@ def rebuild(warehouse: Warehouse, publish: bool = False, keep_fraction: bool = F
 
 
 def amend(warehouse: Warehouse, as_of: datetime) -> None:
-    """Take late facts into this year's closed months, against the targets they closed with."""
+    """Take late facts into all closed months, against the targets they closed with."""
     amend_closed_months(warehouse, as_of).groupBy("month_date").count().orderBy("month_date").show()
 
 
@@ -136,9 +148,13 @@ def purge(warehouse: Warehouse, inputs: Snapshot, before: datetime) -> None:
         print(f"{table}: {rows} rows taken out")
 
 
-def compact(warehouse: Warehouse, table: Table, month: str | None = None) -> None:
-    """Merge the small files of a table, or of one of its months."""
-    warehouse.compact(table, None if month is None else [month])
+def compact(warehouse: Warehouse, table: Table, as_of: datetime | None = None) -> None:
+    """Merge the small files of a table, or only of the months that are finished by a moment."""
+    if as_of is None:
+        merged = compact_periods(warehouse, table)
+    else:
+        merged = compact_finished_months(warehouse, table, as_of)
+    print(f"{table.name}: merged the files of {', '.join(merged) or 'no period'}")
 
 
 def export_statement(warehouse: Warehouse, month: str, to: str) -> None:
@@ -183,6 +199,7 @@ COMMANDS = (
     monthly,
     month_end,
     rerun,
+    load_run,
     transform,
     rebuild,
     amend,

@@ -1,5 +1,7 @@
 """Loading, repairing and rebuilding the daily facts."""
 
+from collections.abc import Collection
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from daytally.operators import entries
 from daytally.operators.constraints import accepted, check_habit, check_rows, rejected
-from daytally.operators.keyed import side_by_side, upsert_action
+from daytally.operators.keyed import broadcast_if_few, side_by_side, upsert_action
+from daytally.operators.screening import screened_rows
 from daytally.session import cached, materialize, run_together
 from daytally.sources.tables import (
     CLEAN_RECORDS,
@@ -26,7 +29,7 @@ FACT_KEY = list(HABITS_LOGS.key)
 
 def load_raw_rows(warehouse: Warehouse, raw: DataFrame, keep_fraction: bool = False) -> None:
     """Turn some raw rows into facts, and quarantine those that are no entry."""
-    with cached(entries.screen_raw_rows(raw, warehouse.read(HABITS), keep_fraction)) as screened:
+    with screened_rows(raw, warehouse.read(HABITS), keep_fraction) as screened:
         store_screened(warehouse, screened)
 
 
@@ -72,14 +75,15 @@ def load_staged_records(warehouse: Warehouse, staged: DataFrame) -> None:
 
 def transform_raw_log(warehouse: Warehouse) -> None:
     """Split the whole raw log into `clean_records` and `rejected_messages`, parsing it once."""
-    with cached(_screen_raw_log(warehouse)) as screened:
+    with _screened_log(warehouse) as screened:
         warehouse.replace(REJECTED_MESSAGES, rejected(screened))
         warehouse.replace(CLEAN_RECORDS, accepted(screened))
 
 
 def refresh_quarantine(warehouse: Warehouse) -> None:
     """Make `rejected_messages` hold exactly the raw rows that are no entry by today's habits."""
-    warehouse.replace(REJECTED_MESSAGES, rejected(_screen_raw_log(warehouse)))
+    with _screened_log(warehouse) as screened:
+        warehouse.replace(REJECTED_MESSAGES, rejected(screened))
 
 
 def retry_quarantine(warehouse: Warehouse, keep_fraction: bool = False) -> None:
@@ -90,8 +94,8 @@ def retry_quarantine(warehouse: Warehouse, keep_fraction: bool = False) -> None:
     """
     waiting = warehouse.read(REJECTED_MESSAGES).where(F.col("reason") == "missing_dimension")
     raw = waiting.drop("reason", "keyword")
-    screened = entries.screen_raw_rows(raw, warehouse.read(HABITS), keep_fraction)
-    decided = materialize(screened.where(F.col("habit_id").isNotNull()), "retried")
+    with screened_rows(raw, warehouse.read(HABITS), keep_fraction) as screened:
+        decided = materialize(screened.where(F.col("habit_id").isNotNull()), "retried")
     fact_months, arrival_months = decided.agg(
         F.collect_set(HABITS_LOGS.period()), F.collect_set(REJECTED_MESSAGES.period())
     ).first()
@@ -109,24 +113,37 @@ def rebuild_facts(warehouse: Warehouse, publish: bool = False, keep_fraction: bo
     The stored facts may hold imports and corrections that no message explains, so they are
     replaced by the rebuilt ones only on request.
     """
-    with cached(_screen_raw_log(warehouse, keep_fraction)) as screened:
+    with _screened_log(warehouse, keep_fraction) as screened:
         warehouse.replace(REJECTED_MESSAGES, rejected(screened))
         warehouse.replace(REBUILT_LOGS, entries.traced_facts(accepted(screened)))
     if publish:
         warehouse.replace(HABITS_LOGS, warehouse.read(REBUILT_LOGS))
 
 
-def rerun_runs(warehouse: Warehouse, runs: DataFrame, keep_fraction: bool = False) -> DataFrame:
-    """Repair the facts that the raw rows of some runs touch; `runs` has a `run_id` column.
+def failed_runs(job_runs: DataFrame) -> list[str]:
+    """The ids of the failed runs. The scheduler's log grows with the days, not with the chats."""
+    failed = job_runs.where(F.col("state") == "failed")
+    return [run.run_id for run in failed.select("run_id").collect()]
+
+
+def rerun_runs(
+    warehouse: Warehouse, run_ids: Collection[str], keep_fraction: bool = False
+) -> DataFrame:
+    """Repair the facts that the raw rows of some runs touch.
 
     Each such fact is set from the day's last entry of *any* run, so an old run never undoes a
-    newer message. Returns the facts with their `old_value`, `new_value` and `action`.
+    newer message. Only the messages of the chats in these runs are parsed, however late they came.
+    Returns the facts with their `old_value`, `new_value` and `action`.
     """
-    messages = entries.read_messages(warehouse.read_for_parsing(RAW_EVENTS))
+    is_selected = F.col("run_id").isin(list(run_ids))
+    selected = warehouse.read(RAW_EVENTS).where(is_selected)
+    chats = materialize(selected.select("chat_id").distinct(), "rerun-chats")
+    raw = warehouse.read_for_parsing(RAW_EVENTS)
+    theirs = raw.join(broadcast_if_few(chats), "chat_id", "left_semi")
     latest = entries.daily_facts(
-        entries.mark_runs(messages, runs),
+        entries.read_messages(raw.limit(0) if chats.isEmpty() else theirs),
         warehouse.read(HABITS),
-        F.bool_or("is_selected").alias("is_touched"),
+        F.bool_or(is_selected).alias("is_touched"),
         keep_fraction=keep_fraction,
     )
     with cached(HABITS_LOGS.conform(latest.where("is_touched"))) as repaired:
@@ -144,6 +161,8 @@ def rerun_runs(warehouse: Warehouse, runs: DataFrame, keep_fraction: bool = Fals
     return changes
 
 
-def _screen_raw_log(warehouse: Warehouse, keep_fraction: bool = False) -> DataFrame:
+def _screened_log(
+    warehouse: Warehouse, keep_fraction: bool = False
+) -> AbstractContextManager[DataFrame]:
     raw = warehouse.read_for_parsing(RAW_EVENTS)
-    return entries.screen_raw_rows(raw, warehouse.read(HABITS), keep_fraction)
+    return screened_rows(raw, warehouse.read(HABITS), keep_fraction)

@@ -13,7 +13,7 @@ from daytally.functions import texts
 from daytally.functions.columns import first_that_applies, with_costly_column
 from daytally.functions.dates import local_date
 from daytally.functions.json_objects import string_field, with_json_object
-from daytally.operators.keyed import broadcast_if_few, first_per_key
+from daytally.operators.keyed import first_per_key
 from daytally.sources.tables import VALUE_LIMIT
 
 PAYLOAD_SCHEMA = (
@@ -21,20 +21,15 @@ PAYLOAD_SCHEMA = (
     .add("update_id", LongType())
     .add("message", StructType().add("date", LongType()).add("text", StringType()))
 )
-# A chat has each habit name once, so these columns identify a fact before any lookup.
-DAY_KEY = ["chat_id", "keyword", "date"]
+# A chat has each habit name once, so these columns identify a habit and a fact before any lookup.
+HABIT_KEY = ["chat_id", "keyword"]
+DAY_KEY = [*HABIT_KEY, "date"]
 FACT_VALUE = "decimal(5,2)"
-_VALUE_FAULTS = ("non_finite", "value_out_of_range")
+# The faults that apply only if the chat has the habit.
+_LATE_FAULTS = ("non_finite", "value_out_of_range", "date_out_of_range")
 _BEFORE_ALL_UPDATES = -(2**63)
 
 
-def mark_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add `is_selected`: whether one of `runs` was the first to store the raw row."""
-    selected = runs.select("run_id", F.lit(True).alias("is_selected")).distinct()
-    marked = raw.join(broadcast_if_few(selected), "run_id", "left")
-    return marked.withColumn("is_selected", F.col("is_selected").isNotNull())
-
-
 def may_mention(raw: DataFrame, keyword: str) -> DataFrame:
     """Spare the parser the rows whose payload has neither the keyword nor an escaped letter."""
     payload = F.col("payload")
@@ -117,55 +112,39 @@ def with_habit(rows: DataFrame, habits: DataFrame, *extra: str, how: str = "inne
 
     The dimension grows with the chats, so whether to broadcast it is left to Spark's size check.
     """
-    named = habits.where(F.col("name").isin(*texts.KEYWORDS)).select(
+    return rows.join(keyword_habits(habits, *extra), HABIT_KEY, how)
+
+
+def keyword_habits(habits: DataFrame, *extra: str) -> DataFrame:
+    """The `habit_id` and `extra` columns of the habits that a message can name, by HABIT_KEY."""
+    return habits.where(F.col("name").isin(*texts.KEYWORDS)).select(
         "chat_id", F.col("name").alias("keyword"), "habit_id", *extra
     )
-    return rows.join(named, ["chat_id", "keyword"], how)
-
-
-def message_fault() -> Column:
-    """Why an interpreted raw row is no entry, as far as that shows without the habits."""
-    return F.coalesce(
-        first_that_applies(
-            {
-                "non_message": ~F.col("is_message"),
-                "no_text": F.col("text").isNull(),
-                "no_date": F.col("date").isNull(),
-            }
-        ),
-        F.when(F.col("value").isNull(), F.col("outcome")),
-    )
 
 
-def with_reason(rows: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add `habit_id` and the final `reason` to rows, or groups of rows, that have a `fault`.
+def with_fault(interpreted: DataFrame) -> DataFrame:
+    """Add `fault`: why a raw row is no entry, as far as that shows without the habits.
 
-    A missing habit outranks a bad value. The keyword is cleared where an earlier fault applies.
+    A date outside the years 1 to 9999 has no month key and is `date_out_of_range`. The keyword is
+    cleared where a fault outranks a missing habit, so that such rows need no lookup.
     """
-    fault = F.col("fault")
-    keyword = F.when(fault.isNull() | fault.isin(*_VALUE_FAULTS), F.col("keyword"))
-    lacks_habit = F.col("keyword").isNotNull() & F.col("habit_id").isNull()
-    return (
-        with_habit(rows.withColumn("keyword", keyword), habits, how="left")
-        .withColumn("reason", F.when(lacks_habit, "missing_dimension").otherwise(fault))
-        .drop("fault")
-    )
+    fault, outcome = F.col("fault"), F.col("outcome")
+    faults = {
+        "non_message": ~F.col("is_message"),
+        "no_text": F.col("text").isNull(),
+        "no_date": F.col("sent").isNull(),
+        **{name: outcome == name for name in ("unrecognised", "non_finite", "value_out_of_range")},
+        "date_out_of_range": F.col("date").isNull(),
+    }
+    keyword = F.when(fault.isNull() | fault.isin(*_LATE_FAULTS), F.col("keyword"))
+    faulted = interpreted.withColumn("fault", first_that_applies(faults))
+    return faulted.withColumn("keyword", keyword)
 
 
-def screen_raw_rows(raw: DataFrame, habits: DataFrame, keep_fraction: bool = False) -> DataFrame:
-    """Every raw row, as an entry (`reason` is null) or as a reject that keeps its payload."""
-    faulted = interpret(read_messages(raw), keep_fraction).withColumn("fault", message_fault())
-    return with_reason(faulted, habits).select(
-        "raw_event_id",
-        "received_at",
-        "run_id",
-        "update_id",
-        *DAY_KEY,
-        "habit_id",
-        "value",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
-    )
+def final_reason() -> Column:
+    """Why a row with a `fault` and a looked up `habit_id` is rejected; null for an entry."""
+    lacks_habit = F.col("keyword").isNotNull() & F.col("habit_id").isNull()
+    return F.when(lacks_habit, "missing_dimension").otherwise(F.col("fault"))
 
 
 def of_last_entry(column: str) -> Column:

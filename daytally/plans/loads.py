@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.jobs import create, daily, drill, extract, facts, habits, progress, purge
+from daytally.jobs import create, daily, drill, extract, facts, habits, named_run, progress, purge
 from daytally.operators.marts import MONTH_KEY
-from daytally.plans.defaults import DAILY_RUN, PURGE_BEFORE, SAVED_OFFSET
+from daytally.plans.defaults import DAILY_RUN, NAMED_RUN, NAMED_RUN_TIME, PURGE_BEFORE, SAVED_OFFSET
 from daytally.sources import tables as t
 from daytally.sources.offsets import FEED, save_offset
 from daytally.sources.warehouse import Snapshot, WorkingCopy
@@ -125,7 +125,19 @@ def rerun_failed_runs(spark: SparkSession, folder: str) -> DataFrame:
     """What reprocessing the failed runs does to each fact that they touch."""
     source = Snapshot(spark, folder)
     warehouse = WorkingCopy.of(source, copy=[t.HABITS_LOGS], link=[t.RAW_EVENTS, t.HABITS])
-    return facts.rerun_runs(warehouse, source.read(t.JOB_RUNS).where(F.col("state") == "failed"))
+    return facts.rerun_runs(warehouse, facts.failed_runs(source.read(t.JOB_RUNS)))
+
+
+def load_named_run(
+    spark: SparkSession, folder: str, run_id: str = NAMED_RUN, as_of: datetime = NAMED_RUN_TIME
+) -> DataFrame:
+    """What became of each raw row of one run when it is taken through facts and progress."""
+    warehouse = WorkingCopy.of(
+        Snapshot(spark, folder),
+        copy=[t.HABITS_LOGS, t.MONTHLY_PROGRESS],
+        link=[t.RAW_EVENTS, t.HABITS],
+    )
+    return named_run.load_run(warehouse, run_id, as_of)
 
 
 def update_monthly_progress(

@@ -1,7 +1,8 @@
 """The daily load as batch jobs for streams.
 
-Updates must land in the feed's order, that of their ids. Copies and resends may follow at any
-distance, and raw rows may arrive in any order at all.
+Updates and raw rows may land in any order, with one exception. The raw log never changes a stored
+row, so a message that lands after its own resend cannot take its place. It is kept in
+`rejected_updates` as `overtaken_by_resend`.
 """
 
 from datetime import UTC, datetime
@@ -13,17 +14,18 @@ from daytally.jobs.extract import open_raw_rows, seal_finished_months, store_del
 from daytally.jobs.facts import load_raw_rows, store_screened
 from daytally.jobs.progress import refresh_touched_progress
 from daytally.operators.constraints import accepted
-from daytally.operators.entries import screen_raw_rows
-from daytally.operators.feed import landed_deliveries
+from daytally.operators.feed import landed_deliveries, overtaken_deliveries
+from daytally.operators.screening import screened_rows
 from daytally.session import cached
-from daytally.sources.tables import HABITS
+from daytally.sources.offsets import LANDED, save_offset, saved_offset
+from daytally.sources.tables import HABITS, RAW_EVENTS, REJECTED_UPDATES
 from daytally.sources.warehouse import Warehouse
 
 
 def ingest_updates(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> None:
     """Append a batch of landed updates to the raw log, which itself filters out repeats."""
     now = datetime.now(UTC)
-    store_deliveries(warehouse, landed_deliveries(updates, _run_id(batch_id)), now)
+    _store_landed(warehouse, updates, _run_id(batch_id), now)
     seal_finished_months(warehouse, now)
 
 
@@ -39,13 +41,27 @@ def load_updates(warehouse: Warehouse, updates: DataFrame, batch_id: int) -> Non
     resends, and takes in the rows that an interrupted attempt at this batch had stored.
     """
     now, run_id = datetime.now(UTC), _run_id(batch_id)
-    store_deliveries(warehouse, landed_deliveries(updates, run_id), now)
+    _store_landed(warehouse, updates, run_id, now)
     stored = open_raw_rows(warehouse).where(F.col("run_id") == run_id)
-    with cached(screen_raw_rows(stored, warehouse.read(HABITS))) as screened:
+    with screened_rows(stored, warehouse.read(HABITS)) as screened:
         months = store_screened(warehouse, screened)
         refresh_touched_progress(warehouse, accepted(screened), months, now)
     seal_finished_months(warehouse, now)
 
 
+def _store_landed(warehouse: Warehouse, updates: DataFrame, run_id: str, now: datetime) -> None:
+    """Only a batch that reaches below the highest id so far is searched for overtaken messages."""
+    update_id, offset = F.col("update_id"), saved_offset(warehouse, LANDED)
+    with cached(landed_deliveries(updates, run_id)) as deliveries:
+        lowest, highest = deliveries.agg(F.min(update_id), F.max(update_id)).first()
+        if None not in (lowest, offset) and lowest < offset:
+            later = warehouse.read(RAW_EVENTS).where(update_id > lowest)
+            overtaken = overtaken_deliveries(deliveries.where(update_id < offset), later)
+            warehouse.insert_missing(REJECTED_UPDATES, overtaken)
+        store_deliveries(warehouse, deliveries, now)
+    if highest is not None and (offset is None or highest >= offset):
+        save_offset(warehouse, LANDED, highest + 1)
+
+
 def _run_id(batch_id: int) -> str:
     return f"stream__{batch_id}"

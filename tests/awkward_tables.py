@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from daytally.plans.defaults import SAVED_OFFSET
+from daytally.plans.defaults import NAMED_RUN, SAVED_OFFSET
 from daytally.sources import tables as t
 from tests.support import epoch
 
@@ -114,6 +114,7 @@ def _raw_events(draw: Random) -> list[tuple]:
         number = draw.choice([draw.randrange(400), draw.randrange(400), draw.randrange(10**7)])
         message_id = draw.choice([f"0{number}", "x", "9" * 19, "-4", *[str(number)] * 30])
         received_at, run_id = _near(draw, *arrivals), f"run-{draw.randrange(12)}"
+        run_id = NAMED_RUN if run_id in ("run-10", "run-11") else run_id
         stored.append((f"e{n}", received_at, "import", _chat(draw), message_id, run_id, payload))
     return stored
 

@@ -55,7 +55,13 @@ def test_a_month_from_import_to_purge(spark, run, tmp_path, capsys):
     (page,) = (tmp_path / "pages/chat_id=7").glob("part-*")
     assert "50.0%" in page.read_text("utf-8")
     assert rows(spark.read.json(f"{tmp_path}/mails"), "recipient") == [("ana@example.test",)]
-    assert spark.read.json(f"{tmp_path}/statement").count() == 2
+    assert spark.read.json(f"{tmp_path}/statement/rows").count() == 2
+
+    run("rerun --warehouse ~/w --inputs ~/in --run-id stream__0")
+    run("load-run --warehouse ~/w --run-id stream__0 --as-of 2026-03-20")
+    run("load-run --warehouse ~/w --run-id unknown --as-of 2026-03-20")
+    printed = capsys.readouterr().out
+    assert all(part in printed for part in ("unchanged", "0: 1 loaded", "unknown: no raw rows"))
 
     run("purge --warehouse ~/w --inputs ~/in --before 2026-06-01")
     assert "raw_events: 2 rows taken out" in capsys.readouterr().out

@@ -4,8 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
+from daytally.audits.payloads import field_profile
+from daytally.audits.texts import missing_habits
 from daytally.jobs import facts
 from daytally.jobs.habits import load_habit_edits
+from daytally.jobs.named_run import load_run
+from daytally.operators import entries
 from daytally.sources import tables as t
 from tests.support import contents, frame, raw_row, rows, run_with_interruptions, store, update
 
@@ -59,12 +63,65 @@ def test_rerunning_repairs_only_the_touched_facts_from_the_newest_message(wareho
     ]
     store(warehouse, t.RAW_EVENTS, log)
     store(warehouse, t.HABITS_LOGS, [(DAY, SLEEP, None), (OTHER_DAY, SLEEP, 1)])
-    changes = facts.rerun_runs(warehouse, frame("run_id string", [("failed",), ("failed",)]))
+    changes = facts.rerun_runs(warehouse, ["failed", "failed"])
 
     assert rows(changes) == [(SLEEP, DAY, None, 6, "updated")]
     assert rows(warehouse.read(t.HABITS_LOGS), "date", "value") == [(OTHER_DAY, 1), (DAY, 6)]
 
 
+def test_a_rerun_parses_only_the_chats_of_its_runs(warehouse, monkeypatch):
+    log = [raw_row(update(n, n % 3, n, "dormir 5"), f"run-{n}") for n in range(9)]
+    store(warehouse, t.RAW_EVENTS, log)
+    parsed, parse = [], entries.read_messages
+    monkeypatch.setattr(entries, "read_messages", lambda raw: parsed.append(raw) or parse(raw))
+    assert facts.rerun_runs(warehouse, ["run-1"]).count() == 1
+    assert facts.rerun_runs(warehouse, []).isEmpty()
+    assert [rows(raw, "chat_id") for raw in parsed] == [[(1,)] * 3, []]
+
+
+def test_a_named_run_is_loaded_alone_and_only_once(warehouse, caplog):
+    texts = {1: "dormir 5", 2: "dormir 6", 3: "hola"}
+    log = [raw_row(update(n, 1, n, text), "wanted") for n, text in texts.items()]
+    log += [raw_row(update(4, 1, 4, "dormir 7", "2026-02-01 15:00"), "wanted")]
+    store(warehouse, t.RAW_EVENTS, [*log, raw_row(update(5, 1, 5, "dormir 9"), "other")])
+    store(warehouse, t.HABITS_LOGS, [(date(2026, 3, 1), SLEEP, 8), (DAY, SLEEP, 1)])
+
+    before = contents(warehouse)
+    assert load_run(warehouse, "unknown", NOON).isEmpty() and "no rows" in caplog.text
+    assert contents(warehouse) == before
+    assert rows(load_run(warehouse, "wanted", NOON)) == [
+        ("event-1", "superseded", SLEEP, DAY, 5, 6, 14),
+        ("event-2", "loaded", SLEEP, DAY, 6, 6, 14),
+        ("event-3", "rejected", None, None, None, None, None),
+        ("event-4", "loaded", SLEEP, OTHER_DAY, 7, 7, None),
+    ]
+    assert rows(warehouse.read(t.REJECTED_MESSAGES), "reason") == [("unrecognised",)]
+    loaded = contents(warehouse)
+    load_run(warehouse, "wanted", NOON)
+    assert contents(warehouse) == loaded
+
+
+def test_a_date_beyond_the_calendar_is_rejected_for_that_and_still_counted(warehouse):
+    in_milliseconds = [update(n, 1, n, text) for n, text in enumerate(["dormir 7", "gym ✅"])]
+    for one in in_milliseconds:
+        one["message"]["date"] *= 1000
+    facts.load_raw_rows(warehouse, raw(*in_milliseconds))
+    reasons = rows(warehouse.read(t.REJECTED_MESSAGES), "reason")
+    assert reasons == [("date_out_of_range",), ("missing_dimension",)]
+    lost = missing_habits(raw(*in_milliseconds), warehouse.read(t.HABITS))
+    assert rows(lost) == [(1, "gym", 1, None, None, True)]
+
+
+def test_of_a_repeated_json_key_the_last_value_counts(warehouse):
+    message = '{"date": 1773154800, "text": 5, "text": "1h 7 dormir"}'
+    payload = f'{{"update_id": 2, "x": 1, "x": "two", "message": {message}}}'
+    log = frame(t.RAW_EVENTS, [{**raw_row(update(2, 1, 2, "")), "payload": payload}])
+    facts.load_raw_rows(warehouse, log)
+    assert rows(warehouse.read(t.HABITS_LOGS)) == [(DAY, SLEEP, 7, 2)]
+    profile = rows(field_profile(log), "path", "json_type")
+    assert {("x", "string"), ("message.text", "string")} <= set(profile) and len(profile) == 5
+
+
 def test_a_rebuild_replaces_the_facts_only_on_request(warehouse):
     entry = raw_row(update(1, 1, 1, "dormir 5"))
     store(warehouse, t.RAW_EVENTS, [entry, {**entry, "raw_event_id": "copy"}])
