@@ -6,28 +6,34 @@ from pyspark.sql import functions as F
 from daytally.functions.texts import TICKED_HABITS
 from daytally.operators.entries import DAY_KEY, readable, with_habit
 from daytally.operators.feed import landed_messages
-from daytally.operators.keyed import as_lookup, first_per_key
+from daytally.operators.keyed import as_lookup, first_per_key, last_per_key
 from daytally.operators.marts import MONTH_KEY
 from daytally.operators.ordered import BlockedOrder
 from daytally.session import cached
-from daytally.sources.tables import GOAL_ALERTS, GOAL_MARKS, HABITS
-from daytally.sources.warehouse import Warehouse, periods_of
+from daytally.sources.tables import GOAL_ALERTS, GOAL_DAYS, GOAL_MARKS, HABITS
+from daytally.sources.warehouse import Warehouse
 
 
 def raise_goal_alerts(warehouse: Warehouse, updates: DataFrame, _batch_id: int) -> None:
     """Record a batch of landed updates, and append the alerts that have become due.
 
-    A repeated mark sets its day to the value that it had, so copies and replays change nothing.
+    `goal_days` has the last mark of each habit and day, so only the batch needs putting in order.
+    A month that gets a mark below one it has already is instead worked out anew from `goal_marks`,
+    so the order of landing does not matter. The marks are stored last: a replayed batch is then
+    either skipped, or counts as late and comes to the same result.
     """
-    with cached(_marks(updates, warehouse.read(HABITS))) as marks:
-        months = periods_of(GOAL_MARKS, marks)
-        warehouse.append(GOAL_MARKS, marks)
-        month = GOAL_MARKS.period().alias("month_date")
-        touched = marks.select(month, "habit_id").distinct()
-        waiting = touched.join(warehouse.read(GOAL_ALERTS, months), MONTH_KEY, "left_anti")
-        history = warehouse.read(GOAL_MARKS, months).select(month, "*")
-        due = first_crossings(history.join(as_lookup(waiting), MONTH_KEY, "left_semi"))
-        warehouse.append(GOAL_ALERTS, due)
+    with cached(_marks(updates, warehouse.read(HABITS))) as landed:
+        months, lowest = landed.agg(F.collect_set("month_date"), F.min("update_id")).first()
+        if not months:
+            return
+        logged = _with_month(warehouse.read(GOAL_MARKS, months))
+        unseen = landed.join(logged.where(F.col("update_id") >= lowest), "update_id", "left_anti")
+        with cached(unseen) as marks:
+            _update_alerts(warehouse, marks, logged, months)
+            newest = last_per_key(marks, GOAL_DAYS.key, "update_id")
+            is_later = F.col("new.update_id") > F.col("old.update_id")
+            warehouse.upsert(GOAL_DAYS, newest, months, when=is_later)
+            warehouse.append(GOAL_MARKS, marks)
 
 
 def first_crossings(marks: DataFrame) -> DataFrame:
@@ -46,8 +52,29 @@ def first_crossings(marks: DataFrame) -> DataFrame:
     return first_per_key(GOAL_ALERTS.conform(reached), MONTH_KEY, "update_id")
 
 
+def _update_alerts(
+    warehouse: Warehouse, marks: DataFrame, logged: DataFrame, months: list[str]
+) -> None:
+    touched = marks.groupBy(MONTH_KEY).agg(F.min("update_id").alias("lowest"))
+    days = _with_month(warehouse.read(GOAL_DAYS, months)).join(touched, MONTH_KEY)
+    late = days.where(F.col("update_id") >= F.col("lowest")).select(MONTH_KEY).distinct()
+    alerts = warehouse.read(GOAL_ALERTS, months)
+    crossings = first_crossings(days.drop("lowest").unionByName(marks))
+    due = crossings.join(alerts, MONTH_KEY, "left_anti")
+    if late.isEmpty():
+        warehouse.append(GOAL_ALERTS, due)
+        return
+    history = logged.unionByName(marks).join(as_lookup(late), MONTH_KEY, "left_semi")
+    in_order = alerts.unionByName(due).join(late, MONTH_KEY, "left_anti")
+    warehouse.replace(GOAL_ALERTS, in_order.unionByName(first_crossings(history)), months)
+
+
+def _with_month(marks: DataFrame) -> DataFrame:
+    return marks.withColumn("month_date", GOAL_MARKS.period())
+
+
 def _marks(updates: DataFrame, habits: DataFrame) -> DataFrame:
     """Each distinct message about a ticked habit with a goal, and the target at this time."""
     goals = habits.where(F.col("name").isin(*TICKED_HABITS) & (F.col("monthly_target") > 0))
     messages = readable(landed_messages(updates)).select(*DAY_KEY, "update_id", "value")
-    return GOAL_MARKS.conform(with_habit(messages.distinct(), goals, "monthly_target"))
+    return _with_month(GOAL_MARKS.conform(with_habit(messages.distinct(), goals, "monthly_target")))

@@ -5,9 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import month_key
+from daytally.operators.keyed import with_keys, without_keys
 from daytally.operators.spans import slot_spans, with_stretch_start
+from daytally.session import cached
+from daytally.sources.schema import UNDATED
 from daytally.sources.tables import ACTIVE_SPELLS, LAPSE_ALERTS
-from daytally.sources.warehouse import Warehouse
+from daytally.sources.warehouse import Warehouse, periods_of
 
 ALLOWED_SILENCE = timedelta(hours=72)
 _SHORTEST_LAPSE = ALLOWED_SILENCE + timedelta(microseconds=1)
@@ -18,14 +22,30 @@ def update_lapse_alerts(warehouse: Warehouse, raw: DataFrame, _batch_id: int) ->
 
     The state is one row per spell, not per message. A row that falls within a known spell
     changes nothing, so replays are harmless; a late row can shorten or withdraw an alert.
+
+    A row can only change spells whose chat had not returned by its time. So earlier months are not
+    read, only the batch's chats are merged, and only months with a changed spell are rewritten.
+    The alerts go first, since it is the stored spells that tell a replay what is left to do.
     """
-    warehouse.replace(ACTIVE_SPELLS, merge_spells(warehouse.read(ACTIVE_SPELLS), raw))
-    warehouse.replace(LAPSE_ALERTS, lapses(warehouse.read(ACTIVE_SPELLS)))
+    timed = raw.dropna(subset="received_at")
+    with cached(slot_spans(timed, "received_at", _SHORTEST_LAPSE)) as spans:
+        earliest = spans.agg(month_key(F.min("started_at"))).first()[0]
+        if earliest is None:
+            return
+        reached = [UNDATED, *(one for one in warehouse.periods(ACTIVE_SPELLS) if one >= earliest)]
+        before = with_keys(warehouse.read(ACTIVE_SPELLS, reached), spans, ["chat_id"])
+        with cached(merge_spells(before, spans)) as after:
+            both = before.unionByName(after).groupBy(after.columns).count()
+            if periods := periods_of(ACTIVE_SPELLS, both.where(F.col("count") == 1)):
+                others = without_keys(warehouse.read(ACTIVE_SPELLS, periods), spans, ["chat_id"])
+                spells = others.unionByName(after.where(ACTIVE_SPELLS.in_periods(periods)))
+                warehouse.replace(LAPSE_ALERTS, lapses(spells), periods)
+                warehouse.replace(ACTIVE_SPELLS, spells, periods)
 
 
-def merge_spells(spells: DataFrame, raw: DataFrame) -> DataFrame:
-    """The spells without a lapse after taking in raw rows, each with the start of the next."""
-    spans = spells.drop("returned_at").unionByName(slot_spans(raw, "received_at", _SHORTEST_LAPSE))
+def merge_spells(spells: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The spells without a lapse after taking in more spans, each with the start of the next."""
+    spans = spells.drop("returned_at").unionByName(arrivals)
     in_order = Window.partitionBy("chat_id").orderBy("started_at")
     return (
         with_stretch_start(spans, _SHORTEST_LAPSE)

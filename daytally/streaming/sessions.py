@@ -1,18 +1,19 @@
 """Sittings in which a chat logs its habits, to see how much effort logging takes."""
 
 import operator
+from collections.abc import Collection
 from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import utc_literal, utc_time
+from daytally.functions.dates import month_key, month_of, utc_literal, utc_time
 from daytally.functions.texts import is_marked_done
 from daytally.operators.feed import landed_messages
 from daytally.operators.spans import slot_spans, with_stretch_start
-from daytally.session import run_together
-from daytally.sources.tables import SESSION_CHANGES, SESSION_UPDATES, SESSIONS
+from daytally.session import cached, run_together
+from daytally.sources.tables import SESSION_CHANGES, SESSION_REJECTS, SESSION_UPDATES, SESSIONS
 from daytally.sources.warehouse import Warehouse, periods_of
 
 SESSION_PAUSE = timedelta(minutes=30)
@@ -22,26 +23,29 @@ def update_sessions(warehouse: Warehouse, updates: DataFrame, batch_id: int) ->
     """Merge a batch of landed updates into `sessions`; a late message may join two of them.
 
     Counts cannot be added twice, so the batch's changes are written down before any is made.
-    A replay finds them and makes the same changes again, which is harmless.
+    A replay finds them and makes the same changes again, which is harmless. A message dated
+    outside the years 1 to 9999 has no time to be placed at, and is listed in `session_rejects`.
     """
-    messages = _timed_messages(updates)
-    extents = _yearly_extents(messages)
-    if not extents:
-        return
-    ids = F.col("update_id").between(
-        min(extent.lowest_id for extent in extents), max(extent.highest_id for extent in extents)
-    )
-    seen = warehouse.read(SESSION_UPDATES).where(ids)
-    unseen = messages.distinct().join(seen, "update_id", "left_anti")
-
-    if warehouse.read(SESSION_CHANGES).where(F.col("batch_id") == batch_id).isEmpty():
-        changes = session_changes(_near(warehouse.read(SESSIONS), extents), unseen)
-        warehouse.replace(SESSION_CHANGES, changes.withColumn("batch_id", F.lit(batch_id)))
-    run_together(
-        warehouse.spark,
-        partial(warehouse.append, SESSION_UPDATES, unseen),
-        partial(_apply_changes, warehouse),
-    )
+    with cached(_dated_messages(updates)) as messages:
+        extents = _monthly_extents(messages)
+        if extents.pop(None, None):
+            unplaced = messages.where(F.col("sent_at").isNull())
+            rejects = unplaced.withColumn("reason", F.lit("date_out_of_range"))
+            warehouse.insert_missing(SESSION_REJECTS, rejects)
+        if not extents:
+            return
+        lowest_id = min(extent.lowest_id for extent in extents.values())
+        seen = warehouse.read(SESSION_UPDATES, extents).where(F.col("update_id") >= lowest_id)
+        unseen = messages.dropna(subset="sent_at").join(seen, "update_id", "left_anti")
+
+        if warehouse.read(SESSION_CHANGES).where(F.col("batch_id") == batch_id).isEmpty():
+            changes = session_changes(_near(warehouse, extents.values()), unseen)
+            warehouse.replace(SESSION_CHANGES, changes.withColumn("batch_id", F.lit(batch_id)))
+        run_together(
+            warehouse.spark,
+            partial(warehouse.append, SESSION_UPDATES, unseen),
+            partial(_apply_changes, warehouse),
+        )
 
 
 def session_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -57,55 +61,49 @@ def session_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
         slots.withColumn("is_new", F.lit(True))
     )
     session = Window.partitionBy("chat_id", "stretch_start")
-    absorbed = F.col("started_at") != F.col("stretch_start")
-    return (
+    changed = (
         with_stretch_start(spans, SESSION_PAUSE)
-        .withColumns(
-            {
-                "ended_at": F.max("ended_at").over(session),
-                "messages": F.sum("messages").over(session),
-                "done_marks": F.sum("done_marks").over(session),
-                "changed": F.bool_or("is_new").over(session),
-            }
-        )
-        .where(F.col("changed") & ~(absorbed & F.col("is_new")))
-        .select(*SESSIONS.columns, absorbed.alias("absorbed"))
-        .distinct()
+        .withColumn("changed", F.bool_or("is_new").over(session))
+        .where("changed")
     )
+    merged = changed.groupBy("chat_id", "stretch_start").agg(
+        F.max("ended_at"), F.sum("messages"), F.sum("done_marks"), F.lit(False)
+    )
+    absorbed = changed.where(~F.col("is_new")).select(*SESSIONS.columns)
+    return absorbed.withColumn("absorbed", F.lit(True)).union(merged)
 
 
-def _timed_messages(updates: DataFrame) -> DataFrame:
-    messages = landed_messages(updates).select(
-        "update_id",
-        "chat_id",
-        utc_time(F.col("sent")).alias("sent_at"),
-        is_marked_done(F.col("text")).alias("is_done"),
+def _dated_messages(updates: DataFrame) -> DataFrame:
+    dated = landed_messages(updates).dropna(subset="sent")
+    is_done = is_marked_done(F.col("text")).alias("is_done")
+    return (
+        dated.select("update_id", "chat_id", "sent", is_done)
+        .distinct()
+        .withColumn("sent_at", utc_time(F.col("sent")))
+        .withColumn("month_date", month_key(F.col("sent_at")))
     )
-    return messages.where(F.col("sent_at").isNotNull())
 
 
-def _yearly_extents(messages: DataFrame) -> list[Row]:
-    """The batch's range of ids and times, by year so that a stray old date does not stretch it."""
-    return (
-        messages.groupBy(F.year("sent_at"))
-        .agg(
-            F.min("update_id").alias("lowest_id"),
-            F.max("update_id").alias("highest_id"),
-            F.min("sent_at").alias("earliest"),
-            F.max("sent_at").alias("latest"),
-        )
-        .collect()
+def _monthly_extents(messages: DataFrame) -> dict[str | None, Row]:
+    """The batch's lowest id and its times, by month so that a stray date does not stretch them."""
+    extents = messages.groupBy("month_date").agg(
+        F.min("update_id").alias("lowest_id"),
+        F.min("sent_at").alias("earliest"),
+        F.max("sent_at").alias("latest"),
     )
+    return {extent.month_date: extent for extent in extents.collect()}
 
 
-def _near(sessions: DataFrame, extents: list[Row]) -> DataFrame:
-    """The sessions that a message within the extents could touch."""
+def _near(warehouse: Warehouse, extents: Collection[Row]) -> DataFrame:
+    """The sessions that a message within the extents could touch; they lie where they ended."""
+    first_month = month_of(min(extent.earliest for extent in extents) - SESSION_PAUSE)
+    months = [month for month in warehouse.periods(SESSIONS) if month >= first_month]
     reachable = [
         (F.col("ended_at") > utc_literal(extent.earliest - SESSION_PAUSE))
         & (F.col("started_at") < utc_literal(extent.latest + SESSION_PAUSE))
         for extent in extents
     ]
-    return sessions.where(reduce(operator.or_, reachable))
+    return warehouse.read(SESSIONS, months).where(reduce(operator.or_, reachable))
 
 
 def _apply_changes(warehouse: Warehouse) -> None:
