@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import utc_literal
-from daytally.operators.keyed import broadcast_if_few
+from daytally.operators.keyed import broadcast_if_few, lookup_join
 from daytally.session import materialize, run_together
 from daytally.sources.schema import PERIOD, Table
-from daytally.sources.tables import CHAT_DATA, HABIT_CHILDREN, HABITS
+from daytally.sources.tables import CHAT_DATA, HABIT_CHILDREN, HABITS, UNASSIGNED_TEXTS
 from daytally.sources.warehouse import Warehouse
 
+# The number of an `id` or `chat_id` field in JSON text.
+_NAMED_ID = r'"(?:chat_)?id"\s*:\s*"?(-?\d+)'
+
 
 class DanglingRowsError(RuntimeError):
     """Dropping some habits would leave fact or mart rows that refer to them."""
@@ -23,6 +26,9 @@ def purge_closed_chats(warehouse: Warehouse, chats: DataFrame, before: datetime)
 
     The habits go last. Until then they tell a repeated run which facts belong to these chats,
     and no row is ever left without its habit.
+
+    A rejected response or update that names such a chat keeps its row but loses its text. Copies in
+    the shared scratch folder are out of reach here: a purge is complete once those have expired.
     """
     left = chats.where(F.col("left_at") < utc_literal(before))
     closed = broadcast_if_few(materialize(left.select("chat_id"), "closed-chats"))
@@ -34,6 +40,8 @@ def purge_closed_chats(warehouse: Warehouse, chats: DataFrame, before: datetime)
 
     tables = [table for table in CHAT_DATA if table is not HABITS and warehouse.exists(table)]
     counts = run_together(warehouse.spark, *[partial(purge, table) for table in tables])
+    for table in filter(warehouse.exists, UNASSIGNED_TEXTS):
+        _redact(warehouse, table, closed)
     _require_no_children(warehouse, owned)
     removed = {table.name: count for table, count in zip(tables, counts, strict=True)}
     return {**removed, HABITS.name: purge(HABITS)}
@@ -50,6 +58,20 @@ def _rewrite_without(warehouse: Warehouse, table: Table, ids: DataFrame) -> int:
     return sum(per_period.values())
 
 
+def _redact(warehouse: Warehouse, table: Table, closed: DataFrame) -> None:
+    """The texts may be cut off or malformed, so they are searched for ids and not parsed."""
+    column, rows = UNASSIGNED_TEXTS[table], warehouse.read(table)
+    unassigned = F.col("chat_id").isNull() if "chat_id" in table.columns else F.lit(True)
+    digest = F.when(unassigned, F.sha2(column, 256)).alias("digest")
+    numbers = F.explode(F.array_distinct(F.regexp_extract_all(column, F.lit(_NAMED_ID))))
+    named = rows.where(unassigned).select(digest, numbers.alias("number"))
+    theirs = named.join(closed, F.col("number").try_cast("bigint") == F.col("chat_id"), "left_semi")
+    hits = theirs.select("digest", F.lit(True).alias("is_hit")).distinct()
+    if not hits.isEmpty():
+        marked = lookup_join(rows.select("*", digest), hits, ["digest"], table.key, "left")
+        warehouse.replace(table, marked.withColumn(column, F.nvl2("is_hit", F.lit(None), column)))
+
+
 def _require_no_children(warehouse: Warehouse, habit_ids: DataFrame) -> None:
     children = [warehouse.read(table).select("habit_id") for table in HABIT_CHILDREN]
     if not reduce(DataFrame.union, children).join(habit_ids, "habit_id", "left_semi").isEmpty():

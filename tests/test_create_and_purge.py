@@ -1,10 +1,11 @@
 """Importing tables and forgetting chats. All messages and addresses are made up."""
 
-from datetime import date, datetime
+import json
+from datetime import UTC, date, datetime
 from functools import partial
 
 from daytally import Snapshot
-from daytally.jobs.create import create_warehouse
+from daytally.jobs.create import create_warehouse, import_batches
 from daytally.jobs.daily import run_daily
 from daytally.jobs.monthly import run_month_end
 from daytally.jobs.purge import purge_closed_chats
@@ -85,6 +86,53 @@ def test_the_dump_of_a_single_user_is_imported_under_their_chat(spark, warehouse
     assert rows(warehouse.read(t.MONTHLY_PROGRESS)) == [("202603", 1, 2, NOW)]
 
 
+def test_absent_columns_take_their_defaults_once_and_given_nulls_stay(warehouse):
+    batches = {
+        t.RAW_EVENTS: [
+            frame(t.RAW_EVENTS, [("a", None, None, 1, "1")]),
+            frame("chat_id long, message_id string", [(1, "2"), (1, "3" * 101), (1, "4" * 101)]),
+        ],
+        t.HABITS: [frame(t.HABITS, [(1, 1)]), frame("habit_id long, chat_id long", [(2, 1)])],
+        t.MONTHLY_REPORT: [
+            frame(t.MONTHLY_REPORT, [("202603", 1)]),
+            frame("month_date string, habit_id long", [("202603", 2), ("202603", 9)]),
+        ],
+    }
+    import_batches(warehouse, batches, NOW)
+    raw = rows(warehouse.read(t.RAW_EVENTS), "message_id", "received_at", "raw_event_id")
+    assert [(*row[:2], len(row[2])) for row in raw] == [("1", None, 1), ("2", NOW, 36)]
+    assert rows(warehouse.read(t.HABITS), "habit_id", "is_active") == [(1, None), (2, True)]
+    assert rows(warehouse.read(t.MONTHLY_REPORT), "habit_id", "created_at") == [(1, None), (2, NOW)]
+    assert [warehouse.read(t.UNIMPORTED[table]).count() for table in batches] == [2, 0, 1]
+
+    imported = contents(warehouse)
+    import_batches(warehouse, batches)
+    assert contents(warehouse) == imported
+
+
+def test_files_without_an_arrival_time_get_the_current_one(spark, warehouse, tmp_path):
+    source = Snapshot(spark, write_tables(tmp_path / "in", dict.fromkeys(t.LAYERS[1:], ())))
+    frame("chat_id long, message_id string", [(1, "1")]).write.parquet(source.path(t.RAW_EVENTS))
+    began = datetime.now(UTC)
+    create_warehouse(warehouse, source)
+    received_at = warehouse.read(t.RAW_EVENTS).first().received_at.replace(tzinfo=UTC)
+    assert began <= received_at <= datetime.now(UTC)
+
+
+def test_a_purge_leaves_no_text_of_the_chat_in_any_table(warehouse):
+    closed, other = update(1, -701, 1, "my secret"), update(2, 701, 1, "still here")
+    refused = [json.dumps({"ok": False, "result": [one]}) for one in (closed, other)]
+    service = {"update_id": 3, "channel_post": closed["message"]}
+    # The last body is cut off on purpose.
+    run_daily(warehouse, responses([closed, other, service], *refused, refused[0][:-3]), NOW)
+    assert str(contents(warehouse)).count("my secret") == 5
+    purge_closed_chats(warehouse, frame(t.CHATS, [(-701, None, None, None, NOW)]), datetime.max)
+
+    left = contents(warehouse)
+    assert "my secret" not in str(left) and str(left).count("still here") == 3
+    assert len(left[t.REJECTED_RESPONSES.name]) == 3
+
+
 def test_every_written_table_with_a_chat_or_habit_is_purged():
     inputs = {t.BOT_UPDATES, t.STAGED_LOGS, t.HABIT_EDITS, t.CHATS}
     personal = {table for table in ALL_TABLES if {"chat_id", "habit_id"} & table.columns.keys()}
