@@ -35,19 +35,19 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def small_tables():
     """The sample tables of about ten chats."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
     """The sample tables of about eighty chats."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
     """The sample tables of about eight hundred chats."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,9 @@ def odd_tables(spark, tmp_path_factory):
 def empty_tables(spark, tmp_path_factory):
     """Every table, without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(seed=1), ()))
+
+
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
+import json
 import re
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -8,17 +10,20 @@ from pyspark.sql import functions as F
 
 from daytally import Snapshot
 from daytally.audits.messages import zone_shifts
+from daytally.jobs.extract import open_raw_rows, seal_finished_months
 from daytally.jobs.monthly import compare_with_year
-from daytally.operators import feed
-from daytally.operators.entries import screen_raw_rows
+from daytally.operators import feed, screening
+from daytally.operators.keyed import salted_join
 from daytally.operators.ordered import BlockedOrder
 from daytally.plans import audits, insights, messages, reports
 from daytally.plans.catalog import QUERIES
+from daytally.plans.equivalent_sql import equivalent_sql
 from daytally.session import cached, enable_skew_handling
-from daytally.sources import exports
+from daytally.sources import exports, publishing
 from daytally.sources import tables as t
+from daytally.sources.publishing import write_partitions
 from daytally.sources.warehouse import WorkingCopy
-from tests.support import rows, write_tables
+from tests.support import duck, in_order, rows, write_tables
 
 READ_ONLY_MODULES = {audits.__name__, insights.__name__, messages.__name__}
 # What these bring together is bounded: a few rows per month, one maximum, or one row per run.
@@ -116,10 +121,74 @@ def test_a_load_reads_only_the_keys_of_the_raw_log(spark, small_tables, plan_of)
     assert re.search("BroadcastHashJoin.*LeftSemi, BuildRight", before_the_shuffle)
 
 
-def test_the_habit_lookup_splits_a_flooding_chat(cluster, flooded_log):
-    habits = cluster.range(5000).selectExpr("id AS habit_id", "id AS chat_id", "'gym' AS name")
-    with cached(screen_raw_rows(flooded_log, habits)) as screened:
-        assert largest_share(screened) < 0.1
+def test_a_load_shuffles_only_the_sealed_ids_near_its_batch(cluster, small_tables, plan_of):
+    source = Snapshot(cluster, small_tables)
+    warehouse = WorkingCopy.of(source, [t.RAW_EVENTS])
+    seal_finished_months(warehouse, datetime(2026, 5, 1))
+    deliveries = feed.landed_deliveries(source.read(t.BOT_UPDATES))
+    older = warehouse.read(t.STORED_IDS)
+    plan = plan_of(feed.new_raw_rows(deliveries, open_raw_rows(warehouse), older, datetime.max))
+    above_the_scan, _ = re.split(r"FileScan parquet \[[^\]]*bits#", plan)
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan.rpartition("Exchange")[2])
+
+
+def test_the_habit_lookup_is_even_and_shuffles_only_the_payloads_of_rejects(
+    cluster, flooded_log, monkeypatch
+):
+    shuffled = []
+
+    def recording_join(joined, *how):
+        shuffled.extend(rows(joined, "chat_id") if "payload" in joined.columns else [])
+        return salted_join(joined, *how)
+
+    monkeypatch.setattr(screening, "salted_join", recording_join)
+    log = flooded_log.withColumn("payload", F.expr("if(chat_id = 4998, '{}', payload)"))
+    habits = cluster.range(-1, 4999).selectExpr("id AS habit_id", "id AS chat_id", "'gym' AS name")
+    cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", False)
+    try:
+        with screening.screened_rows(log, habits) as screened:
+            assert largest_share(screened) < 2 / 32
+            reasons = rows(screened.groupBy("reason").agg(F.count("*"), F.count("payload")))
+    finally:
+        cluster.conf.set("spark.sql.adaptive.skewJoin.enabled", True)
+    assert reasons == [("missing_dimension", 8, 8), ("non_message", 8, 8), (None, 59_984, 0)]
+    assert shuffled == [(4999,)] * 8
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_run",
+        "load_core_logs",
+        "load_named_run",
+        "monthly_report_run",
+        "quarantine_raw_events",
+        "rerun_failed_runs",
+        "stream_goal_reached",
+        "stream_lapse_alerts",
+    ],
+)
+def test_jobs_write_the_same_by_scalable_plans_when_no_table_is_small(
+    spark, odd_tables, plan_of, monkeypatch, name
+):
+    def recording_write(written, *how):
+        plans.append(plan_of(written))
+        write_partitions(written, *how)
+
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(publishing, "write_partitions", recording_write)
+    expected = in_order(duck(odd_tables).sql(equivalent_sql(name)).fetchall())
+    assert rows(QUERIES[name](session, odd_tables)) == expected
+    assert plans and not re.search("Python|CartesianProduct|NestedLoopJoin", "".join(plans))
+
+
+@pytest.mark.parametrize(("name", "month"), [("ytd_vs_current", "202601"), ("goal_pace", "202606")])
+def test_a_query_on_a_warehouse_prunes_its_partitions(spark, small_tables, plan_of, name, month):
+    copied = [t.HABITS, t.HABITS_LOGS, t.MONTHLY_REPORT]
+    result = QUERIES[name](spark, WorkingCopy.of(Snapshot(spark, small_tables), copied).root)
+    assert re.search(rf"PartitionFilters: \[[^\]]*period[^\]]*{month}", plan_of(result))
+    assert rows(result) == rows(QUERIES[name](spark, small_tables))
 
 
 def test_the_zone_lookup_gets_a_flooding_chat_as_counts(cluster, flooded_log, plan_of):
@@ -136,16 +205,19 @@ def test_a_blocked_order_spreads_a_flooding_chat(flooded_log):
         assert largest_share(ordered) < 0.1
 
 
-def test_a_statement_splits_only_a_huge_chat_over_files(cluster, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "HABITS_PER_PIECE", 100)
+def test_a_statement_is_one_sorted_run_in_even_files_with_an_index(cluster, tmp_path):
     tables = {
         t.HABITS: [(n, n // 6 if n % 3 else -1) for n in range(3000)],
         t.HABITS_LOGS: [(date(2026, 3, day), n) for n in range(3000) for day in (1, 2)],
     }
-    source = Snapshot(cluster, write_tables(tmp_path / "tables", tables))
-    exports.export_statement(source, "202603", str(tmp_path / "statement"))
-
-    written = exports.read_statement(cluster, str(tmp_path / "statement"))
-    files = written.groupBy("chat_id").agg(F.count_distinct("_metadata.file_name").alias("files"))
-    assert rows(files.where("files > 1"), "chat_id") == [(-1,)]
-    assert written.count() == 6000
+    source, folder = Snapshot(cluster, write_tables(tmp_path / "tables", tables)), tmp_path / "out"
+    exports.export_statement(source, "202603", str(folder))
+
+    files = {one.name: one.read_text().splitlines() for one in sorted(folder.glob("rows/*.json"))}
+    written = [(json.loads(line), name) for name, lines in files.items() for line in lines]
+    order = [[row[column] for column in exports.STATEMENT_ORDER] for row, _ in written]
+    assert len(order) == 6000 and order == sorted(order)
+    assert max(map(len, files.values())) < 2 * 6000 / 32
+    counted = Counter((row["chat_id"], name) for row, name in written)
+    index = rows(exports.read_statement_index(cluster, str(folder)))
+    assert index == sorted((*place, count) for place, count in counted.items())
