@@ -81,7 +81,9 @@ class Warehouse(Snapshot):
         """As in a snapshot, but the files of other periods are not even listed."""
         partitions = self.partitions(table, periods)
         paths = [path for period, path in partitions.items() if period not in skip]
-        return self._scan(table, paths) if paths else table.conform(self.spark.range(0)).limit(0)
+        if not paths:
+            return table.conform(self.spark.range(0)).where(F.lit(False))
+        return self._scan(table, paths)
 
     def periods(self, table: Table) -> list[str]:
         """The periods that a table has a partition for."""
