@@ -197,7 +197,8 @@ def _search_all(nodes: DataFrame, settings: SearchSettings) -> DataFrame:
     graphs = stored(placed.groupBy("length", "home").applyInArrow(_build, built), "graphs")
 
     task = ["length", "block", "shard"]
-    queries = placed.withColumns({"block": F.col("home"), "shard": each_below(shards)})
+    asking = placed.drop("digest")
+    queries = asking.withColumns({"block": F.col("home"), "shard": each_below(shards)})
     copies = graphs.withColumns({"block": each_below(shards), "shard": F.col("home")})
     return queries.groupBy(*task).cogroup(copies.groupBy(*task)).applyInArrow(search, _FINDINGS)
 
