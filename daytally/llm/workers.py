@@ -15,8 +15,8 @@ from pyspark.sql import SparkSession
 from daytally.session import scratch_folder
 from daytally.sources import folders
 
-SLICE_BYTES = 4 << 20
-SLICE_ITEMS = 1 << 20
+SLICE_BYTES = 2 << 20
+SLICE_ITEMS = 1 << 19
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -42,13 +42,17 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists of numbers into runs of a few megabytes; no value is ever cut."""
+    """Cut texts or lists of numbers into runs of a few megabytes; no value is ever cut.
+
+    Afterwards Arrow's free memory is handed back, since idle workers would otherwise keep it.
+    """
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     run = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
     run //= SLICE_ITEMS if is_list else SLICE_BYTES
     starts = np.flatnonzero(run_starts(run)).tolist()
-    return map(slice, starts, [*starts[1:], len(values)])
+    yield from map(slice, starts, [*starts[1:], len(values)])
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
