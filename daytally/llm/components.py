@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daytally.llm.frames import stored
 from daytally.llm.workers import list_values, prepare_workers
-from daytally.operators.keyed import salted_join
+from daytally.operators.keyed import lookup_join
 
 EDGES_AT_ONCE = 500_000
 
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pending = edges.select("node", F.array("root").alias("roots")).hint("rebalance", "node")
     while not _are_disjoint(stars := stored(_merge_locally(pending), "stars")):
         parents = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next"))
-        jumped = salted_join(stars, parents, ["root"], ["node"], "left")
+        jumped = lookup_join(stars, parents, ["root"], ["node"], "left")
         # A node has at most one root from each merge, and all of them must meet in the next.
         roots = F.collect_set(F.coalesce("next", "root")).alias("roots")
         pending = jumped.groupBy("node").agg(roots)

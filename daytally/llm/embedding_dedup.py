@@ -18,7 +18,7 @@ from daytally.llm.components import connected_components, spanning_stars
 from daytally.llm.frames import attach, row_key, stored, stored_with_ids
 from daytally.llm.hnsw import DEGREE, FLOATS_AT_ONCE, Graph
 from daytally.llm.workers import as_lists, list_values, offsets_of, prepare_workers
-from daytally.operators.keyed import salted_join
+from daytally.operators.keyed import lookup_join
 
 AUDIT_EVERY = 50
 AUDIT_PROBES = 200
@@ -58,7 +58,7 @@ def embedding_groups(vectors: DataFrame, settings: SearchSettings = SearchSettin
     beam, recall = findings.agg(F.max("beam"), F.min("recall")).first()
 
     keys = usable.select("key", "digest").distinct()
-    results = salted_join(keys, _node_results(nodes, findings), ["digest"], ["key"]).drop("digest")
+    results = lookup_join(keys, _node_results(nodes, findings), ["digest"], ["key"]).drop("digest")
 
     def columns(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["component_id"], F.col("vec_id"))
@@ -243,7 +243,7 @@ def _node_results(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     )
     placed = stored(placed, "placed")
     firsts = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    grouped = salted_join(placed, firsts, ["root"], ["node"])
+    grouped = lookup_join(placed, firsts, ["root"], ["node"])
     return grouped.select("digest", "n_links", "component_id")
 
 

@@ -21,7 +21,7 @@ from daytally.llm.set_families import family_links, family_members, sketches
 from daytally.llm.set_index import candidate_families
 from daytally.llm.shingles import shingle_sets
 from daytally.llm.workers import list_values, prepare_workers, slices
-from daytally.operators.keyed import salted_join
+from daytally.operators.keyed import lookup_join
 
 _DIGEST = ["high", "low"]
 
@@ -65,7 +65,7 @@ def _results(docs: DataFrame, width: int, percent: int, count_links: bool) -> Da
 
     groups = _class_results(classes, links)
     alone = F.col("first").isNull()
-    return salted_join(described, groups, _DIGEST, ["key"], "left").select(
+    return lookup_join(described, groups, _DIGEST, ["key"], "left").select(
         "key",
         F.col("size").alias("n_shingles"),
         F.when(alone, F.col("key.id")).otherwise(F.col("first.id")).alias("component_id"),
@@ -138,7 +138,7 @@ def _open_sets(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     sizes = members.select("set_id", "family", "size", F.size("removed").alias("n_removed"))
     at_least = F.coalesce("n_private", F.lit(0)) - F.col("n_removed")
     chosen = (
-        salted_join(sizes, private, ["family"], ["set_id"], "left")
+        lookup_join(sizes, private, ["family"], ["set_id"], "left")
         .where(at_least < prefix_length(F.col("size"), percent))
         .select("set_id", "family")
     )
@@ -158,7 +158,7 @@ def _class_results(classes: DataFrame, links: DataFrame) -> DataFrame:
     )
     placed = stored(placed, "placed")
     firsts = placed.groupBy("root").agg(_first_key().alias("first"))
-    return salted_join(placed, firsts, ["root"], ["node"]).select(*_DIGEST, "first", "n_links")
+    return lookup_join(placed, firsts, ["root"], ["node"]).select(*_DIGEST, "first", "n_links")
 
 
 def _first_key() -> Column:

@@ -27,7 +27,7 @@ from daytally.llm.cuckoo import CuckooFilter
 from daytally.llm.frames import attach, let, row_key, stored
 from daytally.llm.lines import count_of, lines_of, without_lines
 from daytally.llm.workers import prepare_workers, slices
-from daytally.operators.keyed import salted_join
+from daytally.operators.keyed import lookup_join
 from daytally.session import scratch_folder
 from daytally.sources import folders
 
@@ -130,7 +130,7 @@ class LineIndex:
         states = changes.withColumn("was_held", F.lit(False))
         if version:
             touched = changes.select(*_LINE).distinct()
-            history = salted_join(self._read("references"), touched, _LINE, ["doc_id"])
+            history = lookup_join(self._read("references"), touched, _LINE, ["doc_id"])
             earlier = F.when(F.col("version") < version, F.col("version"))
             states = (
                 history.unionByName(changes)
@@ -159,7 +159,7 @@ class LineIndex:
             .where(F.col("n_docs") > 1)
         )
         lost = (
-            salted_join(self._suspects(lines), owners, _LINE, ["key", "number"])
+            lookup_join(self._suspects(lines), owners, _LINE, ["key", "number"])
             .where(F.col("key.id") > F.col("owner"))
             .groupBy("key")
             .agg(F.sort_array(F.collect_set("number")).alias("numbers"))

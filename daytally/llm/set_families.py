@@ -19,7 +19,7 @@ from daytally.llm.components import spanning_stars
 from daytally.llm.frames import stored
 from daytally.llm.shingles import combined
 from daytally.llm.workers import as_lists, list_values
-from daytally.operators.keyed import salted_join
+from daytally.operators.keyed import lookup_join
 
 BANDS = 10
 BAND_WIDTH = 4
@@ -78,7 +78,7 @@ def family_members(sets: DataFrame, percent: int) -> DataFrame:
     bands = sets.select("set_id", F.explode("bands").alias("band"))
     firsts = bands.groupBy("band").agg(F.min("set_id").alias("pivot"), F.count("*").alias("sets"))
     proposals = (
-        salted_join(bands, firsts.where(F.col("sets") > 1), ["band"], ["set_id"])
+        lookup_join(bands, firsts.where(F.col("sets") > 1), ["band"], ["set_id"])
         .where(F.col("pivot") < F.col("set_id"))
         .groupBy("set_id")
         .agg(F.mode("pivot", deterministic=True).alias("pivot"))
@@ -89,7 +89,7 @@ def family_members(sets: DataFrame, percent: int) -> DataFrame:
         F.array_except("hashes", "base").alias("added"),
         F.array_except("base", "hashes").alias("removed"),
     )
-    paired = salted_join(followers, pivots, ["pivot"], ["set_id"])
+    paired = lookup_join(followers, pivots, ["pivot"], ["set_id"])
     shared, either = F.col("size") - F.size("added"), F.col("size") + F.size("removed")
     accepted = (
         with_costly_column(paired, "difference", difference)
@@ -123,7 +123,7 @@ def family_links(
     work = stored(work, "tile-pairs")
     for side, other in (("left", "right"), ("right", "left")):
         named = tiles.toDF(side, f"{side}_tile", f"{side}_members")
-        work = salted_join(work, named, [side, f"{side}_tile"], [other, f"{other}_tile"])
+        work = lookup_join(work, named, [side, f"{side}_tile"], [other, f"{other}_tile"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +167,7 @@ def _tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
     tile = F.when(F.col("near"), F.pmod(lot, near_tiles)).otherwise(far_tile)
     member = F.struct("set_id", "size", "copies", "added", "removed")
     tiles = (
-        salted_join(members, layout, ["family"], ["set_id"])
+        lookup_join(members, layout, ["family"], ["set_id"])
         .groupBy("family", tile.alias("tile"))
         .agg(F.collect_list(member).alias("members"))
     )
@@ -181,7 +181,7 @@ def _tile_pairs(sets: DataFrame, layout: DataFrame, candidates: DataFrame) -> Da
     across = candidates
     for side, other in (("left", "right"), ("right", "left")):
         named = pivots.toDF(side, f"{side}_tiles", f"{side}_set")
-        across = salted_join(across, named, [side], [other])
+        across = lookup_join(across, named, [side], [other])
     across = across.select(
         "left",
         "right",

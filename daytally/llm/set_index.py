@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.columns import each_below
 from daytally.llm.frames import stored
-from daytally.operators.keyed import salted_join
+from daytally.operators.keyed import lookup_join
 
 ENTRIES_PER_PART = 500
 MOST_PENDING_PAIRS = 200_000
@@ -70,7 +70,7 @@ def _prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     spread = shingles.groupBy("shingle").agg(F.count_distinct("family").alias("families"))
     common_first = Window.partitionBy("set_id").orderBy(F.desc("families"), "shingle")
     return (
-        salted_join(shingles, spread.where(F.col("families") > 1), ["shingle"], ["set_id"])
+        lookup_join(shingles, spread.where(F.col("families") > 1), ["shingle"], ["set_id"])
         .withColumn("rest", F.row_number().over(common_first).cast("long"))
         .where(100 * F.col("rest") >= percent * F.col("size"))
         .groupBy("shingle", "family", "size")
@@ -87,7 +87,7 @@ def _list_parts(entries: DataFrame) -> DataFrame:
     cells = F.array(F.array(own, other), F.array(other, own))
     entry = F.struct(*Entry._fields)
     return (
-        salted_join(entries, lengths.where("mixed"), ["shingle"], ["family", "size"])
+        lookup_join(entries, lengths.where("mixed"), ["shingle"], ["family", "size"])
         .withColumn("other", each_below(F.col("parts")))
         .select("*", F.posexplode(cells).alias("side", "cell"))
         .groupBy("shingle", "cell")
