@@ -53,8 +53,7 @@ def target_periods(edits: DataFrame) -> DataFrame:
     opens = before.isNull() | ~before["monthly_target"].eqNullSafe(target)
     return (
         order.with_previous(moments, "before", F.struct(target), keep=opens)
-        .transform(order.with_running_sum, "version", F.lit(1))
-        .transform(order.with_next, "valid_to", F.col("valid_from"))
+        .transform(order.with_running_sum, "version", F.lit(1), valid_to=F.col("valid_from"))
         .select(*HABIT_NAME, F.col("version").cast("int"), "valid_from", "valid_to", target)
     )
 

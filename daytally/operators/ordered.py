@@ -6,7 +6,7 @@ meet those of the key's other blocks. The results equal those of the plain windo
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,7 +25,6 @@ class BlockedOrder:
     key: Sequence[str]
     order: str
     block: Column
-    descending: bool = False
 
     @classmethod
     def by_id(cls, key: Sequence[str], order: str) -> "BlockedOrder":
@@ -55,19 +54,25 @@ class BlockedOrder:
             .drop(*_WORK_COLUMNS)
         )
 
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add column `name`: `value` on the key's row after, null on its last row."""
-        return replace(self, descending=not self.descending).with_previous(rows, name, value)
+    def with_running_sum(
+        self, rows: DataFrame, name: str, value: Column, **following: Column
+    ) -> DataFrame:
+        """Add column `name`: the sum of the non-null `value` over the key's rows so far.
 
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add column `name`: the sum of the non-null `value` over the key's rows so far."""
+        Each of `following` adds its value on the key's next row, at no further shuffle.
+        """
         so_far = self._within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
         carried = F.sum(F.when(F.col("_is_last"), F.col(name))).over(earlier)
         block_start = F.max("_carried").over(Window.partitionBy(*self.key, "_block"))
+        inside = {new: F.lead(of).over(self._within_block()) for new, of in following.items()}
+        across = {new: F.lead(of).over(self._across_blocks()) for new, of in following.items()}
+        is_last = F.col("_is_last")
+        after = {new: F.when(is_last, across[new]).otherwise(F.col(new)) for new in following}
         return (
             self._in_blocks(rows, name, F.sum(value).over(so_far))
-            .withColumn("_carried", F.when(_is_first(), carried))
+            .withColumns(inside)
+            .withColumns({"_carried": F.when(_is_first(), carried), **after})
             .withColumn(name, F.col(name) + F.coalesce(block_start, F.lit(0)))
             .drop("_carried", *_WORK_COLUMNS)
         )
@@ -83,17 +88,12 @@ class BlockedOrder:
         )
 
     def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.key, "_block").orderBy(self._sorted(self.order))
+        return Window.partitionBy(*self.key, "_block").orderBy(self.order)
 
     def _across_blocks(self) -> WindowSpec:
         """A key's edge rows share one partition, while inner rows stay with their block."""
         inner_block = F.when(~_is_edge(), F.col("_block"))
-        return Window.partitionBy(*self.key, inner_block).orderBy(
-            self._sorted("_block"), "_position"
-        )
-
-    def _sorted(self, column: str) -> Column:
-        return F.desc(column) if self.descending else F.asc(column)
+        return Window.partitionBy(*self.key, inner_block).orderBy("_block", "_position")
 
 
 def _is_first() -> Column:

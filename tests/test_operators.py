@@ -57,17 +57,14 @@ def test_blocked_order_equals_a_plain_window(spark, by):
     )
     order = BlockedOrder.by_id(["key"], by) if by == "id" else BlockedOrder.by_time(["key"], by)
     amount = F.col("amount")
-    blocked = (
-        order.with_previous(events, "before", F.nullif(amount, F.lit(0)))
-        .transform(order.with_next, "after", amount)
-        .transform(order.with_running_sum, "total", amount)
-    )
+    blocked = order.with_previous(events, "before", F.nullif(amount, F.lit(0)))
+    blocked = order.with_running_sum(blocked, "total", amount, after=amount)
     window = Window.partitionBy("key").orderBy(by)
     plain = events.select(
         "*",
         F.lag(F.nullif(amount, F.lit(0))).over(window).alias("before"),
-        F.lead(amount).over(window),
         F.sum(amount).over(window),
+        F.lead(amount).over(window),
     )
     assert rows(blocked) == rows(plain)
 
