@@ -11,12 +11,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it is not there."""
-    files, location = _resolve(spark, folder)
-    if not files.exists(location):
-        return []
-    return [status.getPath().getName() for status in files.listStatus(location)]
+def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly inside a folder that match a glob pattern; none if it is not there."""
+    return [status.getPath().getName() for status in _listing(spark, folder, pattern)]
 
 
 def any_file(spark: SparkSession, folder: str) -> str | None:
@@ -27,10 +24,8 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
 
 
 def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
-    """The bytes of each Parquet file directly inside an existing folder."""
-    files, location = _resolve(spark, folder)
-    is_data = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.parquet")
-    return [status.getLen() for status in files.listStatus(location, is_data)]
+    """The bytes of each Parquet file directly inside a folder."""
+    return [status.getLen() for status in _listing(spark, folder, "*.parquet")]
 
 
 def remove(spark: SparkSession, own_path: str) -> None:
@@ -47,6 +42,14 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def _listing(spark: SparkSession, folder: str, pattern: str):
+    files, location = _resolve(spark, folder)
+    if not files.exists(location):
+        return []
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return files.listStatus(location, matching)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,7 @@ removes its own backup; one that was left standing is put back by the table's ne
 import logging
 import secrets
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from daytally.sources.schema import PERIOD, Table
 _BACKUP = "_backup-"
 _COMPLETE = "_SUCCESS"
 _SETTLED = "_SETTLED"
+# One file of each period. File names are unique, so it shows whether the period was overwritten.
+FirstFiles = dict[str, str | None]
 
 log = logging.getLogger(__name__)
 
@@ -41,19 +43,18 @@ def write_partitions(rows: DataFrame, path: str, mode: str) -> None:
 
 
 class TableFolder:
-    """The folder of one table, as it was listed when this was made."""
+    """The folder of one table, with the backups that stood when this was made."""
 
     def __init__(self, spark: SparkSession, table: Table, path: str):
         self.spark, self.table, self.path = spark, table, path
-        self.names = folders.entries(spark, path)
-        begun = [f"{path}/{name}/rows" for name in self.names if name.startswith(_BACKUP)]
+        begun = [f"{path}/{name}/rows" for name in folders.entries(spark, path, f"{_BACKUP}*")]
         self.backups = [backup for backup in begun if self._stands(backup)]
 
     def partitions(self) -> dict[str, str]:
         """The folder to read each period from. Looking changes nothing."""
-        found = _periods_in(self.path, self.names)
+        found = self._live()
         for backup in self.backups:
-            found |= _periods_in(backup, folders.entries(self.spark, backup))
+            found |= self._periods_in(backup)
         return found
 
     def append(self, rows: DataFrame) -> None:
@@ -72,34 +73,31 @@ class TableFolder:
         `check` sees the new files while the old rows still count, and may refuse them by raising.
         """
         self._restore_standing()
-        old = {period: path for period, path in self._live().items() if _among(period, periods)}
-        with self._backup_of(old, periods):
-            self._replace(rows, old)
+        old = self._live(periods)
+        old_files = self._first_files(old)
+        with self._backup_of(old, old_files, periods) if old else nullcontext():
+            self._replace(rows, old_files)
             if check:
                 check(self._read(self.path, list(old.values())))
 
     @contextmanager
-    def _backup_of(self, old: dict[str, str], periods: Collection[str] | None) -> Iterator[None]:
-        if not old:
-            yield
-            return
+    def _backup_of(
+        self, old: dict[str, str], old_files: FirstFiles, periods: Collection[str] | None
+    ) -> Iterator[None]:
         own_folder = f"{self.path}/{_BACKUP}{secrets.token_hex(8)}"
-        backup, before = f"{own_folder}/rows", self._first_files(self._live())
+        backup = f"{own_folder}/rows"
         write_partitions(self._read(self.path, list(old.values())), backup, "errorifexists")
         try:
             yield
         except Exception:
-            live = self._live()
-            if self._first_files(live) != before:
-                changed = {period: path for period, path in live.items() if _among(period, periods)}
-                self._replace(self._read(backup, [backup]), changed)
+            if (files := self._first_files(self._live(periods))) != old_files:
+                self._replace(self._read(backup, [backup]), files)
             self._discard(own_folder)
             raise
         self._discard(own_folder)
 
-    def _replace(self, rows: DataFrame, old: dict[str, str]) -> None:
-        """Overwrite with `rows`, and empty the `old` partitions that they have no row for."""
-        old_files = self._first_files(old)
+    def _replace(self, rows: DataFrame, old_files: FirstFiles) -> None:
+        """Overwrite with `rows`. A period that still has its old file got none, and is emptied."""
         write_partitions(rows, self.path, "overwrite")
         emptied = [
             period
@@ -121,25 +119,20 @@ class TableFolder:
         folders.remove(self.spark, own_folder)
 
     def _stands(self, backup: str) -> bool:
-        marks = folders.entries(self.spark, backup)
+        marks = folders.entries(self.spark, backup, "_*")
         return _COMPLETE in marks and _SETTLED not in marks
 
-    def _live(self) -> dict[str, str]:
-        return _periods_in(self.path, folders.entries(self.spark, self.path))
+    def _live(self, periods: Collection[str] | None = None) -> dict[str, str]:
+        found = self._periods_in(self.path)
+        return {period: found[period] for period in found if periods is None or period in periods}
+
+    def _periods_in(self, folder: str) -> dict[str, str]:
+        names = folders.entries(self.spark, folder, f"{PERIOD}=*")
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
-    def _first_files(self, partitions: dict[str, str]) -> dict[str, str | None]:
+    def _first_files(self, partitions: dict[str, str]) -> FirstFiles:
         return {period: folders.any_file(self.spark, path) for period, path in partitions.items()}
 
     def _read(self, base: str, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.table.stored_ddl}, {PERIOD} string")
         return reader.option("basePath", base).parquet(*paths)
-
-
-def _periods_in(folder: str, names: Sequence[str]) -> dict[str, str]:
-    prefix = f"{PERIOD}="
-    named = [name for name in names if name.startswith(prefix)]
-    return {unquote(name.removeprefix(prefix)): f"{folder}/{name}" for name in named}
-
-
-def _among(period: str, periods: Collection[str] | None) -> bool:
-    return periods is None or period in periods

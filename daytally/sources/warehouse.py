@@ -52,8 +52,8 @@ class Snapshot:
         return (rows.where(~within(skip)) if skip else rows).drop(PERIOD)
 
     def read_as_given(self, table: Table) -> DataFrame:
-        """A table without those of its declared columns that its files lack."""
-        in_files = self.spark.read.parquet(self.path(table)).columns
+        """A table without those of its declared columns that all its files lack."""
+        in_files = self.spark.read.parquet(self.path(table), mergeSchema=True).columns
         return self.read(table).drop(*table.columns.keys() - set(in_files))
 
     def read_for_parsing(self, table: Table) -> DataFrame:
@@ -129,10 +129,9 @@ class Warehouse(Snapshot):
 
     def partitions(self, table: Table, periods: Periods = None) -> dict[str, str]:
         """The folder of each written period, or of those among `periods`."""
-        folder = self.folder(table)
-        if any(name.endswith(".parquet") for name in folder.names):
-            raise ValueError(f"{folder.path} has no periods; import it into a warehouse first")
-        found = folder.partitions()
+        found, root = self.folder(table).partitions(), self.path(table)
+        if not found and folders.entries(self.spark, root, "*.parquet"):
+            raise ValueError(f"{root} has no periods; import it into a warehouse first")
         return {period: found[period] for period in found if periods is None or period in periods}
 
     def _write(self, table: Table, rows: DataFrame, mode: str, *scope) -> None:
