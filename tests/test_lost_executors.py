@@ -30,7 +30,7 @@ def run_jobs(warehouse):
     read = warehouse.source.read
     load_habit_edits(warehouse, read(t.HABIT_EDITS))
     facts.load_staged_records(warehouse, read(t.STAGED_LOGS))
-    facts.rerun_runs(warehouse, read(t.JOB_RUNS))
+    facts.rerun_runs(warehouse, [run.run_id for run in read(t.JOB_RUNS).collect()])
     backfill_report(warehouse, MONTH_END_RUN)
     run_month_end(warehouse, read(t.POLL_RESPONSES), read(t.CHATS), MONTH_END_RUN)
 
