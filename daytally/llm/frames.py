@@ -6,10 +6,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.keyed import salted_join
+from daytally.operators.keyed import estimated_bytes, salted_join
 from daytally.session import materialize
 
 MOST_BROADCAST_ROWS = 100_000
+LEAST_DEALT_BYTES, MOST_DEALT_BYTES = 4 << 20, 64 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,6 +66,15 @@ def broadcast_if_short(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MOST_BROADCAST_ROWS else table
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal out a table of a few small files, which would else keep most cores idle."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    pays_off = LEAST_DEALT_BYTES < estimated_bytes(docs) < MOST_DEALT_BYTES
+    if pays_off and len(docs.inputFiles()) < cores:
+        return docs.repartition(cores, "doc_id")
+    return docs
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder, and let Spark free the shuffle files that made them."""
     settings = rows.sparkSession.conf

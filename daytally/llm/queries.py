@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm.embedding_dedup import embedding_groups
+from daytally.llm.frames import on_all_cores
 from daytally.llm.jaccard import jaccard_groups
 from daytally.llm.language_id import identify_documents, identify_pages
 from daytally.llm.language_model import train_language_model
@@ -22,7 +23,7 @@ RECORD_HEADER_BYTES = 8
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    return checked_ids(_table(spark, folder, "documents"))
+    return checked_ids(_costly_documents(spark, folder))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,14 +43,14 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether enough is left without its source's boilerplate."""
-    judged = apply_quality_rules(_table(spark, folder, "documents"))
+    judged = apply_quality_rules(_costly_documents(spark, folder))
     verdict = ["base_failed", "kept", "n_boilerplate_lines", "kept_share", "depleted"]
     return judged.select("doc_id", *STATISTICS, *verdict)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group and links at a Jaccard similarity of 0.85 over four-word shingles."""
-    docs = _table(spark, folder, "documents")
+    docs = _costly_documents(spark, folder)
     grouped = jaccard_groups(docs, width=4, percent=85, count_links=True)
     return grouped.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
 
@@ -90,7 +91,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and SentencePiece tokens, and whether these are more than 4096."""
-    counted = count_tokens(_table(spark, folder, "documents"))
+    counted = count_tokens(_costly_documents(spark, folder))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
@@ -110,5 +111,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _costly_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return on_all_cores(_table(spark, folder, "documents"))
+
+
 def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
