@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytally.llm import frames
 from daytally.llm.components import connected_components
 from tests.llm.support import components
-from tests.support import rows
+from tests.support import frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -30,12 +30,13 @@ def test_a_large_lookup_spreads_a_hot_key_and_changes_no_row(cluster, monkeypatc
     assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 6_000
 
 
-def test_components_of_long_chains_and_stars_over_many_partitions(cluster):
+def test_components_of_long_chains_and_stars_over_many_partitions(cluster, tmp_path):
     chance = Random(1)
     path = chance.sample(range(600), 600)
     links = [*zip(path, path[1:], strict=False), *((n, n + 1) for n in range(600, 900))]
     links += [(1_999, n) for n in range(1_000, 1_500)]
     links += [(chance.randrange(2_000, 2_500), chance.randrange(2_000, 2_500)) for _ in range(300)]
-    found = connected_components(cluster.createDataFrame(links, "node long, root long"))
+    frame("node long, root long", links).repartition(8).write.parquet(f"{tmp_path}/links")
+    found = connected_components(cluster.read.parquet(f"{tmp_path}/links"))
     expected = components(range(2_500), links)
     assert rows(found) == [(node, root) for node, root in expected.items() if node != root]

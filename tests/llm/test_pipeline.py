@@ -1,5 +1,8 @@
 """The corpus pipeline, stage by stage. The planted documents are made up."""
 
+from collections import Counter
+from math import sqrt
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +13,7 @@ from tests.llm.support import documents, with_clashing_columns
 from tests.support import rows
 
 FOREIGN, COPY, NEAR_COPY, QUOTING = range(9_000, 9_004)
+BLOCK_SIZE = 8
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +52,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, planted):
     assert all(row.n_chars == len(row.text) for row in cleaned.values())
     assert NEAR_COPY in cleaned.keys() - distinct.keys()
     assert {original["doc_id"], QUOTING} <= distinct.keys()
-    assert {distinct[doc_id].source for doc_id in distinct.keys() - mixed.keys()} == {"src7"}
+    sizes, drawn = (Counter(row.source for row in one.values()) for one in (distinct, mixed))
+    per_root = len(distinct) / sum(map(sqrt, sizes.values()))
+    for source, size in sizes.items():
+        assert abs(drawn[source] - min(size, round(per_root * sqrt(size)))) < BLOCK_SIZE
+    assert mixed.keys() < distinct.keys() and drawn["src7"] < 0.8 * sizes["src7"]
     assert encoded.keys() == mixed.keys() and all(row.round_trip for row in encoded.values())
 
 
