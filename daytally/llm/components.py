@@ -15,13 +15,14 @@ EDGES_AT_ONCE = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges (`node`, `root`) of longs, the smallest node of each component as `root`.
+    """For stored edges (`node`, `root`) of longs, the smallest node of each component as `root`.
 
     That node itself has no row. Every round merges the edges within each task into stars, and then
     moves each edge on to its root's root, so chains halve and a large group never meets in a task.
     """
     prepare_workers(edges.sparkSession)
-    pending = edges.select("node", F.array("root").alias("roots")).hint("rebalance", "node")
+    tasks = edges.count() // EDGES_AT_ONCE + 1
+    pending = edges.select("node", F.array("root").alias("roots")).coalesce(tasks)
     while not _are_disjoint(stars := stored(_merge_locally(pending), "stars")):
         parents = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next"))
         jumped = lookup_join(stars, parents, ["root"], ["node"], "left")

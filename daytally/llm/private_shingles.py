@@ -16,6 +16,7 @@ from daytally.llm.workers import list_values, run_starts, slices, text_bytes
 
 NOBODY = -1
 POSTINGS_PER_BUCKET = 1_000_000
+BUCKETS_PER_CORE = 8
 SetReader = Callable[[pa.RecordBatch], tuple[np.ndarray, pa.Array]]
 
 
@@ -33,7 +34,7 @@ def count_private(rows: DataFrame, read: SetReader, shingles: int, share: float)
     of rows however common it is.
     """
     highest = int(share * 2**64) - 2**63 - 1
-    least_buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least_buckets = BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     buckets = max(int(share * shingles) // POSTINGS_PER_BUCKET, least_buckets)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
