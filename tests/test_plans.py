@@ -26,8 +26,9 @@ from daytally.sources.warehouse import WorkingCopy
 from tests.support import duck, in_order, rows, write_tables
 
 READ_ONLY_MODULES = {audits.__name__, insights.__name__, messages.__name__}
-# What these bring together is bounded: a few rows per month, one maximum, or one row per run.
-MAY_BROADCAST = {"flooding_chats", "monthly_leaderboard"}
+# What these bring together is bounded: a fixed number of hot keys, a few rows per month, one
+# maximum, or one row per run.
+MAY_BROADCAST = {"approx_peer_percentile", "flooding_chats", "monthly_leaderboard"}
 MAY_USE_ONE_TASK = {"retention_cohorts", "run_offsets"}
 
 
