@@ -30,7 +30,8 @@ def test_a_large_lookup_spreads_a_hot_key_and_changes_no_row(cluster, monkeypatc
     assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 6_000
 
 
-def test_components_of_long_chains_and_stars_over_many_partitions(cluster, tmp_path):
+def test_components_of_long_chains_and_stars_over_many_partitions(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr("daytally.llm.components.EDGES_AT_ONCE", 200)
     chance = Random(1)
     path = chance.sample(range(600), 600)
     links = [*zip(path, path[1:], strict=False), *((n, n + 1) for n in range(600, 900))]
