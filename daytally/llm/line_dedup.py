@@ -35,6 +35,7 @@ LEAST_CHARS = 10
 LINES_PER_TASK = 250_000
 MOST_SHARDS = 1 << 20
 _LINE = ["high", "low"]
+_WHOLE = "whole"
 _TABLES = {
     "references": "high long, low long, doc_id long, held boolean, version long",
     "counts": "high long, low long, n_docs long, owner long, was_shared boolean, version long",
@@ -110,25 +111,38 @@ class LineIndex:
         """
         return self._clean(docs, _keyed_lines(docs, self.least_chars))
 
+    def compact(self) -> None:
+        """Merge all versions into one, without deleted references and with filters built anew.
+
+        No result changes. The earlier version folders are never read again, and may be cleared.
+        """
+        latest = self._read("references").groupBy(*_LINE, "doc_id").agg(_latest("held"))
+        self._add_version(latest.where("held"), is_whole=True)
+
     def _record(self, lines: DataFrame, held: bool) -> None:
-        version = len(self._versions())
-        target = f"{self.folder}/versions/{version:08}-{uuid.uuid4().hex}"
+        holders = lines.select(*_LINE, F.col("key.id").cast("long").alias("doc_id")).distinct()
+        self._add_version(holders.withColumn("held", F.lit(held)), is_whole=not self._versions())
+
+    def _add_version(self, changes: DataFrame, is_whole: bool) -> None:
+        """Write some references with what follows from them. A whole version builds on no other."""
+        version = max((int(name.split("-")[0]) + 1 for name in self._versions()), default=0)
+        kind = _WHOLE if is_whole else "change"
+        target = f"{self.folder}/versions/{version:08}-{uuid.uuid4().hex}-{kind}"
 
         def write(name: str, rows: DataFrame) -> DataFrame:
             path = f"{target}/{name}"
             rows.withColumn("version", F.lit(version).cast("long")).write.parquet(path)
             return self.spark.read.schema(_TABLES[name]).parquet(path)
 
-        holders = lines.select(*_LINE, F.col("key.id").cast("long").alias("doc_id")).distinct()
-        references = write("references", holders.withColumn("held", F.lit(held)))
-        counts = write("counts", self._counts_after(references, version))
-        write("filters", self._filters_after(counts))
+        references = write("references", changes)
+        counts = write("counts", self._counts_after(references, version, is_whole))
+        write("filters", self._filters_after(counts, is_whole))
         folders.write_new_file(self.spark, f"{target}/complete", b"")
 
-    def _counts_after(self, changes: DataFrame, version: int) -> DataFrame:
+    def _counts_after(self, changes: DataFrame, version: int, is_whole: bool) -> DataFrame:
         """The new counts of the keys that some changed references touch."""
         states = changes.withColumn("was_held", F.lit(False))
-        if version:
+        if not is_whole:
             touched = changes.select(*_LINE).distinct()
             history = lookup_join(self._read("references"), touched, _LINE, ["doc_id"])
             earlier = F.when(F.col("version") < version, F.col("version"))
@@ -143,11 +157,12 @@ class LineIndex:
             (F.count_if("was_held") > 1).alias("was_shared"),
         )
 
-    def _filters_after(self, counts: DataFrame) -> DataFrame:
+    def _filters_after(self, counts: DataFrame, is_whole: bool) -> DataFrame:
         """The new filters of the shards in which a key began or ceased to be shared."""
         flips = counts.where(F.col("was_shared") != (F.col("n_docs") > 1))
         by_shard = flips.select(self._shard(), "low", "was_shared").groupBy("shard")
-        return by_shard.cogroup(self._filters().groupBy("shard")).applyInArrow(
+        current = self._filters().where(F.lit(not is_whole))
+        return by_shard.cogroup(current.groupBy("shard")).applyInArrow(
             _update_filter, "shard long, tables array<binary>"
         )
 
@@ -185,13 +200,18 @@ class LineIndex:
         return F.pmod("high", F.lit(self.shards)).alias("shard")
 
     def _read(self, name: str) -> DataFrame:
-        paths = [f"{version}/{name}" for version in self._versions()]
+        paths = [f"{self.folder}/versions/{version}/{name}" for version in self._versions()]
         return self.spark.read.schema(_TABLES[name]).parquet(*paths)
 
     def _versions(self) -> list[str]:
-        parent = f"{self.folder}/versions"
-        begun = [f"{parent}/{name}" for name in folders.entries(self.spark, parent)]
-        return [path for path in begun if folders.exists(self.spark, f"{path}/complete")]
+        """The names of the complete versions, from the newest back to the last whole one."""
+        parent, found = f"{self.folder}/versions", []
+        for name in sorted(folders.entries(self.spark, parent), reverse=True):
+            if folders.exists(self.spark, f"{parent}/{name}/complete"):
+                found.append(name)
+                if name.endswith(_WHOLE):
+                    break
+        return found
 
 
 def _keyed_lines(docs: DataFrame, least_chars: int) -> DataFrame:

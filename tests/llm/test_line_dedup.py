@@ -1,5 +1,6 @@
 """Line deduplication and its filters. All lines are made up."""
 
+import shutil
 from random import Random
 
 import numpy as np
@@ -85,6 +86,28 @@ def test_an_index_follows_insertions_and_deletions(spark, tmp_path, monkeypatch)
         assert rows(cleaned, "doc_id", "text") == brute_force(current)
 
 
+def test_a_compacted_index_needs_no_earlier_version(spark, tmp_path):
+    texts = {doc_id: f"{FOOTER}\nline number {doc_id // 2}" for doc_id in range(8)}
+
+    def some(*ids):
+        return documents((doc_id, texts[doc_id]) for doc_id in ids)
+
+    index = LineIndex.create(spark, str(tmp_path / "index"), shards=2)
+    index.insert(some(*texts))
+    index.delete(some(0, 1, 4))
+    index.compact()
+    earlier = shutil.ignore_patterns("00000000-*", "00000001-*")
+    copy = shutil.copytree(tmp_path / "index", tmp_path / "copy", ignore=earlier)
+    (references,) = copy.glob("versions/*/references")
+    assert spark.read.parquet(str(references)).count() == 10
+
+    index = LineIndex.open(spark, str(copy))
+    index.delete(some(2))
+    index.insert(some(4))
+    present = {doc_id: texts[doc_id] for doc_id in range(3, 8)}
+    assert rows(index.clean(some(*present)), "doc_id", "text") == brute_force(present)
+
+
 def test_a_change_that_is_cut_off_has_no_effect(spark, tmp_path, monkeypatch):
     index = LineIndex.create(spark, str(tmp_path / "index"), shards=1)
     later = documents([(2, FOOTER), (3, FOOTER)])
