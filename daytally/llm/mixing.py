@@ -30,26 +30,32 @@ class Mixture:
     """Target `weights` by source in any unit, and the `length` of the mix in documents.
 
     All sources that are not named share the weight `rest`. None names the null source.
+    `measure` may name a column with each document's size, such as its tokens. Shares, length,
+    blocks and positions then count that instead of documents; a null size or one below 1 is 1.
     """
 
     weights: Mapping[str | None, float]
     length: int
     rest: float = 0
+    measure: str | None = None
 
     def __post_init__(self) -> None:
         if not all(0 <= value < inf for value in (*self.weights.values(), self.rest, self.length)):
             raise ValueError("weights and length must be finite and not negative")
 
 
-def tempered_mixture(docs: DataFrame, exponent: float = 0.5, max_epochs: int = 1) -> Mixture:
+def tempered_mixture(
+    docs: DataFrame, exponent: float = 0.5, max_epochs: int = 1, measure: str | None = None
+) -> Mixture:
     """Weights that follow each source's size to a power, so that large sources dominate less.
 
     No source is asked for more than `max_epochs` times its documents. The largest
     MOST_NAMED_SOURCES sources are named, and all others are pooled as one.
     """
-    counts = docs.groupBy(_source().alias("source")).count()
-    sizes = dict(counts.orderBy(F.desc("count"), "source").limit(MOST_NAMED_SOURCES).collect())
-    total = docs.count()
+    amount = F.sum(_size(measure)).alias("amount")
+    amounts = docs.groupBy(_source().alias("source")).agg(amount)
+    sizes = dict(amounts.orderBy(F.desc("amount"), "source").limit(MOST_NAMED_SOURCES).collect())
+    total = docs.agg(amount).first()[0] or 0
     rest = total - sum(sizes.values())
     scale = total / (sum(size**exponent for size in (*sizes.values(), rest) if size) or 1)
 
@@ -57,7 +63,7 @@ def tempered_mixture(docs: DataFrame, exponent: float = 0.5, max_epochs: int = 1
         return min(max_epochs * size, max(1, round(scale * size**exponent)))
 
     quotas = {source: quota(size) for source, size in sizes.items()}
-    return Mixture(quotas, sum(quotas.values()) + quota(rest), quota(rest))
+    return Mixture(quotas, sum(quotas.values()) + quota(rest), quota(rest), measure)
 
 
 def mix_sources(
@@ -74,7 +80,8 @@ def mix_sources(
     `position`, and `in_mix`: whether that position is below the mixture's length. A source that
     runs out starts over, which adds rows with a higher `epoch`; after `max_epochs` its positions
     stay empty. Weights that would need more than LONGEST_PERIOD slots are rounded, and `weight` is
-    the share that is kept to. Equal deadlines go by source name.
+    the share that is kept to. Equal deadlines go by source name. With a `measure`, these are the
+    values of a document's first unit, and its other units fill its source's next positions.
 
     A named source without documents gives up its weight. Documents of a source without weight
     come back once, with nulls and `in_mix` false. Null keys are values like any other, repeated
@@ -88,8 +95,11 @@ def mix_sources(
 
     sources = sorted(mixture.weights, key=lambda source: (source is None, source))
     streamed = _with_stream(docs, stream, sources)
-    counted = dict(streamed.groupBy(stream).count().collect())
-    sizes = [counted.get(number, 0) for number in range(len(sources) + 1)]
+    width = _size(mixture.measure)
+    tallies = streamed.groupBy(stream).agg(F.sum(width), F.count("*")).collect()
+    amounts = {number: amount for number, amount, _ in tallies}
+    total = sum(count for _, _, count in tallies)
+    sizes = [amounts.get(number, 0) for number in range(len(sources) + 1)]
     wanted = [*(mixture.weights[source] for source in sources), mixture.rest]
     shares = whole_shares([weight * bool(size) for weight, size in zip(wanted, sizes, strict=True)])
     period = max(sum(shares), 1)
@@ -112,7 +122,7 @@ def mix_sources(
     }
     schedule = _schedule_table(spark, shares).toDF(stream, turn, offset)
     return (
-        with_row_numbers(streamed, rank, [F.lit(seed), *key], sum(sizes), within=[stream])
+        with_row_numbers(streamed, rank, [F.lit(seed), *key], total, [stream], width)
         .withColumn(epoch, F.explode(F.lit(list(range(max_epochs)))))
         .withColumn(turn, block % share)
         .join(F.broadcast(schedule), [stream, turn], "left")
@@ -178,5 +188,9 @@ def _schedule_table(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def _size(measure: str | None) -> Column:
+    return F.greatest(F.col(measure).cast("long"), F.lit(1)) if measure else F.lit(1)
+
+
 def _source() -> Column:
     return F.col("source").cast("string")

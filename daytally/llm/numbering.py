@@ -17,22 +17,26 @@ def with_row_numbers(
     key: Sequence[str | Column],
     total: int,
     within: Sequence[str] = (),
+    width: Column | int = 1,
 ) -> DataFrame:
     """Add column `name`: 0, 1, 2, ... in each group `within`, in order of a 128-bit hash of `key`.
 
     The hash space is cut into ranges, which are even however the keys and groups are skewed. Each
     range is numbered by itself and shifted by the rows of the ranges before it. `total`, the number
-    of rows, only sizes the ranges. Rows with equal keys are interchangeable neighbours.
+    of rows, only sizes the ranges. Rows with equal keys are interchangeable neighbours. A row takes
+    up `width` numbers, at least one, and is given the first of them.
     """
-    first, second, span, start = (unused_name(rows, stem) for stem in ("a", "b", "span", "start"))
+    work = [unused_name(rows, stem) for stem in ("a", "b", "span", "start", "taken")]
+    first, second, span, start, taken = work
     bits = max(LEAST_RANGE_BITS, (total // ROWS_PER_RANGE).bit_length())
     hashed = rows.withColumns({first: F.xxhash64(*key), second: F.xxhash64(F.lit(1), *key)})
-    ranged = hashed.withColumn(span, F.shiftright(first, 64 - bits))
+    ranged = hashed.withColumns({span: F.shiftright(first, 64 - bits), taken: F.lit(width)})
 
     earlier = Window.partitionBy(*within).orderBy(span).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranged.groupBy(*within, span).agg(F.count("*").alias(start))
+    sizes = ranged.groupBy(*within, span).agg(F.sum(taken).alias(start))
     starts = sizes.withColumn(start, F.coalesce(F.sum(start).over(earlier), F.lit(0)))
 
-    inside = F.row_number().over(Window.partitionBy(*within, span).orderBy(first, second))
-    numbered = ranged.join(starts, [*within, span]).withColumn(name, F.col(start) + inside - 1)
-    return numbered.drop(first, second, span, start)
+    in_range = Window.partitionBy(*within, span).orderBy(first, second, taken)
+    so_far = F.sum(taken).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    number = F.col(start) + so_far - F.col(taken)
+    return ranged.join(starts, [*within, span]).withColumn(name, number).drop(*work)

@@ -70,6 +70,27 @@ def test_tempering_damps_large_sources_and_pools_those_beyond_the_named(spark, m
     assert rows(chosen) == [("a", 300), ("b", 100), ("c", 16), ("d", 9)]
 
 
+def test_a_mix_by_size_packs_documents_without_gaps_at_the_target_weights(spark):
+    sizes = [("books", 40 + number % 9) for number in range(30)]
+    sizes += [("posts", size) for size in [None, 0, -3, 2, 5] * 90]
+    docs = documents((number, "text", None, *own) for number, own in enumerate(sizes))
+    mixture = Mixture({"books": 3, "posts": 2}, length=2_000, measure="n_chars")
+    found = mix_sources(docs, mixture, block_size=16).collect()
+
+    slots = [("books", "posts")[stream] for stream, _ in pfair_period([3, 2])] * 40
+    owners = [source for source in slots for _ in range(16)]
+    assert largest_lag(owners, {"books": 0.6, "posts": 0.4}) < 16
+    for source in mixture.weights:
+        free = [position for position, owner in enumerate(owners) if owner == source]
+        own = sorted((row.position, row.n_chars) for row in found if row.source == source)
+        for position, size in own:
+            assert position == free[0]
+            del free[: max(size or 1, 1)]
+    assert len(found) == len(sizes)
+    natural = tempered_mixture(docs, exponent=1, measure="n_chars")
+    assert natural == Mixture({"books": 1_311, "posts": 900}, 2_211, measure="n_chars")
+
+
 def test_odd_rows_each_get_a_position(spark):
     docs = documents([(1, "same"), (1, "same"), (None, None), (2, ""), (3, "long " * 200_000)])
     docs = with_clashing_columns(docs, "position", "epoch", "block")
