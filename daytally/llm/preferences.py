@@ -45,19 +45,25 @@ def format_preferences(
     Different rows with one number go by role and text, and are shared only if all of them are.
     Other columns are ignored, and empty tables give an empty result.
     """
-    turns = _turns(chosen, 0).union(_turns(rejected, 1))
-    entry = F.struct("turn", "role", "text")
-    gathered = turns.groupBy("place").agg(
-        *(
-            F.sort_array(F.collect_set(F.when(F.col("side") == index, entry))).alias(side)
-            for index, side in enumerate(SIDES)
-        )
+    chosen, rejected = (
+        rows.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for rows, side in zip((chosen, rejected), SIDES, strict=True)
     )
+    return format_sided_turns(chosen.union(rejected), template)
+
+
+def format_sided_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """`format_preferences` for one table, whose `side` is `chosen` or `rejected`.
+
+    Turns of a null or other side belong to neither. Where both sides of a pair lie in one file,
+    they are shuffled in one row, in which their shared turns compress to one copy.
+    """
+    gathered = _gathered(turns)
 
     def is_shared(turn: Column) -> Column:
         return F.col("fork").isNull() | (turn["turn"] < F.col("fork"))
 
-    parts = gathered.join(_forks(turns, template), "place")
+    parts = gathered.join(_forks(gathered, template), "place")
     for side in SIDES:
         parts = with_costly_column(parts, f"{side}_rest", F.filter(side, lambda t: ~is_shared(t)))
     prompt = F.filter("chosen", is_shared)
@@ -71,39 +77,43 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, side: int) -> DataFrame:
+def _gathered(turns: DataFrame) -> DataFrame:
+    """One row for each part of a pair: its `place`, and each side's distinct turns in order."""
     number = F.col("turn").cast("long")
     part = F.shiftright(F.greatest(number, F.lit(0)), TURNS_PER_PART_BITS)
-    return rows.select(
-        F.struct("conv_id", part.alias("part")).alias("place"),
-        F.lit(side).alias("side"),
+    entry = F.struct(
         F.coalesce(number, F.lit(_BEFORE_ALL)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    of_side = {side: F.collect_set(F.when(F.col("side") == side, entry)) for side in SIDES}
+    parts = turns.groupBy(F.struct("conv_id", part.alias("part")).alias("place"))
+    return parts.agg(*(F.sort_array(own).alias(side) for side, own in of_side.items()))
 
 
-def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+def _forks(gathered: DataFrame, template: ChatTemplate) -> DataFrame:
     """For each part, its pair's `status` and `fork`: the first turn that the sides do not share."""
-    written = F.concat_ws(" ", "role", "text")
-    is_marked = written.contains(template.start) | written.contains(template.end)
-    on_side = {side: F.bool_or(F.col("side") == index) for index, side in enumerate(SIDES)}
-    compared = turns.groupBy("place", "turn", "role", F.sha2("text", 256)).agg(
-        F.bool_or(is_marked).alias("marked"),
-        *(found.alias(side) for side, found in on_side.items()),
-    )
 
-    is_trained = F.col("role") == template.trained_role
-    is_unshared = F.col("chosen") != F.col("rejected")
-    lowest = {"first": F.col("turn"), "fork": F.when(is_unshared, F.col("turn"))}
+    def differing(left: Column, right: Column) -> Column:
+        return F.when(~left.eqNullSafe(right), F.least(left["turn"], right["turn"]))
+
+    def trained(turn: Column) -> Column:
+        return F.when(turn["role"] == template.trained_role, turn["turn"])
+
+    def is_marked(turn: Column) -> Column:
+        written = F.concat_ws(" ", turn["role"], turn["text"])
+        return written.contains(template.start) | written.contains(template.end)
+
+    lowest = {
+        "first": F.least(*(F.get(side, 0)["turn"] for side in SIDES)),
+        "fork": F.array_min(F.zip_with(*SIDES, differing)),
+    }
     highest = {
-        **{name: F.col(name) for name in ("marked", *SIDES)},
-        **{f"{side}_trained": F.when(is_trained & F.col(side), F.col("turn")) for side in SIDES},
+        "marked": F.exists(F.concat(*SIDES), is_marked),
+        **{side: F.size(side) > 0 for side in SIDES},
+        **{f"{side}_trained": F.array_max(F.transform(side, trained)) for side in SIDES},
     }
-    parts = compared.groupBy("place").agg(
-        *(F.min(value).alias(name) for name, value in lowest.items()),
-        *(F.max(value).alias(name) for name, value in highest.items()),
-    )
+    parts = gathered.select("place", *(own.alias(name) for name, own in (lowest | highest).items()))
     pair = Window.partitionBy("place.conv_id")
     pairs = parts.select(
         "place",

@@ -4,8 +4,8 @@ from itertools import groupby
 from os.path import commonprefix
 from random import Random
 
-from daytally.llm.preferences import SIDES, ChatTemplate, format_preferences
-from tests.llm.support import with_clashing_columns
+from daytally.llm.preferences import SIDES, ChatTemplate, format_preferences, format_sided_turns
+from tests.llm.support import picked, with_clashing_columns
 from tests.support import frame, rows
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -66,5 +66,17 @@ def test_odd_rows_and_every_status(spark):
     ]
 
 
+def test_one_table_of_both_sides_is_read_and_shuffled_once(spark, tmp_path):
+    turns = [(1, 0, "user", "q", side) for side in SIDES]
+    turns += [(1, 1, "assistant", str(side), side) for side in (*SIDES, "draft", None)]
+    frame(f"{TURNS}, side string", turns).write.parquet(f"{tmp_path}/turns")
+    found = format_sided_turns(spark.read.parquet(f"{tmp_path}/turns"), SHORT)
+    assert picked(found.collect(), "status", "prompt", "chosen", "rejected") == [
+        ("ok", "[user:q] ", "[assistant:chosen] ", "[assistant:rejected] ")
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_no_turns(spark):
     assert format_preferences(frame(TURNS, []), frame(TURNS, [])).collect() == []
