@@ -162,9 +162,12 @@ def export_statement(warehouse: Warehouse, month: str, to: str) -> None:
     exports.export_statement(warehouse, month, to)
 
 
-def export_pages(warehouse: Warehouse, month: str, to: str) -> None:
-    """Write a month's reports as one HTML file per chat into a new folder."""
-    exports.export_pages(warehouse, month, to)
+def export_pages(warehouse: Warehouse, month: str, to: str, chat_id: int | None = None) -> None:
+    """Write a month's reports as JSON lines, or one chat's as an HTML file, into a new folder."""
+    if chat_id is None:
+        exports.export_pages(warehouse, month, to)
+    else:
+        exports.export_page(warehouse, month, chat_id, to)
 
 
 def export_mails(warehouse: Warehouse, month: str, to: str, sender: str) -> None:

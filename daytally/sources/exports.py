@@ -1,5 +1,6 @@
 """Text files for people outside the warehouse. An export never writes over an existing folder."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,18 +36,8 @@ def export_statement(tables: Snapshot, month: str, folder: str) -> None:
     run sorted by chat, habit and day. So every chat's rows follow one another, in one file or in
     neighbouring ones, and `index` lists the files of each chat.
     """
-    ordered = (
-        tables.read(HABITS_LOGS, [month])
-        .join(tables.read(HABITS), "habit_id")
-        .repartitionByRange(*STATEMENT_ORDER)
-        .sortWithinPartitions(*STATEMENT_ORDER)
-    )
-    statement = STATEMENT.conform(ordered)
-    statement.write.json(f"{folder}/rows", encoding="UTF-8", ignoreNullFields=False)
-
-    written = read_statement(tables.spark, folder)
-    in_file = written.groupBy("chat_id", F.col("_metadata.file_name").alias("file"))
-    in_file.agg(F.count("*").alias("row_count")).write.json(f"{folder}/index")
+    facts = tables.read(HABITS_LOGS, [month]).join(tables.read(HABITS), "habit_id")
+    _export_by_chat(STATEMENT.conform(facts), STATEMENT_ORDER, folder)
 
 
 def read_statement(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,11 +51,26 @@ def read_statement_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_pages(tables: Snapshot, month: str, folder: str) -> None:
-    """Write each chat's stored report of `month` as one UTF-8 file in `chat_id=<id>/`."""
+    """Write a month's reports as JSON lines (`chat_id`, `html`), laid out like a statement."""
     pages = tables.read(REPORT_DOCUMENTS, [month]).select("chat_id", "html")
-    pages.write.partitionBy("chat_id").text(folder)
+    _export_by_chat(pages, ["chat_id"], folder)
+
+
+def export_page(tables: Snapshot, month: str, chat_id: int, folder: str) -> None:
+    """Write one chat's report as a single UTF-8 file of HTML, which is empty if it has none."""
+    page = tables.read(REPORT_DOCUMENTS, [month]).where(F.col("chat_id") == chat_id)
+    page.select("html").repartition(1).write.text(folder)
 
 
 def export_mails(tables: Snapshot, month: str, folder: str, sender: str, now: datetime) -> None:
     """Write a month's outbox as JSON lines, each with a recipient and a whole MIME message."""
     mime_messages(tables.read(OUTBOX, [month]), sender, now).write.json(folder)
+
+
+def _export_by_chat(rows: DataFrame, order: Sequence[str], folder: str) -> None:
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.json(f"{folder}/rows", encoding="UTF-8", ignoreNullFields=False)
+
+    written = rows.sparkSession.read.json(f"{folder}/rows", schema=rows.schema, mode="FAILFAST")
+    in_file = written.groupBy("chat_id", F.col("_metadata.file_name").alias("file"))
+    in_file.agg(F.count("*").alias("row_count")).write.json(f"{folder}/index")

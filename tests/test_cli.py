@@ -46,14 +46,17 @@ def test_a_month_from_import_to_purge(spark, run, tmp_path, capsys):
     run("monthly --warehouse ~/w --inputs ~/in --as-of 2026-04-01T05:00")
     run("export-statement --warehouse ~/w --month 202603 --to ~/statement")
     run("export-pages --warehouse ~/w --month 202603 --to ~/pages")
+    run("export-pages --warehouse ~/w --month 202603 --to ~/page --chat-id 7")
     run("export-mails --warehouse ~/w --month 202603 --to ~/mails --sender bot@example.test")
 
     warehouse = Warehouse(spark, tmp_path / "w")
     days = rows(warehouse.read(t.HABITS_LOGS), "date", "value")
     assert days == [(date(2026, 3, 10), 1), (date(2026, 3, 12), 1)]
     assert "unchanged" in capsys.readouterr().out
-    (page,) = (tmp_path / "pages/chat_id=7").glob("part-*")
-    assert "50.0%" in page.read_text("utf-8")
+    (page,) = (tmp_path / "page").glob("part-*")
+    assert "50.0%" in (html := page.read_text("utf-8").removesuffix("\n"))
+    assert rows(spark.read.json(f"{tmp_path}/pages/rows")) == [(7, html)]
+    assert rows(spark.read.json(f"{tmp_path}/pages/index"), "chat_id", "row_count") == [(7, 1)]
     assert rows(spark.read.json(f"{tmp_path}/mails"), "recipient") == [("ana@example.test",)]
     assert spark.read.json(f"{tmp_path}/statement/rows").count() == 2
 
