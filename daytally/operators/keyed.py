@@ -137,6 +137,24 @@ def merge(
     return side_by_side(stored, incoming, key).select(*key, *merged)
 
 
+def merge_batch(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    update: Sequence[str] | None = None,
+    when: Column | None = None,
+) -> DataFrame:
+    """The rows of `merge`. If `incoming` counts few, only the stored rows it touches are shuffled.
+
+    Both sides are read more than once, so `incoming` should be cached.
+    """
+    if incoming.count() > MOST_BROADCAST_KEYS:
+        return merge(stored, incoming, key, update, when)
+    keys = F.broadcast(incoming.select(*key))
+    touched, others = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
+    return merge(touched, incoming, key, update, when).unionByName(others)
+
+
 def _filter_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     known = other.select([F.col(name).alias(f"known_{name}") for name in key])
     return rows.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key], how)

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.operators.keyed import merge, without_keys
-from daytally.session import enable_skew_handling, run_together, scratch_folder, spread
+from daytally.operators.keyed import fits_broadcast, merge, merge_batch, without_keys
+from daytally.session import cached, enable_skew_handling, run_together, scratch_folder, spread
 from daytally.sources import folders
 from daytally.sources.publishing import TableFolder
 from daytally.sources.schema import FILLER, PERIOD, Table
@@ -107,12 +107,17 @@ class Warehouse(Snapshot):
     ) -> None:
         """Add or update rows by key, rewriting only `periods`, which must cover all `rows`.
 
-        `rows` has each key once. `update` and `when` are those of `keyed.merge`.
+        `rows` has each key once. `update` and `when` are those of `keyed.merge`. A small batch does
+        not make large periods go through a shuffle.
         """
         if periods is not None and not periods:
             return
-        merged = merge(self.read(table, periods), table.conform(rows), table.key, update, when)
-        self.replace(table, merged, periods)
+        stored, incoming = self.read(table, periods), table.conform(rows)
+        if fits_broadcast(stored):
+            self.replace(table, merge(stored, incoming, table.key, update, when), periods)
+            return
+        with cached(incoming):
+            self.replace(table, merge_batch(stored, incoming, table.key, update, when), periods)
 
     def replace(
         self,

@@ -13,7 +13,7 @@ from daytally.audits.messages import zone_shifts
 from daytally.jobs.extract import open_raw_rows, seal_finished_months
 from daytally.jobs.monthly import compare_with_year
 from daytally.operators import feed, screening
-from daytally.operators.keyed import salted_join
+from daytally.operators.keyed import merge, merge_batch, salted_join
 from daytally.operators.ordered import BlockedOrder
 from daytally.plans import audits, insights, messages, reports
 from daytally.plans.catalog import QUERIES
@@ -133,6 +133,17 @@ def test_a_load_shuffles_only_the_sealed_ids_near_its_batch(cluster, small_table
     assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan.rpartition("Exchange")[2])
 
 
+def test_a_small_upsert_shuffles_only_the_stored_rows_it_touches(cluster, plan_of):
+    stored = cluster.range(5000).selectExpr("nullif(id, 0) AS k", "id AS value")
+    batch = cluster.sql("FROM VALUES (7L, 8L), (9L, 1L), (-1L, 2L), (NULL, 3L) AS t(k, value)")
+    policy = (["k"], None, F.col("new.value") > F.col("old.value"))
+    merged = merge_batch(stored, batch, *policy)
+    above_touched, above_others, _ = plan_of(merged).split("Range (0, 5000")
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_touched.rpartition("Exchange")[2])
+    assert re.search("BroadcastHashJoin.*LeftAnti", above_others.rpartition("Exchange")[2])
+    assert rows(merged) == rows(merge(stored, batch, *policy))
+
+
 def test_the_habit_lookup_is_even_and_shuffles_only_the_payloads_of_rejects(
     cluster, flooded_log, monkeypatch
 ):
