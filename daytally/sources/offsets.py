@@ -19,7 +19,8 @@ def saved_offset(warehouse: Warehouse, stage: str) -> int | None:
     if not warehouse.exists(OFFSETS):
         return None
     saved = warehouse.read(OFFSETS).where(F.col("stage") == stage)
-    return saved.agg(F.max("next_offset")).first()[0]
+    highest = saved.orderBy(F.desc("next_offset")).first()
+    return highest.next_offset if highest else None
 
 
 def save_offset(warehouse: Warehouse, stage: str, offset: int) -> None:
