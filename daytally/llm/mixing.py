@@ -4,43 +4,60 @@ Each source is shuffled and cut into blocks. Block k of a source of weight w is
 floor(k / w) and due at slot ceil((k + 1) / w); each slot takes the released block that is due
 first. After t slots the source then has had more than w * t - 1 and fewer than w * t + 1 blocks
 (Baruah et al., "Proportionate Progress", 1996). With whole-number weights the schedule repeats, so
-one period is worked out from the weights alone and every row's slot follows by arithmetic.
+tasks work out ranges of at most one period, and every row's slot follows by arithmetic.
 """
 
 import heapq
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
-from math import inf, lcm
+from itertools import islice
+from math import ceil, fsum, inf, lcm
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from daytally.llm.frames import quotient, unused_name
+from daytally.llm.frames import lookup, quotient, stored, unused_name
 from daytally.llm.numbering import with_row_numbers
+from daytally.llm.pfair import pfair_slots
+from daytally.llm.workers import prepare_workers
 
 LONGEST_PERIOD = 100_000
-MOST_NAMED_SOURCES = 1_000
+LEAST_SLOTS_PER_TASK = 1 << 16
+TASKS_PER_WINDOW = 64
+SLOTS_PER_BATCH = 1 << 14
+SHARE_DIGITS = 38
+# Stream names sort as equal deadlines are settled: by source, then the null source, then the rest.
+_NAMED, _NULL, _REST = "0", "1", "2"
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Target `weights` by source in any unit, and the `length` of the mix in documents.
 
+    `weights` is a mapping, or a table with one row per `source` and its whole-number `weight`.
     All sources that are not named share the weight `rest`. None names the null source.
     `measure` may name a column with each document's size, such as its tokens. Shares, length,
     blocks and positions then count that instead of documents; a null size or one below 1 is 1.
     """
 
-    weights: Mapping[str | None, float]
+    weights: Mapping[str | None, float] | DataFrame
     length: int
     rest: float = 0
     measure: str | None = None
 
     def __post_init__(self) -> None:
-        if not all(0 <= value < inf for value in (*self.weights.values(), self.rest, self.length)):
+        if isinstance(self.weights, DataFrame):
+            if not isinstance(self.weights.schema["weight"].dataType, IntegralType):
+                raise ValueError("the weights in a table must be whole numbers")
+            weights = [self.weights.agg(F.min("weight")).first()[0] or 0]
+        else:
+            weights = self.weights.values()
+        if not all(0 <= value < inf for value in (*weights, self.rest, self.length)):
             raise ValueError("weights and length must be finite and not negative")
 
 
@@ -49,21 +66,17 @@ def tempered_mixture(
 ) -> Mixture:
     """Weights that follow each source's size to a power, so that large sources dominate less.
 
-    No source is asked for more than `max_epochs` times its documents. The largest
-    MOST_NAMED_SOURCES sources are named, and all others are pooled as one.
+    No source is asked for more than `max_epochs` times its documents. The weights are a table of
+    every source's quota, and the length is their sum.
     """
-    amount = F.sum(_size(measure)).alias("amount")
-    amounts = docs.groupBy(_source().alias("source")).agg(amount)
-    sizes = dict(amounts.orderBy(F.desc("amount"), "source").limit(MOST_NAMED_SOURCES).collect())
-    total = docs.agg(amount).first()[0] or 0
-    rest = total - sum(sizes.values())
-    scale = total / (sum(size**exponent for size in (*sizes.values(), rest) if size) or 1)
-
-    def quota(size: int) -> int:
-        return min(max_epochs * size, max(1, round(scale * size**exponent)))
-
-    quotas = {source: quota(size) for source, size in sizes.items()}
-    return Mixture(quotas, sum(quotas.values()) + quota(rest), quota(rest), measure)
+    sizes = stored(_source_sizes(docs, measure), "source-sizes")
+    # Distinct sizes are few, and summing here makes the scale independent of the partitioning.
+    tallies = sizes.groupBy("size").count().collect()
+    total = sum(size * sources for size, sources in tallies)
+    scale = total / (fsum(size**exponent * sources for size, sources in tallies) or 1)
+    tempered = F.greatest(F.rint(scale * F.pow("size", F.lit(exponent))).cast("long"), F.lit(1))
+    quotas = sizes.select("source", F.least(max_epochs * F.col("size"), tempered).alias("weight"))
+    return Mixture(quotas, quotas.agg(F.sum("weight")).first()[0] or 0, measure=measure)
 
 
 def mix_sources(
@@ -79,9 +92,8 @@ def mix_sources(
     Adds `weight`, `epoch`, `block`, its `release`, `deadline` and `slot`, the document's
     `position`, and `in_mix`: whether that position is below the mixture's length. A source that
     runs out starts over, which adds rows with a higher `epoch`; after `max_epochs` its positions
-    stay empty. Weights that would need more than LONGEST_PERIOD slots are rounded, and `weight` is
-    the share that is kept to. Equal deadlines go by source name. With a `measure`, these are the
-    values of a document's first unit, and its other units fill its source's next positions.
+    stay empty. Equal deadlines go by source name. With a `measure`, these are the values of a
+    document's first unit, and its other units fill its source's next positions.
 
     A named source without documents gives up its weight. Documents of a source without weight
     come back once, with nulls and `in_mix` false. Null keys are values like any other, repeated
@@ -89,43 +101,43 @@ def mix_sources(
     """
     if block_size < 1 or max_epochs < 1:
         raise ValueError("block_size and max_epochs must be at least 1")
-    spark = docs.sparkSession
-    work = [unused_name(docs, stem) for stem in ("stream", "rank", "epoch", "turn", "offset")]
-    stream, rank, epoch, turn, offset = work
+    stems = ("source", "stream", "share", "size", "rank", "epoch", "turn", "times")
+    work = [unused_name(docs, stem) for stem in stems]
+    source, stream, share, size, rank, epoch, turn, times = work
 
-    sources = sorted(mixture.weights, key=lambda source: (source is None, source))
-    streamed = _with_stream(docs, stream, sources)
-    width = _size(mixture.measure)
-    tallies = streamed.groupBy(stream).agg(F.sum(width), F.count("*")).collect()
-    amounts = {number: amount for number, amount, _ in tallies}
-    total = sum(count for _, _, count in tallies)
-    sizes = [amounts.get(number, 0) for number in range(len(sources) + 1)]
-    wanted = [*(mixture.weights[source] for source in sources), mixture.rest]
-    shares = whole_shares([weight * bool(size) for weight, size in zip(wanted, sizes, strict=True)])
-    period = max(sum(shares), 1)
-
-    share = F.nullif(F.lit(shares)[F.col(stream)], F.lit(0))
-    size = F.lit(sizes).cast("array<long>")[F.col(stream)]
-    drawn = F.when(share.isNotNull(), F.col(epoch) * size + F.col(rank))
+    sources = stored(_weighted_sources(docs, mixture), "sources")
+    streams = sources.groupBy("stream", "share").agg(F.sum("size").alias("size"))
+    total = sources.agg(F.sum("documents")).first()[0] or 0
+    period = int(streams.agg(F.sum("share")).first()[0] or 1)
+    schedule = _schedule_table(streams, period, mixture.length, block_size, max_epochs)
+
+    drawn = F.when(F.col(share).isNotNull(), F.col(epoch) * F.col(size) + F.col(rank))
     block = quotient(drawn, block_size)
-    slot = quotient(block, share) * period + F.col(offset)
+    lap = (quotient(block, F.col(share)) * F.lit(Decimal(period))).cast("long")
+    slot = lap + F.col(times)["slot"]
     position = slot * block_size + drawn % block_size
     result = {
-        "weight": share / period,
+        "weight": F.col(share).cast("double") / float(period),
         "epoch": F.col(epoch),
         "block": block,
-        "release": quotient(block * period, share),
-        "deadline": quotient((block + 1) * period + share - 1, share),
+        "release": lap + F.col(times)["release"],
+        "deadline": lap + F.col(times)["deadline"],
         "slot": slot,
         "position": position,
         "in_mix": F.coalesce(position < mixture.length, F.lit(False)),
     }
-    schedule = _schedule_table(spark, shares).toDF(stream, turn, offset)
-    return (
+    members = sources.select("source", "stream").join(streams, "stream")
+    members = members.select(_source_key(), "stream", "share", "size")
+    keyed = docs.withColumn(source, _source_key())
+    streamed = _left_join(keyed, members.toDF(source, stream, share, size), [source], key)
+    width = _size(mixture.measure)
+    turns = (
         with_row_numbers(streamed, rank, [F.lit(seed), *key], total, [stream], width)
         .withColumn(epoch, F.explode(F.lit(list(range(max_epochs)))))
-        .withColumn(turn, block % share)
-        .join(F.broadcast(schedule), [stream, turn], "left")
+        .withColumn(turn, F.coalesce((block % F.col(share)).cast("long"), F.col(rank)))
+    )
+    return (
+        _left_join(turns, schedule.toDF(stream, turn, times), [stream, turn], [rank])
         .withColumns(result)
         .where(F.col("in_mix") | (F.col("epoch") == 0))
         .drop(*work)
@@ -167,25 +179,88 @@ def pfair_period(shares: Sequence[int]) -> list[tuple[int, int]]:
     return slots
 
 
-def _with_stream(docs: DataFrame, name: str, sources: Sequence[str | None]) -> DataFrame:
-    """Add the index of each row's source in `sources`; all other sources share the next one."""
-    source = unused_name(docs, "source")
-    numbers = pa.array(range(len(sources)), pa.int32())
-    named = docs.sparkSession.createDataFrame(
-        pa.table({source: pa.array(sources, pa.string()), name: numbers})
+def _source_sizes(docs: DataFrame, measure: str | None) -> DataFrame:
+    by_source = docs.groupBy(_source().alias("source"))
+    return by_source.agg(F.sum(_size(measure)).alias("size"), F.count("*").alias("documents"))
+
+
+def _weighted_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source's sizes, its `stream`, and that stream's `share`, which is null instead of 0."""
+    named, rest = _share_table(docs.sparkSession, mixture)
+    named = named.select(_source_key().alias("stream"), "share")
+    sizes = _source_sizes(docs, mixture.measure)
+    share = F.coalesce("share", F.lit(Decimal(rest)))
+    return sizes.join(named, _source_key() == F.col("stream"), "left").withColumns(
+        {"stream": F.coalesce("stream", F.lit(_REST)), "share": F.when(share > 0, share)}
     )
-    joined = docs.join(F.broadcast(named), _source().eqNullSafe(F.col(source)), "left")
-    return joined.withColumn(name, F.coalesce(name, F.lit(len(sources)))).drop(source)
 
 
-def _schedule_table(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    slots = pfair_period(shares)
+def _share_table(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, int]:
+    """The whole-number `share` of each named `source`, and that of the rest."""
+    if isinstance(mixture.weights, DataFrame):
+        rest, unit = Fraction(str(mixture.rest)).as_integer_ratio()
+        share = F.col("weight").cast(f"decimal({SHARE_DIGITS})") * F.lit(Decimal(unit))
+        return mixture.weights.select("source", share.alias("share")).dropna(subset="share"), rest
+    *shares, rest = whole_shares([*mixture.weights.values(), mixture.rest])
     columns = {
-        "stream": pa.array([stream for stream, _ in slots], pa.int32()),
-        "block": pa.array([block for _, block in slots], pa.int64()),
-        "slot": pa.array(range(len(slots)), pa.int64()),
+        "source": pa.array(list(mixture.weights), pa.string()),
+        "share": pa.array(map(Decimal, shares), pa.decimal128(SHARE_DIGITS)),
     }
-    return spark.createDataFrame(pa.table(columns))
+    return spark.createDataFrame(pa.table(columns)), rest
+
+
+def _schedule_table(
+    streams: DataFrame, period: int, length: int, block_size: int, max_epochs: int
+) -> DataFrame:
+    """The `stream`, `block` and times of the first period's blocks, as far as rows need them."""
+    spark = streams.sparkSession
+
+    def blocks_of(epochs: int) -> Column:
+        return quotient(epochs * F.col("size") + block_size - 1, block_size)
+
+    streams = streams.where(F.col("share").isNotNull()).withColumn("blocks", blocks_of(max_epochs))
+    laps = [F.max(blocks_of(epochs) / F.col("share").cast("double")) for epochs in (1, max_epochs)]
+    count, least, *needed = streams.agg(F.count("*"), F.min("share"), *laps).first()
+    # The margin covers the error of the doubles; later epochs matter only inside the mix.
+    first_epoch, all_epochs = (ceil((part or 0) * period * (1 + 1e-12)) for part in needed)
+    stop = min(period, max(first_epoch, min(all_epochs, int(length // block_size) + 1), 1))
+    # A task reads every share and counts back over the longest window, so ranges grow with both.
+    window = min(period // int(least or 1), stop)
+    step = max(LEAST_SLOTS_PER_TASK, count, window // TASKS_PER_WINDOW)
+    parts = -(-stop // step)
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        own = pa.Table.from_batches(batches).sort_by("stream")
+        names, blocks = own["stream"].combine_chunks(), own["blocks"].to_pylist()
+        start = own["id"][0].as_py() * step
+        shares = [int(share.as_py()) for share in own["share"]]
+        slots = pfair_slots(shares, start, min(start + step, stop))
+        used = (row for row in slots if row[2] < blocks[row[1]])
+        while run := list(islice(used, SLOTS_PER_BATCH)):
+            slot, number, *others = (pa.array(values, pa.int64()) for values in zip(*run))
+            columns = [slot, names.take(number).cast(pa.string()), *others]
+            yield pa.record_batch(columns, ["slot", "stream", "block", "release", "deadline"])
+
+    prepare_workers(spark)
+    return (
+        streams.select("stream", "share", "blocks")
+        .crossJoin(F.broadcast(spark.range(parts)))
+        .repartitionById(parts, F.col("id").cast("int"))
+        .mapInArrow(schedule, "slot long, stream string, block long, release long, deadline long")
+        .select("stream", "block", F.struct("release", "deadline", "slot"))
+    )
+
+
+def _left_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """A `lookup` that also keeps any columns of `rows` that are named like its salts."""
+    clashing = [name for name in rows.columns if name.lower() in ("_salt", "_salts")]
+    aside = {name: unused_name(rows, name.lower()) for name in clashing}
+    joined = lookup(rows.withColumnsRenamed(aside), table, key, spread, "left")
+    return joined.withColumnsRenamed({new: old for old, new in aside.items()})
 
 
 def _size(measure: str | None) -> Column:
@@ -194,3 +269,7 @@ def _size(measure: str | None) -> Column:
 
 def _source() -> Column:
     return F.col("source").cast("string")
+
+
+def _source_key() -> Column:
+    return F.coalesce(F.concat(F.lit(_NAMED), _source()), F.lit(_NULL))

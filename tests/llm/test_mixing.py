@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from daytally.llm import mixing
+from daytally.llm import frames, mixing
 from daytally.llm.mixing import Mixture, mix_sources, pfair_period, tempered_mixture, whole_shares
+from daytally.llm.pfair import pfair_slots
 from tests.llm.support import documents, passed_through, with_clashing_columns
 from tests.support import rows
 
@@ -61,11 +62,51 @@ def test_every_prefix_of_a_mix_has_the_target_weights(spark):
     assert places[0] == places[1] != places[2]
 
 
-def test_tempering_damps_large_sources_and_pools_those_beyond_the_named(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MOST_NAMED_SOURCES", 2)
+def test_tempering_damps_large_sources(spark):
     docs = corpus(a=400, b=100, c=16, d=9)
     mixture = tempered_mixture(docs)
-    assert mixture == Mixture({"a": 300, "b": 100}, length=425, rest=25)
+    quotas = [("a", 284), ("b", 100), ("c", 16), ("d", 9)]
+    assert (rows(mixture.weights), mixture.length, mixture.rest) == (quotas, 409, 0)
+    chosen = mix_sources(docs, mixture, block_size=1).where("in_mix").groupBy("source").count()
+    assert rows(chosen) == quotas
+
+
+def test_thousands_of_equal_sources_all_stay_whole_with_blocks_of_their_own(spark):
+    docs = corpus(**{f"s{number:04}": 4 for number in range(2_500)})
+    found = mix_sources(docs, tempered_mixture(docs), block_size=2).collect()
+    assert sum(row.in_mix for row in found) == 10_000
+    assert sorted(row.position for row in found) == list(range(10_000))
+    assert {(row.weight, row.block, row.release, row.deadline) for row in found} == {
+        (1 / 2_500, 0, 0, 2_500),
+        (1 / 2_500, 1, 2_500, 5_000),
+    }
+    assert all(row.slot == row.release + int(row.source[1:]) for row in found)
+
+
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=9), st.sampled_from([1, 10**20]))
+def test_a_schedule_can_be_taken_up_at_any_slot(shares, unit):
+    whole = pfair_period([2 * share for share in shares])
+    for start in range(0, sum(shares), 3):
+        stop = min(start + 20, len(whole))
+        found = pfair_slots([share * unit for share in shares], start, stop)
+        assert [row[1:3] for row in found] == whole[start:stop]
+
+
+def test_many_tasks_and_shuffled_joins_give_the_same_mix(spark, monkeypatch):
+    docs = corpus(a=700, null=90, b=1, **{f"s{size}": size for size in range(2, 20)})
+    docs = with_clashing_columns(docs)
+    mixture = tempered_mixture(docs, max_epochs=2)
+    in_one = mix_sources(docs, mixture, block_size=1, max_epochs=2).collect()
+    monkeypatch.setattr(mixing, "LEAST_SLOTS_PER_TASK", 100)
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", 0)
+    in_many = mix_sources(docs, mixture, block_size=1, max_epochs=2).collect()
+    assert Counter(in_many) == Counter(in_one)
+    assert sorted(row.position for row in in_many if row.in_mix) == list(range(mixture.length))
+
+
+def test_sources_that_a_mixture_does_not_name_share_the_rest(spark):
+    docs = corpus(a=400, b=100, c=16, d=9)
+    mixture = Mixture({"a": 300, "b": 100}, length=425, rest=25)
     chosen = mix_sources(docs, mixture, block_size=1).where("in_mix").groupBy("source").count()
     assert rows(chosen) == [("a", 300), ("b", 100), ("c", 16), ("d", 9)]
 
@@ -88,7 +129,8 @@ def test_a_mix_by_size_packs_documents_without_gaps_at_the_target_weights(spark)
             del free[: max(size or 1, 1)]
     assert len(found) == len(sizes)
     natural = tempered_mixture(docs, exponent=1, measure="n_chars")
-    assert natural == Mixture({"books": 1_311, "posts": 900}, 2_211, measure="n_chars")
+    assert rows(natural.weights) == [("books", 1_311), ("posts", 900)]
+    assert (natural.length, natural.rest, natural.measure) == (2_211, 0, "n_chars")
 
 
 def test_odd_rows_each_get_a_position(spark):
