@@ -26,7 +26,6 @@ from daytally.llm.numbering import with_row_numbers
 from daytally.llm.pfair import pfair_slots
 from daytally.llm.workers import prepare_workers
 
-LONGEST_PERIOD = 100_000
 LEAST_SLOTS_PER_TASK = 1 << 16
 TASKS_PER_WINDOW = 64
 SLOTS_PER_BATCH = 1 << 14
@@ -155,12 +154,14 @@ def in_mixed_order(mixed: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the ratio of `weights`, rounded if they would be too large."""
+    """The smallest whole numbers in exactly the ratio of `weights`."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
     parts = [weight / total for weight in exact]
-    period = min(lcm(*(part.denominator for part in parts)), LONGEST_PERIOD)
-    return [max(1, round(part * period)) if part else 0 for part in parts]
+    period = lcm(*(part.denominator for part in parts))
+    if period >= 10**SHARE_DIGITS:
+        raise ValueError(f"the ratio of the weights needs more than {SHARE_DIGITS} digits")
+    return [int(part * period) for part in parts]
 
 
 def pfair_period(shares: Sequence[int]) -> list[tuple[int, int]]:

@@ -2,10 +2,12 @@
 
 from collections import Counter
 from fractions import Fraction
+from math import ceil, floor
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daytally.llm import frames, mixing
 from daytally.llm.mixing import Mixture, mix_sources, pfair_period, tempered_mixture, whole_shares
@@ -36,7 +38,7 @@ def test_no_source_is_ever_a_whole_block_off(shares):
 
 def test_weights_become_the_smallest_whole_shares():
     assert whole_shares([0.5, 0.3, 0, 0.2]) == [5, 3, 0, 2]
-    assert whole_shares([1e-9, 1]) == [1, mixing.LONGEST_PERIOD]
+    assert whole_shares([1e-9, 1]) == [1, 10**9]
     with pytest.raises(ValueError, match="negative"):
         Mixture({"a": -1}, 5)
 
@@ -104,6 +106,29 @@ def test_many_tasks_and_shuffled_joins_give_the_same_mix(spark, monkeypatch):
     assert sorted(row.position for row in in_many if row.in_mix) == list(range(mixture.length))
 
 
+def test_a_long_mix_meets_every_quota_exactly(spark):
+    source = F.when(F.col("id") < 4, "a").when(F.col("id") < 224, "b").otherwise("c")
+    docs = spark.range(300_001).select(F.col("id").alias("doc_id"), source.alias("source"))
+    quotas = {"a": 4, "b": 220, "c": 299_777}
+    mixed = mix_sources(docs, Mixture(quotas, 300_001), block_size=1, key=["doc_id"])
+    found = mixed.where("in_mix").toArrow().sort_by("position").to_pydict()
+    assert Counter(found["source"]) == quotas
+    assert found["position"] == list(range(300_001))
+    assert found["source"] == ["abc"[stream] for stream, _ in pfair_period([*quotas.values()])]
+    assert set(found["weight"]) == {quota / 300_001 for quota in quotas.values()}
+
+
+def test_weights_with_many_digits_give_exact_releases_and_deadlines(spark):
+    weights = {"a": 1 / 3, "b": 1 / 7_000, "c": 2}
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    found = mix_sources(corpus(a=20, b=9, c=90), Mixture(weights, 70), block_size=1).collect()
+    assert sorted(row.position for row in found if row.in_mix) == list(range(70))
+    for row in found:
+        gap = sum(exact.values()) / exact[row.source]
+        assert (row.release, row.deadline) == (floor(row.block * gap), ceil((row.block + 1) * gap))
+        assert row.release <= row.slot < row.deadline
+
+
 def test_sources_that_a_mixture_does_not_name_share_the_rest(spark):
     docs = corpus(a=400, b=100, c=16, d=9)
     mixture = Mixture({"a": 300, "b": 100}, length=425, rest=25)
