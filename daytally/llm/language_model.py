@@ -86,16 +86,26 @@ def _weights(counts: pa.Table) -> np.ndarray:
 def _last_lots(labelled: DataFrame, texts_per_language: int) -> dict[str, int]:
     """For each label, the highest text hash in its sample.
 
-    Counting tells how low a hash must be to stand a chance, so that only a few times the sample's
-    size is ranked, however large the corpus.
+    An estimate of the distinct texts tells how low a hash must be to stand a chance, so that only a
+    few times the sample's size is ranked, however large the corpus. A draw that comes out short is
+    widened until it fills the sample or covers all of the label's texts.
     """
-    sizes = dict(labelled.groupBy("label").count().orderBy("label").take(MOST_LANGUAGES + 1))
+    distinct = labelled.groupBy("label").agg(F.approx_count_distinct("lot"))
+    sizes = dict(distinct.orderBy("label").take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different labels")
     drawn = max(OVERDRAW * texts_per_language, LEAST_DRAWN)
-    bounds = {label: 2**64 * min(drawn, size) // size - 2**63 - 1 for label, size in sizes.items()}
     lowest = F.slice(F.sort_array(F.collect_set("lot")), 1, texts_per_language)
-    return dict(_up_to(labelled, bounds).groupBy("label").agg(F.array_max(lowest)).collect())
+    last_lots = {}
+    while sizes:
+        bounds = {name: 2**64 * drawn // max(drawn, n) - 2**63 - 1 for name, n in sizes.items()}
+        draws = _up_to(labelled, bounds).groupBy("label").agg(F.size(lowest), F.array_max(lowest))
+        for label, texts, last in draws.collect():
+            if texts == texts_per_language or drawn >= sizes[label]:
+                last_lots[label] = last
+        sizes = {name: n for name, n in sizes.items() if name not in last_lots and drawn < n}
+        drawn *= 4
+    return last_lots
 
 
 def _up_to(labelled: DataFrame, last_lots: dict[str, int]) -> DataFrame:

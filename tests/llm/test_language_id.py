@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from daytally.llm import language_model
 from daytally.llm.language_id import identify_documents, identify_pages
 from daytally.llm.language_model import train_language_model
 from tests.llm.support import documents, passed_through, picked, with_clashing_columns
@@ -86,6 +87,30 @@ def test_odd_pages(model):
     assert found == [(1, "und"), (2, "und"), (3, "de"), (None, "fr")]
 
 
+def spelled_numbers(spark, count, copies=0):
+    """Made-up texts of one label: `count` different ones, and more `copies` of the first."""
+    number = F.greatest(F.col("id") - copies, F.lit(0)).cast("string")
+    text = F.translate(number, "0123456789", "abcdefghij")
+    return spark.range(count + copies).select(text.alias("text"), F.lit("xx").alias("lang"))
+
+
+def test_a_flood_of_copies_does_not_thin_out_the_sample(spark):
+    plain = train_language_model(spelled_numbers(spark, 40), texts_per_language=30)
+    flooded = train_language_model(spelled_numbers(spark, 40, 500_000), texts_per_language=30)
+    assert flooded.languages == ("xx",)
+    assert (flooded.weights == plain.weights).all()
+
+
+def test_a_short_draw_is_widened_until_the_sample_is_full(spark, monkeypatch):
+    docs = spelled_numbers(spark, 500)
+    expected = train_language_model(docs.orderBy(F.xxhash64("text")).limit(30))
+    monkeypatch.setattr(language_model, "OVERDRAW", 0)
+    monkeypatch.setattr(language_model, "LEAST_DRAWN", 1)
+    widened = train_language_model(docs, texts_per_language=30)
+    assert widened.languages == ("xx",)
+    assert (widened.weights == expected.weights).all()
+
+
 def test_no_documents_and_no_labels(spark):
     untrained = train_language_model(documents([]))
     assert identify_documents(documents([]), untrained).collect() == []
