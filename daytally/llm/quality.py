@@ -20,8 +20,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 @dataclass(frozen=True)
 class QualityLimits:
     """A line is boilerplate if it is in more than `line_docs` documents of a host and also in more
-    than `line_share` of them. A document is depleted if less than `least_kept_share` of its line
-    characters is left without these.
+    than `line_share` of them, or in more than `most_line_docs` whatever their share. A document is
+    depleted if less than `least_kept_share` of its line characters is left without these.
     """
 
     line_docs: int = 3
@@ -29,6 +29,7 @@ class QualityLimits:
     least_kept_share: float = 0.5
     least_words: int = 50
     most_repeat_percent: int = 50
+    most_line_docs: int = 100
 
 
 def apply_quality_rules(
@@ -150,9 +151,11 @@ def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     documents = F.count_distinct("key")
     hosts = lines.groupBy("host").agg(documents.alias("host_docs"))
     counts = lines.groupBy("host", "line").agg(documents.alias("line_docs"))
+    repeated = counts.where(F.col("line_docs") > min(limits.line_docs, limits.most_line_docs))
+    allowed = F.least(limits.line_share * F.col("host_docs"), F.lit(limits.most_line_docs))
     frequent = (
-        lookup(counts.where(F.col("line_docs") > limits.line_docs), hosts, ["host"], ["line"])
-        .where(F.col("line_docs") > limits.line_share * F.col("host_docs"))
+        lookup(repeated, hosts, ["host"], ["line"])
+        .where(F.col("line_docs") > allowed)
         .select("host", "line")
     )
     removed = (

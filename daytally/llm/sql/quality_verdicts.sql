@@ -28,8 +28,9 @@ lines AS (
     WHERE plain <> ''
 ),
 judged AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, plain)
-        > greatest(3, 0.005::DOUBLE * count(DISTINCT doc_id) OVER (PARTITION BY source)) AS frequent
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, plain) > least(
+        100, greatest(3, 0.005::DOUBLE * count(DISTINCT doc_id) OVER (PARTITION BY source))
+    ) AS frequent
     FROM lines
 ),
 line_totals AS (

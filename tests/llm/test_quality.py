@@ -4,8 +4,10 @@ import re
 from collections import Counter
 from random import Random
 
+import duckdb
 from pyspark.sql import functions as F
 
+from daytally.llm.equivalent_sql import equivalent_sql
 from daytally.llm.quality import QualityLimits, apply_quality_rules, text_statistics
 from tests.llm.support import documents, numbered, passed_through, picked, with_clashing_columns
 from tests.support import rows
@@ -58,6 +60,21 @@ def test_lines_are_counted_per_host_and_depleted_documents_rejected(spark):
     assert set(rows(lenient, "n_boilerplate_lines")) == {(0,)}
 
 
+def test_a_line_in_very_many_documents_is_boilerplate_however_large_the_host(spark):
+    number = F.col("id")
+    own = F.translate(number.cast("string"), "0123456789", "abcdefghij")
+    text = F.when(number < 101, "a footer").when(number < 201, "a saying").otherwise(own)
+    docs = spark.range(30_000).select(number, text, F.lit("hot")).toDF("doc_id", "text", "source")
+    expected = [(doc_id, 1, True) for doc_id in range(101)]
+    judged = apply_quality_rules(docs).where("n_boilerplate_lines > 0")
+    assert rows(judged, "doc_id", "n_boilerplate_lines", "depleted") == expected
+
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        stated = database.sql(equivalent_sql("quality_verdicts")).filter("n_boilerplate_lines > 0")
+        assert sorted(stated.select("doc_id, n_boilerplate_lines, depleted").fetchall()) == expected
+
+
 def test_odd_rows(spark):
     good = body(Random(3))
     docs = [*[(1, good)] * 5, (2, None), (3, " \n")]
