@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daytally.jobs.extract import extract_responses, open_raw_rows, seal_finished_months
@@ -29,13 +29,18 @@ def load_feed(
 
     The facts have an offset of their own and are loaded from the raw log, not from the
     responses. Messages that a stopped attempt stored thus become facts on any later run.
-    Payloads are read only from the months in which such messages arrived.
+    Payloads are read only from the months and runs in which such messages arrived.
     """
     feed_offset = extract_responses(warehouse, responses, as_of)
     facts_offset = saved_offset(warehouse, FACTS)
-    update_id = F.col("update_id")
+    update_id, run_id = F.col("update_id"), F.col("run_id")
     pending = update_id.isNotNull() if facts_offset is None else update_id >= facts_offset
-    if months := periods_of(RAW_EVENTS, open_raw_rows(warehouse).where(pending)):
-        load_raw_rows(warehouse, warehouse.read(RAW_EVENTS, months).where(pending), keep_fraction)
+    waiting, seen = open_raw_rows(warehouse).where(pending), Observation()
+    if months := periods_of(RAW_EVENTS, waiting.observe(seen, F.collect_set(run_id).alias("runs"))):
+        # The runs let Parquet skip imported files. These have no `update_id` to go by, and Spark
+        # pushes down no filter on a timestamp without a zone.
+        in_runs = run_id.isNull() | run_id.isin(seen.get["runs"])
+        raw = warehouse.read(RAW_EVENTS, months).where(pending & in_runs)
+        load_raw_rows(warehouse, raw, keep_fraction)
     if feed_offset != facts_offset:
         save_offset(warehouse, FACTS, feed_offset)

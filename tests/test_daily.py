@@ -6,14 +6,17 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from daytally import Warehouse
-from daytally.jobs.daily import run_daily
+from daytally import Snapshot, Warehouse
+from daytally.jobs.daily import load_feed, run_daily
+from daytally.jobs.drill import rehearse_recovery
 from daytally.jobs.extract import extract_responses, sealed_months, store_deliveries
 from daytally.operators.feed import landed_deliveries
 from daytally.sources import tables as t
 from daytally.sources.offsets import FEED, save_offset, saved_offset
+from daytally.sources.warehouse import WorkingCopy
 from tests.support import (
     contents,
     raw_row,
@@ -23,6 +26,7 @@ from tests.support import (
     store,
     typed,
     update,
+    write_tables,
 )
 
 GYM, SLEEP = 1, 2
@@ -107,6 +111,36 @@ def test_messages_of_an_abandoned_run_become_facts_in_the_next(warehouse):
     assert (DAY, SLEEP, 8, 100) in rows(warehouse.read(t.HABITS_LOGS))
 
 
+@pytest.mark.parametrize("run_ids", [[None], ["run", "", None, "earlier"]])
+def test_waiting_messages_become_facts_whatever_their_run_id(warehouse, run_ids):
+    waiting = [
+        {**raw_row(update(day, 1, day, "gym ✅", f"2026-01-0{day} 15:00"), run), "update_id": day}
+        for day, run in enumerate(run_ids, 1)
+    ]
+    no_payload = {**waiting[0], "raw_event_id": "blank", "payload": None}
+    imported = raw_row(update(9, 1, 9, "gym ✅", "2026-01-09 15:00"), run_ids[0])
+    store(prepare(warehouse), t.RAW_EVENTS, [*waiting, waiting[0], no_payload, imported])
+    load_feed(warehouse, responses(), NOW)
+
+    assert rows(warehouse.read(t.HABITS_LOGS, ["202601"])) == [
+        (date(2026, 1, day), GYM, 1, day) for day, _ in enumerate(run_ids, 1)
+    ]
+    assert rows(warehouse.read(t.REJECTED_MESSAGES), "raw_event_id") == [("blank",)]
+
+
+def test_retries_do_not_read_the_payloads_of_an_imported_log(spark, tmp_path):
+    old = raw_row(update(50, 1, 5, "gym ✅"), "imported", "2026-02-02")
+    tables = {t.RAW_EVENTS: [old], t.HABITS: [(GYM, 1, "gym", None, 20)]}
+    source = Snapshot(spark, write_tables(tmp_path / "source", tables))
+    # Damaged on purpose: any attempt to read this payload as text would now fail.
+    log = source.path(t.RAW_EVENTS)
+    pq.write_table(pq.read_table(log).drop_columns("payload").append_column("payload", [[0]]), log)
+
+    warehouse = WorkingCopy.of(source, link=tables)
+    rehearse_recovery(warehouse, responses([FIRST, update(101, 1, 5, "gym ✅ resent")]), NOW)
+    assert rows(warehouse.read(t.HABITS_LOGS)) == [(DAY, GYM, 0, 100)]
+
+
 def test_a_month_is_not_sealed_over_rows_whose_offset_was_never_saved(warehouse):
     run_daily(prepare(warehouse), responses(), NOW)
     store_deliveries(warehouse, landed_deliveries(typed(update(100, 1, 10, "dormir 8"))), NOW)
