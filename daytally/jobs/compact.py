@@ -4,7 +4,7 @@ import math
 from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import as_utc, month_of
@@ -53,12 +53,20 @@ def _file_targets(warehouse: Warehouse, table: Table, periods: Periods) -> dict[
 
 
 def _rewrite(warehouse: Warehouse, table: Table, files: dict[str, int]) -> None:
-    """Write all these periods in one job, with one task for each file."""
-    rows = warehouse.read(table, files)
-    expected = _checksums(table, rows)
+    """Write all these periods in one job, with one task for each file.
+
+    That job also takes the checksums of the old rows, which spares a pass over the small files.
+    """
+    old = Observation()
+    rows = warehouse.read(table, files).observe(old, *_checksum_columns(table))
 
     def check(written: DataFrame) -> None:
-        if _checksums(table, written.where(F.col(FILLER).isNull())) != expected:
+        new = _checksums(table, written.where(F.col(FILLER).isNull()))
+        if new["row_count"] and new == old.get:
+            return
+        # Spark may observe a repeated task twice, and empty input not at all. The old rows decide
+        # then; during the check, reading gives those of the backup.
+        if new != _checksums(table, warehouse.read(table, files)):
             raise CompactionError(f"merging the files of {table.name} lost or doubled rows")
 
     def of_period(values: list[int]) -> Column:
@@ -69,7 +77,11 @@ def _rewrite(warehouse: Warehouse, table: Table, files: dict[str, int]) -> None:
     warehouse.replace(table, rows.repartitionById(total, task), files, check)
 
 
-def _checksums(table: Table, rows: DataFrame) -> set[Row]:
-    """Each period's number of rows and the sum of their hashes, which no order changes."""
+def _checksums(table: Table, rows: DataFrame) -> dict:
+    return rows.agg(*_checksum_columns(table)).first().asDict()
+
+
+def _checksum_columns(table: Table) -> list[Column]:
+    """The number of rows and the sum of their hashes, which no order changes."""
     total = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
-    return set(rows.groupBy(table.period()).agg(F.count("*"), total).collect())
+    return [F.count("*").alias("row_count"), total.alias("hash_total")]

@@ -6,6 +6,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import Observation
 
 from daytally import Warehouse
 from daytally.jobs import compact
@@ -59,3 +60,51 @@ def test_files_that_lost_a_row_never_replace_the_old_rows(spark, warehouse):
     with pytest.raises(compact.CompactionError):
         compact.compact_finished_months(Lossy(spark, warehouse.root), RAW_EVENTS, AS_OF)
     assert rows(warehouse.read(RAW_EVENTS)) == log
+
+
+def test_a_row_doubled_in_one_month_does_not_hide_one_lost_in_another(spark, warehouse):
+    class Muddled(Warehouse):
+        def _write(self, table, written, *how):
+            copies = "CASE message_id WHEN '0' THEN 0 WHEN '1' THEN 2 ELSE 1 END"
+            muddled = written.selectExpr("*", f"explode(array_repeat(0, {copies})) AS copy")
+            super()._write(table, muddled.drop("copy"), *how)
+
+    log = rows(warehouse.read(RAW_EVENTS))
+    with pytest.raises(compact.CompactionError):
+        compact.compact_finished_months(Muddled(spark, warehouse.root), RAW_EVENTS, AS_OF)
+    assert rows(warehouse.read(RAW_EVENTS)) == log
+
+
+def test_only_the_merged_files_are_read_just_for_a_checksum(warehouse, monkeypatch):
+    def recording(table, checked):
+        read.extend(Path(file).name for file in checked.inputFiles())
+        return checksums(table, checked)
+
+    checksums, read, old = compact._checksums, [], files(warehouse)
+    monkeypatch.setattr(compact, "_checksums", recording)
+    compact.compact_finished_months(warehouse, RAW_EVENTS, AS_OF)
+    assert sorted(read) == sorted(file.name for file in files(warehouse) - old)
+
+
+def test_rows_counted_twice_by_repeated_tasks_do_not_fail_a_merge(warehouse, monkeypatch):
+    once = Observation.get.fget
+    twice = property(lambda seen: {name: 2 * value for name, value in once(seen).items()})
+    monkeypatch.setattr(Observation, "get", twice)
+    log = rows(warehouse.read(RAW_EVENTS))
+    assert compact.compact_finished_months(warehouse, RAW_EVENTS, AS_OF) == ["202512", "202602"]
+    assert rows(warehouse.read(RAW_EVENTS)) == log
+
+
+def test_copies_and_rows_of_nulls_survive_a_merge(warehouse):
+    for _ in range(2):
+        store(warehouse, RAW_EVENTS, [{}, {"received_at": AS_OF}, raw_row(update(1, 1, 1, ""))])
+    log = rows(warehouse.read(RAW_EVENTS))
+    assert compact.compact_periods(warehouse, RAW_EVENTS) == warehouse.periods(RAW_EVENTS)
+    assert rows(warehouse.read(RAW_EVENTS)) == log and len(files(warehouse)) == 4
+
+
+def test_a_month_of_files_without_rows_is_merged_too(spark, warehouse):
+    for _ in range(2):
+        warehouse.folder(RAW_EVENTS).append(RAW_EVENTS.fillers(spark, ["202601"]))
+    assert compact.compact_periods(warehouse, RAW_EVENTS, ["202601"]) == ["202601"]
+    assert warehouse.read(RAW_EVENTS, ["202601"]).isEmpty() and len(files(warehouse, "202601")) == 1
